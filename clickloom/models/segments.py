@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import COUNTS, action_counts, sums
-from clickloom.session import materialize_measured, persisted
+from clickloom.session import materialize, persisted
 
 _MEASURES = (*COUNTS, "products")
 
@@ -24,19 +24,19 @@ def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     Many visitors have the same counts, so the model is fitted on distinct points with weights.
     Segments are numbered from the least active to the most.
     """
-    visitors, found = materialize_measured(
+    visitors = materialize(
         events.where(F.col("visitor").isNotNull())
         .groupBy("visitor", "product")
         .agg(*action_counts())
         .groupBy("visitor")
-        .agg(*sums(*COUNTS), F.count("product").alias("products")),
-        visitors=F.count("*"),
+        .agg(*sums(*COUNTS), F.count("product").alias("products"))
+    )
+    kmeans = KMeans(
+        k=segments, featuresCol="point", weightCol="count", seed=seed, maxIter=100, tol=1e-2
     )
-    if found["visitors"] == 0:
-        return visitors.withColumn("segment", F.lit(0))
-
-    kmeans = KMeans(k=segments, featuresCol="point", weightCol="count", seed=seed, maxIter=100, tol=1e-2)
     with persisted(_with_point(visitors.groupBy(*_MEASURES).count())) as points:
+        if points.count() < 2:
+            return visitors.withColumn("segment", F.lit(0))
         model = kmeans.fit(points)
     activity = [centre.sum() for centre in model.clusterCenters()]
     numbers = np.argsort(np.argsort(activity)).tolist()

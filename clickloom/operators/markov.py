@@ -25,6 +25,21 @@ _WON = ""
 _ROUNDING_NOISE = 1e-13
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert by halves. The diagonal dominates, so no rows need to be exchanged.
+
+    `numpy.linalg.inv` is avoided on purpose: with NumPy 2.3 it hangs on a few hundred states in a
+    process that has started Spark.
+    """
+    if len(matrix) == 1:
+        return 1 / matrix
+    half = len(matrix) // 2
+    head = _inverse(matrix[:half, :half])
+    right, below = head @ matrix[:half, half:], matrix[half:, :half] @ head
+    tail = _inverse(matrix[half:, half:] - matrix[half:, :half] @ right)
+    return np.block([[head + right @ tail @ below, -right @ tail], [-tail @ below, tail]])
+
+
 def _invert_densely(matrix: DataFrame) -> DataFrame:
     entries = matrix.toArrow()
     names = np.concatenate([entries[axis].to_numpy() for axis in ("row", "col")])
@@ -32,7 +47,7 @@ def _invert_densely(matrix: DataFrame) -> DataFrame:
     rows, cols = np.split(positions, 2)
     dense = np.zeros((len(states), len(states)))
     dense[rows, cols] = entries["value"].to_numpy()
-    mirrored = pa.array(np.linalg.inv(dense)[cols, rows], pa.float64())
+    mirrored = pa.array(_inverse(dense)[cols, rows], pa.float64())
     result = entries.select(["row", "col"]).append_column("inverse", mirrored)
     return matrix.sparkSession.createDataFrame(result)
 

@@ -46,7 +46,7 @@ def _overlapping(ranges: DataFrame, levels: list[int]) -> DataFrame:
     return guests.join(residents, [*PARTITION, "level", "cell"])
 
 
-def _replayed_ranges(archive: DataFrame) -> DataFrame:
+def replayed_ranges(archive: DataFrame) -> DataFrame:
     """Ranges with superseded rows, and `live_from`, the first write that is not superseded."""
     writes = archive.groupBy(*LINEAGE_KEYS).agg(
         F.min("write_id").alias("first_write"), F.max("write_id").alias("last_write")
@@ -72,10 +72,14 @@ def _replayed_ranges(archive: DataFrame) -> DataFrame:
     )
 
 
-def mark_superseded(archive: DataFrame) -> DataFrame:
-    """Add the boolean `superseded`. Rows without a usable range never are."""
+def mark_superseded(archive: DataFrame, replayed: DataFrame | None = None) -> DataFrame:
+    """Add the boolean `superseded`. Rows without a usable range never are.
+
+    If these rows are only part of an archive, pass the `replayed_ranges` of all of it.
+    """
+    replayed = replayed_ranges(archive) if replayed is None else replayed
     return (
-        join_lookup(archive, _replayed_ranges(archive), LINEAGE_KEYS, "left")
+        join_lookup(archive, replayed, LINEAGE_KEYS, "left")
         .withColumn("superseded", F.coalesce(F.col("write_id") < F.col("live_from"), F.lit(False)))
         .select(*archive.columns, "superseded")
     )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.functions.actions import COUNTS, action_counts, sums, unique_visitors
 from clickloom.functions.time import HOUR_MS, quotient
-from clickloom.operators.replays import without_replays
+from clickloom.operators.replays import mark_superseded, replayed_ranges, without_replays
 from clickloom.operators.rollups import KEY, summary_by_product
 from clickloom.operators.skew import join_lookup
-from clickloom.session import shuffle_partitions
+from clickloom.session import materialize, shuffle_partitions
 from clickloom.sources.archive import BY_SOURCE
 from clickloom.sources.store import Store, Table
 
@@ -38,6 +38,23 @@ def write_without_replays(archive: DataFrame, path: str) -> None:
         change.replace(BY_SOURCE, store.read(BY_SOURCE), without_replays(archive))
 
 
+def drop_replays(spark: SparkSession, path: str) -> int:
+    """Do the same to a stored archive, rewriting only the files that hold superseded rows.
+
+    Returns how many files that were.
+    """
+    store = Store.open(spark, path)
+    replayed = materialize(replayed_ranges(store.read(BY_SOURCE)))
+    marked = mark_superseded(store.read_files(BY_SOURCE), replayed)
+    files = [row.file for row in marked.where("superseded").select("file").distinct().collect()]
+    if files:
+        kept = mark_superseded(store.read_files(BY_SOURCE, files), replayed).where("NOT superseded")
+        with store.commit() as change:
+            change.append(BY_SOURCE, kept)
+            change.retire(files)
+    return len(files)
+
+
 def _merge_groups(files: DataFrame, layout: Table, rows_per_file: int) -> Iterator[Row]:
     """Sets of two or more files of one folder that together fill about one new file."""
     before = (

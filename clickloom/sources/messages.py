@@ -13,6 +13,7 @@ from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Store, Table
 from clickloom.sources.textfiles import FILE_STREAM_OPTIONS
 
+CONNECTOR = "kafka"
 DEFAULT_TOPIC = "weblogs-text"
 DEFAULT_CLIENT_ID = "WebLogProducer"
 
@@ -76,7 +77,7 @@ class KafkaTopic:
         return json.dumps(offsets)
 
     def stream(self, spark: SparkSession, starting_offsets: str = Start.EARLIEST) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.read_options(starting_offsets))
+        records = spark.readStream.format(CONNECTOR).options(**self.read_options(starting_offsets))
         append_ms = F.unix_millis("timestamp")
         return records.load().select(
             "topic",
@@ -91,7 +92,7 @@ class KafkaTopic:
     def publish(self, payloads: DataFrame) -> None:
         """Send each `payload` without a key, waiting until all replicas have it."""
         records = payloads.select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).mode("append").save()
+        records.write.format(CONNECTOR).options(**self.write_options()).mode("append").save()
 
 
 @dataclass(frozen=True)

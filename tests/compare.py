@@ -1,11 +1,15 @@
-"""Comparing a Spark result with what SQL says it should be."""
+"""Building small inputs, and comparing Spark's results with what they should be."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 TABLES = (
     "activity_events",
@@ -54,3 +58,25 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as database:
         assert_same_table(result.toArrow(), database.sql(sql).to_arrow_table())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
+def bag(rows: DataFrame) -> Counter:
+    """The rows as tuples, with how often each occurs."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files that a reader of the folder sees, relative to it."""
+    found = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
+    return {path for path in found if not any(part[0] in "_." for part in path.parts)}
