@@ -1,5 +1,7 @@
 """Which products go together, judged by the visitors they have in common."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from clickloom.functions.time import quotient
 from clickloom.operators.cooccurrence import shared_visitors
 from clickloom.operators.graphs import connected_components, page_rank
 from clickloom.operators.skew import join_lookup
-from clickloom.operators.timelines import SESSION_GAP_MS, dated, timelines, with_previous
+from clickloom.operators.timelines import SESSION_GAP_MS, dated, per_visitor, with_previous
 from clickloom.session import materialize
 
 
@@ -23,13 +25,14 @@ def bought_together(events: DataFrame, min_buyers: int = 3) -> DataFrame:
     members = _members(events, PURCHASE)
     baskets = overall(members, F.count_distinct("visitor"))
     buyers = F.col("shared").cast("double")
+    both_audiences = F.col("audience_a").cast("double") * F.col("audience_b")
     return shared_visitors(members, lambda _: F.lit(min_buyers)).select(
         "product_a",
         "product_b",
         F.col("shared").alias("buyers"),
         ratio(buyers, "audience_a").alias("confidence_a"),
         ratio(buyers, "audience_b").alias("confidence_b"),
-        ratio(buyers * baskets, F.col("audience_a").cast("double") * F.col("audience_b")).alias("lift"),
+        ratio(buyers * baskets, both_audiences).alias("lift"),
     )
 
 
@@ -60,11 +63,12 @@ def families(events: DataFrame, min_shared: int = 2, one_in: int = 10) -> DataFr
 
 def product_moves(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """(`source`, `target`, `weight`): how often a session went from one product to another."""
-    rows, busy = timelines(events.where(F.col("product").isNotNull()), "product")
+    look_back = partial(with_previous, columns=["ts_ms", "product"])
     before = F.col("previous_1")
     return (
-        with_previous(rows, busy, ["ts_ms", "product"])
-        .where((F.col("ts_ms") - before["ts_ms"] <= gap_ms) & (F.col("product") != before["product"]))
+        per_visitor(events.where(F.col("product").isNotNull()), ["product"], look_back)
+        .where(F.col("ts_ms") - before["ts_ms"] <= gap_ms)
+        .where(F.col("product") != before["product"])
         .groupBy(before["product"].alias("source"), F.col("product").alias("target"))
         .agg(F.count("*").alias("weight"))
     )

@@ -1,5 +1,7 @@
 """How visitors move through the site's pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from clickloom.functions.actions import NO_PAGE, PAGE_VIEW, unique_visitors
 from clickloom.functions.numbers import ratio
 from clickloom.functions.time import utc_date
 from clickloom.operators.skew import join_lookup
-from clickloom.operators.timelines import SESSION_GAP_MS, timelines, with_previous
+from clickloom.operators.timelines import SESSION_GAP_MS, per_visitor, with_previous
 
 # `percentile_approx` is off by at most one part in this many of the rank.
 _QUANTILE_ACCURACY = 1000
@@ -17,9 +19,10 @@ _DWELL_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 def landing_pages(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per first page and first day of a session: bounce rate, purchase rate and mean length."""
+    day = utc_date(F.col("start_ms")).alias("day")
     return (
         sessions(events, gap_ms)
-        .groupBy(F.col("entry_page").alias("landing_page"), utc_date(F.col("start_ms")).alias("day"))
+        .groupBy(F.col("entry_page").alias("landing_page"), day)
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(F.col("event_count") == 1).alias("bounces"),
@@ -40,7 +43,7 @@ def landing_pages(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def page_transitions(events: DataFrame) -> DataFrame:
-    """Moves from each event's previous page to its page, with their share of all moves from there."""
+    """Moves from each event's previous page to its page, with their share of that page's moves."""
     moves = events.where(F.col("page").isNotNull() & ~F.col("prev_page").isin("", NO_PAGE))
     pairs = moves.groupBy("prev_page", "page").agg(
         F.count("*").alias("transitions"), unique_visitors()
@@ -55,14 +58,18 @@ def page_transitions(events: DataFrame) -> DataFrame:
 
 def top_paths(events: DataFrame, size: int = 100, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """The `size` most travelled sequences of three pages within a session."""
-    rows, busy = timelines(events.where(F.col("page").isNotNull()), "page")
+    steps = per_visitor(
+        events.where(F.col("page").isNotNull()),
+        ["page"],
+        partial(with_previous, columns=["ts_ms", "page"], steps=2),
+    )
     first, second = F.col("previous_2"), F.col("previous_1")
-    path = [first["page"].alias("page_1"), second["page"].alias("page_2"), F.col("page").alias("page_3")]
-    order = [F.desc("occurrences"), "page_1", "page_2", "page_3"]
+    path = {"page_1": first["page"], "page_2": second["page"], "page_3": F.col("page")}
+    order = [F.desc("occurrences"), *path]
     top = (
-        with_previous(rows, busy, ["ts_ms", "page"], steps=2)
-        .where(F.col("ts_ms") - second["ts_ms"] <= gap_ms)
+        steps.where(F.col("ts_ms") - second["ts_ms"] <= gap_ms)
         .where(second["ts_ms"] - first["ts_ms"] <= gap_ms)
+        .withColumns(path)
         .groupBy(*path)
         .agg(F.count("*").alias("occurrences"), unique_visitors())
         .orderBy(*order)
@@ -73,11 +80,11 @@ def top_paths(events: DataFrame, size: int = 100, gap_ms: int = SESSION_GAP_MS)
 
 def dwell_quantiles(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per page, the approximate median and tail of the time from a view to the next event."""
-    rows, busy = timelines(events, "action", "page")
+    look_back = partial(with_previous, columns=["ts_ms", "action", "page"])
     view = F.col("previous_1")
     quantiles = F.percentile_approx("dwell_ms", list(_DWELL_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        with_previous(rows, busy, ["ts_ms", "action", "page"])
+        per_visitor(events, ["action", "page"], look_back)
         .where((view["action"] == PAGE_VIEW) & view["page"].isNotNull())
         .select(view["page"].alias("page"), (F.col("ts_ms") - view["ts_ms"]).alias("dwell_ms"))
         .where(F.col("dwell_ms") <= gap_ms)

@@ -1,5 +1,7 @@
 """Where visitors come from, and which referrers deserve the credit for purchases."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,11 @@ from clickloom.functions.actions import (
 from clickloom.functions.numbers import ratio
 from clickloom.functions.time import DAY_MS, quotient
 from clickloom.operators.markov import removal_chances
-from clickloom.operators.skew import HotKeys
 from clickloom.operators.timelines import (
     ORDER,
     dated,
     minute,
-    timelines,
+    per_visitor,
     with_day,
     with_previous,
     with_running_sums,
@@ -27,6 +28,7 @@ from clickloom.operators.timelines import (
 from clickloom.session import materialize
 
 _TOUCHES_PER_SLICE = 10_000
+_JOURNEY_COLUMNS = ("referrer", "purchase")
 
 
 def performance(events: DataFrame, referrer_list: DataFrame) -> DataFrame:
@@ -49,18 +51,17 @@ def performance(events: DataFrame, referrer_list: DataFrame) -> DataFrame:
     )
 
 
-def _touches_and_purchases(events: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """Timelines of the events that matter here; `referrer` is null unless it is an outside one."""
-    relevant = events.where(is_outside_referral() | is_action(PURCHASE)).withColumns(
+def _touches_and_purchases(events: DataFrame) -> DataFrame:
+    """The events that make up journeys; `referrer` is null unless it is an outside one."""
+    return events.where(is_outside_referral() | is_action(PURCHASE)).withColumns(
         {
             "referrer": F.when(is_outside_referral(), F.col("referrer")),
             "purchase": is_action(PURCHASE).cast("int"),
         }
     )
-    return timelines(relevant, "referrer", "purchase")
 
 
-def _number_touches(rows: DataFrame, busy: HotKeys, lookback_ms: int) -> DataFrame:
+def _number_touches(rows: DataFrame, busy: bool, lookback_ms: int) -> DataFrame:
     """Number each visitor's touches from 1, and find the run of them that each purchase covers.
 
     Gives one row per event: a touch has `referrer` and `touch_no`, a purchase has `first_no` and
@@ -94,14 +95,12 @@ def _number_touches(rows: DataFrame, busy: HotKeys, lookback_ms: int) -> DataFra
     )
 
 
-def attribution(events: DataFrame, lookback_ms: int = 7 * DAY_MS) -> DataFrame:
-    """Credit each purchase to its outside referrers by first touch, last touch and equal shares.
+def _credit_touches(rows: DataFrame, busy: bool, lookback_ms: int) -> DataFrame:
+    """Per touch that some purchase covers: its `first_touch`, `last_touch` and `share_so_far`.
 
-    Purchases without a touch in the `lookback_ms` up to them go to the null referrer. Purchases
-    are never paired with touches: each adds its share at its first touch and takes it off after
-    its last, and a running sum hands the shares out.
+    Purchases are never paired with touches: each adds its share at its first touch and takes it
+    off after its last, and a running sum hands the shares out.
     """
-    rows, busy = _touches_and_purchases(events)
     numbered = _number_touches(rows, busy, lookback_ms)
     if busy:
         numbered = materialize(numbered)
@@ -138,21 +137,25 @@ def attribution(events: DataFrame, lookback_ms: int = 7 * DAY_MS) -> DataFrame:
         )
     )
     slices = quotient(F.col("touch_no"), _TOUCHES_PER_SLICE)
+    shared = with_running_sums(per_touch, busy, ["purchases", "share"], ["touch_no"], slices)
+    return shared.where(F.col("purchases_so_far") > 0)
+
+
+def attribution(events: DataFrame, lookback_ms: int = 7 * DAY_MS) -> DataFrame:
+    """Credit each purchase to its outside referrers by first touch, last touch and equal shares.
+
+    Purchases without a touch in the `lookback_ms` up to them go to the null referrer.
+    """
+    credit = partial(_credit_touches, lookback_ms=lookback_ms)
     return (
-        with_running_sums(per_touch, busy, ["purchases", "share"], ["touch_no"], slices)
-        .where(F.col("purchases_so_far") > 0)
+        per_visitor(_touches_and_purchases(events), _JOURNEY_COLUMNS, credit)
         .groupBy("referrer")
         .agg(*sums("first_touch", "last_touch"), F.sum("share_so_far").alias("linear_credit"))
     )
 
 
-def removal_effect(events: DataFrame) -> DataFrame:
-    """How far the chance of a purchase falls when journeys through a referrer are cut off.
-
-    A journey is a visitor's outside referrers up to their first purchase. The steps of all
-    journeys form a Markov chain, which is solved exactly, not simulated.
-    """
-    rows, busy = _touches_and_purchases(events)
+def _journey_steps(rows: DataFrame, busy: bool) -> DataFrame:
+    """Each event up to the visitor's first purchase, with the referrer before it as `source`."""
     journeys = (
         with_running_sums(rows, busy, ["purchase"], ORDER, minute())
         .where(F.col("purchase_so_far") == F.col("purchase"))
@@ -160,11 +163,19 @@ def removal_effect(events: DataFrame) -> DataFrame:
     )
     if busy:
         journeys = materialize(journeys)
-    steps = materialize(
-        with_previous(journeys, busy, ["referrer"]).select(
-            "visitor", F.col("previous_1.referrer").alias("source"), "referrer", "purchase"
-        )
+    return with_previous(journeys, busy, ["referrer"]).select(
+        "visitor", F.col("previous_1.referrer").alias("source"), *_JOURNEY_COLUMNS
     )
+
+
+def removal_effect(events: DataFrame) -> DataFrame:
+    """How far the chance of a purchase falls when journeys through a referrer are cut off.
+
+    A journey is a visitor's outside referrers up to their first purchase. The steps of all
+    journeys form a Markov chain, which is solved exactly, not simulated.
+    """
+    relevant = _touches_and_purchases(events)
+    steps = materialize(per_visitor(relevant, _JOURNEY_COLUMNS, _journey_steps))
     touches = steps.where(F.col("referrer").isNotNull())
     moves = touches.groupBy("source", F.col("referrer").alias("target")).agg(
         F.count("*").alias("weight")

@@ -13,11 +13,12 @@ from clickloom.functions.actions import (
 )
 from clickloom.functions.numbers import ratio
 from clickloom.functions.time import MINUTE_MS, quotient, utc_date
+from clickloom.operators.skew import join_lookup
 from clickloom.operators.timelines import (
     ORDER,
     SESSION_GAP_MS,
     dated,
-    timelines,
+    per_visitor,
     with_day,
     with_session,
 )
@@ -27,43 +28,47 @@ _SAMPLE_BUCKETS = 1 << 40
 
 def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row per session: its span, what was done in it, and where it began and ended."""
-    rows, busy = timelines(events, "action", "product", "referrer", "page")
     position = F.struct(*ORDER)
-    return (
-        with_session(rows, busy, gap_ms)
-        .groupBy("visitor", F.col("session_start").alias("start_ms"))
-        .agg(
-            F.max("ts_ms").alias("end_ms"),
-            F.count("*").alias("event_count"),
-            *action_counts(),
-            F.count_distinct("product").alias("products"),
-            F.min_by("referrer", position).alias("entry_referrer"),
-            F.min_by("page", position).alias("entry_page"),
-            F.max_by("page", position).alias("exit_page"),
-        )
-    )
+    measures = [
+        F.max("ts_ms").alias("end_ms"),
+        F.count("*").alias("event_count"),
+        *action_counts(),
+        F.count_distinct("product").alias("products"),
+        F.min_by("referrer", position).alias("entry_referrer"),
+        F.min_by("page", position).alias("entry_page"),
+        F.max_by("page", position).alias("exit_page"),
+    ]
+
+    def summarize(rows: DataFrame, busy: bool) -> DataFrame:
+        start = F.col("session_start").alias("start_ms")
+        return with_session(rows, busy, gap_ms).groupBy("visitor", start).agg(*measures)
+
+    return per_visitor(events, ["action", "product", "referrer", "page"], summarize)
 
 
 def profiles(events: DataFrame) -> DataFrame:
     """One row per visitor: when they were seen, what they did and their most visited product."""
-    rows, _ = timelines(events, "action", "product")
     ts_ms, product = F.col("ts_ms"), F.col("product")
     favourite = F.when(product.isNotNull(), F.struct(-F.col("events"), product))
-    per_product = rows.groupBy("visitor", product).agg(
-        F.count("*").alias("events"),
-        F.min(ts_ms).alias("first_ms"),
-        F.max(ts_ms).alias("last_ms"),
-        *action_counts(),
-        F.max(F.when(is_action(PURCHASE), ts_ms)).alias("last_purchase_ms"),
-    )
-    summary = per_product.groupBy("visitor").agg(
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        *sums(*COUNTS),
-        F.max("last_purchase_ms").alias("last_purchase_ms"),
-        F.count(product).alias("products"),
-        F.min(favourite)["product"].alias("top_product"),
-    )
+
+    def summarize(rows: DataFrame, _: bool) -> DataFrame:
+        per_product = rows.groupBy("visitor", product).agg(
+            F.count("*").alias("events"),
+            F.min(ts_ms).alias("first_ms"),
+            F.max(ts_ms).alias("last_ms"),
+            *action_counts(),
+            F.max(F.when(is_action(PURCHASE), ts_ms)).alias("last_purchase_ms"),
+        )
+        return per_product.groupBy("visitor").agg(
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            *sums(*COUNTS),
+            F.max("last_purchase_ms").alias("last_purchase_ms"),
+            F.count(product).alias("products"),
+            F.min(favourite)["product"].alias("top_product"),
+        )
+
+    summary = per_visitor(events, ["action", "product"], summarize)
     days = with_day(dated(events, "visitor")).groupBy("visitor")
     days = days.agg(F.count_distinct("day").alias("active_days"))
     return summary.join(days, "visitor").select(
@@ -90,22 +95,17 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def high_rate_visitors(
-    events: DataFrame, min_events: int = 30, span_ms: int = MINUTE_MS
-) -> DataFrame:
-    """Visitors with at least `min_events` in some `span_ms`, wherever that span starts.
+def _peak_rates(rows: DataFrame, span_ms: int) -> DataFrame:
+    """Per visitor, the most events in any `span_ms` and the earliest event that starts such a span.
 
     The span from an event covers the rest of its clock period and the start of the next. With
     both periods laid over each other, one running sum gives the count for every start.
     """
-    rows, _ = timelines(events, "action")
     ts_ms, own = F.col("ts_ms"), F.col("own")
-    period = Window.partitionBy("visitor", "period")
-    earlier = period.orderBy("offset_ms").rangeBetween(Window.unboundedPreceding, -1)
+    period = Window.partitionBy("visitor", "period").orderBy("offset_ms")
+    earlier = period.rangeBetween(Window.unboundedPreceding, -1)
+    whole = period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gained = F.coalesce(F.sum(F.when(own, -1).otherwise(1)).over(earlier), F.lit(0))
-    whole = period.orderBy("offset_ms").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
     return (
         rows.withColumn("own", F.explode(F.lit([True, False])))
         .withColumn("period", quotient(ts_ms, span_ms) - (~own).cast("long"))
@@ -119,10 +119,30 @@ def high_rate_visitors(
             F.count("*").alias("event_count"),
             count_action(PURCHASE).alias("purchase_count"),
         )
-        .where(F.col("peak_events") >= min_events)
     )
 
 
+def high_rate_visitors(
+    events: DataFrame, min_events: int = 30, span_ms: int = MINUTE_MS
+) -> DataFrame:
+    """Visitors with at least `min_events` in some `span_ms`, wherever that span starts.
+
+    Such a span lies in two clock periods, one of which holds at least half of its events. Only
+    the few visitors who have such a period need their events sorted.
+    """
+    known = dated(events, "visitor")
+    suspects = (
+        known.groupBy("visitor", quotient(F.col("ts_ms"), span_ms))
+        .count()
+        .where(2 * F.col("count") >= min_events)
+        .select("visitor")
+        .distinct()
+    )
+    suspected = join_lookup(known, suspects, ["visitor"], "semi")
+    peaks = per_visitor(suspected, ["action"], lambda rows, _: _peak_rates(rows, span_ms))
+    return peaks.where(F.col("peak_events") >= min_events)
+
+
 def sample_visitors(events: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """All rows of a random share of the visitors, so that their sessions and funnels stay whole.
 

@@ -42,6 +42,14 @@ def hour_start(ts_ms: Column) -> Column:
     return bucket_start(ts_ms, HOUR_MS)
 
 
+def folder_day(ts_ms: Column) -> Column:
+    """The start of a time's day, for naming folders; 0 for all times that are not plausible.
+
+    Clocks that count microseconds would otherwise open a new folder every minute and a half.
+    """
+    return F.when(is_plausible(ts_ms), bucket_start(ts_ms, DAY_MS)).otherwise(0)
+
+
 def utc_date(ts_ms: Column) -> Column:
     """The UTC date of a time, or null outside the years 1900 to 9998."""
     days = quotient(ts_ms - F.pmod(ts_ms, DAY_MS), DAY_MS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import COUNTED_ACTIONS, INTERNAL
-from clickloom.operators.timelines import timelines, with_previous
+from clickloom.operators.timelines import per_visitor, with_previous
 from clickloom.session import materialize
 
 _PAGE_BUCKETS = 256
@@ -18,14 +18,26 @@ def _traits() -> dict[str, Column]:
     """What is noted about each event. Every trait has a bounded number of values."""
     before = F.col("previous_1")
     return {
+        "action": F.array_position(F.lit(list(COUNTED_ACTIONS.values())), F.col("action")),
         "pace": F.floor(F.log2(1 + (F.col("ts_ms") - before["ts_ms"]) / 1000)),
         "page": F.pmod(F.hash("page"), _PAGE_BUCKETS),
-        "action": F.array_position(F.lit(list(COUNTED_ACTIONS.values())), F.col("action")),
-        "referrer": F.col("referrer") == INTERNAL,
         "product": F.col("product") == before["product"],
+        "referrer": F.col("referrer") == INTERNAL,
     }
 
 
+def _habits(rows: DataFrame, busy: bool) -> DataFrame:
+    """Per visitor, the `count` of their `event_count` events in which a `trait` has a `value`."""
+    values = F.array(*(F.coalesce(trait.cast("int"), F.lit(-1)) for trait in _traits().values()))
+    return (
+        with_previous(rows, busy, ["ts_ms", "product"])
+        .select("visitor", F.posexplode(values).alias("trait", "value"))
+        .groupBy("visitor", "trait", "value")
+        .count()
+        .withColumn("event_count", F.sum("count").over(Window.partitionBy("visitor", "trait")))
+    )
+
+
 def unusual_visitor_scores(events: DataFrame) -> DataFrame:
     """Per visitor: `event_count`, a `score` from 0 up, and the trait that is the `main_reason`.
 
@@ -33,19 +45,8 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
     the page, the action, whether the link was internal, and whether the product stayed the same.
     The score is the Kullback-Leibler divergence of the visitor's own habits from it, in nats.
     """
-    rows, busy = timelines(events, "referrer", "action", "page", "product")
-    notes = [
-        F.struct(F.lit(name).alias("trait"), F.coalesce(value.cast("int"), F.lit(-1)).alias("value"))
-        for name, value in _traits().items()
-    ]
+    habits = materialize(per_visitor(events, ["referrer", "action", "page", "product"], _habits))
     count, total = F.col("count"), F.col("event_count")
-    habits = materialize(
-        with_previous(rows, busy, ["ts_ms", "product"])
-        .select("visitor", F.inline(F.array(*notes)))
-        .groupBy("visitor", "trait", "value")
-        .count()
-        .withColumn("event_count", F.sum(count).over(Window.partitionBy("visitor", "trait")))
-    )
     weight, normal = F.col("weight"), F.col("normal")
     model = (
         habits.groupBy("trait", "value")
@@ -57,6 +58,7 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
     prior_share = _PRIOR_EVENTS / (total + _PRIOR_EVENTS)
     never_seen = (1 - F.sum(normal)) * prior_share * F.log(prior_share)
     divergence = F.col("divergence")
+    main_trait = F.max(F.struct(divergence, "trait"))["trait"]
     return (
         habits.join(F.broadcast(model), ["trait", "value"])
         .groupBy("visitor", "event_count", "trait")
@@ -64,6 +66,6 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
         .groupBy("visitor", "event_count")
         .agg(
             F.greatest(F.sum(divergence), F.lit(0.0)).alias("score"),
-            F.max_by("trait", F.struct(divergence, "trait")).alias("main_reason"),
+            F.get(F.lit(list(_traits())), main_trait).alias("main_reason"),
         )
     )

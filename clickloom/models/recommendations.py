@@ -24,46 +24,59 @@ _SCORE_UNITS = 1e15
 _CHUNK = 10_000
 
 
-def _related_products(events: DataFrame) -> DataFrame:
-    """(`product`, `related`, `affinity`), learned from moves within sessions in either direction."""
-    both_ways = F.array(
-        *(
-            F.struct(F.col(one).alias("product"), F.col(other).alias("related"))
-            for one, other in (("source", "target"), ("target", "source"))
+def _catalog(seen: DataFrame) -> DataFrame:
+    """Each `product` with its `popularity`, and as `item` its place from 0 by that measure."""
+    audiences = seen.groupBy("product").agg(F.count("*").alias("audience"))
+    share = F.col("audience") / overall(seen, F.count("*"))
+    return materialize(
+        numbered(audiences, F.desc("audience"), "product").select(
+            "product", F.col("idx").alias("item"), share.alias("popularity")
         )
     )
+
+
+def _as_item(rows: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
+    """Replace the product in `column` by its number, which is far cheaper to shuffle."""
+    numbers = catalog.select(F.col("product").alias(column), F.col("item").alias("_item"))
+    return join_lookup(rows, numbers, [column]).withColumn(column, F.col("_item")).drop("_item")
+
+
+def _related_items(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(`item`, `related`, `affinity`), learned from moves within sessions in either direction."""
+    moves = materialize(product_moves(events))
+    both_ways = F.array(
+        F.struct(F.col("source").alias("item"), F.col("target").alias("related")),
+        F.struct(F.col("target").alias("item"), F.col("source").alias("related")),
+    )
     links = materialize(
-        product_moves(events)
+        _as_item(_as_item(moves, "source", catalog), "target", catalog)
         .select(F.inline(both_ways), "weight")
-        .groupBy("product", "related")
+        .groupBy("item", "related")
         .agg(F.sum("weight").alias("weight"))
     )
-    totals = links.groupBy("product").agg(F.sum("weight").alias("total"))
+    totals = links.groupBy("item").agg(F.sum("weight").alias("total"))
     affinity = F.col("weight") / (F.col("total") + _DAMPING_MOVES)
     return (
-        join_lookup(links, totals, ["product"])
-        .select("product", "related", affinity.alias("affinity"))
+        join_lookup(links, totals, ["item"])
+        .select("item", "related", affinity.alias("affinity"))
         .where(F.col("affinity") >= _RELATED_SHARE)
     )
 
 
-def _popular_products(seen: DataFrame, visitors: DataFrame, size: int) -> DataFrame:
-    """For each visitor, the most popular products: as many as they have seen, plus `size`.
+def _popular_items(visitors: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
+    """For each visitor, the most popular items: as many as they have seen, plus `size`.
 
     That is enough to fill their list even if they have seen all of the most popular ones.
     """
-    audiences = seen.groupBy("product").agg(F.count("*").alias("audience"))
-    share = F.col("audience") / overall(seen, F.count("*"))
-    ranking = numbered(audiences, F.desc("audience"), "product").select(
-        "idx", "product", (_POPULARITY_WEIGHT * share).alias("score")
-    )
     first, last = F.col("first"), F.col("products") + size - 1
+    chunk = F.sequence(first, F.least(first + _CHUNK - 1, last))
     places = (
         visitors.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_CHUNK))))
         .repartition("visitor", "first")
-        .select("visitor", F.explode(F.sequence(first, F.least(first + _CHUNK - 1, last))).alias("idx"))
+        .select("visitor", F.explode(chunk).alias("item"))
     )
-    return join_lookup(places, ranking, ["idx"]).drop("idx")
+    scores = catalog.select("item", (_POPULARITY_WEIGHT * F.col("popularity")).alias("score"))
+    return join_lookup(places, scores, ["item"])
 
 
 def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
@@ -74,24 +87,29 @@ def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """
     past = dated(events, "visitor", "product").where(F.col("ts_ms") < epoch_ms(cutoff))
     seen = materialize(past.groupBy("visitor", "product").agg(F.count("*").alias("events")))
-    visitors = seen.groupBy("visitor").agg(
-        F.count("*").alias("products"), F.sum("events").alias("all_events")
+    catalog = _catalog(seen)
+    visitors = materialize(
+        seen.groupBy("visitor").agg(
+            F.count("*").alias("products"), F.sum("events").alias("all_events")
+        )
     )
-    history = join_lookup(seen, visitors.drop("products"), ["visitor"])
-    similar = join_lookup(history, _related_products(past), ["product"]).select(
+    items = _as_item(seen, "product", catalog).withColumnRenamed("product", "item")
+    history = join_lookup(items, visitors.drop("products"), ["visitor"])
+    similar = join_lookup(history, _related_items(past, catalog), ["item"]).select(
         "visitor",
-        F.col("related").alias("product"),
+        F.col("related").alias("item"),
         (F.col("affinity") * F.col("events") / F.col("all_events")).alias("score"),
     )
     candidates = (
-        similar.unionByName(_popular_products(seen, visitors, size))
-        .unionByName(seen.select("visitor", "product"), allowMissingColumns=True)
-        .groupBy("visitor", "product")
+        similar.unionByName(_popular_items(visitors, catalog, size))
+        .unionByName(items.select("visitor", "item"), allowMissingColumns=True)
+        .groupBy("visitor", "item")
         .agg(
             F.sum((F.col("score") * _SCORE_UNITS).cast("long")).alias("score"),
             F.bool_or(F.col("score").isNull()).alias("seen"),
         )
         .where(~F.col("seen"))
     )
-    ranked = top_per_group(candidates, ["visitor"], [F.desc("score"), "product"], size)
-    return ranked.select("visitor", "rank_no", "product")
+    ranked = top_per_group(candidates, ["visitor"], [F.desc("score"), "item"], size)
+    names = catalog.select("item", "product")
+    return join_lookup(ranked, names, ["item"]).select("visitor", "rank_no", "product")

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.skew import find_hot_keys, join_lookup
@@ -22,6 +22,21 @@ _LINKS_PER_TASK = 100_000
 _FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def _numbered_moves(ids: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Each link's `chance` of being followed, with its ends as ids."""
+    leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    sources = ids.toDF("source", "source_id").join(leaving, "source")
+    with_source = join_lookup(links, sources, ["source"])
+    followed = join_lookup(with_source, ids.toDF("target", "target_id"), ["target"]).select(
+        F.col("source_id").alias("source"),
+        F.col("target_id").alias("target"),
+        (damping * F.col("weight") / F.col("leaving")).alias("chance"),
+    )
+    # A link without a chance from each node to itself keeps it in every step's result.
+    stays = ids.select(F.col("id").alias("source"), F.col("id").alias("target"))
+    return followed.unionByName(stays, allowMissingColumns=True)
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 4e-4
 ) -> DataFrame:
@@ -33,15 +48,10 @@ def page_rank(
     """
     spark = nodes.sparkSession
     source, target, score = F.col("source"), F.col("target"), F.col("score")
-    links = materialize(links)
-    leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    followed = join_lookup(links, leaving, ["source"]).select(
-        source, target, (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    )
-    # A link without a chance from each node to itself keeps it in every step's result.
-    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    # Every step shuffles the nodes' names, so short ones stand in for them.
+    ids = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")))
     moves, size = materialize_measured(
-        followed.unionByName(stays, allowMissingColumns=True), links=F.count("*")
+        _numbered_moves(ids, materialize(links), damping), links=F.count("*")
     )
     hubs = find_hot_keys(moves, "source")
     tasks = min(shuffle_partitions(spark), size["links"] // _LINKS_PER_TASK + 1)
@@ -79,7 +89,8 @@ def page_rank(
                 # The slowest error to fade is in the total, and it can be removed in one go.
                 scale = last["nodes"] / (last["nodes"] - last["growth"])
                 scores = scores.withColumn("score", 1 + (score - 1) * scale)
-    return scores.select(source.alias("node"), (score / F.lit(last["total"])).alias("score"))
+    named = scores.join(ids, source == F.col("id"))
+    return named.select("node", (score / F.lit(last["total"])).alias("score"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,25 +100,23 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     and others, "In-database connected component analysis", 2020). The graph shrinks by a constant
     factor per pass, so even long chains take only logarithmically many.
     """
-    source, target = F.col("source"), F.col("target")
+    ends = ("source", "target")
     merges = []
     for number in count():
+        undirected = links.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
         links, size = materialize_measured(
-            links.where(source != target)
-            .select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
-            .distinct(),
-            links=F.count("*"),
+            undirected.where(F.col("source") != F.col("target")).distinct(), links=F.count("*")
         )
         if size["links"] == 0:
             break
-        ends = [F.struct(F.xxhash64(F.lit(number), end).alias("order"), end.alias("node")) for end in (source, target)]
+        first = F.least(*(_in_random_order(F.col(end), number) for end in ends))
         merged = materialize(
-            links.select(F.explode(F.array(source, target)).alias("node"), F.least(*ends).alias("first"))
+            links.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
             .groupBy("node")
             .agg(F.min("first")["node"].alias("component"))
         )
         merges.append(merged)
-        for end in ("source", "target"):
+        for end in ends:
             links = _relabel(links, end, merged)
 
     labels = nodes.select("node", F.col("node").alias("component"))
@@ -116,6 +125,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _in_random_order(node: Column, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("order"), node.alias("node"))
+
+
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     renamed = join_lookup(rows, merged.toDF(column, "_new"), [column], "left")
     return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")

@@ -5,14 +5,14 @@ busy visitor is cut into one-minute slices that are sorted on different tasks; w
 to know about earlier ones is worked out on a few rows per slice and added to it as extra rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import MINUTE_MS, is_plausible, quotient, utc_date
 from clickloom.operators.ranking import top_per_group
-from clickloom.operators.skew import HotKeys, find_hot_keys
+from clickloom.operators.skew import find_hot_keys
 
 ORDER = ("ts_ms", "event_id")
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -30,24 +30,28 @@ def with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", utc_date(F.col("ts_ms")))
 
 
-def timelines(events: DataFrame, *columns: str) -> tuple[DataFrame, HotKeys]:
-    """The dated events of known visitors, resent ones counted once, and the busy visitors.
+def per_visitor(
+    events: DataFrame, columns: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """The union of `work(rows, busy)` for the ordinary visitors and, if any, the busy ones.
 
-    The rows hold `visitor`, `ts_ms`, `event_id` and `columns`.
+    The rows are the dated events of known visitors, resent ones counted once, with `visitor`,
+    `ts_ms`, `event_id` and `columns`. Ordinary rows come partitioned by visitor, so windows and
+    groups within a visitor need no further shuffle. Pass `busy` on to the functions below.
     """
     rows = dated(events, "visitor").select("visitor", *ORDER, *columns)
     busy = find_hot_keys(rows, "visitor")
-    # Without busy visitors, one shuffle serves the deduplication and all later work per visitor.
-    return (rows if busy else rows.repartition("visitor")).distinct(), busy
+    ordinary = work(rows.where(~busy.matches).repartition("visitor").distinct(), False)
+    if not busy:
+        return ordinary
+    return ordinary.unionByName(work(rows.where(busy.matches).distinct(), True))
 
 
 def minute() -> Column:
     return quotient(F.col("ts_ms"), MINUTE_MS)
 
 
-def with_previous(
-    rows: DataFrame, busy: HotKeys, columns: Sequence[str], steps: int = 1
-) -> DataFrame:
+def with_previous(rows: DataFrame, busy: bool, columns: Sequence[str], steps: int = 1) -> DataFrame:
     """Add `previous_1` to `previous_<steps>`: structs of `columns` from the earlier events."""
     back = range(1, steps + 1)
 
@@ -59,27 +63,24 @@ def with_previous(
     if not busy:
         return look_back(rows, "visitor")
 
-    own_slice = F.when(busy.matches, minute()).otherwise(0)
-    sliced = rows.withColumn("slice", own_slice)
-    tails = top_per_group(
-        sliced.where(busy.matches), ["visitor", "slice"], [F.desc(key) for key in ORDER], steps
-    )
+    sliced = rows.withColumn("slice", minute())
+    tails = top_per_group(sliced, ["visitor", "slice"], [F.desc(key) for key in ORDER], steps)
     across = Window.partitionBy("visitor").orderBy(*ORDER)
     borrowers = F.array_distinct(F.array(*(F.lead("slice", n).over(across) for n in back)))
     lent = (
         tails.withColumn("borrowers", borrowers)
         .select(*rows.columns, F.explode("borrowers").alias("slice"))
-        .where(F.col("slice") != own_slice)
+        .where(F.col("slice") != minute())
     )
     return (
         look_back(sliced.unionByName(lent), "visitor", "slice")
-        .where(F.col("slice") == own_slice)
+        .where(F.col("slice") == minute())
         .drop("slice")
     )
 
 
 def with_running_sums(
-    rows: DataFrame, busy: HotKeys, columns: Sequence[str], order: Sequence[str], slices: Column
+    rows: DataFrame, busy: bool, columns: Sequence[str], order: Sequence[str], slices: Column
 ) -> DataFrame:
     """Add `<column>_so_far`: each column summed over the visitor's rows up to this one.
 
@@ -97,14 +98,13 @@ def with_running_sums(
     if not busy:
         return accumulate(rows, "visitor")
 
-    sliced = rows.withColumn("slice", F.when(busy.matches, slices).otherwise(0))
+    sliced = rows.withColumn("slice", slices)
     before = (
         Window.partitionBy("visitor").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     # These rows have nulls in the `order` columns, so each sorts first in its slice.
     carried = (
-        sliced.where(busy.matches)
-        .groupBy("visitor", "slice")
+        sliced.groupBy("visitor", "slice")
         .agg(*(F.sum(name).alias(name) for name in columns))
         .withColumns({name: F.sum(name).over(before) for name in columns})
     )
@@ -125,20 +125,17 @@ def with_session_of_span(spans: DataFrame, start: str, end: str, gap_ms: int) ->
     )
 
 
-def with_session(rows: DataFrame, busy: HotKeys, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def with_session(rows: DataFrame, busy: bool, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Add `session_start`, the time of the first event of each event's session."""
     if gap_ms < MINUTE_MS:
         raise ValueError("the session gap must be at least one minute")
-    ordinary = with_session_of_span(rows.where(~busy.matches), "ts_ms", "ts_ms", gap_ms)
     if not busy:
-        return ordinary
+        return with_session_of_span(rows, "ts_ms", "ts_ms", gap_ms)
 
     # No session ends inside a slice, so the slices' spans settle the sessions.
-    sliced = rows.where(busy.matches).withColumn("slice", minute())
+    sliced = rows.withColumn("slice", minute())
     spans = sliced.groupBy("visitor", "slice").agg(
         F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
     )
     sessions = with_session_of_span(spans, "first_ms", "last_ms", gap_ms)
-    return ordinary.unionByName(
-        sliced.join(sessions, ["visitor", "slice"]).select(*ordinary.columns)
-    )
+    return sliced.join(sessions, ["visitor", "slice"]).select(*rows.columns, "session_start")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from clickloom import schemas
 from clickloom.functions.actions import COUNTS, action_counts, sums, unique_visitors
 from clickloom.functions.loglines import Layout
-from clickloom.functions.time import DAY_MS, bucket_start
+from clickloom.functions.time import folder_day
 from clickloom.operators.codec import decode_lines
 from clickloom.operators.rollups import KEY
 from clickloom.sources.store import Change, Store, Table
@@ -29,7 +29,7 @@ PER_VISITOR = Table(
 
 
 def _merge(activity: DataFrame, _: int, change: Change) -> None:
-    day = bucket_start(F.col("timestamp_hour"), DAY_MS).alias("day_ms")
+    day = folder_day(F.col("timestamp_hour")).alias("day_ms")
     change.append(PER_VISITOR, activity.groupBy(day, *KEY, "visitor").agg(*action_counts()))
     days = change.staged_partitions(PER_VISITOR)
     summary = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.session import configured, listing_settings
 from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Store, Table
 from clickloom.sources.textfiles import FILE_STREAM_OPTIONS
@@ -77,7 +78,10 @@ class KafkaTopic:
         return json.dumps(offsets)
 
     def stream(self, spark: SparkSession, starting_offsets: str = Start.EARLIEST) -> DataFrame:
-        records = spark.readStream.format(CONNECTOR).options(**self.read_options(starting_offsets))
+        # Otherwise each partition is read by one task, however large its share of the batch is.
+        options = {"minPartitions": spark.sparkContext.defaultParallelism}
+        options |= self.read_options(starting_offsets)
+        records = spark.readStream.format(CONNECTOR).options(**options)
         append_ms = F.unix_millis("timestamp")
         return records.load().select(
             "topic",
@@ -111,7 +115,8 @@ class MessageFiles:
         reader = spark.readStream.schema(schemas.MESSAGES).options(**FILE_STREAM_OPTIONS)
         if self.max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return reader.parquet(path)
+        with configured(spark, listing_settings(spark)):
+            return reader.parquet(path)
 
 
 @dataclass(frozen=True)

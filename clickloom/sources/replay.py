@@ -8,6 +8,10 @@ from clickloom.session import scratch_folder
 from clickloom.sources.filesystem import Location
 from clickloom.sources.messages import MessageFiles
 
+# A batch usually lies in one stretch of the recording, so it is cut up for all cores to read.
+_FILES_PER_CORE = 8
+_MIN_ROWS_PER_FILE = 10_000
+
 
 class Replay:
     """Copies `schemas.RECORDED_MESSAGES` into one folder per batch and hands these out in order.
@@ -20,7 +24,10 @@ class Replay:
         folder = Location(spark, scratch_folder(spark, "replay"))
         self._waiting = folder / "waiting"
         self._inbox = (folder / "inbox").make_folder()
-        recorded.write.partitionBy("batch_no").parquet(str(self._waiting))
+        files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        rows_per_file = max(recorded.count() // files, _MIN_ROWS_PER_FILE)
+        writer = recorded.write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("batch_no").parquet(str(self._waiting))
         names = (name for name in self._waiting.children() if name.startswith("batch_no="))
         self.batch_numbers = sorted(int(name.removeprefix("batch_no=")) for name in names)
         self._delivered = 0

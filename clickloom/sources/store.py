@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from clickloom.session import configured, persisted
+from clickloom.session import configured, listing_settings, persisted
 from clickloom.sources.filesystem import Location
 
 _REPLACED_LIST = "_replaced.json"
@@ -70,9 +70,7 @@ def _scan(
         position = F.lit(None).cast("struct<file_path:string>").alias("_metadata")
         rows = spark.range(1).select(*nothing, position).limit(0)
     else:
-        # By default, listing starts one task per folder.
-        tasks = spark.sparkContext.defaultParallelism
-        with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with configured(spark, listing_settings(spark)):
             reader = spark.read.schema(table.schema).option("basePath", str(base))
             rows = reader.parquet(*map(str, paths))
     columns = [
@@ -98,7 +96,7 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows. Rebalancing gives few files per folder and splits a hot folder over tasks."""
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+        rows = rows.select(*table.schema.names).to(table.schema)
         rows = rows.withColumns({name: _escape(F.col(name)) for name in table.text_partitions})
         settings = {}
         if rebalance and table.partition_by:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import numbered
 from clickloom.operators.skew import join_lookup
+from clickloom.session import configured, listing_settings
 from clickloom.sources.store import Store
 
 LINES_PER_FILE = 50_000
@@ -17,10 +18,14 @@ def _line() -> Column:
     return F.make_valid_utf8("value").alias("line")
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    with configured(spark, listing_settings(spark)):
+        return spark.read.option("recursiveFileLookup", "true").text(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `line` for every line of a file, or of all files below a folder."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), _line())
+    return _read_text(spark, path).select(F.col("_metadata.file_path").alias("file_name"), _line())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,8 +50,7 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_in_order(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = text.select(
+    lines = _read_text(spark, path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -60,7 +64,8 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder).select(_line())
+    with configured(spark, listing_settings(spark)):
+        return reader.text(folder).select(_line())
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:

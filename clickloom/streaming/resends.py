@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
-from clickloom.functions.time import DAY_MS, bucket_start
+from clickloom.functions.time import folder_day
 from clickloom.operators.codec import decode_messages
 from clickloom.streaming.runner import RunOptions, read_appended, start_appending
 
@@ -24,8 +24,8 @@ def first_seen(stream: DataFrame) -> DataFrame:
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()
 
@@ -33,7 +33,7 @@ def first_seen(stream: DataFrame) -> DataFrame:
 def start_dropping_resends(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
     """Append each distinct event once. Position, key and line ending do not tell events apart."""
     events = first_seen(decode_messages(messages).select(*EVENT.names))
-    by_day = events.withColumn("day_ms", bucket_start(F.col("ts_ms"), DAY_MS))
+    by_day = events.withColumn("day_ms", folder_day(F.col("ts_ms")))
     return start_appending(by_day, path, options, "day_ms")
 
 

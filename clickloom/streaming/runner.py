@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.session import configured
+from clickloom.session import configured, listing_settings
 from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Change, Store
 
@@ -48,7 +48,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -
     if (checkpoint / "offsets").children() and not (checkpoint / "metadata").exists():
         raise RuntimeError(f"the checkpoint {checkpoint} has lost its metadata; use a new one")
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
-    with configured(spark, _STATE_SETTINGS):
+    with configured(spark, _STATE_SETTINGS | listing_settings(spark)):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 

@@ -82,6 +82,7 @@ def test_the_job_subscribes_and_archives_the_records(spark, broker):
         "subscribe": "logs",
         "startingoffsets": "latest",
         "maxoffsetspertrigger": "500",
+        "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
     archive = read_archive(spark, outputs.archive_path)
     assert bag(rollups.summary_by_product(archive)) == golden.HOURLY_SUMMARY

@@ -1,6 +1,7 @@
 """The physical plans, and how evenly work is spread when one key has a third of the rows."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -87,13 +88,29 @@ def _assert_balanced(rows: DataFrame, used: str) -> None:
 
 
 def test_a_busy_visitors_timeline_is_spread_over_tasks(skewed):
-    rows, busy = timelines.timelines(skewed, "one")
-    assert len(busy.hashes) == 1
-    _assert_balanced(timelines.with_previous(rows, busy, ["ts_ms"], steps=2), "previous_2")
-    totals = timelines.with_running_sums(rows, busy, ["one"], timelines.ORDER, timelines.minute())
+    def run(work, **arguments) -> DataFrame:
+        return timelines.per_visitor(skewed, ["one"], partial(work, **arguments))
+
+    assert len(skew.find_hot_keys(skewed, "visitor").hashes) == 1
+    _assert_balanced(run(timelines.with_previous, columns=["ts_ms"], steps=2), "previous_2")
+    order, slices = timelines.ORDER, timelines.minute()
+    totals = run(timelines.with_running_sums, columns=["one"], order=order, slices=slices)
     _assert_balanced(totals, "one_so_far")
     assert totals.agg(F.max("one_so_far")).first()[0] == ROWS // 3
-    _assert_balanced(timelines.with_session(rows, busy), "session_start")
+    _assert_balanced(run(timelines.with_session), "session_start")
+
+
+def test_a_busy_visitor_costs_the_others_no_extra_shuffle(skewed):
+    plans = {}
+
+    def note_plan(rows: DataFrame, busy: bool) -> DataFrame:
+        sessions = timelines.with_session(rows, busy).groupBy("visitor", "session_start").count()
+        plans[busy] = _plan(sessions)
+        return sessions
+
+    timelines.per_visitor(skewed, [], note_plan)
+    assert plans.keys() == {False, True}
+    assert len(re.findall(r"\bExchange ", plans[False])) == 1
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
