@@ -1,4 +1,4 @@
-"""Which products go together, judged by the visitors they have in common."""
+"""Which products go together, going by the visitors they have in common."""
 
 from functools import partial
 

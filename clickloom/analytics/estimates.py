@@ -67,5 +67,6 @@ def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
         .agg(F.count("*").alias("total_events"), top.alias("top"))
         .select("total_events", F.inline("top"))
         .where(F.col("count") > 0.75 * share * F.col("total_events"))
-        .select(F.col("item").alias("visitor"), "total_events", F.col("count").alias("approx_events"))
+        .select("item", "total_events", "count")
+        .toDF("visitor", "total_events", "approx_events")
     )

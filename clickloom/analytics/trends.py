@@ -32,6 +32,7 @@ def time_rollup(events: DataFrame) -> DataFrame:
         "month": date_start_ms(F.trunc(utc_date(hour), "month")),
         "all": F.lit(None).cast("long"),
     }
+    visits = Window.partitionBy("product", "visitor").orderBy(hour)
     previous = F.col("previous_hour")
     is_new = {
         grain: F.col("visitor").isNotNull() & (previous.isNull() | (previous < start))
@@ -42,9 +43,7 @@ def time_rollup(events: DataFrame) -> DataFrame:
         .withColumn("product", F.explode(F.array("product", F.lit(None))))
         .groupBy("product", "visitor", hour_start(F.col("ts_ms")).alias("hour"))
         .agg(*action_counts())
-        .withColumn(
-            "previous_hour", F.lag(hour).over(Window.partitionBy("product", "visitor").orderBy(hour))
-        )
+        .withColumn("previous_hour", F.lag(hour).over(visits))
         .groupBy("product", "hour")
         .agg(*sums(*COUNTS), *(F.count_if(new).alias(f"new_{g}") for g, new in is_new.items()))
     )
@@ -139,7 +138,8 @@ def demand_spikes(
     Days without views count as zero. The first `history_days` of the data give no rows.
     """
     views = with_day(dated(events, "product").where(is_action(PAGE_VIEW)))
-    history = Window.partitionBy("product").orderBy(F.unix_date("day")).rangeBetween(-history_days, -1)
+    by_day = Window.partitionBy("product").orderBy(F.unix_date("day"))
+    history = by_day.rangeBetween(-history_days, -1)
     today, before = F.col("page_views"), F.col("views_before")
     first_day = overall(views, utc_date(F.min("ts_ms")))
     return (

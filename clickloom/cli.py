@@ -18,6 +18,7 @@ from clickloom.plans.batch_job import run_batch_job
 from clickloom.plans.incremental_job import run_incremental_job
 from clickloom.queries.catalog import QUERIES
 from clickloom.sources import archive, messages, textfiles
+from clickloom.sources.store import Table
 from clickloom.streaming import (
     conversions,
     health,
@@ -64,7 +65,7 @@ def _run_options(args: Arguments) -> RunOptions:
     return RunOptions(args.checkpoint, args.drain, args.interval)
 
 
-def _archive_layout(args: Arguments):
+def _archive_layout(args: Arguments) -> Table:
     return archive.BY_HOUR if args.by_hour else archive.BY_SOURCE
 
 
@@ -106,6 +107,8 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load log files into an event table, and their rejected lines into a quarantine table."""
     lines = textfiles.read_numbered_lines(spark, args.input)
+    if args.skip_resent:
+        lines = log_quality.without_resent_files(lines)
     intake.load_lines(lines, args.tables, layout=args.layout, strict=args.strict)
 
 
@@ -256,7 +259,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("incremental", _incremental, _add_log_options).add_argument("table")
     add("validate", _validate, _add_report_options).add_argument("input")
-    add("load", _load, _add_log_options).add_argument("tables")
+    load = add("load", _load, _add_log_options)
+    load.add_argument("tables")
+    load.add_argument("--skip-resent", action="store_true", help="leave out copies of other files")
     add("sql", _sql, _add_log_options, _add_report_options).add_argument("statement")
 
     stream = add("stream", _stream, _add_layout_option)
@@ -277,7 +282,8 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("--products", required=True, help="list file, one product per line")
     generate.add_argument("--referrers", required=True, help="list file, one referrer per line")
     for name in ("seed", "visitors", "pages", "start_ms", "time_multiplier"):
-        generate.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(Traffic, name))
+        option = f"--{name.replace('_', '-')}"
+        generate.add_argument(option, type=int, default=getattr(Traffic, name))
 
     add("publish", _publish, _add_send_options).add_argument("input")
 

@@ -41,4 +41,5 @@ def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     activity = [centre.sum() for centre in model.clusterCenters()]
     numbers = np.argsort(np.argsort(activity)).tolist()
     segment = F.get(F.lit(numbers), F.col("prediction"))
-    return model.transform(_with_point(visitors)).select(*visitors.columns, segment.alias("segment"))
+    placed = model.transform(_with_point(visitors))
+    return placed.select(*visitors.columns, segment.alias("segment"))

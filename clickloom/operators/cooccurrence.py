@@ -55,7 +55,7 @@ def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> D
     # Whatever a wide basket still has to propose is spread over many tasks.
     tasks = shuffle_partitions(spark)
     spread = HotKeys(("visitor",), tuple(basket.hash for basket in widest), tasks)
-    left = spread.scatter(proposing.withColumnRenamed("product", "product_a"), by=F.col("product_a"))
+    left = spread.scatter(proposing, by=F.col("product")).withColumnRenamed("product", "product_a")
     right = spread.replicate(proposing.withColumnRenamed("product", "product_b"))
     pairs = (
         left.repartition(tasks, *spread.join_columns)

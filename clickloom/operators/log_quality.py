@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import PAGE_VIEW, is_action
 from clickloom.operators.codec import BAD_TIME, WRONG_SHAPE, decode_lines, parse_lines
 from clickloom.operators.skew import join_lookup
+from clickloom.session import materialize
 
 # How ids start, and how the older writer spells a page view.
 VISITOR_PREFIX = "Visitor-"
@@ -39,6 +40,38 @@ def file_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files that add nothing, with their `line_count` and the `original` of their last line.
+
+    A line belongs to the longest file that has it at that position, the first by name among
+    equals. A file to which no line belongs was shipped twice, whatever it is called. Files are
+    never compared in pairs, so a header that all of them share costs nothing.
+    """
+    position = ("line_no", "digest")
+    digests = lines.select("file_name", "line_no", F.unhex(F.md5("line")).alias("digest"))
+    files = materialize(
+        lines.groupBy("file_name").agg(
+            F.count("*").alias("line_count"), F.max("line_no").alias("last_line_no")
+        )
+    )
+    precedence = F.struct(-F.col("line_count"), "file_name")
+    is_last = F.col("line_no") == F.col("last_line_no")
+    ranked = join_lookup(digests, files, ["file_name"])
+    owners = ranked.groupBy(*position).agg(F.min(precedence)["file_name"].alias("original"))
+    owners = materialize(owners)
+    originals = owners.select(F.col("original").alias("file_name")).distinct()
+    return (
+        ranked.where(is_last)
+        .join(originals, "file_name", "anti")
+        .join(owners, list(position))
+        .select("file_name", "line_count", "original")
+    )
+
+
+def without_resent_files(lines: DataFrame) -> DataFrame:
+    return join_lookup(lines, resent_files(lines).select("file_name"), ["file_name"], "anti")
+
+
 def decode_mixed_layouts(lines: DataFrame) -> DataFrame:
     """Decode files from old and new writers alike, adding the boolean `swapped`.
 

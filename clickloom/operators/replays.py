@@ -99,7 +99,10 @@ def replay_inflation(archive: DataFrame) -> DataFrame:
         .agg(
             F.count_if("superseded").alias("superseded_rows"),
             *(count_action(action).alias(f"speed_{name}") for name, action in actions.items()),
-            *(F.count_if(live & is_action(a)).alias(f"batch_{name}") for name, a in actions.items()),
+            *(
+                F.count_if(live & is_action(action)).alias(f"batch_{name}")
+                for name, action in actions.items()
+            ),
         )
         .where(F.col("superseded_rows") > 0)
     )

@@ -11,6 +11,7 @@ from clickloom.queries import (
     logs,
     predictions,
     products,
+    quality,
     referrers,
     rollups,
     streams,
@@ -19,7 +20,18 @@ from clickloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (logs, rollups, products, visitors, referrers, archive, streams, estimates, predictions)
+_MODULES = (
+    logs,
+    quality,
+    rollups,
+    products,
+    visitors,
+    referrers,
+    archive,
+    streams,
+    estimates,
+    predictions,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -110,7 +110,8 @@ SQL_OVER_ACTIVITY_VIEWS_SQL = f"""
         SELECT product, timestamp_hour, {sql.COUNTS}, {sql.VISITORS} FROM activity GROUP BY ALL
     )
     SELECT * FROM hourly
-    QUALIFY row_number() OVER (PARTITION BY product ORDER BY page_view_count DESC, timestamp_hour) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY product ORDER BY page_view_count DESC, timestamp_hour) = 1
 """
 
 

@@ -32,10 +32,12 @@ PRODUCT_FUNNEL_SQL = f"""
         SELECT visitor, product, min(ts_ms) AS view_ms FROM events
         WHERE action = 'page_view' AND product IS NOT NULL GROUP BY ALL
     ), carted AS (
-        SELECT visitor, product, min(ts_ms) AS cart_ms FROM events JOIN viewed USING (visitor, product)
+        SELECT visitor, product, min(ts_ms) AS cart_ms
+        FROM events JOIN viewed USING (visitor, product)
         WHERE action = 'add_to_cart' AND ts_ms >= view_ms GROUP BY ALL
     ), bought AS (
-        SELECT visitor, product, min(ts_ms) AS buy_ms FROM events JOIN carted USING (visitor, product)
+        SELECT visitor, product, min(ts_ms) AS buy_ms
+        FROM events JOIN carted USING (visitor, product)
         WHERE action = 'purchase' AND ts_ms >= cart_ms GROUP BY ALL
     )
     SELECT product, count(view_ms) AS viewed, count(cart_ms) AS carted, count(buy_ms) AS bought,
@@ -116,7 +118,8 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
     WITH {_shared_visitors("'purchase'")}
     SELECT product_a, product_b, shared AS buyers,
            shared / audience_a AS confidence_a, shared / audience_b AS confidence_b,
-           shared * (SELECT count(DISTINCT visitor) FROM members) / (audience_a * audience_b) AS lift
+           shared * (SELECT count(DISTINCT visitor) FROM members) / (audience_a * audience_b)
+               AS lift
     FROM pairs WHERE shared >= 3
 """
 

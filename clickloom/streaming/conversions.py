@@ -37,7 +37,9 @@ def start_cart_matching(
 
     cart_ms, purchase_ms = F.col("cart_ms"), F.col("purchase_ms")
     own_period = quotient(purchase_ms, within_ms)
-    carts = distinct_times(ADD_TO_CART, "cart_ms").withColumn("period", quotient(cart_ms, within_ms))
+    carts = distinct_times(ADD_TO_CART, "cart_ms").withColumn(
+        "period", quotient(cart_ms, within_ms)
+    )
     purchases = distinct_times(PURCHASE, "purchase_ms").withColumn(
         "period", F.explode(F.array(own_period - 1, own_period))
     )

@@ -54,7 +54,7 @@ def _health(parsed: DataFrame) -> DataFrame:
 
 
 def start_ingest_health(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
-    """Per micro-batch, append a report for each partition and the rejected messages as they came."""
+    """Per micro-batch, append a report for each partition, and the rejected messages unchanged."""
 
     def record(batch: DataFrame, batch_no: int, change: Change) -> None:
         with persisted(batch):

@@ -78,7 +78,8 @@ def start_sessions(
             if earliest is None:
                 return
             hours = [h for h in store.partitions(SESSIONS) if h + HOUR_MS > earliest - gap_ms]
-            with persisted(_changed_sessions(store.read(SESSIONS, hours), spans, gap_ms)) as changed:
+            recent = store.read(SESSIONS, hours)
+            with persisted(_changed_sessions(recent, spans, gap_ms)) as changed:
                 outdated = changed.select("visitor", F.inline("replaces"))
                 touched = store.read_partitions_of(SESSIONS, outdated)
                 kept = touched.join(outdated, ["visitor", "start_ms"], "anti")

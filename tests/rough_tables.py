@@ -77,7 +77,8 @@ def events(rng: random.Random) -> list[tuple]:
     rows = []
     for event_id in rng.sample(range(-50, 10_000), 2400):
         day = rng.choice([0, 1, 2, 7, 8, 14, 20, 30, 31, 31, 31, 32, 36, 62])
-        ts_ms = rng.choice(ODD_TIMES) if rng.random() < 0.03 else _near(rng, START + day * DAY_MS, 6)
+        odd = rng.random() < 0.03
+        ts_ms = rng.choice(ODD_TIMES) if odd else _near(rng, START + day * DAY_MS, 6)
         values = [None if rng.random() < 0.03 else v for v in (ts_ms, *_text_fields(rng))]
         rows += [(event_id, *values)] * (2 if rng.random() < 0.05 else 1)
     for name, count, step_ms in (("just-fast", 30, 2068), ("just-slow", 31, 2069)):
@@ -98,24 +99,32 @@ def _line(rng: random.Random, ts_ms: int, visitor_first: bool = False) -> str:
         time = rng.choice([*BAD_TIMES, f"+{time}", f"000000000{time}", *map(str, ODD_TIMES[:7])])
     line = "\t".join([time, *fields])
     if rng.random() < 0.08:
-        return rng.choice(["", "\t", "\t" * 6, line[:30], f"{line}\tmore", f"{line}\t\t", f"\t{line}"])
+        misshapen = ["", "\t", "\t" * 6, line[:30], f"{line}\tmore", f"{line}\t\t", f"\t{line}"]
+        return rng.choice(misshapen)
     return line
 
 
 def log_lines(rng: random.Random) -> list[tuple]:
     sizes = {"web-0": 300, "web 1/ü=%": 150, "old": 150, "": 30, "_retry": 30}
-    rows = [
-        (name, 3 * n, _line(rng, _near(rng, START + rng.choice([0, 1, 2, 31]) * DAY_MS, 4), name == "old"))
-        for name, size in sizes.items()
-        for n in range(size)
-    ]
+    rows = []
+    for name, size in sizes.items():
+        for n in range(size):
+            ts_ms = _near(rng, START + rng.choice([0, 1, 2, 31]) * DAY_MS, 4)
+            rows.append((name, 3 * n, _line(rng, ts_ms, name == "old")))
+    rows += [("web-0 again", *row[1:]) for row in rows[:120]]
     tie = ["1\tr\tpageview\t \tVisitor-1\tPage-1\tp", "1\tr\tpurchase\t \tPage-1\tVisitor-2\tp"]
     return [*rows, *(("tie", n, line) for n, line in enumerate(tie)), ("junk", 0, "junk")]
 
 
 def messages(rng: random.Random) -> list[tuple]:
-    next_offset = {("weblogs-text", 0): 95, ("weblogs-text", 10): 2**40, ("", 0): 0, ("~a/b=c", 1): 7}
-    endings = [*[b"\n"] * 8, b"", b"\r\n", b"\n\n", b"\r", b"\xe9\n", b"\xe2\x82\n", b"\xed\xa0\x80"]
+    next_offset = {
+        ("weblogs-text", 0): 95,
+        ("weblogs-text", 10): 2**40,
+        ("", 0): 0,
+        ("~a/b=c", 1): 7,
+    }
+    not_utf8 = [b"\xe9\n", b"\xe2\x82\n", b"\xed\xa0\x80"]
+    endings = [*[b"\n"] * 8, b"", b"\r\n", b"\n\n", b"\r", *not_utf8]
     rows, lines = [], []
     for hours, batch_no in ((0, -3), (4, 0), (5, 9), (9, 10)):
         for _ in range(220):
@@ -133,7 +142,8 @@ def messages(rng: random.Random) -> list[tuple]:
 
 
 def archive(rng: random.Random) -> list[tuple]:
-    sources = [*[("weblogs-text", "0")] * 4, ("weblogs-text", "00"), ("", ""), (None, "0"), ("t", None)]
+    odd_sources = [("weblogs-text", "00"), ("", ""), (None, "0"), ("t", None)]
+    sources = [*[("weblogs-text", "0")] * 4, *odd_sources]
     rows = []
     for write_id in range(90):
         start = rng.choice([8, 16, 31, 32, 64, 95, 100, 128])
@@ -141,15 +151,18 @@ def archive(rng: random.Random) -> list[tuple]:
         bounds = [str(start), str(until)]
         if rng.random() < 0.2:
             at = rng.randrange(2)
-            bounds[at] = rng.choice([None, "", "-1", "1" * 19, f"00{bounds[at]}", f"{bounds[at]}\n"])
+            damaged = [None, "", "-1", "1" * 19, f"00{bounds[at]}", f"{bounds[at]}\n"]
+            bounds[at] = rng.choice(damaged)
         source = rng.choice(sources)
         for _ in range(rng.choice([1, 3, 12])):
             hour = START + rng.choice([-49, -48, -47, -1, 0] if write_id < 88 else [-47]) * HOUR_MS
-            rows += [(write_id // 2, hour, *_text_fields(rng), *source, *bounds)] * rng.choice([1, 2])
+            row = (write_id // 2, hour, *_text_fields(rng), *source, *bounds)
+            rows += [row] * rng.choice([1, 2])
     everything = ("wide", "0", "0", "9" * 18)
     rows.append((20, -HOUR_MS, *_text_fields(rng), *everything))
     for write_id in (19, 20, 21):
-        rows.append((write_id, 0, *_text_fields(rng), "wide", "0", str(write_id), str(write_id + 1)))
+        bounds = [str(write_id), str(write_id + 1)]
+        rows.append((write_id, 0, *_text_fields(rng), "wide", "0", *bounds))
     return rows
 
 
@@ -163,6 +176,8 @@ def write_rough_tables(folder: Path, seed: int = 0) -> str:
         weblog_lines=log_lines(rng),
         weblog_messages=messages(rng),
         activity_archive=archive(rng),
-        product_lines=rng.sample([(7 * n - 9, line) for n, line in enumerate(products)], len(products)),
+        product_lines=rng.sample(
+            [(7 * n - 9, line) for n, line in enumerate(products)], len(products)
+        ),
         referrer_lines=list(enumerate(referrers)),
     )

@@ -52,7 +52,9 @@ def test_compaction_changes_nothing_if_rows_go_missing(spark, tmp_path, monkeypa
     _append(spark, tmp_path, _rows(0, 0, 3), _rows(1, 0, 3))
     before, append = data_files(tmp_path), Change.append
     monkeypatch.setattr(
-        Change, "append", lambda change, table, rows, **how: append(change, table, rows.limit(5), **how)
+        Change,
+        "append",
+        lambda change, table, rows, **how: append(change, table, rows.limit(5), **how),
     )
     with pytest.raises(RuntimeError, match="5 of 6 rows"):
         archive_upkeep.compact(spark, str(tmp_path))
@@ -95,7 +97,8 @@ def test_expiry_keeps_the_counts_of_the_rows_it_removes(spark, tmp_path):
 
     archive_upkeep.expire(spark, path, keep_hours=1, now_ms=100 * HOUR_MS)
     assert read_archive(spark, path).count() == 0
-    assert archive_upkeep.read_hourly_history(spark, path).agg(F.sum("purchase_count")).first()[0] == 10
+    history = archive_upkeep.read_hourly_history(spark, path)
+    assert history.agg(F.sum("purchase_count")).first()[0] == 10
 
 
 def test_a_rebuilt_view_replaces_the_old_one(spark, tmp_path):

@@ -120,6 +120,7 @@ def test_a_dictionary_keeps_line_order_across_file_splits(spark, tmp_path):
 
 
 def test_the_serving_view_can_be_queried_by_name(spark, rough_dir):
-    archive, messages = (t(spark, rough_dir) for t in (tables.activity_archive, tables.weblog_messages))
+    archive = tables.activity_archive(spark, rough_dir)
+    messages = tables.weblog_messages(spark, rough_dir)
     merged = views.serving_view(archive, messages, "live")
     assert bag(spark.sql("SELECT * FROM live")) == bag(merged)

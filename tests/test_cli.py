@@ -23,7 +23,8 @@ def test_generated_logs_go_through_the_batch_jobs(spark, run, tmp_path):
     golden.write_log(tmp_path / "products", [golden.SOAP, golden.GUM])
     golden.write_log(tmp_path / "referrers", ["Mail", "Internal"])
     older = "--layout visitor_first"
-    run(f"generate 400 --products @/products --referrers @/referrers --to-logs @/logs --pages 1 {older}")
+    lists = "--products @/products --referrers @/referrers"
+    run(f"generate 400 {lists} --to-logs @/logs --pages 1 {older}")
 
     run(f"batch @/logs @/counts --hourly --output @/visitors {older}")
     text = "".join((tmp_path / "logs" / name).read_text() for name in data_files(tmp_path / "logs"))
@@ -31,17 +32,20 @@ def test_generated_logs_go_through_the_batch_jobs(spark, run, tmp_path):
     visits = {(fields[6], int(fields[0]) // 3_600_000 * 3_600_000, fields[4]) for fields in events}
     reported = spark.read.parquet(f"{tmp_path}/visitors").collect()
     assert {row[:2]: row[2] for row in reported} == Counter(visit[:2] for visit in visits)
-    assert "|400 " in run("sql @/logs 'SELECT sum(purchase_count + add_to_cart_count + page_view_count) FROM activityByProduct'")
+    total = "sum(purchase_count + add_to_cart_count + page_view_count)"
+    assert "|400 " in run(f"sql @/logs 'SELECT {total} FROM activityByProduct'")
     assert "true" in run("validate @/logs")
     run(f"incremental @/logs @/hourly {older}")
-    run(f"load @/logs @/loaded {older}")
+    original = tmp_path / "logs" / min(data_files(tmp_path / "logs"))
+    (tmp_path / "logs" / "shipped-again").write_bytes(original.read_bytes())
+    run(f"load @/logs @/loaded --skip-resent {older}")
     assert spark.read.parquet(f"{tmp_path}/loaded/events").where("page = 'Page-0'").count() == 400
 
 
 def test_a_streamed_archive_can_be_kept_up(spark, run, tmp_path):
     for batch in golden.BATCHES:
         golden.deliver(tmp_path / "inbox", batch)
-        printed = run("stream --messages @/inbox --archive @/archive --checkpoint @/checkpoint --drain")
+        printed = run("stream --messages @/inbox --archive @/archive --checkpoint @/done --drain")
     assert "Batch 1" in printed
     assert run("audit @/archive").count("weblogs-text") == 4
     assert run("compact @/archive") == "merged 4 files\n"

@@ -83,7 +83,8 @@ def test_messages_decode_as_they_would_by_hand(spark, payloads):
 @pytest.mark.parametrize("layout", Layout)
 def test_decoding_undoes_encoding(spark, layout):
     fields = (-5, 'a "b",', "", " ", "Page-1", "Visitor-2", "ü\\n ")
-    events = frame(spark, [(1, *fields), (2, 7, None, "a\tb", "c\r\nd", "", None, "p")], schemas.EVENTS)
+    awkward = (2, 7, None, "a\tb", "c\r\nd", "", None, "p")
+    events = frame(spark, [(1, *fields), awkward], schemas.EVENTS)
     expected = Counter([fields, (7, "", "a b", "c  d", "", "", "p")])
     for activity in (
         codec.decode_lines(codec.encode_lines(events, layout), layout=layout),
@@ -100,7 +101,8 @@ def test_the_older_layout_puts_the_visitor_first(spark):
 
 def test_an_offset_range_covers_malformed_messages_too(spark):
     rows = [("t", n % 2, n // 2, line.encode()) for n, line in enumerate(golden.LINES[:6])]
-    messages = frame(spark, rows, "topic STRING, kafka_partition LONG, kafka_offset LONG, payload BINARY")
+    columns = "topic STRING, kafka_partition LONG, kafka_offset LONG, payload BINARY"
+    messages = frame(spark, rows, columns)
     stamps = [row.inputProps for row in lineage.decode_with_lineage(messages).collect()]
     expected = {"topic": "t", "fromoffset": "0", "untiloffset": "3"}
     assert sorted(stamps, key=lambda stamp: stamp["kafkapartition"]) == [

@@ -41,7 +41,9 @@ def test_daily_visitors(spark, data_dir):
 
 def test_a_large_estimate_ignores_the_order_and_repetition_of_rows(spark):
     events = spark.range(60_000, numPartitions=1).select(
-        F.lit(START).alias("ts_ms"), F.lit("x").alias("product"), F.col("id").cast("string").alias("visitor")
+        F.lit(START).alias("ts_ms"),
+        F.lit("x").alias("product"),
+        F.col("id").cast("string").alias("visitor"),
     )
     once, twice = (
         sketches.daily_visitors(rows).first().approx_visitors
@@ -52,7 +54,8 @@ def test_a_large_estimate_ignores_the_order_and_repetition_of_rows(spark):
 
 def test_reach_from_stored_summaries(spark, data_dir):
     exact = f"""{KEPT}, periods AS (
-        SELECT *, date_trunc(grain, day)::DATE AS start FROM (FROM kept SELECT *, unnest(['week', 'month']) AS grain))
+        SELECT *, date_trunc(grain, day)::DATE AS start
+        FROM (FROM kept SELECT *, unnest(['week', 'month']) AS grain))
         SELECT grain, start, product, count(DISTINCT day), count(DISTINCT visitor) FROM periods
         GROUP BY GROUPING SETS ((grain, start, product), (grain, start))"""
     found = estimates.visitor_summary_merge(spark, data_dir).collect()
@@ -87,7 +90,8 @@ def test_heavy_hitters(spark, data_dir):
     exact = dict(sql_rows(counted, data_dir))
     total = sum(exact.values())
     rows = estimates.heavy_hitter_visitors(spark, data_dir).collect()
-    assert {row.visitor for row in rows} >= {v for v, n in exact.items() if n > 0.005 * total} != set()
+    heavy = {visitor for visitor, count in exact.items() if count > 0.005 * total}
+    assert {row.visitor for row in rows} >= heavy != set()
     for visitor, total_events, approx_events in rows:
         assert total_events == total and exact[visitor] >= 0.0025 * total
         assert abs(approx_events - exact[visitor]) <= 0.0025 * total
@@ -111,7 +115,8 @@ def test_dwell_quantiles(spark, as_if_large, data_dir):
 def test_a_sample_keeps_whole_histories_and_shrinks_to_a_subset(spark, sample_dir):
     events = activity_events(spark, sample_dir)
     everything, tenth, smaller, reseeded = (
-        bag(sample_visitors(events, rate, seed)) for rate, seed in ((1, 0), (0.1, 0), (0.05, 0), (0.1, 1))
+        bag(sample_visitors(events, rate, seed))
+        for rate, seed in ((1, 0), (0.1, 0), (0.05, 0), (0.1, 1))
     )
     assert everything == bag(events.where("visitor IS NOT NULL"))
     visitors, chosen = ({row[6] for row in rows} for rows in (everything, tenth))

@@ -15,6 +15,11 @@ from clickloom.session import configured
 from tests.compare import bag, frame, sql_rows
 
 
+def _links(spark, weights: dict):
+    rows = [(*pair, weight) for pair, weight in weights.items()]
+    return frame(spark, rows, "source STRING, target STRING, weight LONG")
+
+
 def _events_in_order(data_dir: str, columns: str, where: str = "true") -> dict[str, list]:
     query = f"WITH {sql.TIMELINES} SELECT visitor, {columns} FROM events WHERE {where}"
     by_visitor = defaultdict(list)
@@ -62,7 +67,7 @@ def test_page_rank_converges_on_traps_chains_and_lone_nodes(spark):
     names = [str(n) for n in range(40)]
     weights = Counter({**dict.fromkeys(pairwise(names[:20]), 1), ("19", "18"): 5})
     weights.update((name, "20") for name in names[21:35])
-    links = frame(spark, [(*pair, w) for pair, w in weights.items()], "source STRING, target STRING, weight LONG")
+    links = _links(spark, weights)
     scores = graphs.page_rank(frame(spark, zip(names), "node STRING"), links)
     assert dict(scores.collect()) == pytest.approx(_page_rank_by_hand(names, weights), rel=1e-3)
 
@@ -85,7 +90,8 @@ def test_shared_visitors_with_more_wide_baskets_than_bits(spark, as_if_large, ne
     baskets += [range(80), range(80), range(70, 85), range(75, 90)]
     members = [(f"v{n}", f"p{p:02}") for n, basket in enumerate(baskets) for p in basket]
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    found = shared_visitors(frame(spark, members, "visitor STRING, product STRING"), lambda _: F.lit(needed))
+    baskets = frame(spark, members, "visitor STRING, product STRING")
+    found = shared_visitors(baskets, lambda _: F.lit(needed))
     assert bag(found.select("product_a", "product_b", "shared")) == Counter(
         (f"p{a:02}", f"p{b:02}", count) for (a, b), count in pairs.items() if count >= needed
     )
@@ -139,12 +145,14 @@ def test_removal_effects_with_a_long_tail_of_states(spark, dense_states):
     def state() -> str:
         return f"core{rng.randrange(4)}" if rng.random() < 0.7 else f"rare{rng.randrange(600)}"
 
-    journeys = [([state() for _ in range(rng.randrange(7))], rng.random() < 0.3) for _ in range(900)]
+    journeys = [
+        ([state() for _ in range(rng.randrange(7))], rng.random() < 0.3) for _ in range(900)
+    ]
     moves = Counter(step for path, _ in journeys for step in pairwise([None, *path]))
     wins = Counter(path[-1] if path else None for path, won in journeys if won)
     with configured(spark, {"spark.clickloom.denseStates": dense_states}):
         found = markov.removal_chances(
-            frame(spark, [(*step, n) for step, n in moves.items()], "source STRING, target STRING, weight LONG"),
+            _links(spark, moves),
             frame(spark, wins.items(), "source STRING, weight LONG"),
             len(journeys),
         )

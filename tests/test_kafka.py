@@ -54,7 +54,8 @@ def broker(spark, tmp_path, monkeypatch) -> Path:
             return "stand_in"
 
         def schema(self):
-            return "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+            return """key BINARY, value BINARY, topic STRING, partition INT, offset LONG,
+                      timestamp TIMESTAMP"""
 
         def simpleStreamReader(self, schema):
             (folder / "options").write_text(json.dumps(dict(self.options)))
@@ -86,7 +87,8 @@ def test_the_job_subscribes_and_archives_the_records(spark, broker):
     }
     archive = read_archive(spark, outputs.archive_path)
     assert bag(rollups.summary_by_product(archive)) == golden.HOURLY_SUMMARY
-    assert bag(archive.select("topic", "fromoffset", "untiloffset")) == Counter({("logs", "0", "4"): 7})
+    ranges = archive.select("topic", "fromoffset", "untiloffset")
+    assert bag(ranges) == Counter({("logs", "0", "4"): 7})
 
 
 def test_events_are_published_without_a_key_and_acknowledged_by_all(spark, broker):

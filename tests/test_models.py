@@ -41,16 +41,19 @@ def test_propensity_ranks_at_least_as_well_as_past_purchases(spark, data_dir):
     past = f"""SELECT visitor, count(*) FILTER (action = 'purchase') FROM dated
                WHERE {PAST} AND visitor NOT NULL GROUP BY ALL"""
     assert scored.past_purchases.to_dict() == dict(_dated(past, data_dir))
-    buyers = _dated(f"SELECT visitor FROM dated WHERE {NEXT_WEEK} AND action = 'purchase'", data_dir)
+    purchases = f"SELECT visitor FROM dated WHERE {NEXT_WEEK} AND action = 'purchase'"
+    buyers = _dated(purchases, data_dir)
     bought = scored.index.to_series().isin({visitor for (visitor,) in buyers})
-    assert _area_under_curve(scored.score, bought) >= _area_under_curve(scored.past_purchases, bought) - 0.01
+    baseline = _area_under_curve(scored.past_purchases, bought)
+    assert _area_under_curve(scored.score, bought) >= baseline - 0.01
     assert 1 / 1.5 <= scored.score.mean() / bought.mean() <= 1.5
     assert scored.score.between(0, 1).all()
 
 
 def _assert_complete_lists(rows: list, data_dir: str) -> dict[str, set]:
     seen, lists = defaultdict(set), defaultdict(dict)
-    pairs = f"SELECT visitor, product FROM dated WHERE {PAST} AND visitor NOT NULL AND product NOT NULL"
+    pairs = f"""SELECT visitor, product FROM dated
+                WHERE {PAST} AND visitor NOT NULL AND product NOT NULL"""
     for visitor, product in _dated(pairs, data_dir):
         seen[visitor].add(product)
     for visitor, rank_no, product in rows:
@@ -80,11 +83,13 @@ def test_recommendations_beat_popularity(spark, data_dir):
 
 
 def test_lists_are_short_only_when_the_catalog_runs_out(spark, as_if_large, rough_dir):
-    _assert_complete_lists(predictions.product_recommendations(spark, rough_dir).collect(), rough_dir)
+    lists = predictions.product_recommendations(spark, rough_dir).collect()
+    _assert_complete_lists(lists, rough_dir)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
-    daily = "SELECT product, day, count(*) FROM dated WHERE action = 'page_view' AND product NOT NULL"
+    daily = """SELECT product, day, count(*) FROM dated
+               WHERE action = 'page_view' AND product NOT NULL"""
     views = Counter({(p, day): n for p, day, n in _dated(f"{daily} GROUP BY ALL", data_dir)})
     rows = predictions.demand_forecast(spark, data_dir).collect()
     known = {product for product, day in views if day < CUTOFF}
@@ -106,7 +111,7 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
 def test_nothing_from_the_cutoff_on_has_any_influence(spark, rough_dir, predict):
     events = activity_events(spark, rough_dir)
     with_future, without = (
-        predict(rows, CUTOFF).toPandas().pipe(lambda t: t.sort_values(list(t.columns[:2]), ignore_index=True))
+        predict(rows, CUTOFF).orderBy(1, 2).toPandas()
         for rows in (events, events.where(PAST))
     )
     assert len(without) > 0
@@ -149,7 +154,10 @@ def test_equal_visitors_share_one_segment(spark):
 def test_slow_bots_score_above_every_real_visitor(spark, sample_dir):
     # Made-up bots: one walks the catalog every five minutes, the other only ever fills its cart.
     rng, start = random.Random(0), epoch_ms(CUTOFF)
-    rows = [(-n, start + n * 300_000, "Feed", "page_view", " ", "Page-3", "walker", f"p{n}") for n in range(1, 90)]
+    rows = [
+        (-n, start + n * 300_000, "Feed", "page_view", " ", "Page-3", "walker", f"p{n}")
+        for n in range(1, 90)
+    ]
     for n in range(100, 190):
         ts_ms = start + rng.randrange(DAY_MS)
         rows.append((-n, ts_ms, "Internal", "add_to_cart", "Page-1", "Page-13", "hoarder", "p"))

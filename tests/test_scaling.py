@@ -77,12 +77,14 @@ def skewed(spark):
         F.when(busy, "busy").otherwise((F.col("id") % 5000).cast("string")).alias("visitor"),
         F.lit(1).alias("one"),
     )
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, plain):
         yield events
 
 
 def _assert_balanced(rows: DataFrame, used: str) -> None:
-    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(used)).collect()
+    tasks = rows.groupBy(F.spark_partition_id())
+    sizes = tasks.agg(F.count("*").alias("rows"), F.max(used)).collect()
     assert sum(size.rows for size in sizes) == ROWS
     assert max(size.rows for size in sizes) < 0.22 * ROWS
 
@@ -129,7 +131,8 @@ def test_a_cluster_must_name_a_shared_folder():
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    shared = "hdfs:///shared"
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": shared})) == shared
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(session(master, {}))

@@ -12,7 +12,8 @@ NOTES = Table(schemas.struct(day=schemas.LONG, note=schemas.TEXT), ("day",))
 
 def _replace_day(store: Store, day: int, note: str, name: str | None = None) -> None:
     with store.commit(name) as change:
-        change.replace(NOTES, store.read(NOTES, [day]), frame(store.spark, [(day, note)], NOTES.schema))
+        rows = frame(store.spark, [(day, note)], NOTES.schema)
+        change.replace(NOTES, store.read(NOTES, [day]), rows)
 
 
 def test_any_text_survives_as_a_partition_value(spark, tmp_path):

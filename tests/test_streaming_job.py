@@ -141,5 +141,6 @@ def test_log_files_are_picked_up_while_the_job_runs(spark, tmp_path, capsys):
         query.stop()
     assert bag(job.read_batch_counts(spark, outputs.counts_path)) == golden.BATCH_COUNTS
     archive = read_archive(spark, outputs.archive_path, BY_HOUR)
-    assert bag(archive.select("timestamp_hour", "fromoffset")) == {(HOUR_0, None): 5, (HOUR_1, None): 2}
+    hours = bag(archive.select("timestamp_hour", "fromoffset"))
+    assert hours == {(HOUR_0, None): 5, (HOUR_1, None): 2}
     assert "only showing top 2 rows" in capsys.readouterr().out

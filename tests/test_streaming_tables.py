@@ -18,14 +18,42 @@ from tests.compare import assert_matches_sql, bag, frame, sql_rows
 from tests.rough_tables import START
 
 JOBS = {
-    "counts": (serving.start_running_counts, serving.read_running_counts, streams.STREAM_ROLLUP_UPSERT_SQL),
-    "visitors": (serving.start_unique_visitors, serving.read_unique_visitors, streams.STREAM_UNIQUE_VISITORS_SQL),
-    "trending": (trending.start_trending_products, trending.read_trending_products, streams.STREAM_TRENDING_PRODUCTS_SQL),
-    "resends": (resends.start_dropping_resends, resends.read_clean_events, streams.STREAM_DROP_RESENDS_SQL),
+    "counts": (
+        serving.start_running_counts,
+        serving.read_running_counts,
+        streams.STREAM_ROLLUP_UPSERT_SQL,
+    ),
+    "visitors": (
+        serving.start_unique_visitors,
+        serving.read_unique_visitors,
+        streams.STREAM_UNIQUE_VISITORS_SQL,
+    ),
+    "trending": (
+        trending.start_trending_products,
+        trending.read_trending_products,
+        streams.STREAM_TRENDING_PRODUCTS_SQL,
+    ),
+    "resends": (
+        resends.start_dropping_resends,
+        resends.read_clean_events,
+        streams.STREAM_DROP_RESENDS_SQL,
+    ),
     "sessions": (sessions.start_sessions, sessions.read_sessions, streams.STREAM_SESSIONS_SQL),
-    "matches": (conversions.start_cart_matching, conversions.read_cart_matches, streams.STREAM_CART_TO_PURCHASE_SQL),
-    "closed": (lateness.start_closed_hours, lateness.read_closed_hours, streams.STREAM_CLOSED_HOURS_SQL),
-    "late": (lateness.start_diverting_late_events, lateness.read_late_events, streams.STREAM_LATE_EVENTS_SQL),
+    "matches": (
+        conversions.start_cart_matching,
+        conversions.read_cart_matches,
+        streams.STREAM_CART_TO_PURCHASE_SQL,
+    ),
+    "closed": (
+        lateness.start_closed_hours,
+        lateness.read_closed_hours,
+        streams.STREAM_CLOSED_HOURS_SQL,
+    ),
+    "late": (
+        lateness.start_diverting_late_events,
+        lateness.read_late_events,
+        streams.STREAM_LATE_EVENTS_SQL,
+    ),
 }
 
 
@@ -89,7 +117,8 @@ def test_a_late_event_joins_two_stored_sessions(spark, tmp_path):
         for n, (batch, at) in enumerate(arrivals)
     ]
     recorded = frame(spark, rows, schemas.RECORDED_MESSAGES)
-    stored = _run_with_a_crash(spark, recorded, tmp_path, sessions.start_sessions, sessions.read_sessions)
+    start, read = sessions.start_sessions, sessions.read_sessions
+    stored = _run_with_a_crash(spark, recorded, tmp_path, start, read)
     assert bag(stored) == Counter(
         ("", START + first * MINUTE_MS, START + last * MINUTE_MS, count, count)
         for first, last, count in ((0, 120, 5), (600, 600, 1), (631, 631, 1))

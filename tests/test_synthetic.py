@@ -18,7 +18,8 @@ def _assert_drawn_from(drawn, weights: dict) -> None:
     assert counts.keys() == weights.keys()
     for value, weight in weights.items():
         share = weight / total
-        assert abs(counts[value] - len(drawn) * share) <= 5 * math.sqrt(len(drawn) * share * (1 - share))
+        deviation = math.sqrt(len(drawn) * share * (1 - share))
+        assert abs(counts[value] - len(drawn) * share) <= 5 * deviation
 
 
 def test_the_table_has_the_promised_shape(spark, sample_dir):
