@@ -17,6 +17,7 @@ from clickloom.plans import archive_upkeep, batch_views, intake, producer, views
 from clickloom.plans.batch_job import run_batch_job
 from clickloom.plans.incremental_job import run_incremental_job
 from clickloom.queries.catalog import QUERIES
+from clickloom.session import session_builder
 from clickloom.sources import archive, messages, textfiles
 from clickloom.sources.store import Table
 from clickloom.streaming import (
@@ -58,7 +59,10 @@ def _report(result: DataFrame, args: Arguments) -> None:
 def _message_source(args: Arguments) -> messages.MessageSource:
     if args.messages:
         return messages.MessageFiles(args.messages)
-    return messages.KafkaTopic(args.brokers, args.topic, max_messages_per_batch=args.max_messages)
+    partitions = dict.fromkeys(args.topic.split(","), args.partitions) if args.partitions else {}
+    return messages.KafkaTopic(
+        args.brokers, args.topic, max_messages_per_batch=args.max_messages, partitions=partitions
+    )
 
 
 def _run_options(args: Arguments) -> RunOptions:
@@ -217,6 +221,7 @@ def _add_stream_options(parser: argparse.ArgumentParser, with_logs: bool = False
         source.add_argument("--logs", help="a folder of log files, instead of Kafka")
     parser.add_argument("--topic", default=messages.DEFAULT_TOPIC)
     parser.add_argument("--max-messages", type=int, help="most Kafka messages per micro-batch")
+    parser.add_argument("--partitions", type=int, help="per topic; lets a resumed job seek")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--interval", default=BATCH_INTERVAL)
     parser.add_argument("--drain", action="store_true", help="stop once caught up")
@@ -306,4 +311,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.builder.appName(f"clickloom {args.job}").getOrCreate(), args)
+    args.run(session_builder(f"clickloom {args.job}").getOrCreate(), args)

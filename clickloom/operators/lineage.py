@@ -38,20 +38,28 @@ def consumption_report(recorded: DataFrame) -> DataFrame:
     )
 
 
-def decode_with_lineage(
-    messages: DataFrame, *batch: str, layout: Layout = Layout.PAGE_FIRST
-) -> DataFrame:
-    """Decode messages, giving each event its batch's range as `inputProps`."""
-    key = (*batch, *PARTITION)
+def with_lineage(activity: DataFrame, messages: DataFrame, *batch: str) -> DataFrame:
+    """Give each event, as `inputProps`, the range of the `messages` of its batch and partition.
+
+    The events must still have the `batch` and `PARTITION` columns of their messages.
+    """
     ranges = offset_ranges(messages, *batch).drop("messages")
     stamp = lineage_map(*map(F.col, (*PARTITION, "from_offset", "until_offset")))
     return (
-        join_lookup(decode_messages(messages, *key, layout=layout), ranges, key)
+        join_lookup(activity, ranges, (*batch, *PARTITION))
         .withColumn("inputProps", stamp)
         .select(*schemas.ACTIVITY.names)
     )
 
 
+def decode_with_lineage(
+    messages: DataFrame, *batch: str, layout: Layout = Layout.PAGE_FIRST
+) -> DataFrame:
+    """Decode stored messages, giving each event its batch's range as `inputProps`."""
+    activity = decode_messages(messages, *batch, *PARTITION, layout=layout)
+    return with_lineage(activity, messages, *batch)
+
+
 def flatten_lineage(activity: DataFrame) -> DataFrame:
     """Activity in the archive's shape: the exact time goes, the properties become columns."""
     return activity.select(

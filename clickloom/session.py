@@ -10,6 +10,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A session suited to the jobs. Any other works too; cluster settings are the caller's.
+
+    PySpark otherwise notes the Python line behind every column expression, which takes about a
+    third of the time of a small micro-batch.
+    """
+    builder = SparkSession.builder.appName(name)
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's back."""

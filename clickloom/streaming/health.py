@@ -55,14 +55,21 @@ def _health(parsed: DataFrame) -> DataFrame:
 
 def start_ingest_health(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
     """Per micro-batch, append a report for each partition, and the rejected messages unchanged."""
+    rejected = F.col("reason").isNotNull()
 
     def record(batch: DataFrame, batch_no: int, change: Change) -> None:
         with persisted(batch):
-            parsed = parse_messages(batch).withColumn("batch_no", F.lit(batch_no))
-            change.append(HEALTH, _health(parsed))
-            change.append(DEAD_LETTERS, parsed.where(F.col("reason").isNotNull()))
+            numbered = batch.withColumn("batch_no", F.lit(batch_no))
+            change.append(HEALTH, _health(numbered))
+            change.append(DEAD_LETTERS, numbered.where(rejected))
 
-    return start_committing(messages, path, options, record)
+    # Only the payloads of rejected messages are needed again, so only those are cached.
+    parsed = (
+        parse_messages(messages)
+        .select(*schemas.MESSAGES.names, "ts_ms", "action", "reason")
+        .withColumn("payload", F.when(rejected, F.col("payload")))
+    )
+    return start_committing(parsed, path, options, record)
 
 
 def read_ingest_health(spark: SparkSession, path: str) -> DataFrame:

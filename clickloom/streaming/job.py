@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from clickloom import schemas
 from clickloom.functions.loglines import Layout
 from clickloom.operators import lineage, rollups
-from clickloom.operators.codec import decode_lines
+from clickloom.operators.codec import decode_lines, parse_messages, valid_activity
 from clickloom.plans.views import register_views
 from clickloom.session import persisted
 from clickloom.sources.archive import BY_HOUR, BY_SOURCE, archive_rows, read_archive
@@ -140,12 +140,13 @@ def start_message_job(
         if resume is not None:
             messages = lineage.not_archived(messages, resume)
         with persisted(messages):
-            writer.write(lineage.decode_with_lineage(messages, layout=layout), batch)
+            activity = valid_activity(messages, *lineage.PARTITION)
+            writer.write(lineage.with_lineage(activity, messages), batch)
 
-    stream = _open_source(spark, source, start, resume, options)
-    return start_per_batch(
-        stream.select(*lineage.PARTITION, "kafka_offset", "payload"), options, process
-    )
+    # Malformed messages stay in the stream, because the offset ranges cover them too.
+    parsed = parse_messages(_open_source(spark, source, start, resume, options), layout)
+    needed = parsed.select(*lineage.PARTITION, "kafka_offset", "ts_ms", *schemas.TEXT_FIELDS)
+    return start_per_batch(needed, options, process)
 
 
 def start_log_folder_job(

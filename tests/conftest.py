@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from clickloom.session import configured
+from clickloom.session import configured, session_builder
 from tests.rough_tables import write_rough_tables
 
 # Makes small tables take the paths meant for large ones: every frequent key is split, nothing is
@@ -21,7 +21,8 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
