@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.queries import sql
 from clickloom.queries.logs import OFFSET_LINEAGE_SQL
-from clickloom.session import scratch_folder
+from clickloom.session import scratch_folder, shuffle_partitions
 from clickloom.sources.archive import read_archive
+from clickloom.sources.filesystem import Location
 from clickloom.sources.messages import MessageFiles
 from clickloom.sources.replay import Replay
 from clickloom.sources.tables import table_path, weblog_messages
@@ -31,19 +32,28 @@ from clickloom.streaming.runner import WITHOUT_PAUSE, RunOptions
 
 StartJob = Callable[[DataFrame, str, RunOptions], StreamingQuery]
 
+_INPUT_BYTES_PER_PARTITION = 16 * 1024**2
 
-def _drain(spark: SparkSession, data_dir: str, start: StartJob) -> str:
+
+def _new_run(spark: SparkSession, data_dir: str, drain: bool) -> tuple[str, RunOptions]:
+    """A new folder for a run, and options that split its state no further than its input needs."""
     folder = scratch_folder(spark, "stream")
+    size = Location(spark, table_path(data_dir, "weblog_messages")).size_in_bytes()
+    useful = max(size // _INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    partitions = min(useful, shuffle_partitions(spark))
+    return folder, RunOptions(f"{folder}/checkpoint", drain, WITHOUT_PAUSE, partitions)
+
+
+def _drain(spark: SparkSession, data_dir: str, start: StartJob) -> str:
+    folder, options = _new_run(spark, data_dir, drain=True)
     messages = MessageFiles(table_path(data_dir, "weblog_messages")).stream(spark)
-    options = RunOptions(f"{folder}/checkpoint", drain=True)
     start(messages, f"{folder}/output", options).awaitTermination()
     return f"{folder}/output"
 
 
 def _replay(spark: SparkSession, data_dir: str, start: StartJob) -> tuple[str, Replay]:
-    folder = scratch_folder(spark, "stream")
+    folder, options = _new_run(spark, data_dir, drain=False)
     replay = Replay(weblog_messages(spark, data_dir))
-    options = RunOptions(f"{folder}/checkpoint", interval=WITHOUT_PAUSE)
     replay.play(start(replay.source.stream(spark), f"{folder}/output", options))
     return f"{folder}/output", replay
 
@@ -51,10 +61,9 @@ def _replay(spark: SparkSession, data_dir: str, start: StartJob) -> tuple[str, R
 def _replay_main_job(
     spark: SparkSession, data_dir: str, store_counts: bool
 ) -> tuple[job.Outputs, Replay]:
-    folder = scratch_folder(spark, "stream")
+    folder, options = _new_run(spark, data_dir, drain=False)
     replay = Replay(weblog_messages(spark, data_dir))
     outputs = job.Outputs(f"{folder}/archive", f"{folder}/counts" if store_counts else None)
-    options = RunOptions(f"{folder}/checkpoint", interval=WITHOUT_PAUSE)
     replay.play(job.start_message_job(spark, replay.source, outputs, options))
     return outputs, replay
 

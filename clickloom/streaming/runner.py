@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.session import configured, listing_settings
+from clickloom.session import configured, listing_settings, shuffle_partitions
 from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Change, Store
 
@@ -29,11 +29,14 @@ class RunOptions:
     """How a stream runs: every `interval` until stopped, or with `drain` until it has caught up.
 
     It resumes from `checkpoint` if that exists, and fails if it exists but cannot be read.
+    Its state is split into `state_partitions`, by default the session's shuffle partitions. Each
+    costs time in every batch, and their number cannot change once there is a checkpoint.
     """
 
     checkpoint: str
     drain: bool = False
     interval: str = BATCH_INTERVAL
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -
     if (checkpoint / "offsets").children() and not (checkpoint / "metadata").exists():
         raise RuntimeError(f"the checkpoint {checkpoint} has lost its metadata; use a new one")
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
-    with configured(spark, _STATE_SETTINGS | listing_settings(spark)):
+    partitions = options.state_partitions or shuffle_partitions(spark)
+    settings = _STATE_SETTINGS | listing_settings(spark)
+    with configured(spark, {**settings, "spark.sql.shuffle.partitions": partitions}):
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.functions.time import MINUTE_MS
 from clickloom.queries import streams
-from clickloom.session import configured
 from clickloom.sources.replay import Replay
 from clickloom.sources.tables import weblog_messages
 from clickloom.streaming import conversions, health, lateness, resends, serving, sessions, trending
@@ -67,11 +66,10 @@ def _forget_last_commit(checkpoint: Path) -> None:
 
 def _run_with_a_crash(spark, recorded, folder: Path, start, read):
     replay, path = Replay(recorded), str(folder / "table")
-    options = RunOptions(str(folder / "checkpoint"), interval=WITHOUT_PAUSE)
-    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
-        replay.play(start(replay.source.stream(spark), path, options), batches=2)
-        _forget_last_commit(folder / "checkpoint")
-        replay.play(start(replay.source.stream(spark), path, options))
+    options = RunOptions(str(folder / "checkpoint"), interval=WITHOUT_PAUSE, state_partitions=2)
+    replay.play(start(replay.source.stream(spark), path, options), batches=2)
+    _forget_last_commit(folder / "checkpoint")
+    replay.play(start(replay.source.stream(spark), path, options))
     result = read(spark, path)
     if "batch_no" in result.columns:
         return result.withColumn("batch_no", replay.recorded_number(F.col("batch_no")))
@@ -85,6 +83,15 @@ def test_the_final_table_is_exact(spark, rough_dir, tmp_path, name):
     assert_matches_sql(result, sql, rough_dir)
 
 
+def test_state_is_split_as_asked_and_the_session_is_left_as_it_was(spark, rough_dir, tmp_path):
+    before = spark.conf.getAll
+    start, read, _ = JOBS["resends"]
+    _run_with_a_crash(spark, weblog_messages(spark, rough_dir), tmp_path, start, read)
+    stores = (tmp_path / "checkpoint" / "state" / "0").iterdir()
+    assert {path.name for path in stores if path.name.isdigit()} == {"0", "1"}
+    assert spark.conf.getAll == before
+
+
 def test_rejected_messages_are_reported_and_kept_as_they_came(spark, rough_dir, tmp_path):
     messages = weblog_messages(spark, rough_dir)
     report = _run_with_a_crash(
