@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
 from clickloom.functions.loglines import Layout
-from clickloom.operators import codec, log_quality, replays
+from clickloom.operators import codec, lineage, log_quality, replays
 from clickloom.operators.synthetic import Traffic
 from clickloom.plans import archive_upkeep, batch_views, intake, producer, views
 from clickloom.plans.batch_job import run_batch_job
@@ -34,7 +34,7 @@ from clickloom.streaming.runner import BATCH_INTERVAL, RunOptions
 
 Arguments = argparse.Namespace
 
-# The tables that `maintain` can keep current from the message stream.
+# The tables that `maintain` can keep current from a stream of events.
 STREAM_TABLES = {
     "running-counts": serving.start_running_counts,
     "unique-visitors": serving.start_unique_visitors,
@@ -45,7 +45,6 @@ STREAM_TABLES = {
     "cart-matches": conversions.start_cart_matching,
     "closed-hours": lateness.start_closed_hours,
     "late-events": lateness.start_diverting_late_events,
-    "ingest-health": health.start_ingest_health,
 }
 
 
@@ -140,7 +139,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _maintain(spark: SparkSession, args: Arguments) -> None:
     """Keep a derived table current from the message stream."""
     stream = _message_source(args).stream(spark)
-    STREAM_TABLES[args.kind](stream, args.table, _run_options(args)).awaitTermination()
+    events = codec.decode_messages(stream, *lineage.POSITION, layout=args.layout)
+    STREAM_TABLES[args.kind](events, args.table, _run_options(args)).awaitTermination()
+
+
+def _health(spark: SparkSession, args: Arguments) -> None:
+    """Count valid and rejected messages per micro-batch, and keep the rejected ones."""
+    parsed = codec.parse_messages(_message_source(args).stream(spark))
+    health.start_ingest_health(parsed, args.tables, _run_options(args)).awaitTermination()
 
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
@@ -278,9 +284,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("--preview", type=int, default=job.PREVIEW_ROWS, help="rows per batch")
 
-    maintain = add("maintain", _maintain, _add_stream_options)
+    maintain = add("maintain", _maintain, _add_stream_options, _add_layout_option)
     maintain.add_argument("kind", choices=STREAM_TABLES)
     maintain.add_argument("table")
+    add("health", _health, _add_stream_options).add_argument("tables")
 
     generate = add("generate", _generate, _add_send_options)
     generate.add_argument("events", type=int, help="how many events to make")

@@ -15,6 +15,7 @@ from clickloom.operators.codec import decode_messages
 from clickloom.operators.skew import join_lookup
 
 PARTITION = ("topic", "kafka_partition")
+POSITION = (*PARTITION, "kafka_offset")
 
 
 def offset_ranges(messages: DataFrame, *batch: str) -> DataFrame:
@@ -97,7 +98,7 @@ def not_archived(messages: DataFrame, resume: DataFrame) -> DataFrame:
 def backlog_report(resume: DataFrame, messages: DataFrame) -> DataFrame:
     """Per partition: where to resume, how much is waiting and how much the broker dropped."""
     waiting = (
-        _mark_pending(messages.select(*PARTITION, "kafka_offset"), resume)
+        _mark_pending(messages.select(*POSITION), resume)
         .groupBy("topic", "kafkapartition")
         .agg(
             F.min("kafka_offset").alias("oldest_offset"),

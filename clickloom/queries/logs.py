@@ -32,7 +32,7 @@ DECODE_LOG_LINES_SQL = f"""
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message of a stored backlog as a typed row, with its position."""
     messages = tables.weblog_messages(spark, data_dir)
-    return codec.decode_messages(messages, *lineage.PARTITION, "kafka_offset").drop("inputProps")
+    return codec.decode_messages(messages, *lineage.POSITION).drop("inputProps")
 
 
 DECODE_MESSAGES_SQL = f"""

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.operators.codec import decode_messages, parse_messages
+from clickloom.operators.lineage import POSITION
 from clickloom.queries import sql
 from clickloom.queries.logs import OFFSET_LINEAGE_SQL
 from clickloom.session import scratch_folder, shuffle_partitions
@@ -44,17 +46,26 @@ def _new_run(spark: SparkSession, data_dir: str, drain: bool) -> tuple[str, RunO
     return folder, RunOptions(f"{folder}/checkpoint", drain, WITHOUT_PAUSE, partitions)
 
 
+def _events(messages: DataFrame) -> DataFrame:
+    return decode_messages(messages, *POSITION)
+
+
 def _drain(spark: SparkSession, data_dir: str, start: StartJob) -> str:
     folder, options = _new_run(spark, data_dir, drain=True)
     messages = MessageFiles(table_path(data_dir, "weblog_messages")).stream(spark)
-    start(messages, f"{folder}/output", options).awaitTermination()
+    start(_events(messages), f"{folder}/output", options).awaitTermination()
     return f"{folder}/output"
 
 
-def _replay(spark: SparkSession, data_dir: str, start: StartJob) -> tuple[str, Replay]:
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    start: StartJob,
+    decode: Callable[[DataFrame], DataFrame] = _events,
+) -> tuple[str, Replay]:
     folder, options = _new_run(spark, data_dir, drain=False)
     replay = Replay(weblog_messages(spark, data_dir))
-    replay.play(start(replay.source.stream(spark), f"{folder}/output", options))
+    replay.play(start(decode(replay.source.stream(spark)), f"{folder}/output", options))
     return f"{folder}/output", replay
 
 
@@ -218,7 +229,7 @@ STREAM_LATE_EVENTS_SQL = f"""
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch and partition, how many messages were valid or rejected, and why."""
-    path, replay = _replay(spark, data_dir, health.start_ingest_health)
+    path, replay = _replay(spark, data_dir, health.start_ingest_health, parse_messages)
     return _as_recorded(health.read_ingest_health(spark, path), replay)
 
 

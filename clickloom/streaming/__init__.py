@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each `start_*` function returns the running query."""
+"""The streaming job, and tables that are kept current from a stream.
+
+Apart from the job itself, the `start_` functions take a stream that is decoded already, so they
+work with any source and field layout.
+"""

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom import schemas
 from clickloom.functions.actions import ADD_TO_CART, PURCHASE, is_action
 from clickloom.functions.time import HOUR_MS, quotient
-from clickloom.operators.codec import decode_messages
 from clickloom.operators.timelines import dated
 from clickloom.streaming.resends import first_seen
 from clickloom.streaming.runner import RunOptions, read_appended, start_appending
@@ -22,18 +21,17 @@ MATCHES = schemas.struct(
 
 
 def start_cart_matching(
-    messages: DataFrame, path: str, options: RunOptions, within_ms: int = HOUR_MS
+    events: DataFrame, path: str, options: RunOptions, within_ms: int = HOUR_MS
 ) -> StreamingQuery:
     """Append each pair of a cart and a purchase at most `within_ms` later, once.
 
     Either may arrive first and any time later, so the join has no watermark. Its key includes the
     cart's period, so a busy visitor's events meet only those near them in time.
     """
-    activity = dated(decode_messages(messages))
 
     def distinct_times(action: str, name: str) -> DataFrame:
-        events = activity.where(is_action(action))
-        return first_seen(events.select("visitor", "product", F.col("ts_ms").alias(name)))
+        matching = dated(events).where(is_action(action))
+        return first_seen(matching.select("visitor", "product", F.col("ts_ms").alias(name)))
 
     cart_ms, purchase_ms = F.col("cart_ms"), F.col("purchase_ms")
     own_period = quotient(purchase_ms, within_ms)

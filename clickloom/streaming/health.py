@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clickloom import schemas
 from clickloom.functions.actions import COUNTED_ACTIONS
-from clickloom.operators.codec import BAD_TIME, NULL_PAYLOAD, WRONG_SHAPE, parse_messages
+from clickloom.operators.codec import BAD_TIME, NULL_PAYLOAD, WRONG_SHAPE
 from clickloom.operators.lineage import PARTITION
 from clickloom.session import persisted
 from clickloom.sources.store import Change, Store, Table
@@ -53,8 +53,11 @@ def _health(parsed: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest_health(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
-    """Per micro-batch, append a report for each partition, and the rejected messages unchanged."""
+def start_ingest_health(parsed: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
+    """Per micro-batch, append a report for each partition, and the rejected messages unchanged.
+
+    Takes the result of `parse_messages`, in which malformed messages are still present.
+    """
     rejected = F.col("reason").isNotNull()
 
     def record(batch: DataFrame, batch_no: int, change: Change) -> None:
@@ -64,12 +67,9 @@ def start_ingest_health(messages: DataFrame, path: str, options: RunOptions) ->
             change.append(DEAD_LETTERS, numbered.where(rejected))
 
     # Only the payloads of rejected messages are needed again, so only those are cached.
-    parsed = (
-        parse_messages(messages)
-        .select(*schemas.MESSAGES.names, "ts_ms", "action", "reason")
-        .withColumn("payload", F.when(rejected, F.col("payload")))
-    )
-    return start_committing(parsed, path, options, record)
+    needed = parsed.select(*schemas.MESSAGES.names, "ts_ms", "action", "reason")
+    slim = needed.withColumn("payload", F.when(rejected, F.col("payload")))
+    return start_committing(slim, path, options, record)
 
 
 def read_ingest_health(spark: SparkSession, path: str) -> DataFrame:

@@ -145,7 +145,7 @@ def start_message_job(
 
     # Malformed messages stay in the stream, because the offset ranges cover them too.
     parsed = parse_messages(_open_source(spark, source, start, resume, options), layout)
-    needed = parsed.select(*lineage.PARTITION, "kafka_offset", "ts_ms", *schemas.TEXT_FIELDS)
+    needed = parsed.select(*lineage.POSITION, "ts_ms", *schemas.TEXT_FIELDS)
     return start_per_batch(needed, options, process)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom import schemas
 from clickloom.functions.actions import COUNTS, action_counts
 from clickloom.functions.time import HOUR_MS
-from clickloom.operators.codec import decode_messages
+from clickloom.operators.lineage import POSITION
 from clickloom.operators.timelines import dated
 from clickloom.sources.store import Change, Store, Table
 from clickloom.streaming.runner import (
@@ -19,7 +19,6 @@ from clickloom.streaming.runner import (
 
 GRACE_MS = 2 * HOUR_MS
 
-_POSITION = ("topic", "kafka_partition", "kafka_offset")
 LATE_EVENTS = Table(
     schemas.struct(
         topic=schemas.TEXT,
@@ -37,14 +36,14 @@ CLOCK = Table(schemas.struct(newest_ms=schemas.LONG), name="clock")
 
 
 def start_closed_hours(
-    messages: DataFrame, path: str, options: RunOptions, grace_ms: int = GRACE_MS
+    events: DataFrame, path: str, options: RunOptions, grace_ms: int = GRACE_MS
 ) -> StreamingQuery:
     """Append each hour's counts once, when the newest event is `grace_ms` past the hour's end.
 
     The hour's state is dropped then, and so are any events that still come for it.
     """
     closed = (
-        dated(decode_messages(messages))
+        dated(events)
         .withColumn("event_time", F.timestamp_millis("ts_ms"))
         .withWatermark("event_time", f"{grace_ms} milliseconds")
         .groupBy("product", F.window("event_time", "1 hour"))
@@ -59,11 +58,12 @@ def read_closed_hours(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_diverting_late_events(
-    messages: DataFrame, path: str, options: RunOptions, grace_ms: int = GRACE_MS
+    events: DataFrame, path: str, options: RunOptions, grace_ms: int = GRACE_MS
 ) -> StreamingQuery:
     """Append the events that are over `grace_ms` older than the newest of all earlier batches.
 
     That clock is stored in the same commit as the batch's late events, so it survives a restart.
+    The events must still have the `POSITION` columns of their messages.
     """
 
     def divert(activity: DataFrame, batch_no: int, change: Change) -> None:
@@ -82,7 +82,8 @@ def start_diverting_late_events(
             advanced = activity.sparkSession.range(newest_ms, newest_ms + 1, numPartitions=1)
             change.replace(CLOCK, stored_clock, advanced.toDF("newest_ms"))
 
-    return start_committing(dated(decode_messages(messages, *_POSITION)), path, options, divert)
+    needed = dated(events).select(*POSITION, "ts_ms", "action", "product")
+    return start_committing(needed, path, options, divert)
 
 
 def read_late_events(spark: SparkSession, path: str) -> DataFrame:

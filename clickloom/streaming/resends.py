@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
 from clickloom.functions.time import folder_day
-from clickloom.operators.codec import decode_messages
 from clickloom.streaming.runner import RunOptions, read_appended, start_appending
 
 EVENT = schemas.struct(ts_ms=schemas.LONG, **dict.fromkeys(schemas.TEXT_FIELDS, schemas.TEXT))
@@ -30,10 +29,10 @@ def first_seen(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()
 
 
-def start_dropping_resends(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
+def start_dropping_resends(events: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
     """Append each distinct event once. Position, key and line ending do not tell events apart."""
-    events = first_seen(decode_messages(messages).select(*EVENT.names))
-    by_day = events.withColumn("day_ms", folder_day(F.col("ts_ms")))
+    distinct = first_seen(events.select(*EVENT.names))
+    by_day = distinct.withColumn("day_ms", folder_day(F.col("ts_ms")))
     return start_appending(by_day, path, options, "day_ms")
 
 

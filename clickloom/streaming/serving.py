@@ -1,4 +1,4 @@
-"""Serving tables with one row per product and hour, kept current from the message stream.
+"""Serving tables with one row per product and hour, kept current from a stream of events.
 
 A micro-batch is aggregated first and then merged into the hours that it touches. The table itself
 holds the running totals, so an event counts however late it is and no watermark is needed.
@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom import schemas
 from clickloom.functions.actions import COUNTS, sums
 from clickloom.functions.sketches import merged_visitors, visitor_estimate, visitor_summary
-from clickloom.operators.codec import decode_messages
 from clickloom.operators.rollups import KEY, activity_by_product
 from clickloom.sources.store import Change, Store, Table
 from clickloom.streaming.resends import first_seen
@@ -25,27 +24,27 @@ UNIQUE_VISITORS = Table(schemas.struct(**_KEY_COLUMNS, unique_visitors=schemas.L
 VISITOR_SUMMARIES = Table(schemas.struct(**_KEY_COLUMNS, summary=schemas.BYTES), _BY_HOUR)
 
 
-def start_running_counts(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
+def start_running_counts(events: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
     """Keep the total purchases, add-to-carts and page views."""
 
     def upsert(activity: DataFrame, _: int, change: Change) -> None:
         change.merge(RUNNING_COUNTS, activity_by_product(activity), KEY, *sums(*COUNTS))
 
-    return start_committing(decode_messages(messages), path, options, upsert)
+    return start_committing(events.select(*KEY, "action"), path, options, upsert)
 
 
 def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read(RUNNING_COUNTS)
 
 
-def start_unique_visitors(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
+def start_unique_visitors(events: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
     """Keep exact visitor counts. The stream's state has one entry per product, hour and visitor."""
 
     def upsert(newcomers: DataFrame, _: int, change: Change) -> None:
         added = newcomers.groupBy(*KEY).agg(F.count("*").alias("unique_visitors"))
         change.merge(UNIQUE_VISITORS, added, KEY, *sums("unique_visitors"))
 
-    visits = first_seen(decode_messages(messages).select(*KEY, "visitor"))
+    visits = first_seen(events.select(*KEY, "visitor"))
     return start_committing(visits, path, options, upsert)
 
 
@@ -53,14 +52,14 @@ def read_unique_visitors(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read(UNIQUE_VISITORS)
 
 
-def start_approx_visitors(messages: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
+def start_approx_visitors(events: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
     """Keep estimated visitor counts, with one summary of bounded size per product and hour."""
 
     def upsert(activity: DataFrame, _: int, change: Change) -> None:
         summaries = activity.groupBy(*KEY).agg(visitor_summary().alias("summary"))
         change.merge(VISITOR_SUMMARIES, summaries, KEY, merged_visitors("summary"))
 
-    return start_committing(decode_messages(messages), path, options, upsert)
+    return start_committing(events.select(*KEY, "visitor"), path, options, upsert)
 
 
 def read_approx_visitors(spark: SparkSession, path: str) -> DataFrame:

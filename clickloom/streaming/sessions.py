@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom import schemas
 from clickloom.functions.actions import PURCHASE, count_action, sums
 from clickloom.functions.time import HOUR_MS, hour_start, quotient
-from clickloom.operators.codec import decode_messages
 from clickloom.operators.timelines import SESSION_GAP_MS, dated, with_session_of_span
 from clickloom.session import persisted
 from clickloom.sources.store import Change, Store, Table
@@ -67,7 +66,7 @@ def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_ms: int) -> DataF
 
 
 def start_sessions(
-    messages: DataFrame, path: str, options: RunOptions, gap_ms: int = SESSION_GAP_MS
+    events: DataFrame, path: str, options: RunOptions, gap_ms: int = SESSION_GAP_MS
 ) -> StreamingQuery:
     """Keep a table of every visitor's sessions, open ones included."""
 
@@ -86,7 +85,8 @@ def start_sessions(
                 rows = kept.unionByName(changed.select(*SESSIONS.schema.names))
                 change.replace(SESSIONS, touched, rows)
 
-    return start_committing(dated(decode_messages(messages)), path, options, merge)
+    needed = dated(events).select("visitor", "ts_ms", "action")
+    return start_committing(needed, path, options, merge)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.types import IntegerType
 from clickloom import schemas
 from clickloom.functions.actions import PAGE_VIEW, is_action
 from clickloom.functions.time import DAY_MS, bucket_start
-from clickloom.operators.codec import decode_messages
 from clickloom.operators.ranking import top_per_group
 from clickloom.operators.timelines import dated
 from clickloom.session import persisted
@@ -28,7 +27,7 @@ RANKING = Table(
 
 
 def start_trending_products(
-    messages: DataFrame,
+    events: DataFrame,
     path: str,
     options: RunOptions,
     size: int = 5,
@@ -57,7 +56,7 @@ def start_trending_products(
             change.replace(RANKING, stored, leaders(latest))
 
     counts = (
-        dated(decode_messages(messages))
+        dated(events)
         .where(is_action(PAGE_VIEW))
         .groupBy(F.window(F.timestamp_millis("ts_ms"), window, slide), "product")
         .agg(F.count("*").alias("page_views"))

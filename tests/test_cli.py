@@ -53,6 +53,16 @@ def test_a_streamed_archive_can_be_kept_up(spark, run, tmp_path):
     assert run("expire @/archive --keep-hours 0") == "expired 2 files\n"
     run("maintain running-counts @/totals --messages @/inbox --checkpoint @/other --drain")
     assert spark.read.parquet(f"{tmp_path}/totals").count() == 3
+    run("health @/intake --messages @/inbox --checkpoint @/third --drain")
+    assert spark.read.parquet(f"{tmp_path}/intake/dead_letters").count() == 1
+
+
+def test_stream_tables_follow_the_layout(spark, run, tmp_path):
+    golden.deliver(tmp_path / "inbox", range(len(golden.LINES)))
+    source = "--messages @/inbox --layout visitor_first --checkpoint @/done --drain"
+    run(f"maintain sessions @/sessions {source}")
+    visitors = {row.visitor for row in spark.read.parquet(f"{tmp_path}/sessions").collect()}
+    assert visitors == {"Page-1", "Page-2", "Page-3", "Page-4"}
 
 
 def test_a_query_prints_a_bounded_preview(run, rough_dir):

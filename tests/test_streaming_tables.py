@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.time import MINUTE_MS
+from clickloom.operators.codec import decode_messages, parse_messages
+from clickloom.operators.lineage import POSITION
 from clickloom.queries import streams
 from clickloom.sources.replay import Replay
 from clickloom.sources.tables import weblog_messages
@@ -64,12 +66,16 @@ def _forget_last_commit(checkpoint: Path) -> None:
         path.unlink()
 
 
-def _run_with_a_crash(spark, recorded, folder: Path, start, read):
+def _events(messages):
+    return decode_messages(messages, *POSITION)
+
+
+def _run_with_a_crash(spark, recorded, folder: Path, start, read, decode=_events):
     replay, path = Replay(recorded), str(folder / "table")
     options = RunOptions(str(folder / "checkpoint"), interval=WITHOUT_PAUSE, state_partitions=2)
-    replay.play(start(replay.source.stream(spark), path, options), batches=2)
+    replay.play(start(decode(replay.source.stream(spark)), path, options), batches=2)
     _forget_last_commit(folder / "checkpoint")
-    replay.play(start(replay.source.stream(spark), path, options))
+    replay.play(start(decode(replay.source.stream(spark)), path, options))
     result = read(spark, path)
     if "batch_no" in result.columns:
         return result.withColumn("batch_no", replay.recorded_number(F.col("batch_no")))
@@ -94,9 +100,8 @@ def test_state_is_split_as_asked_and_the_session_is_left_as_it_was(spark, rough_
 
 def test_rejected_messages_are_reported_and_kept_as_they_came(spark, rough_dir, tmp_path):
     messages = weblog_messages(spark, rough_dir)
-    report = _run_with_a_crash(
-        spark, messages, tmp_path, health.start_ingest_health, health.read_ingest_health
-    )
+    start, read = health.start_ingest_health, health.read_ingest_health
+    report = _run_with_a_crash(spark, messages, tmp_path, start, read, parse_messages)
     assert_matches_sql(report, streams.STREAM_INGEST_HEALTH_SQL, rough_dir)
     dead = health.read_dead_letters(spark, str(tmp_path / "table"))
     totals = report.agg(*map(F.sum, ("null_payloads", "wrong_shape", "bad_time"))).first()
