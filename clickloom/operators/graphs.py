@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import find_hot_keys, join_lookup
+from clickloom.operators.skew import Lookup, find_hot_keys, join_lookup
 from clickloom.session import (
     configured,
     materialize,
@@ -110,7 +110,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if size["links"] == 0:
             break
         first = F.least(*(_in_random_order(F.col(end), number) for end in ends))
-        merged = materialize(
+        merged = Lookup.of(
             links.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
             .groupBy("node")
             .agg(F.min("first")["node"].alias("component"))
@@ -129,6 +129,6 @@ def _in_random_order(node: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("order"), node.alias("node"))
 
 
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    renamed = join_lookup(rows, merged.toDF(column, "_new"), [column], "left")
+def _relabel(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
+    renamed = merged.renamed(column, "_new").join(rows, [column], "left")
     return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")

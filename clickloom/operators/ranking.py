@@ -24,15 +24,29 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
 
 
-def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """All rows with `idx`, their position from 0 in a total order."""
+def _in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column
+) -> tuple[DataFrame, Column, Column]:
+    """The rows sorted into ranges, a row's range, and the weight of all ranges before it."""
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("idx", F.monotonically_increasing_id())
     )
     part = F.shiftright("idx", _ROW_BITS).cast("int")
-    sizes = dict(ranged.groupBy(part).count().collect())
-    starts = [0, *accumulate(sizes.get(at, 0) for at in range(max(sizes, default=0) + 1))]
-    position = F.get(F.lit(starts).cast("array<long>"), part) + F.col("idx") % (1 << _ROW_BITS)
-    return ranged.withColumn("idx", position)
+    sizes = dict(ranged.groupBy(part).agg(F.sum(weight)).collect())
+    starts = [0, *accumulate(sizes.get(at) or 0 for at in range(max(sizes, default=0) + 1))]
+    return ranged, part, F.get(F.lit(starts).cast("array<long>"), part)
+
+
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """All rows with `idx`, their position from 0 in a total order."""
+    ranged, _, before = _in_ranges(rows, order, F.lit(1))
+    return ranged.withColumn("idx", before + F.col("idx") % (1 << _ROW_BITS))
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+    """All rows with `total`, the sum of the integers `value` up to and including their own."""
+    ranged, part, before = _in_ranges(rows, order, F.col(value))
+    so_far = Window.partitionBy(part).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn("total", before + F.sum(value).over(so_far)).drop("idx")

@@ -5,13 +5,16 @@ side that was just aggregated does not. So hot keys are found by sampling and sa
 sample decides only how work is spread; results never depend on it.
 """
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from clickloom.session import shuffle_partitions
+from clickloom.session import materialize_measured, shuffle_partitions
 
 # Session settings, with their defaults.
 HOT_KEY_ROWS = ("spark.clickloom.hotKeyRows", "50000")
@@ -19,7 +22,7 @@ BROADCAST_ROWS = ("spark.clickloom.broadcastRows", "200000")
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALT = "_salt"
+_SALT = f"_salt_{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -90,25 +93,49 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return HotKeys(columns, tuple(hashes), partitions)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame | None:
-    """`lookup` computed and marked for broadcast, or None if it has too many rows or bytes."""
-    spark = lookup.sparkSession
-    max_rows = int(spark.conf.get(*BROADCAST_ROWS))
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(spark.createDataFrame(head, lookup.schema))
+def _row_bytes(rows: DataFrame) -> Column:
+    total = F.lit(8 * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            total += F.coalesce(F.octet_length(rows[field.name]), F.lit(0))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            total += F.coalesce(F.octet_length(F.to_json(rows[field.name])), F.lit(0))
+    return total
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, computed once and measured on the executors."""
+
+    table: DataFrame
+    rows: int
+    small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        stored, size = materialize_measured(
+            table, rows=F.count("*"), bytes=F.sum(_row_bytes(table))
+        )
+        max_rows = int(table.sparkSession.conf.get(*BROADCAST_ROWS))
+        small = size["rows"] <= max_rows and (size["bytes"] or 0) <= BROADCAST_BYTES
+        return cls(stored, size["rows"], small)
+
+    def renamed(self, *columns: str) -> Self:
+        return replace(self, table=self.table.toDF(*columns))
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows` with this table (`how`: inner, left, semi or anti).
+
+        A small table is broadcast, and `rows` are not shuffled at all. A larger one is joined by
+        shuffle, with the hot keys of `rows` salted.
+        """
+        if self.small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return find_hot_keys(rows, *on).join(rows, self.table, how)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` with a table that has few rows per key (`how`: inner, left, semi or anti).
-
-    A lookup that proves small is broadcast, and `rows` are not shuffled at all. A larger one is
-    joined by shuffle, with the hot keys of `rows` salted.
-    """
-    small = broadcast_if_small(lookup)
-    if small is not None:
-        return rows.join(small, list(on), how)
-    return find_hot_keys(rows, *on).join(rows, lookup, how)
+    """`Lookup.join` for a table that is needed once."""
+    return Lookup.of(lookup).join(rows, on, how)

@@ -1,14 +1,22 @@
 """Session settings and the shared folder in which jobs keep intermediate tables."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from clickloom.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE = Path(__file__).parent
+_shipped_to: set[str] = set()
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A session suited to the jobs. Any other works too; cluster settings are the caller's.
@@ -64,6 +72,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package even where the executors do not have it installed."""
+    application = spark.sparkContext.applicationId
+    if application in _shipped_to or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    target = Location(spark, f"{scratch_folder(spark, _PACKAGE.name)}.zip")
+    target.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(str(target))
+    _shipped_to.add(application)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage.
 
@@ -75,7 +98,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(m.alias(n) for n, m in measures.items())))

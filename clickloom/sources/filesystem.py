@@ -1,10 +1,20 @@
 """Paths on any file system that Spark can reach, through Hadoop's file system API."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+
+
+def in_parallel(call: Callable, items: Iterable) -> list:
+    """`call` for each item, several at a time, since file system calls mostly wait."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as threads:
+        return list(threads.map(call, items))
+
 
 class Location:
     """A file or folder. `str()` gives the qualified path that Spark's readers take."""
@@ -74,9 +84,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; it must not exist yet."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

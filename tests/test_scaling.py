@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators import skew, timelines
+from clickloom.operators import ranking, skew, timelines
 from clickloom.queries.catalog import QUERIES
 from clickloom.session import configured, shared_folder
 from clickloom.sources.archive import read_archive
@@ -123,7 +123,29 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     assert "Broadcast" not in _plan(joined)
     _assert_balanced(joined, "count")
     wide = spark.range(40).select(F.repeat(F.lit("x"), 1_000_000).alias("visitor"))
-    assert skew.broadcast_if_small(wide) is None
+    assert not skew.Lookup.of(wide).small
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_lookup_is_computed_once_whatever_its_size(spark, broadcast_rows):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lookup = spark.range(100).mapInArrow(noted, "id long")
+    with configured(spark, {"spark.clickloom.broadcastRows": broadcast_rows}):
+        assert skew.join_lookup(spark.range(1000), lookup, ["id"]).count() == 100
+    assert computed.value == 100
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    rows = spark.range(1000, numPartitions=5).select((999 - F.col("id")).alias("n"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        totals = dict(ranking.running_total(rows, ["n"], "n").collect())
+    assert totals == {n: n * (n + 1) // 2 for n in range(1000)}
 
 
 def test_a_cluster_must_name_a_shared_folder():
