@@ -4,10 +4,14 @@ Byte-level and word-level BPE never merge across a word boundary, so a text's id
 words in a row. Most words are repeats, which makes this many times faster than the library alone.
 """
 
+import codecs
 import hashlib
 import json
 import os
+import re
 from collections.abc import Sequence
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,8 +25,11 @@ from clickloom.llm.arrays import as_objects, binary_column, bounds_of, bytes_of
 ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 _PROBE = "It's a  test, of\nWords.\n\n 12.5 l'été, \tΣΑΣ end. "
+# Small Latin letters in UTF-8, perhaps after a space: most words, and one piece to any splitter.
+_PLAIN_WORD = re.compile(rb" ?(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])++")
+_SMALL_LETTERS = bytes(range(97, 123)) + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ".encode()
 
 _encoder_of_process: dict[str, "WordEncoder"] = {}
 
@@ -69,6 +76,13 @@ def join_words(
     return data.view(ID), word_bounds[bounds] // ID.itemsize
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """Byte-level tokens spell visible Latin-1 bytes as themselves and the others from U+0100 on."""
+    visible = [byte for byte in range(33, 256) if not 127 <= byte <= 160 and byte != 173]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {chr(b): b for b in visible} | {chr(256 + at): b for at, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """The tokenizer inside a task."""
 
@@ -81,6 +95,22 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder().items()
         self._divider = next(((at, token.content) for at, token in added if token.special), None)
         self._known: dict[bytes, bytes] = {}
+        self._spelling = None if any(not token.special for _, token in added) else self._find_spelling()
+
+    def _find_spelling(self) -> dict[int, str] | None:
+        """How plain words reach the model, if it is byte by byte with or without their space."""
+        probes = [b" " + _SMALL_LETTERS, _SMALL_LETTERS, b" the", b"a"]
+        with_space = {byte: letter for letter, byte in _byte_alphabet().items()}
+        spellings = with_space, with_space | {ord(" "): ""}
+        wanted = self._encode_together(probes)
+        return next((s for s in spellings if self._encode_plain(probes, s) == wanted), None)
+
+    def _encode_plain(self, words: Sequence[bytes], spelling: dict[int, str]) -> list[bytes]:
+        """Ask the model directly. Normalizing and splitting would take twice as long again."""
+        spelled = codecs.charmap_decode(b"\n".join(words), "strict", spelling)[0]
+        tokens = list(map(self.tokenizer.model.tokenize, spelled.split(spelling[ord("\n")])))
+        ids = np.array([token.id for token in chain.from_iterable(tokens)], ID)
+        return as_objects(binary_column(ids, bounds_of(list(map(len, tokens))))).tolist()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -101,8 +131,15 @@ class WordEncoder:
 
     def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit integers."""
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        return [ids for at in calls for ids in self._encode_together(words[at : at + _WORDS_PER_CALL])]
+        result = []
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL]
+            is_plain = list(map(_PLAIN_WORD.fullmatch, some)) if self._spelling else [None] * len(some)
+            plain, others = list(compress(some, is_plain)), list(compress(some, map(not_, is_plain)))
+            fast = iter(self._encode_plain(plain, self._spelling) if plain else ())
+            slow = iter(self._encode_together(others) if others else ())
+            result += [next(fast if match else slow) for match in is_plain]
+        return result
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by `end_id` if given, and their bounds."""
@@ -120,13 +157,6 @@ class WordEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Byte-level tokens spell visible Latin-1 bytes as themselves and the others from U+0100 on."""
-    visible = [byte for byte in range(33, 256) if not 127 <= byte <= 160 and byte != 173]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(b): b for b in visible} | {chr(256 + at): b for at, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """A tokenizer file of the submitting machine, broadcast to the tasks that use this object.
 
