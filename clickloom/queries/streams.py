@@ -70,11 +70,11 @@ def _replay(
 
 
 def _replay_main_job(
-    spark: SparkSession, data_dir: str, store_counts: bool
+    spark: SparkSession, data_dir: str, store_counts: bool, listener: job.Listener | None = None
 ) -> tuple[job.Outputs, Replay]:
     folder, options = _new_run(spark, data_dir, drain=False)
     replay = Replay(weblog_messages(spark, data_dir))
-    outputs = job.Outputs(f"{folder}/archive", f"{folder}/counts" if store_counts else None)
+    outputs = job.Outputs(f"{folder}/archive", f"{folder}/counts" if store_counts else None, listener)
     replay.play(job.start_message_job(spark, replay.source, outputs, options))
     return outputs, replay
 
@@ -84,8 +84,8 @@ def _as_recorded(rows: DataFrame, replay: Replay) -> DataFrame:
 
 
 def stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming job, and return the counts that it emitted for each micro-batch."""
-    outputs, replay = _replay_main_job(spark, data_dir, store_counts=True)
+    """Run the streaming job, previewing each micro-batch's counts, and return all of them."""
+    outputs, replay = _replay_main_job(spark, data_dir, store_counts=True, listener=job.preview())
     return _as_recorded(job.read_batch_counts(spark, outputs.counts_path), replay)
 
 
@@ -106,7 +106,8 @@ STREAM_JOB_ARCHIVE_SQL = OFFSET_LINEAGE_SQL
 
 def stream_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of running action counts per product and hour."""
-    return serving.read_running_counts(spark, _drain(spark, data_dir, serving.start_running_counts))
+    path, _ = _replay(spark, data_dir, serving.start_running_counts)
+    return serving.read_running_counts(spark, path)
 
 
 STREAM_ROLLUP_UPSERT_SQL = f"""

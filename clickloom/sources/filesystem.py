@@ -1,19 +1,26 @@
 """Paths on any file system that Spark can reach, through Hadoop's file system API."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import Self
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
-_CALLS_AT_ONCE = 16
+_THREADS = ThreadPoolExecutor(16, "clickloom-files")
 
 
 def in_parallel(call: Callable, items: Iterable) -> list:
-    """`call` for each item, several at a time, since file system calls mostly wait."""
-    with ThreadPoolExecutor(_CALLS_AT_ONCE) as threads:
-        return list(threads.map(call, items))
+    """`call` for each item, several at a time, since file system calls mostly wait.
+
+    All calls have ended when this returns or raises.
+    """
+    items = list(items)
+    if len(items) < 2:
+        return list(map(call, items))
+    calls = [_THREADS.submit(call, item) for item in items]
+    wait(calls)
+    return [done.result() for done in calls]
 
 
 class Location:
@@ -48,6 +55,10 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_ms(self) -> int | None:
+        """For a folder, when an entry last came or went."""
+        return self._fs.getFileStatus(self._path).getModificationTime() if self.exists() else None
+
     def children(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -6,7 +6,8 @@ before the new ones are in place. So jobs write through a commit instead:
 1. Spark writes the new files to `_staging/<id>`, where readers do not look.
 2. One rename to `_pending/<name>` makes the change final.
 3. The new files are moved into the tables, and then the files they replace are moved out. If this
-   is interrupted, the next job that opens the store finishes it.
+   is interrupted, the next job that opens the store finishes it. Meanwhile `Store.read` gives the
+   finished state: it skips the replaced files and adds those that are still pending.
 4. The folder ends up as `_history/<name>`. It holds the replaced files and proves that the commit
    of this name has happened.
 
@@ -16,19 +17,23 @@ Like streaming checkpoints, this needs a file system with atomic renames.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from clickloom.session import configured, listing_settings, persisted
-from clickloom.sources.filesystem import Location
+from clickloom.sources.filesystem import Location, in_parallel
 
 _REPLACED_LIST = "_replaced.json"
 _REPLACED_FILES = "_replaced"
+_FILES_BEFORE_FOLDING = 8
 _NOT_DATA = {_REPLACED_LIST, _REPLACED_FILES, "_SUCCESS"}
 
 # A folder name cannot tell empty text or Spark's name for null from null. Such values get a
@@ -62,13 +67,18 @@ def _unescape(value: Column) -> Column:
     return F.when(value.startswith(_ESCAPE), F.substr(value, F.lit(2))).otherwise(value)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nothing).limit(0)
+
+
 def _scan(
     spark: SparkSession, table: Table, base: Location, paths: list[Location], *extra: Column
 ) -> DataFrame:
     if not paths:
-        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        position = F.lit(None).cast("struct<file_path:string>").alias("_metadata")
-        rows = spark.range(1).select(*nothing, position).limit(0)
+        position = F.lit(None).cast("struct<file_path:string>")
+        rows = no_rows(spark, table.schema).withColumn("_metadata", position)
     else:
         with configured(spark, listing_settings(spark)):
             reader = spark.read.schema(table.schema).option("basePath", str(base))
@@ -138,6 +148,25 @@ class Change:
                 rows = stored.unionByName(rows).groupBy(*keys).agg(*combined)
             self.replace(table, stored, rows)
 
+    def accumulate(
+        self, table: Table, rows: DataFrame, keys: Sequence[str], *combined: Column
+    ) -> None:
+        """`merge` at the cost of `rows` alone, for a table that is read with `Store.read_combined`.
+
+        The rows are appended. Only a partition that has gathered several files is folded into one
+        row per key. The table has one partition column, a whole number.
+        """
+        self.append(table, rows)
+        touched = self.store.read(table, self.staged_partitions(table)).inputFiles()
+        folders = Counter(path.split("/")[-2] for path in self.store.root.relative(touched))
+        crowded = [f.partition("=")[2] for f, n in folders.items() if n >= _FILES_BEFORE_FOLDING]
+        stored = self.store.read(table, crowded)
+        if crowded:
+            self.append(table, stored.groupBy(*keys).agg(*combined))
+            self.retire(stored.inputFiles())
+        if self.store.long_running:
+            self.replacements += self.staging.relative(self.staged(table).inputFiles())
+
 
 class Store:
     """A folder of one or more tables that change together. It takes one writer at a time.
@@ -161,14 +190,39 @@ class Store:
             store._publish(name)
         return store
 
+    def _as_committed(self, table: Table, scan: Callable[[Location], DataFrame]) -> DataFrame:
+        """What `scan` finds in the table's folder, as if a pending commit had been published.
+
+        Files are listed now. If a writer moves one before it is read, the read fails; it never
+        gives old and new rows together.
+        """
+        pending, history = self.root / "_pending", self.root / "_history"
+        while True:
+            state = history.modified_ms(), pending.children()
+            waiting = [scan(pending / name / table.name) for name in state[1]]
+            lists = [pending / name / _REPLACED_LIST for name in state[1]]
+            replaced = {path for file in lists for path in json.loads(file.read_text())}
+            rows = scan(self.root / table.name)
+            if replaced:
+                files = [path for path in self.root.relative(rows.inputFiles()) if path not in replaced]
+                rows = _scan(self.spark, table, self.root / table.name, [self.root / f for f in files])
+            if state == (history.modified_ms(), pending.children()):
+                return reduce(lambda some, more: some.unionByName(more), waiting, rows)
+
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table with its declared types; or only these values of its first partition column."""
-        folder = self.root / table.name
-        if partitions is None:
-            paths = [folder]
-        else:
-            paths = [folder / f"{table.partition_by[0]}={value}" for value in partitions]
-        return _scan(self.spark, table, folder, [path for path in paths if path.exists()])
+        names = [""] if partitions is None else [f"{table.partition_by[0]}={v}" for v in partitions]
+
+        def scan(folder: Location) -> DataFrame:
+            paths = [folder / name for name in names]
+            present = compress(paths, in_parallel(Location.exists, paths))
+            return _scan(self.spark, table, folder, list(present))
+
+        return self._as_committed(table, scan)
+
+    def read_combined(self, table: Table, keys: Sequence[str], *combined: Column) -> DataFrame:
+        """One row per key of a table that is written with `Change.accumulate`."""
+        return self.read(table).groupBy(*keys).agg(*combined)
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored partitions that `rows` fall in. One value per folder is collected."""
@@ -176,7 +230,7 @@ class Store:
         return self.read(table, [value for (value,) in values])
 
     def read_files(self, table: Table, files: list[str] | None = None) -> DataFrame:
-        """The table, or some of its files, with each row's file URI as the column `file`."""
+        """For a writer: the table, or some of its files, with each row's file URI as `file`."""
         folder = self.root / table.name
         if files is None:
             paths = [folder] if folder.exists() else []
@@ -222,20 +276,30 @@ class Store:
         replaced = json.loads((pending / _REPLACED_LIST).read_text())
         if replaced:
             retired.make_folder()
-        for number, path in enumerate(replaced):
-            if (self.root / path).exists():
-                (self.root / path).move_to(retired / str(number))
+
+        def move_out(number: int) -> None:
+            if (self.root / replaced[number]).exists():
+                (self.root / replaced[number]).move_to(retired / str(number))
+
+        in_parallel(move_out, range(len(replaced)))
         receipt = (self.root / "_history").make_folder() / name
         pending.move_to(receipt)
         return receipt
 
 
 def _move_in(source: Location, target: Location) -> None:
-    """Merge one folder tree into another, moving whole folders where they are new."""
-    for name in source.children():
-        if name in _NOT_DATA:
-            continue
-        if (target / name).exists():
-            _move_in(source / name, target / name)
-        else:
-            (source / name).move_to(target / name)
+    """Merge one folder tree into another, level by level, moving whole folders that are new."""
+
+    def entries(folder: str) -> list[str]:
+        names = (name for name in (source / folder).children() if name not in _NOT_DATA)
+        return [f"{folder}/{name}".lstrip("/") for name in names]
+
+    def move_or_enter(path: str) -> list[str]:
+        if (target / path).exists():
+            return entries(path)
+        (source / path).move_to(target / path)
+        return []
+
+    level = entries("")
+    while level:
+        level = [path for below in in_parallel(move_or_enter, level) for path in below]

@@ -1,6 +1,7 @@
 """Serving tables with one row per product and hour, kept current from a stream of events.
 
-A micro-batch is aggregated first and then merged into the hours that it touches. The table itself
+A micro-batch is aggregated first and then added to the hours that it touches, as a small file that
+is folded into the hour's totals later; reading adds up what is not folded yet. The table itself
 holds the running totals, so an event counts however late it is and no watermark is needed.
 """
 
@@ -28,13 +29,13 @@ def start_running_counts(events: DataFrame, path: str, options: RunOptions) -> S
     """Keep the total purchases, add-to-carts and page views."""
 
     def upsert(activity: DataFrame, _: int, change: Change) -> None:
-        change.merge(RUNNING_COUNTS, activity_by_product(activity), KEY, *sums(*COUNTS))
+        change.accumulate(RUNNING_COUNTS, activity_by_product(activity), KEY, *sums(*COUNTS))
 
     return start_committing(events.select(*KEY, "action"), path, options, upsert)
 
 
 def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
-    return Store(spark, path).read(RUNNING_COUNTS)
+    return Store(spark, path).read_combined(RUNNING_COUNTS, KEY, *sums(*COUNTS))
 
 
 def start_unique_visitors(events: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
@@ -42,14 +43,14 @@ def start_unique_visitors(events: DataFrame, path: str, options: RunOptions) ->
 
     def upsert(newcomers: DataFrame, _: int, change: Change) -> None:
         added = newcomers.groupBy(*KEY).agg(F.count("*").alias("unique_visitors"))
-        change.merge(UNIQUE_VISITORS, added, KEY, *sums("unique_visitors"))
+        change.accumulate(UNIQUE_VISITORS, added, KEY, *sums("unique_visitors"))
 
     visits = first_seen(events.select(*KEY, "visitor"))
     return start_committing(visits, path, options, upsert)
 
 
 def read_unique_visitors(spark: SparkSession, path: str) -> DataFrame:
-    return Store(spark, path).read(UNIQUE_VISITORS)
+    return Store(spark, path).read_combined(UNIQUE_VISITORS, KEY, *sums("unique_visitors"))
 
 
 def start_approx_visitors(events: DataFrame, path: str, options: RunOptions) -> StreamingQuery:
@@ -57,11 +58,11 @@ def start_approx_visitors(events: DataFrame, path: str, options: RunOptions) ->
 
     def upsert(activity: DataFrame, _: int, change: Change) -> None:
         summaries = activity.groupBy(*KEY).agg(visitor_summary().alias("summary"))
-        change.merge(VISITOR_SUMMARIES, summaries, KEY, merged_visitors("summary"))
+        change.accumulate(VISITOR_SUMMARIES, summaries, KEY, merged_visitors("summary"))
 
     return start_committing(events.select(*KEY, "visitor"), path, options, upsert)
 
 
 def read_approx_visitors(spark: SparkSession, path: str) -> DataFrame:
-    summaries = Store(spark, path).read(VISITOR_SUMMARIES)
+    summaries = Store(spark, path).read_combined(VISITOR_SUMMARIES, KEY, merged_visitors("summary"))
     return summaries.select(*KEY, visitor_estimate(F.col("summary")).alias("approx_visitors"))

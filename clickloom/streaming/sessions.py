@@ -4,20 +4,23 @@ Spark's streaming session window needs a watermark and drops what comes after it
 micro-batch is reduced to short spans, which are merged with the stored sessions they can touch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
 from clickloom.functions.actions import PURCHASE, count_action, sums
-from clickloom.functions.time import HOUR_MS, hour_start, quotient
+from clickloom.functions.time import HOUR_MS, quotient
 from clickloom.operators.timelines import SESSION_GAP_MS, dated, with_session_of_span
 from clickloom.session import persisted
 from clickloom.sources.store import Change, Store, Table
 from clickloom.streaming.runner import RunOptions, start_committing
 
-# Partitioned by the hour in which a session ends: a session can start any time before an event
-# that extends it, but it cannot have ended much earlier.
+# A session's `shelf` is a level and a period of 2**level hours: it is no longer than that period
+# and ends in it. So the few shelves that can hold a session near a given time follow from the time.
+_LEVELS = 64
 SESSIONS = Table(
     schemas.struct(
         visitor=schemas.TEXT,
@@ -25,12 +28,30 @@ SESSIONS = Table(
         end_ms=schemas.LONG,
         event_count=schemas.LONG,
         purchase_count=schemas.LONG,
-        end_hour=schemas.LONG,
+        shelf=schemas.LONG,
     ),
-    ("end_hour",),
+    ("shelf",),
 )
 
 
+def _shelf() -> Column:
+    hours = quotient(F.col("end_ms") - F.col("start_ms"), HOUR_MS)
+    level = F.when(hours == 0, 0).otherwise(F.length(F.bin(hours)))
+    period = F.call_function("shiftright", quotient(F.col("end_ms"), HOUR_MS), level)
+    return period * _LEVELS + level
+
+
+def shelves_near(shelves: list[int], hours: list[int], gap_ms: int) -> list[int]:
+    """The shelves that can hold a session within `gap_ms` of the sorted `hours` since 1970."""
+    margin, near = -(-gap_ms // HOUR_MS), []
+    for shelf in shelves:
+        period, level = divmod(shelf, _LEVELS)
+        at = bisect_left(hours, ((period - 1) << level) - margin)
+        if at < len(hours) and hours[at] < ((period + 1) << level) + margin:
+            near.append(shelf)
+    return near
+
+
 def _spans(activity: DataFrame, gap_ms: int) -> DataFrame:
     """One row per visitor and stretch of `gap_ms`, within which no session can end."""
     return (
@@ -49,19 +70,19 @@ def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_ms: int) -> DataF
     """The sessions that contain a new span, each with the stored ones that it `replaces`."""
     nearby = stored.join(spans, "visitor", "semi")
     pieces = nearby.unionByName(spans, allowMissingColumns=True)
-    is_stored = F.col("end_hour").isNotNull()
+    is_stored = F.col("shelf").isNotNull()
     return (
         with_session_of_span(pieces, "start_ms", "end_ms", gap_ms)
         .groupBy("visitor", F.col("session_start"))
         .agg(
             F.max("end_ms").alias("end_ms"),
             *sums("event_count", "purchase_count"),
-            F.collect_list(F.when(is_stored, F.struct("start_ms", "end_hour"))).alias("replaces"),
+            F.collect_list(F.when(is_stored, F.struct("start_ms", "shelf"))).alias("replaces"),
             F.bool_or(~is_stored).alias("changed"),
         )
         .where("changed")
         .withColumnRenamed("session_start", "start_ms")
-        .withColumn("end_hour", hour_start(F.col("end_ms")))
+        .withColumn("shelf", _shelf())
     )
 
 
@@ -73,11 +94,11 @@ def start_sessions(
     def merge(activity: DataFrame, _: int, change: Change) -> None:
         store = change.store
         with persisted(_spans(activity, gap_ms)) as spans:
-            earliest = spans.agg(F.min("start_ms")).first()[0]
-            if earliest is None:
+            covered = F.sequence(*(quotient(F.col(end), HOUR_MS) for end in ("start_ms", "end_ms")))
+            hours = sorted(hour for (hour,) in spans.select(F.explode(covered)).distinct().collect())
+            if not hours:
                 return
-            hours = [h for h in store.partitions(SESSIONS) if h + HOUR_MS > earliest - gap_ms]
-            recent = store.read(SESSIONS, hours)
+            recent = store.read(SESSIONS, shelves_near(store.partitions(SESSIONS), hours, gap_ms))
             with persisted(_changed_sessions(recent, spans, gap_ms)) as changed:
                 outdated = changed.select("visitor", F.inline("replaces"))
                 touched = store.read_partitions_of(SESSIONS, outdated)
@@ -90,4 +111,4 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return Store(spark, path).read(SESSIONS).drop("end_hour")
+    return Store(spark, path).read(SESSIONS).drop("shelf")

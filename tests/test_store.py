@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from clickloom import schemas
+from clickloom.functions.actions import sums
 from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Store, Table
 from tests.compare import bag, data_files, frame
@@ -66,8 +67,9 @@ def test_an_interrupted_commit_loses_nothing_and_is_finished_later(
         with store.commit("second") as change:
             change.replace(NOTES, store.read(NOTES), frame(spark, new, NOTES.schema))
 
-    visible = set(bag(store.read(NOTES)))
-    assert visible >= set(old) or visible >= set(new)
+    reader = Store(spark, str(tmp_path))
+    assert bag(reader.read(NOTES)) == Counter(new if moves_before_crash else old)
+    assert bag(reader.read(NOTES, [2])) == Counter((new if moves_before_crash else old)[1:])
     reopened = Store.open(spark, str(tmp_path))
     assert reopened.has_commit("second") == (moves_before_crash > 0)
     assert bag(reopened.read(NOTES)) == Counter(new if moves_before_crash else old)
@@ -86,6 +88,18 @@ def test_a_long_running_writer_clears_up_only_after_itself(spark, tmp_path):
     assert kept.first().note == "earlier run"
 
 
+def test_accumulating_rewrites_a_partition_only_now_and_then(spark, tmp_path):
+    table, total = Table(schemas.struct(day=schemas.LONG, n=schemas.LONG), ("day",)), sums("n")
+    store, sizes = Store.open(spark, str(tmp_path), long_running=True), []
+    for number in range(10):
+        with store.commit() as change:
+            rows = frame(spark, [(1, 1), (-2, 5)] if number == 0 else [(1, 1)], table.schema)
+            change.accumulate(table, rows, ["day"], *total)
+        sizes.append((len(change.replaced), len(data_files(tmp_path))))
+    assert sizes == [*((0, files) for files in range(2, 10)), (8, 3), (0, 4)]
+    assert bag(store.read_combined(table, ["day"], *total)) == Counter([(1, 10), (-2, 5)])
+
+
 def test_files_outside_the_store_cannot_be_retired(spark, tmp_path):
     with pytest.raises(ValueError, match="not inside"):
         with Store.open(spark, str(tmp_path / "table")).commit() as change:

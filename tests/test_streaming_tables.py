@@ -135,3 +135,19 @@ def test_a_late_event_joins_two_stored_sessions(spark, tmp_path):
         ("", START + first * MINUTE_MS, START + last * MINUTE_MS, count, count)
         for first, last, count in ((0, 120, 5), (600, 600, 1), (631, 631, 1))
     )
+
+
+def test_an_old_event_looks_at_few_stored_sessions():
+    """A year of hourly shelves, and of those for sessions of up to 2 and up to 64 hours."""
+    shelves = [(hour >> level) * 64 + level for level in (0, 1, 6) for hour in range(8760)]
+    near = sessions.shelves_near(sorted(set(shelves)), [100], 30 * MINUTE_MS)
+    assert sorted(divmod(shelf, 64)[::-1] for shelf in near) == [
+        *((0, hour) for hour in range(99, 103)),
+        *((1, period) for period in range(49, 52)),
+        *((6, period) for period in (1, 2)),
+    ]
+
+
+def test_the_main_job_previews_every_batch(spark, rough_dir, capsys):
+    batches = streams.stream_job(spark, rough_dir).select("batch_no").distinct().count()
+    assert capsys.readouterr().out.count("|key") >= batches > 1
