@@ -192,7 +192,7 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
 
 def _view(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored hourly view of the archive up to date."""
-    events = archive.read_archive(spark, args.archive, _archive_layout(args))
+    events = archive.Archive.at(spark, args.archive, _archive_layout(args))
     if args.without_replays:
         batch_views.rebuild_clean_view(events, args.view)
     else:

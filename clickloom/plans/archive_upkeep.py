@@ -10,22 +10,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom import schemas
 from clickloom.functions.actions import COUNTS, action_counts, sums, unique_visitors
 from clickloom.functions.time import HOUR_MS, quotient
+from clickloom.operators.lineage import resume_offsets
 from clickloom.operators.replays import mark_superseded, replayed_ranges, without_replays
-from clickloom.operators.rollups import KEY, summary_by_product
+from clickloom.operators.rollups import KEY
 from clickloom.operators.skew import join_lookup
 from clickloom.session import materialize, shuffle_partitions
-from clickloom.sources.archive import BY_SOURCE
+from clickloom.sources.archive import BY_SOURCE, EXPIRED_COUNTS, EXPIRED_OFFSETS, Archive
 from clickloom.sources.store import Store, Table
 
 ROWS_PER_FILE = 1_000_000
 FILES_PER_COMMIT = 20_000
 KEEP_HOURS = 48
 
-# Kept inside the archive, so that one commit both stores the counts and removes the rows.
-EXPIRED_COUNTS = Table(schemas.HOURLY_SUMMARY, name="_expired/counts")
+
+def _in_commits(groups: DataFrame, files_per_commit: int) -> Iterator[list[Row]]:
+    """Rows that each list `files`, streamed to the caller in lots of about `files_per_commit`."""
+    lot, waiting = [], 0
+    for group in materialize(groups).toLocalIterator():
+        lot.append(group)
+        waiting += len(group.files)
+        if waiting >= files_per_commit:
+            yield lot
+            lot, waiting = [], 0
+    if lot:
+        yield lot
+
+
+def _files(groups: list[Row]) -> list[str]:
+    return [file for group in groups for file in group.files]
 
 
 def write_without_replays(archive: DataFrame, path: str) -> None:
@@ -38,7 +52,7 @@ def write_without_replays(archive: DataFrame, path: str) -> None:
         change.replace(BY_SOURCE, store.read(BY_SOURCE), without_replays(archive))
 
 
-def drop_replays(spark: SparkSession, path: str) -> int:
+def drop_replays(spark: SparkSession, path: str, files_per_commit: int = FILES_PER_COMMIT) -> int:
     """Do the same to a stored archive, rewriting only the files that hold superseded rows.
 
     Returns how many files that were.
@@ -46,16 +60,18 @@ def drop_replays(spark: SparkSession, path: str) -> int:
     store = Store.open(spark, path)
     replayed = materialize(replayed_ranges(store.read(BY_SOURCE)))
     marked = mark_superseded(store.read_files(BY_SOURCE), replayed)
-    files = [row.file for row in marked.where("superseded").select("file").distinct().collect()]
-    if files:
+    affected = marked.where("superseded").select(F.array("file").alias("files")).distinct()
+    rewritten = 0
+    for files in map(_files, _in_commits(affected, files_per_commit)):
         kept = mark_superseded(store.read_files(BY_SOURCE, files), replayed).where("NOT superseded")
         with store.commit() as change:
             change.append(BY_SOURCE, kept)
             change.retire(files)
-    return len(files)
+        rewritten += len(files)
+    return rewritten
 
 
-def _merge_groups(files: DataFrame, layout: Table, rows_per_file: int) -> Iterator[Row]:
+def _merge_groups(files: DataFrame, layout: Table, rows_per_file: int) -> DataFrame:
     """Sets of two or more files of one folder that together fill about one new file."""
     before = (
         Window.partitionBy(*layout.partition_by)
@@ -70,7 +86,6 @@ def _merge_groups(files: DataFrame, layout: Table, rows_per_file: int) -> Iterat
         .groupBy(*layout.partition_by, "slot")
         .agg(F.collect_list("file").alias("files"), *sums("row_count"))
         .where(F.size("files") > 1)
-        .toLocalIterator()
     )
 
 
@@ -102,22 +117,17 @@ def compact(
     Returns how many files were merged away.
     """
     store = Store.open(spark, path)
-    groups, waiting, merged = [], 0, 0
-    for group in _merge_groups(store.read_files(layout), layout, rows_per_file):
-        groups.append(group)
-        waiting += len(group.files)
-        if waiting >= files_per_commit:
-            _merge(store, layout, groups)
-            groups, waiting, merged = [], 0, merged + waiting
-    if groups:
+    mergeable, merged = _merge_groups(store.read_files(layout), layout, rows_per_file), 0
+    for groups in _in_commits(mergeable, files_per_commit):
         _merge(store, layout, groups)
-    return merged + waiting
+        merged += len(_files(groups))
+    return merged
 
 
 def folder_report(spark: SparkSession, path: str, layout: Table = BY_SOURCE) -> DataFrame:
     """Per folder of the archive: its rows, appends, visitors and data files."""
     return (
-        Store(spark, path)
+        Store.open(spark, path)
         .read_files(layout)
         .groupBy(*layout.partition_by)
         .agg(
@@ -135,23 +145,32 @@ def expire(
     layout: Table = BY_SOURCE,
     keep_hours: int = KEEP_HOURS,
     now_ms: int | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> int:
     """Replace the rows of hours more than `keep_hours` old by their counts per product.
 
     Age is measured from `now_ms`, by default the archive's newest hour. Pass the real time if
-    clients with broken clocks can put events in the future. Returns how many files expired.
+    clients with broken clocks can put events in the future. Each partition's highest offset is
+    kept too, so a stream can still resume. Replayed rows are counted like any others; drop them
+    first. Returns how many files expired.
     """
     store = Store.open(spark, path)
     rows = store.read_files(layout)
     if now_ms is None:
         now_ms = rows.agg(F.max("timestamp_hour")).first()[0] or 0
     old = rows.where(F.col("timestamp_hour") < max(now_ms - keep_hours * HOUR_MS, -(2**63)))
-    files = [row.file for row in old.select("file").distinct().collect()]
-    if files:
+    hours = old.groupBy("timestamp_hour").agg(F.collect_set("file").alias("files"))
+    expired = 0
+    for files in map(_files, _in_commits(hours, files_per_commit)):
+        leaving = store.read_files(layout, files)
+        newest = F.max("write_id").alias("write_id")
         with store.commit() as change:
-            change.append(EXPIRED_COUNTS, summary_by_product(old))
+            counts = leaving.groupBy(*KEY).agg(*action_counts(), unique_visitors(), newest)
+            change.append(EXPIRED_COUNTS, counts)
+            change.append(EXPIRED_OFFSETS, resume_offsets(leaving))
             change.retire(files)
-    return len(files)
+        expired += len(files)
+    return expired
 
 
 def read_hourly_history(spark: SparkSession, path: str, layout: Table = BY_SOURCE) -> DataFrame:
@@ -160,10 +179,10 @@ def read_hourly_history(spark: SparkSession, path: str, layout: Table = BY_SOURC
     If events arrive for an hour after it expired, its visitors can only be added, not matched, so
     `unique_visitors` is then an upper bound.
     """
-    store = Store(spark, path)
-    raw = store.read(layout).groupBy(*KEY)
+    archive = Archive.at(spark, path, layout)
+    raw = archive.rows.groupBy(*KEY)
     raw = raw.agg(*action_counts(), unique_visitors(), F.count("*").alias("raw_rows"))
-    expired = store.read(EXPIRED_COUNTS).withColumn("raw_rows", F.lit(0))
+    expired = archive.expired_counts.drop("write_id").withColumn("raw_rows", F.lit(0))
     return (
         raw.unionByName(expired)
         .groupBy(*KEY)

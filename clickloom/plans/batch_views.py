@@ -1,12 +1,18 @@
-"""Stored hourly views computed from the event archive."""
+"""Stored hourly views computed from the event archive, expired hours included.
+
+Events that arrive for an hour after it expired are added to its counts. Their visitors can only be
+added, not matched, so `unique_visitors` is then an upper bound.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clickloom import schemas
+from clickloom.functions.actions import COUNTS, sums
 from clickloom.operators.replays import without_replays
-from clickloom.operators.rollups import summary_by_product
+from clickloom.operators.rollups import KEY, summary_by_product
+from clickloom.sources.archive import Archive
 from clickloom.sources.store import Store, Table
 
 CLEAN_VIEW = Table(schemas.HOURLY_SUMMARY, ("timestamp_hour",))
@@ -17,11 +23,16 @@ REFRESHED_VIEW = Table(
 )
 
 
-def rebuild_clean_view(archive: DataFrame, path: str) -> None:
+def _summary(rows: DataFrame, expired_counts: DataFrame) -> DataFrame:
+    both = summary_by_product(rows).unionByName(expired_counts.drop("write_id"))
+    return both.groupBy(*KEY).agg(*sums(*COUNTS, "unique_visitors"))
+
+
+def rebuild_clean_view(archive: Archive, path: str) -> None:
     """Recompute counts and visitors with replayed batches undone, replacing the stored view."""
-    store = Store.open(archive.sparkSession, path)
+    store = Store.open(archive.rows.sparkSession, path)
     with store.commit() as change:
-        summary = summary_by_product(without_replays(archive))
+        summary = _summary(without_replays(archive.rows), archive.expired_counts)
         change.replace(CLEAN_VIEW, store.read(CLEAN_VIEW), summary)
 
 
@@ -29,22 +40,27 @@ def read_clean_view(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read(CLEAN_VIEW)
 
 
-def refresh_view(archive: DataFrame, path: str) -> list[int]:
+def refresh_view(archive: Archive, path: str) -> list[int]:
     """Recompute the hours that appends since the last refresh touched, and return those hours.
 
     The first call builds the whole view. Files of other hours are left as they are, and an archive
     that is partitioned by hour is read only for the hours concerned.
     """
-    store = Store.open(archive.sparkSession, path)
+    store = Store.open(archive.rows.sparkSession, path)
     seen = store.read(REFRESHED_VIEW).agg(F.max("as_of_write")).first()[0]
-    appended = archive if seen is None else archive.where(F.col("write_id") > seen)
+    sources = archive.rows, archive.expired_counts
+    raw, expired = (source.select("timestamp_hour", "write_id") for source in sources)
+    appended = raw.union(expired).fillna({"write_id": 0})
+    if seen is not None:
+        appended = appended.where(F.col("write_id") > seen)
     newest_by_hour = dict(appended.groupBy("timestamp_hour").agg(F.max("write_id")).collect())
     if not newest_by_hour:
         return []
 
     hours, newest = sorted(newest_by_hour), max(newest_by_hour.values())
-    touched = archive.where(F.col("timestamp_hour").isin(hours) & (F.col("write_id") <= newest))
-    summary = summary_by_product(touched).withColumn("as_of_write", F.lit(newest).cast("long"))
+    raw, expired = (source.where(F.col("timestamp_hour").isin(hours)) for source in sources)
+    summary = _summary(raw.where(F.col("write_id") <= newest), expired)
+    summary = summary.withColumn("as_of_write", F.lit(newest).cast("long"))
     with store.commit() as change:
         change.replace(REFRESHED_VIEW, store.read(REFRESHED_VIEW, hours), summary)
     return hours

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import COUNTS, action_counts, sums
 from clickloom.operators import lineage, rollups
 from clickloom.operators.codec import decode_messages
+from clickloom.sources.archive import Archive
 
 ACTIVITY_VIEW = "activity"
 COUNTS_VIEW = "activityByProduct"
@@ -45,19 +46,21 @@ def run_sql(activity: DataFrame, sql: str) -> DataFrame:
     return activity.sparkSession.sql(sql)
 
 
-def serving_view(archive: DataFrame, messages: DataFrame, name: str = SERVING_VIEW) -> DataFrame:
-    """Up-to-date hourly counts: the archive plus the messages it has not reached yet.
+def serving_view(archive: Archive, messages: DataFrame, name: str = SERVING_VIEW) -> DataFrame:
+    """Up-to-date hourly counts: all that was archived, plus the messages not archived yet.
 
     `recent_events` says how many events of a row come from those messages. The result is also
     registered as a view; the offsets that divide the two sides are those at the time of the call.
     """
-    pending = lineage.not_archived(messages, lineage.resume_offsets(archive))
+    pending = lineage.not_archived(messages, archive.resume_offsets())
     recent = (
         decode_messages(pending)
         .groupBy(*rollups.KEY)
         .agg(*action_counts(), F.count("*").alias("recent_events"))
     )
-    history = rollups.activity_by_product(archive).withColumn("recent_events", F.lit(0))
+    expired = archive.expired_counts.select(*rollups.KEY, *COUNTS)
+    history = rollups.activity_by_product(archive.rows).unionByName(expired)
+    history = history.withColumn("recent_events", F.lit(0))
     merged = history.unionByName(recent).groupBy(*rollups.KEY).agg(*sums(*COUNTS, "recent_events"))
     merged.createOrReplaceTempView(name)
     return merged

@@ -6,14 +6,14 @@ from clickloom.operators import lineage, replays
 from clickloom.plans import archive_upkeep, batch_views, views
 from clickloom.queries import sql
 from clickloom.session import scratch_folder
-from clickloom.sources.archive import read_archive
+from clickloom.sources.archive import Archive, read_archive
 from clickloom.sources.tables import activity_archive, weblog_messages
 
 
 def archive_batch_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly counts and visitors with replayed batches undone, and read them back."""
     path = scratch_folder(spark, "batch-view")
-    batch_views.rebuild_clean_view(activity_archive(spark, data_dir), path)
+    batch_views.rebuild_clean_view(Archive.of(activity_archive(spark, data_dir)), path)
     return batch_views.read_clean_view(spark, path)
 
 
@@ -97,7 +97,8 @@ RECONCILE_SPEED_AND_BATCH_SQL = f"""
 
 def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current hourly counts: the archive merged with the messages that are not archived yet."""
-    return views.serving_view(activity_archive(spark, data_dir), weblog_messages(spark, data_dir))
+    archive = Archive.of(activity_archive(spark, data_dir))
+    return views.serving_view(archive, weblog_messages(spark, data_dir))
 
 
 SERVING_VIEW_SQL = f"""

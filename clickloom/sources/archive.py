@@ -1,19 +1,33 @@
 """The event archive that the streaming job appends to."""
 
 import time
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from clickloom import schemas
-from clickloom.operators.lineage import flatten_lineage
-from clickloom.sources.store import Store, Table
+from clickloom.operators.lineage import flatten_lineage, resume_offsets
+from clickloom.sources.store import Store, Table, no_rows
 
 # Events from a broker, in one folder per topic partition and hour.
 BY_SOURCE = Table(schemas.ARCHIVE, ("topic", "kafkapartition", "timestamp_hour"))
 # Events from log files have no offsets, so their folders are hours alone.
 BY_HOUR = Table(schemas.ARCHIVE, ("timestamp_hour",))
 
+# What is left of expired rows. It is kept inside the archive, so that one commit both stores it and
+# removes the rows. `write_id` is the newest append among them.
+EXPIRED_COUNTS = Table(
+    StructType([*schemas.HOURLY_SUMMARY, StructField("write_id", schemas.LONG)]),
+    name="_expired/counts",
+)
+EXPIRED_OFFSETS = Table(
+    schemas.struct(topic=schemas.TEXT, kafkapartition=schemas.TEXT, resume_offset=schemas.LONG),
+    name="_expired/offsets",
+)
+
 
 def archive_rows(activity: DataFrame) -> DataFrame:
     """Activity as the rows of one new append, whose `write_id` is the time in microseconds."""
@@ -21,5 +35,33 @@ def archive_rows(activity: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str, layout: Table = BY_SOURCE) -> DataFrame:
-    """The archive as `schemas.ARCHIVE`. Filters on its partition columns skip whole folders."""
+    """The raw rows as `schemas.ARCHIVE`. Filters on its partition columns skip whole folders."""
     return Store(spark, path).read(layout)
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Everything that was ever archived: the raw `rows`, and what is left of the expired ones."""
+
+    rows: DataFrame
+    expired_counts: DataFrame
+    expired_offsets: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, layout: Table = BY_SOURCE) -> Self:
+        return cls(*map(Store(spark, path).read, (layout, EXPIRED_COUNTS, EXPIRED_OFFSETS)))
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """An archive of which nothing has expired."""
+        tables = (EXPIRED_COUNTS, EXPIRED_OFFSETS)
+        return cls(rows, *(no_rows(rows.sparkSession, table.schema) for table in tables))
+
+    def resume_offsets(self) -> DataFrame:
+        """Per `topic` and `kafkapartition`, the first offset that was never archived."""
+        return (
+            resume_offsets(self.rows)
+            .unionByName(self.expired_offsets)
+            .groupBy("topic", "kafkapartition")
+            .agg(F.max("resume_offset").alias("resume_offset"))
+        )

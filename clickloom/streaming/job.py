@@ -18,7 +18,7 @@ from clickloom.operators import lineage, rollups
 from clickloom.operators.codec import decode_lines, parse_messages, valid_activity
 from clickloom.plans.views import register_views
 from clickloom.session import persisted
-from clickloom.sources.archive import BY_HOUR, BY_SOURCE, archive_rows, read_archive
+from clickloom.sources.archive import BY_HOUR, BY_SOURCE, Archive, archive_rows
 from clickloom.sources.filesystem import Location
 from clickloom.sources.messages import KafkaTopic, MessageSource, Start
 from clickloom.sources.store import Store, Table
@@ -110,7 +110,7 @@ def _open_source(
 def _resume_offsets(spark: SparkSession, archive_path: str, options: RunOptions) -> DataFrame:
     """Where the archive ended when this checkpoint was begun, kept beside it for restarts."""
     store = Store.open(spark, f"{options.checkpoint}/resume")
-    offsets = lineage.resume_offsets(read_archive(spark, archive_path))
+    offsets = Archive.at(spark, archive_path).resume_offsets()
     table = Table(offsets.schema)
     if not store.has_commit("start"):
         with store.commit("start") as change:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.functions.time import HOUR_MS
 from clickloom.operators.rollups import summary_by_product
-from clickloom.plans import archive_upkeep, batch_views
+from clickloom.plans import archive_upkeep, batch_views, views
 from clickloom.queries.archive import ARCHIVE_DROP_REPLAYS_SQL
 from clickloom.sources import tables
-from clickloom.sources.archive import BY_SOURCE, read_archive
+from clickloom.sources.archive import BY_SOURCE, Archive, read_archive
+from clickloom.sources.messages import MessageFiles, Start
 from clickloom.sources.store import Change, Store
+from clickloom.streaming import job
+from clickloom.streaming.runner import RunOptions
 from tests.compare import assert_matches_sql, bag, data_files, frame
 
 
@@ -103,7 +106,8 @@ def test_expiry_keeps_the_counts_of_the_rows_it_removes(spark, tmp_path):
 
 def test_a_rebuilt_view_replaces_the_old_one(spark, tmp_path):
     for rows in (_rows(0, 0, 2) + _rows(0, 1, 2), _rows(0, 1, 2) + _rows(1, 1, 5, start=0)):
-        batch_views.rebuild_clean_view(frame(spark, rows, schemas.ARCHIVE), str(tmp_path))
+        archive = Archive.of(frame(spark, rows, schemas.ARCHIVE))
+        batch_views.rebuild_clean_view(archive, str(tmp_path))
     view = batch_views.read_clean_view(spark, str(tmp_path))
     assert bag(view) == Counter([("x", HOUR_MS, 5, 0, 0, 3)])
 
@@ -111,14 +115,50 @@ def test_a_rebuilt_view_replaces_the_old_one(spark, tmp_path):
 def test_a_refresh_rewrites_only_the_hours_that_new_appends_touch(spark, tmp_path):
     first = _rows(0, 0, 2) + _rows(0, 1, 2)
     whole = frame(spark, first + _rows(1, 1, 3) + _rows(2, -4, 1), schemas.ARCHIVE)
-    batch_views.refresh_view(frame(spark, first, schemas.ARCHIVE), str(tmp_path))
+    batch_views.refresh_view(Archive.of(frame(spark, first, schemas.ARCHIVE)), str(tmp_path))
     untouched = _hour_files(tmp_path, 0)
 
-    assert batch_views.refresh_view(whole, str(tmp_path)) == [-4 * HOUR_MS, HOUR_MS]
+    assert batch_views.refresh_view(Archive.of(whole), str(tmp_path)) == [-4 * HOUR_MS, HOUR_MS]
     view = batch_views.read_refreshed_view(spark, str(tmp_path))
     assert bag(view.drop("as_of_write")) == bag(summary_by_product(whole))
     assert _hour_files(tmp_path, 0) == untouched
 
     before = data_files(tmp_path)
-    assert batch_views.refresh_view(whole, str(tmp_path)) == []
+    assert batch_views.refresh_view(Archive.of(whole), str(tmp_path)) == []
     assert data_files(tmp_path) == before
+
+
+def test_late_events_add_to_the_counts_of_an_expired_hour(spark, tmp_path):
+    path, view, clean = (str(tmp_path / name) for name in ("archive", "view", "clean"))
+
+    def purchases_after_refresh() -> int:
+        batch_views.refresh_view(Archive.at(spark, path), view)
+        stored = batch_views.read_refreshed_view(spark, view)
+        return stored.where("timestamp_hour = 0").first().purchase_count
+
+    _append(spark, tmp_path / "archive", _rows(0, 0, 3) + _rows(0, 1, 1) + _rows(0, 60, 1))
+    assert purchases_after_refresh() == 3
+    assert archive_upkeep.expire(spark, path, files_per_commit=1) == 2
+    _append(spark, tmp_path / "archive", _rows(1, 0, 1))
+    assert purchases_after_refresh() == 4
+    _append(spark, tmp_path / "archive", _rows(2, 0, 2))
+    archive_upkeep.expire(spark, path)
+    assert purchases_after_refresh() == 6
+    batch_views.rebuild_clean_view(Archive.at(spark, path), clean)
+    assert batch_views.read_clean_view(spark, clean).agg(F.sum("purchase_count")).first()[0] == 8
+
+
+def test_serving_and_resuming_know_a_partition_whose_rows_have_all_expired(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    _append(spark, tmp_path / "archive", _rows(0, 0, 3))
+    archive_upkeep.expire(spark, path, now_ms=100 * HOUR_MS)
+    payload = b"5\tr\tpurchase\t \tp\tv\tx\n"
+    rows = [("t", 0, offset, None, None, payload, 0) for offset in (98, 99, 100)]
+    messages = frame(spark, rows, schemas.RECORDED_MESSAGES)
+    served = views.serving_view(Archive.at(spark, path), messages)
+    assert bag(served) == Counter([("x", 0, 4, 0, 0, 1)])
+
+    messages.write.parquet(str(tmp_path / "messages"))
+    source, options = MessageFiles(str(tmp_path / "messages")), RunOptions(f"{path}-run", drain=True)
+    job.start_message_job(spark, source, job.Outputs(path), options, Start.ARCHIVE).awaitTermination()
+    assert [row.fromoffset for row in read_archive(spark, path).collect()] == ["100"]

@@ -12,6 +12,7 @@ from clickloom.plans.batch_job import run_batch_job
 from clickloom.plans.incremental_job import read_hourly_summary, run_incremental_job
 from clickloom.session import configured
 from clickloom.sources import tables, textfiles
+from clickloom.sources.archive import Archive
 from clickloom.sources.store import Store
 from tests import golden
 from tests.compare import bag, data_files, frame
@@ -122,5 +123,5 @@ def test_a_dictionary_keeps_line_order_across_file_splits(spark, tmp_path):
 def test_the_serving_view_can_be_queried_by_name(spark, rough_dir):
     archive = tables.activity_archive(spark, rough_dir)
     messages = tables.weblog_messages(spark, rough_dir)
-    merged = views.serving_view(archive, messages, "live")
+    merged = views.serving_view(Archive.of(archive), messages, "live")
     assert bag(spark.sql("SELECT * FROM live")) == bag(merged)
