@@ -1,13 +1,14 @@
 """Visitors who browse unlike the others, such as bots that stay under every rate limit."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import COUNTED_ACTIONS, INTERNAL
+from clickloom.functions.numbers import overall
+from clickloom.operators.skew import join_lookup
 from clickloom.operators.timelines import per_visitor, with_previous
 from clickloom.session import materialize
 
-_PAGE_BUCKETS = 256
 # No visitor teaches the model more than this many events' worth, so a bot cannot define "normal".
 _MAX_INFLUENCE = 50
 # A visitor's habits start out as this many normal events, so a short history cannot look extreme.
@@ -15,26 +16,26 @@ _PRIOR_EVENTS = 30
 
 
 def _traits() -> dict[str, Column]:
-    """What is noted about each event. Every trait has a bounded number of values."""
+    """What is noted about each event."""
     before = F.col("previous_1")
     return {
         "action": F.array_position(F.lit(list(COUNTED_ACTIONS.values())), F.col("action")),
         "pace": F.floor(F.log2(1 + (F.col("ts_ms") - before["ts_ms"]) / 1000)),
-        "page": F.pmod(F.hash("page"), _PAGE_BUCKETS),
+        "page": F.col("page"),
         "product": F.col("product") == before["product"],
         "referrer": F.col("referrer") == INTERNAL,
     }
 
 
 def _habits(rows: DataFrame, busy: bool) -> DataFrame:
-    """Per visitor, the `count` of their `event_count` events in which a `trait` has a `value`."""
-    values = F.array(*(F.coalesce(trait.cast("int"), F.lit(-1)) for trait in _traits().values()))
+    """Per visitor, the `count` of their events in which a `trait` has a `value`."""
+    # As JSON, a missing value differs from every text and can be joined on.
+    values = F.array(*(F.to_json(F.array(trait)) for trait in _traits().values()))
     return (
         with_previous(rows, busy, ["ts_ms", "product"])
         .select("visitor", F.posexplode(values).alias("trait", "value"))
         .groupBy("visitor", "trait", "value")
         .count()
-        .withColumn("event_count", F.sum("count").over(Window.partitionBy("visitor", "trait")))
     )
 
 
@@ -46,13 +47,18 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
     The score is the Kullback-Leibler divergence of the visitor's own habits from it, in nats.
     """
     habits = materialize(per_visitor(events, ["referrer", "action", "page", "product"], _habits))
+    visitors = habits.where("trait = 0").groupBy("visitor").agg(F.sum("count").alias("event_count"))
+    habits = materialize(join_lookup(habits, visitors, ["visitor"]))
     count, total = F.col("count"), F.col("event_count")
     weight, normal = F.col("weight"), F.col("normal")
-    model = (
-        habits.groupBy("trait", "value")
-        .agg(F.sum(count * F.least(F.lit(1), _MAX_INFLUENCE / total)).alias("weight"))
-        .withColumn("normal", weight / F.sum(weight).over(Window.partitionBy("trait")))
+    weights = materialize(
+        habits.groupBy("trait", "value").agg(
+            F.sum(count * F.least(F.lit(1), _MAX_INFLUENCE / total)).alias("weight")
+        )
     )
+    # Every event has each trait once, so all traits have the same total.
+    share = weight / overall(weights.where("trait = 0"), F.sum(weight))
+    model = weights.select("trait", "value", share.alias("normal"))
 
     own = (count + _PRIOR_EVENTS * normal) / (total + _PRIOR_EVENTS)
     prior_share = _PRIOR_EVENTS / (total + _PRIOR_EVENTS)
@@ -60,7 +66,7 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
     divergence = F.col("divergence")
     main_trait = F.max(F.struct(divergence, "trait"))["trait"]
     return (
-        habits.join(F.broadcast(model), ["trait", "value"])
+        join_lookup(habits, model, ["trait", "value"])
         .groupBy("visitor", "event_count", "trait")
         .agg(F.round(F.sum(own * F.log(own / normal)) + never_seen, 12).alias("divergence"))
         .groupBy("visitor", "event_count")

@@ -1,7 +1,7 @@
 """How many page views each product will get in the coming week."""
 
 from datetime import date
-from statistics import median
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +11,42 @@ from clickloom.functions.time import epoch_ms
 from clickloom.operators.timelines import dated, with_day
 
 WEEK = 7
-_HISTORY_DAYS = 8 * WEEK
 _HALF_LIFE_DAYS = 35
 # A product's own weekly pattern counts as much as the site's once it has this many views a weekday.
 _PATTERN_VIEWS = 1000
 
 
+def _faded(age: int) -> float:
+    return 0.5 ** (age / _HALF_LIFE_DAYS)
+
+
+def _usual(views_by_age: dict[int, int]) -> float:
+    """The median of the days' views, in which older days count less."""
+    days = sorted(views_by_age, key=views_by_age.get)
+    below = list(accumulate(map(_faded, days)))
+    return next((views_by_age[d] for d, part in zip(days, below) if 2 * part >= below[-1]), 0.0)
+
+
 def demand_forecast(events: DataFrame, cutoff: date) -> DataFrame:
     """Per product viewed before `cutoff` and day of the week from it: `week_before`, `forecast`.
 
     The forecast is the site's usual traffic on that weekday, times the product's recent share of
-    all views, times how far its share on that weekday departs from that.
+    all views, times how far its share on that weekday departs from that. Every earlier view
+    counts, half as much for each five weeks of its age.
     """
     views = dated(events, "product").where(is_action(PAGE_VIEW))
     views = with_day(views.where(F.col("ts_ms") < epoch_ms(cutoff))).select(
         "product", F.datediff(F.lit(cutoff), "day").alias("age")
     )
     age = F.col("age")
-    site = dict(views.where(age <= _HISTORY_DAYS).groupBy("age").count().collect())
-    weight = F.when(age <= _HISTORY_DAYS, F.pow(0.5, age / _HALF_LIFE_DAYS)).otherwise(0)
+    site = dict(views.groupBy("age").count().collect())
+    weight = F.pow(0.5, age / _HALF_LIFE_DAYS)
 
     # Position n of these lists is about the n-th day from the cutoff, and the same weekday before.
     days = range(WEEK)
     history = [{a: n for a, n in site.items() if -a % WEEK == day} for day in days]
-    usual = [median(by_age.values()) if by_age else 0.0 for by_age in history]
-    weighted = [sum(n * 0.5 ** (a / _HALF_LIFE_DAYS) for a, n in h.items()) for h in history]
+    usual = [float(_usual(by_age)) for by_age in history]
+    weighted = [sum(n * _faded(a) for a, n in h.items()) for h in history]
 
     products = views.groupBy("product").agg(
         *(F.sum(weight * (F.pmod(-age, WEEK) == d).cast("int")).alias(f"seen_{d}") for d in days),

@@ -13,13 +13,13 @@ from clickloom.operators.timelines import dated, with_day
 from clickloom.session import materialize_measured, persisted
 
 HORIZON_DAYS = 7
-_TRAINING_PERIODS = 3
+TRAINING_PERIODS = 3
 _HALF_LIFE_DAYS = 21
 _RIDGE = 1e-3
 _FEATURES = (*COUNTS, "active_days", "recent_days", "idle_days")
 
 
-def _snapshots(events: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff: date, horizon_days: int, periods: int) -> DataFrame:
     """Each visitor as they looked at the cutoff (`periods_back` 0) and whole horizons before it.
 
     Earlier snapshots know whether the visitor `bought` within the next horizon. Counts fade with
@@ -43,7 +43,7 @@ def _snapshots(events: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         F.min(F.when(past, age)),
     ]
     return (
-        daily.withColumn("periods_back", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
+        daily.withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
         .groupBy("visitor", "periods_back")
         .agg(
             F.sum(F.when(past, F.col("purchase_count"))).alias("past_purchases"),
@@ -64,16 +64,20 @@ def _fit(examples: DataFrame) -> Column:
 
 
 def purchase_propensity(
-    events: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
+    events: DataFrame,
+    cutoff: date,
+    horizon_days: int = HORIZON_DAYS,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """Per visitor seen before `cutoff`, the `score`: their chance of buying in the next horizon.
 
-    The model learns from the horizons just before the cutoff and sees nothing after it. If those
-    hold only buyers or none, every visitor gets the smoothed base rate.
+    The labels that the model learns from are bounded: who bought in each of the last
+    `training_periods` horizons before the cutoff. The features cover all earlier events, and none
+    after it. If the labels show only buyers or none, every visitor gets the smoothed base rate.
     """
     is_example = F.col("periods_back") > 0
     snapshots, found = materialize_measured(
-        _snapshots(events, cutoff, horizon_days),
+        _snapshots(events, cutoff, horizon_days, training_periods),
         examples=F.count_if(is_example),
         buyers=F.count_if(is_example & (F.col("bought") == 1)),
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.analytics.affinity import product_moves
@@ -13,14 +13,11 @@ from clickloom.operators.skew import join_lookup
 from clickloom.operators.timelines import dated
 from clickloom.session import materialize
 
-# A product is related to another if it takes this share of the moves to and from it. The shares
-# are damped as if there had been a few more moves to nowhere, so that one stray click says little.
-_RELATED_SHARE = 0.02
+# A product's affinity with another is that one's share of the moves to and from it. The shares are
+# damped as if there had been a few more moves to nowhere, so that one stray click says little.
 _DAMPING_MOVES = 10
 # How much plain popularity counts beside the visitor's own history.
 _POPULARITY_WEIGHT = 0.3
-# Scores are summed as whole numbers, so that the order of the terms cannot decide a tie.
-_SCORE_UNITS = 1e15
 _CHUNK = 10_000
 
 
@@ -42,7 +39,10 @@ def _as_item(rows: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
 
 
 def _related_items(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(`item`, `related`, `affinity`), learned from moves within sessions in either direction."""
+    """(`item`, `related`, `affinity`), learned from moves within sessions in either direction.
+
+    `idx` numbers the rows by item, strongest link first.
+    """
     moves = materialize(product_moves(events))
     both_ways = F.array(
         F.struct(F.col("source").alias("item"), F.col("target").alias("related")),
@@ -56,34 +56,27 @@ def _related_items(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     totals = links.groupBy("item").agg(F.sum("weight").alias("total"))
     affinity = F.col("weight") / (F.col("total") + _DAMPING_MOVES)
-    return (
-        join_lookup(links, totals, ["item"])
-        .select("item", "related", affinity.alias("affinity"))
-        .where(F.col("affinity") >= _RELATED_SHARE)
-    )
-
+    shares = join_lookup(links, totals, ["item"]).select("item", "related", affinity.alias("affinity"))
+    return numbered(shares, "item", F.desc("affinity"), "related")
 
-def _popular_items(visitors: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
-    """For each visitor, the most popular items: as many as they have seen, plus `size`.
 
-    That is enough to fill their list even if they have seen all of the most popular ones.
-    """
-    first, last = F.col("first"), F.col("products") + size - 1
-    chunk = F.sequence(first, F.least(first + _CHUNK - 1, last))
-    places = (
-        visitors.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_CHUNK))))
-        .repartition("visitor", "first")
-        .select("visitor", F.explode(chunk).alias("item"))
+def _places(rows: DataFrame, first: Column, count: Column, name: str) -> DataFrame:
+    """Each row once per number from `first` on, `count` times. A long run is spread over tasks."""
+    last, start = first + count - 1, F.col("_start")
+    return (
+        rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_CHUNK))))
+        .repartition("visitor", "_start")
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + _CHUNK - 1, last))))
     )
-    scores = catalog.select("item", (_POPULARITY_WEIGHT * F.col("popularity")).alias("score"))
-    return join_lookup(places, scores, ["item"])
 
 
 def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """(`visitor`, `rank_no`, `product`): `size` products new to each visitor, best first.
 
-    A product's score is its affinity with what the visitor looked at, weighted by how often, plus
-    a little for being popular. Only events before `cutoff` are used.
+    A product's score is its best reason: its affinity with a product that the visitor looked at,
+    weighted by how often, or its popularity. Only events before `cutoff` are used, and every link
+    between products counts. Even so, a reason's list is read only as far as the visitor's own
+    products plus `size`, since nothing further down can be among the best `size` that are new.
     """
     past = dated(events, "visitor", "product").where(F.col("ts_ms") < epoch_ms(cutoff))
     seen = materialize(past.groupBy("visitor", "product").agg(F.count("*").alias("events")))
@@ -94,20 +87,25 @@ def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
         )
     )
     items = _as_item(seen, "product", catalog).withColumnRenamed("product", "item")
-    history = join_lookup(items, visitors.drop("products"), ["visitor"])
-    similar = join_lookup(history, _related_items(past, catalog), ["item"]).select(
-        "visitor",
-        F.col("related").alias("item"),
-        (F.col("affinity") * F.col("events") / F.col("all_events")).alias("score"),
+    links, depth = _related_items(past, catalog), F.col("products") + size
+    lists = links.groupBy("item").agg(F.min("idx").alias("first"), F.count("*").alias("length"))
+    history = join_lookup(join_lookup(items, visitors, ["visitor"]), lists, ["item"]).drop("item")
+    read = materialize(_places(history, F.col("first"), F.least(depth, "length"), "idx").select(
+        "visitor", "idx", (F.col("events") / F.col("all_events")).alias("interest")
+    ))
+    similar = join_lookup(read, links.drop("item"), ["idx"]).select(
+        "visitor", F.col("related").alias("item"), (F.col("affinity") * F.col("interest")).alias("score")
+    )
+    popular = join_lookup(
+        _places(visitors, F.lit(0), depth, "item").select("visitor", "item"),
+        catalog.select("item", (_POPULARITY_WEIGHT * F.col("popularity")).alias("score")),
+        ["item"],
     )
     candidates = (
-        similar.unionByName(_popular_items(visitors, catalog, size))
+        similar.unionByName(popular)
         .unionByName(items.select("visitor", "item"), allowMissingColumns=True)
         .groupBy("visitor", "item")
-        .agg(
-            F.sum((F.col("score") * _SCORE_UNITS).cast("long")).alias("score"),
-            F.bool_or(F.col("score").isNull()).alias("seen"),
-        )
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("seen"))
         .where(~F.col("seen"))
     )
     ranked = top_per_group(candidates, ["visitor"], [F.desc("score"), "item"], size)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -167,3 +168,40 @@ def test_slow_bots_score_above_every_real_visitor(spark, sample_dir):
     top = [row.visitor for row in scores if row.visitor not in crawlers][:2]
     assert set(top) == {"walker", "hoarder"}
     assert scores[-1].score >= 0
+
+
+def _views(spark, visits: list[tuple[str, str, int]]):
+    """Page views from (visitor, product, milliseconds before the cutoff)."""
+    rows = [
+        (n, epoch_ms(CUTOFF) - ago, "Mail", "page_view", " ", "Page-0", visitor, product)
+        for n, (visitor, product, ago) in enumerate(visits)
+    ]
+    return frame(spark, rows, schemas.EVENTS)
+
+
+def test_a_product_with_many_even_neighbours_still_recommends_them(spark):
+    shelves = [[f"{shelf}{n:02}" for n in range(61)] for shelf in "abcd"]
+    pairs = [pair for shelf in shelves for pair in combinations(shelf, 2)]
+    visits = [(f"v{n}", pair[k], 9 - k) for n, pair in enumerate(pairs) for k in (0, 1)]
+    lists = recommendations.recommend(_views(spark, [*visits, ("newcomer", "d00", 5)]), CUTOFF)
+    own = lists.where("visitor = 'newcomer'").collect()
+    assert len(own) == 10 and {row.product[0] for row in own} == {"d"}
+
+
+def test_old_views_still_count_towards_the_forecast(spark):
+    recent = [("v", "new", day * DAY_MS) for day in range(1, 15)]
+    rows = forecast.demand_forecast(_views(spark, [*recent, ("v", "old", 60 * DAY_MS)]), CUTOFF)
+    forecasts = [row.forecast for row in rows.where("product = 'old'").collect()]
+    assert len(forecasts) == 7 and all(0 < views < 0.1 for views in forecasts)
+
+
+def test_a_rare_page_stands_out_among_thousands(spark):
+    pages = [(f"v{n % 500}", f"Page-{n // 500 + 40 * (n % 50)}") for n in range(20_000)]
+    pages += [("usual", f"Page-{n}") for n in range(40)] + [("odd", f"Hidden-{n}") for n in range(40)]
+    rows = [
+        (n, epoch_ms(CUTOFF), "Mail", "page_view", " ", page, visitor, "p")
+        for n, (visitor, page) in enumerate(pages)
+    ]
+    scores = anomalies.unusual_visitor_scores(frame(spark, rows, schemas.EVENTS))
+    top = scores.orderBy(F.desc("score")).first()
+    assert (top.visitor, top.main_reason) == ("odd", "page")
