@@ -1,28 +1,52 @@
 """Exact counts of the visitors that pairs of products share, without pairing up huge baskets.
 
 A pair that must share at least t baskets shares one that is not among either product's t - 1
-widest (the prefix filter of set-similarity joins). So a crawler's basket proposes no pairs. The
-widest baskets are counted another way: each product has one bit for each that holds it.
+widest (the prefix filter of set-similarity joins). So each product holds back that many of its wide
+baskets: they propose no pairs, and are only looked up for the pairs that others propose. Whatever a
+wide basket still has to propose is split over tasks in proportion to its width.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import HotKeys, join_lookup
+from clickloom.operators.skew import Lookup, join_lookup
 from clickloom.session import materialize, shuffle_partitions
 
 # Session setting and default: a basket with more products than this counts as wide.
 WIDE_BASKET = ("spark.clickloom.wideBasket", "100")
-_MASK_BITS = 62
 
+_PAIR = ["product_a", "product_b"]
 
-def _widest_baskets(members: DataFrame) -> list:
-    limit = int(members.sparkSession.conf.get(*WIDE_BASKET))
-    sizes = members.groupBy("visitor").count().where(F.col("count") > limit)
-    widest = sizes.orderBy(F.desc("count"), "visitor").limit(_MASK_BITS)
-    return widest.select("visitor", F.xxhash64("visitor").alias("hash")).collect()
+
+def _proposed_pairs(proposing: DataFrame) -> DataFrame:
+    """How many baskets propose each pair. A task pairs one of a basket's `slices` with all of it."""
+    keys, slices = ["visitor", "slice"], F.col("slices")
+    left = proposing.select(
+        "visitor", F.pmod(F.hash("product"), slices).alias("slice"), F.col("product").alias("product_a")
+    )
+    right = proposing.select(
+        "visitor", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), F.col("product").alias("product_b")
+    )
+    return (
+        left.repartition(shuffle_partitions(proposing.sparkSession), *keys)
+        .join(right, keys)
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _held_back_matches(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """A row for each basket that has both products of a pair and that either one held back."""
+
+    def probes(visitors: Column, other: str) -> DataFrame:
+        return pairs.select(*_PAIR, F.explode(visitors).alias("visitor"), F.col(other).alias("product"))
+
+    only_b = F.array_except("held_b", "held_a")
+    both_ways = probes(F.col("held_a"), "product_b").union(probes(only_b, "product_a"))
+    return join_lookup(both_ways, wide.select("visitor", "product"), ["visitor", "product"], "semi")
 
 
 def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
@@ -31,45 +55,37 @@ def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> D
     `members` holds distinct (visitor, product) rows and is read several times. `needed` gives,
     for the size of a product's audience, the fewest shared visitors that make a pair of interest.
     """
-    spark = members.sparkSession
-    widest = _widest_baskets(members)
-    names = F.lit([basket.visitor for basket in widest]).cast("array<string>")
-    is_wide = F.col("visitor").isin([basket.visitor for basket in widest])
-    rank = F.array_position(names, F.col("visitor")).cast("int") - 1
-    bit = F.when(is_wide, F.call_function("shiftleft", F.lit(1).cast("long"), rank)).otherwise(0)
-    audience, mask = F.col("audience"), F.col("mask")
-    products = materialize(
-        members.groupBy("product")
-        .agg(F.count("*").alias("audience"), F.bit_or(bit).alias("mask"))
-        .where(audience >= needed(audience))
+    limit, audience = int(members.sparkSession.conf.get(*WIDE_BASKET)), F.col("audience")
+    widths = Lookup.of(members.groupBy("visitor").count().where(F.col("count") > limit))
+    audiences = materialize(
+        members.groupBy("product").agg(F.count("*").alias("audience")).where(audience >= needed(audience))
+    )
+    widest_first = Window.partitionBy("product").orderBy(F.desc("count"), "visitor")
+    wide = materialize(
+        widths.join(members, ["visitor"])
+        .join(audiences, "product")
+        .withColumn("held", F.row_number().over(widest_first) < needed(audience))
+    )
+    narrow = widths.join(members, ["visitor"], "anti").select("visitor", "product", F.lit(1).alias("slices"))
+    pairs = _proposed_pairs(
+        narrow.union(wide.where("NOT held").select("visitor", "product", F.ceil(F.col("count") / limit)))
     )
 
-    proposing = members.where(~is_wide)
-    if widest:
-        wider_baskets = F.bit_count(mask.bitwiseAND(bit - 1))
-        wide = members.where(is_wide).join(products, "product")
-        proposing = proposing.unionByName(
-            wide.where(wider_baskets >= needed(audience) - 1).select(*members.columns)
-        )
-
-    # Whatever a wide basket still has to propose is spread over many tasks.
-    tasks = shuffle_partitions(spark)
-    spread = HotKeys(("visitor",), tuple(basket.hash for basket in widest), tasks)
-    left = spread.scatter(proposing, by=F.col("product")).withColumnRenamed("product", "product_a")
-    right = spread.replicate(proposing.withColumnRenamed("product", "product_b"))
-    pairs = (
-        left.repartition(tasks, *spread.join_columns)
-        .join(right, spread.join_columns)
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count_if(~is_wide).alias("shared"))
+    held = wide.where("held").groupBy("product").agg(F.collect_list("visitor").alias("held"))
+    products = Lookup.of(
+        audiences.join(held, "product", "left").withColumn("held", F.coalesce("held", F.array()))
     )
     for side in "ab":
-        details = products.toDF(*(f"{name}_{side}" for name in products.columns))
-        pairs = join_lookup(pairs, details, [f"product_{side}"])
-    shared = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+        details = products.renamed(*(f"{name}_{side}" for name in products.table.columns))
+        pairs = details.join(pairs, [f"product_{side}"])
+    at_most = F.col("shared") + F.size("held_a") + F.size("held_b")
+    enough = F.greatest(needed(F.col("audience_a")), needed(F.col("audience_b")))
+    pairs = materialize(pairs.where(at_most >= enough))
+    found = _held_back_matches(pairs, wide).groupBy(*_PAIR).count()
     return (
-        pairs.withColumn("shared", shared)
-        .where(F.col("shared") >= F.greatest(*(needed(F.col(f"audience_{s}")) for s in "ab")))
-        .select("product_a", "product_b", "shared", "audience_a", "audience_b")
+        pairs.drop("held_a", "held_b")
+        .join(found, _PAIR, "left")
+        .withColumn("shared", F.col("shared") + F.coalesce("count", F.lit(0)))
+        .where(F.col("shared") >= enough)
+        .select(*_PAIR, "shared", "audience_a", "audience_b")
     )

@@ -3,157 +3,134 @@
 Let A have each state's number of entries on its diagonal, less the counts of steps between
 states, and let G be its inverse. Of W walkers, the chance of ever entering state s is
 1 / (W * G[s, s]), and the chance of winning from there is (G @ wins)[s]. Removing s loses their
-product. So only the diagonal and one column of G are needed, not one solution per state.
-"""
+product. So one inverse serves all states.
 
-from functools import reduce
+The matrix is a table of square tiles. Each pass joins every tile with one row and one column of
+tiles (Gauss-Jordan elimination by blocks), so no task ever holds more than four of them.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import overall
-from clickloom.operators.skew import join_lookup
-from clickloom.session import materialize, materialize_measured
+from clickloom.functions.time import quotient
+from clickloom.operators.ranking import numbered
+from clickloom.operators.skew import Lookup
+from clickloom.session import materialize, ship_package
 
-# Session setting and default: up to this many states are inverted as one dense matrix (32 MB).
-DENSE_STATES = ("spark.clickloom.denseStates", "2000")
+TILE_SIZE = 512
 
-# Real states are never empty text, so that can name the winning state.
-_WON = ""
 _ROUNDING_NOISE = 1e-13
+_TILES = "i long, j long, tile binary"
 
 
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Invert by halves. The diagonal dominates, so no rows need to be exchanged.
+def _tile_row(key: tuple[pa.Scalar, pa.Scalar], tile: np.ndarray) -> pa.Table:
+    return pa.table({"i": [key[0].as_py()], "j": [key[1].as_py()], "tile": [tile.tobytes()]})
 
-    `numpy.linalg.inv` is avoided on purpose: with NumPy 2.3 it hangs on a few hundred states in a
-    process that has started Spark.
-    """
-    if len(matrix) == 1:
-        return 1 / matrix
-    half = len(matrix) // 2
-    head = _inverse(matrix[:half, :half])
-    right, below = head @ matrix[:half, half:], matrix[half:, :half] @ head
-    tail = _inverse(matrix[half:, half:] - matrix[half:, :half] @ right)
-    return np.block([[head + right @ tail @ below, -right @ tail], [-tail @ below, tail]])
-
-
-def _invert_densely(matrix: DataFrame) -> DataFrame:
-    entries = matrix.toArrow()
-    names = np.concatenate([entries[axis].to_numpy() for axis in ("row", "col")])
-    states, positions = np.unique(names, return_inverse=True)
-    rows, cols = np.split(positions, 2)
-    dense = np.zeros((len(states), len(states)))
-    dense[rows, cols] = entries["value"].to_numpy()
-    mirrored = pa.array(_inverse(dense)[cols, rows], pa.float64())
-    result = entries.select(["row", "col"]).append_column("inverse", mirrored)
-    return matrix.sparkSession.createDataFrame(result)
-
-
-def _pick_pivots(matrix: DataFrame) -> DataFrame:
-    """States with fewer links than all their neighbours: cheap to eliminate, and never adjacent."""
-    row, col = F.col("row"), F.col("col")
-    links = matrix.where((row != col) & (row != _WON) & (col != _WON))
-    ends = links.select(row.alias("state"), col.alias("other")).union(links.select(col, row))
-    rank = F.struct(F.count("*"), F.xxhash64("state"), "state")
-    ranks = materialize(ends.groupBy("state").agg(rank.alias("rank")))
-    with_ranks = join_lookup(ends, ranks, ["state"])
-    outranked = (
-        join_lookup(with_ranks, ranks.toDF("other", "other_rank"), ["other"])
-        .where(F.col("other_rank") < F.col("rank"))
-        .select("state")
-        .distinct()
-    )
-    diagonal = matrix.where((row == col) & (row != _WON))
-    states = diagonal.select(row.alias("state"), F.col("value").alias("pivot"))
-    return materialize(states.join(outranked, "state", "anti"))
 
+def _tiles(entries: DataFrame, size: int) -> DataFrame:
+    """The tiles that hold any of the entries (`row`, `col`, `value`), which are added up."""
 
-def _selected_inverse(matrix: DataFrame) -> DataFrame:
-    """For the entries (`row`, `col`, `value`) of a sparse matrix, its `inverse` at (col, row).
+    def fill(key: tuple, group: pa.Table) -> pa.Table:
+        rows, cols, values = (group[name].to_numpy() for name in ("row", "col", "value"))
+        return _tile_row(key, np.bincount(rows % size * size + cols % size, values, size * size))
 
-    While there are too many states, a set of them is eliminated by joins. The inverse at their
-    entries then follows from the inverse of what remains (Takahashi's equations). Entries at which
-    it is zero may be left out.
-    """
-    row, col, value = F.col("row"), F.col("col"), F.col("value")
-    matrix, measured = materialize_measured(matrix, states=F.count_if(row == col))
-    if measured["states"] <= max(int(matrix.sparkSession.conf.get(*DENSE_STATES)), 1):
-        return _invert_densely(matrix)
-
-    pivots = _pick_pivots(matrix)
-    state, pivot = F.col("state"), F.col("pivot")
-    links = matrix.where(row != col)
-    entering = links.toDF("row", "state", "entering").join(pivots, "state")
-    paths = materialize(entering.join(links.toDF("state", "col", "leaving"), "state"))
-    into, out_of = F.col("entering") / pivot, F.col("leaving") / pivot
-
-    untouched = matrix
-    for axis in ("row", "col"):
-        untouched = join_lookup(untouched, pivots.select(state.alias(axis)), [axis], "anti")
-    remaining = (
-        untouched.unionByName(paths.select(row, col, (-into * F.col("leaving")).alias("value")))
-        .groupBy("row", "col")
-        .agg(F.sum(value).alias("value"))
+    places = {"i": quotient(F.col("row"), size), "j": quotient(F.col("col"), size)}
+    return entries.withColumns(places).groupBy("i", "j").applyInArrow(fill, _TILES)
+
+
+def _eliminate(tiles: DataFrame, step: int, count: int, size: int) -> DataFrame:
+    """One of the `count` passes that turn a matrix into its inverse. A missing tile is zero."""
+    i, j, every = F.col("i"), F.col("j"), F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def offered(role: str, where: Column, *spread: str) -> DataFrame:
+        chosen = tiles.where(where)
+        for axis in spread:
+            chosen = chosen.withColumn(axis, every)
+        return chosen.select(i.cast("long"), j.cast("long"), F.lit(role).alias("role"), "tile")
+
+    def update(key: tuple, group: pa.Table) -> pa.Table:
+        matrices = (np.frombuffer(tile).reshape(size, size) for tile in group["tile"].to_pylist())
+        given = dict(zip(group["role"].to_pylist(), matrices))
+        in_row, in_column = (index.as_py() == step for index in key)
+        left = -np.eye(size) if in_row else given.get("column")
+        right = np.eye(size) if in_column else given.get("row")
+        own = None if in_row or in_column else given.get("own")
+        if left is not None and right is not None:
+            own = (0 if own is None else own) - left @ np.linalg.solve(given["pivot"], right)
+        return _tile_row(key, np.empty(0) if own is None else own)
+
+    return (
+        offered("own", F.lit(True))
+        .union(offered("column", j == step, "j"))
+        .union(offered("row", i == step, "i"))
+        .union(offered("pivot", (i == step) & (j == step), "i", "j"))
+        .groupBy("i", "j")
+        .applyInArrow(update, _TILES)
+        .where(F.length("tile") > 0)
     )
-    known = materialize(_selected_inverse(remaining))
-
-    inverse = F.col("inverse")
-    terms = F.array(
-        *(
-            F.struct(at_row.alias("row"), at_col.alias("col"), term.alias("inverse"))
-            for at_row, at_col, term in (
-                (row, state, -inverse * out_of),
-                (state, col, -inverse * into),
-                (state, state, inverse * into * out_of),
-            )
+
+
+def _needed_entries(tiles: DataFrame, won: int, size: int) -> DataFrame:
+    """Per `idx`, the matrix's `diagonal` and its entry in the column `won`."""
+
+    def extract(key: tuple, group: pa.Table) -> pa.Table:
+        i, j = (index.as_py() for index in key)
+        tile = np.frombuffer(group["tile"][0].as_py()).reshape(size, size)
+        return pa.table(
+            {
+                "idx": i * size + np.arange(size),
+                "diagonal": tile.diagonal() * (i == j),
+                "win_from_here": tile[:, won % size] * (j == won // size),
+            }
         )
+
+    return (
+        tiles.where((F.col("i") == F.col("j")) | (F.col("j") == won // size))
+        .groupBy("i", "j")
+        .applyInArrow(extract, "idx long, diagonal double, win_from_here double")
+        .groupBy("idx")
+        .agg(*(F.sum(name).alias(name) for name in ("diagonal", "win_from_here")))
     )
-    eliminated = (
-        join_lookup(paths, known, ["row", "col"])
-        .select(F.inline(terms))
-        .union(pivots.select(state, state, 1 / pivot))
-        .groupBy("row", "col")
-        .agg(F.sum(inverse).alias("inverse"))
-    )
-    return known.unionByName(eliminated)
 
 
-def removal_chances(moves: DataFrame, wins: DataFrame, walkers: int) -> DataFrame:
+def removal_chances(
+    moves: DataFrame, wins: DataFrame, walkers: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Per `state`: the overall `chance` of winning, and the chance `without` ever entering it.
 
     `moves` (source, target, weight) counts steps into states and `wins` (source, weight) counts
-    winning steps; a null source is the start. Steps that are not listed lose.
+    winning steps; a null source is the start. Steps that are not listed lose. Time grows with the
+    cube of the number of states, and storage with its square.
     """
-    source, target, weight = F.col("source"), F.col("target"), F.col("weight").cast("double")
-    won = F.lit(_WON)
-    entries = [
-        moves.select(target, target, weight),
-        moves.select(source, target, -weight),
-        wins.select(source, won, -weight),
-        # These zeros ask for the winning state's column of the inverse.
-        moves.select(won, target, F.lit(0.0)),
-        moves.sparkSession.range(1).select(won, won, F.lit(1.0)),
-    ]
-    matrix = (
-        reduce(lambda left, right: left.union(right), entries)
-        .toDF("row", "col", "value")
-        .where(F.col("row").isNotNull())
-        .groupBy("row", "col")
-        .agg(F.sum("value").alias("value"))
-    )
-    row, col, inverse = F.col("row"), F.col("col"), F.col("inverse")
-    per_state = (
-        _selected_inverse(matrix)
-        .where((col != _WON) & ((row == col) | (row == _WON)))
-        .groupBy(col.alias("state"))
-        .agg(
-            F.sum(F.when(row == _WON, inverse).otherwise(0)).alias("win_from_here"),
-            F.sum(F.when(row == col, inverse)).alias("diagonal"),
-        )
+    spark, weight = moves.sparkSession, F.col("weight").cast("double")
+    ship_package(spark)
+    moves = materialize(moves)
+    entered = moves.groupBy(F.col("target").alias("state")).agg(F.sum(weight).alias("entries"))
+    # Rare states come first, which keeps most tiles empty for longest.
+    states = materialize(numbered(entered, "entries", "state"))
+    numbers = Lookup.of(states.select("state", "idx"))
+    won = numbers.rows
+    count = won // tile_size + 1
+
+    def from_state(steps: DataFrame) -> DataFrame:
+        return numbers.renamed("source", "row").join(steps, ["source"])
+
+    between = numbers.renamed("target", "col").join(from_state(moves), ["target"])
+    entries = (
+        between.select("row", "col", (-weight).alias("value"))
+        .union(states.select("idx", "idx", "entries"))
+        .union(from_state(wins).select("row", F.lit(won), -weight))
+        # The winning state, and unused ones that fill the last tile.
+        .union(spark.range(won, count * tile_size).select("id", "id", F.lit(1.0)))
     )
+    tiles = _tiles(entries, tile_size)
+    for step in range(count):
+        tiles = _eliminate(materialize(tiles), step, count, tile_size)
+
+    per_state = states.join(_needed_entries(tiles, won, tile_size), "idx")
     chance = F.coalesce(overall(wins, F.sum("weight")), F.lit(0)) / walkers
     without = chance - F.col("win_from_here") / (F.col("diagonal") * walkers)
     cleaned = F.when(without > chance * _ROUNDING_NOISE, without).otherwise(0.0)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from clickloom.operators import graphs, markov
 from clickloom.operators.cooccurrence import shared_visitors
 from clickloom.queries import products, referrers, sql
-from clickloom.session import configured
 from tests.compare import bag, frame, sql_rows
 
 
@@ -84,7 +83,7 @@ def test_components_follow_long_chains(spark):
 
 
 @pytest.mark.parametrize("needed", [1, 3])
-def test_shared_visitors_with_more_wide_baskets_than_bits(spark, as_if_large, needed):
+def test_shared_visitors_with_many_wide_baskets(spark, as_if_large, needed):
     rng = random.Random(needed)
     baskets = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 5, 6])) for _ in range(150)]
     baskets += [range(80), range(80), range(70, 85), range(75, 90)]
@@ -138,8 +137,8 @@ def test_removal_effects_on_rough_tables(spark, as_if_large, rough_dir):
     _assert_removal_effects(spark, rough_dir)
 
 
-@pytest.mark.parametrize("dense_states", [2000, 60])
-def test_removal_effects_with_a_long_tail_of_states(spark, dense_states):
+@pytest.mark.parametrize("tile_size", [512, 100])
+def test_removal_effects_with_a_long_tail_of_states(spark, tile_size):
     rng = random.Random(0)
 
     def state() -> str:
@@ -150,11 +149,31 @@ def test_removal_effects_with_a_long_tail_of_states(spark, dense_states):
     ]
     moves = Counter(step for path, _ in journeys for step in pairwise([None, *path]))
     wins = Counter(path[-1] if path else None for path, won in journeys if won)
-    with configured(spark, {"spark.clickloom.denseStates": dense_states}):
-        found = markov.removal_chances(
-            _links(spark, moves),
-            frame(spark, wins.items(), "source STRING, weight LONG"),
-            len(journeys),
-        )
+    won = frame(spark, wins.items(), "source STRING, weight LONG")
+    found = markov.removal_chances(_links(spark, moves), won, len(journeys), tile_size)
     without = dict(found.select("state", "without").collect())
     assert without == pytest.approx(_chances_by_hand(journeys), abs=1e-9)
+
+
+def test_removal_effects_on_a_dense_core_of_thousands_of_states(spark):
+    """Each state gets one walker from the start and from every other, and one of its walkers wins."""
+    size = 3001
+    steps = spark.range(-size, size * size).selectExpr(
+        f"IF(id < 0, NULL, string(id div {size})) AS source", f"string(pmod(id, {size})) AS target"
+    )
+    moves = steps.where("NOT source <=> target").withColumn("weight", F.lit(1))
+    wins = spark.range(size).selectExpr("string(id) AS source", "1 AS weight")
+    found = markov.removal_chances(moves, wins, size).collect()
+    # Without one state, a step wins once in `size` and is cut off once in `size`.
+    assert [row.without for row in found] == pytest.approx([(size - 1) / size / 2] * size)
+
+
+def test_hundreds_of_wide_baskets_are_counted_exactly(spark):
+    held = np.random.default_rng(0).random((200, 600)) < 0.3
+    members = [(f"v{visitor}", f"p{product:03}") for visitor, product in np.argwhere(held)]
+    shared = np.triu(held.T.astype(int) @ held, 1)
+    found = shared_visitors(frame(spark, members, "visitor STRING, product STRING"), lambda _: F.lit(3))
+    assert tuple(found.agg(F.count("*"), F.sum("shared")).first()) == (
+        (shared >= 3).sum(),
+        shared[shared >= 3].sum(),
+    )
