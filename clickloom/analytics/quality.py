@@ -31,7 +31,7 @@ def broken_clocks(events: DataFrame) -> DataFrame:
 
 
 def _spelling(column: str) -> Column:
-    return F.collate(F.regexp_replace(column, r"\s", ""), "UNICODE_CI")
+    return F.collate(F.regexp_replace(column, r"(?U)\s", ""), "UNICODE_CI")
 
 
 def misspelled_products(events: DataFrame, product_list: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ def test_other_spellings_lead_to_the_listed_product(spark):
     visited = [
         *("Kühl,Gum", "acme,soap", None),
         *("KÜHL,GUM", "KÜHL,GUM", "Kühl,Gum", " ACME, Soap\t", " "),
+        *("Acme,\u00a0Soap", "Acme,\u3000Soap"),
         *("Kuhl,Gum", "Acme,Soaps"),
     ]
     found = quality.misspelled_products(
@@ -39,6 +40,8 @@ def test_other_spellings_lead_to_the_listed_product(spark):
             ("KÜHL,GUM", "Kühl,Gum", 2),
             ("Kühl,Gum", "Kühl,Gum", 1),
             (" ACME, Soap\t", "Acme,Soap", 1),
+            ("Acme,\u00a0Soap", "Acme,Soap", 1),
+            ("Acme,\u3000Soap", "Acme,Soap", 1),
             (" ", "", 1),
         ]
     )
