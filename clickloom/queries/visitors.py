@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.analytics import navigation, visitors
+from clickloom.analytics import loyalty, navigation, presence, visitors
 from clickloom.queries import sql
 from clickloom.sources.tables import activity_events
 
@@ -128,3 +128,58 @@ HIGH_RATE_VISITORS_SQL = f"""
 def sample_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole histories of a repeatable tenth of the visitors."""
     return visitors.sample_visitors(activity_events(spark, data_dir))
+
+
+def peak_concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the most visitors on the site at one moment, when that was, and the average."""
+    return presence.concurrent_visitors(activity_events(spark, data_dir))
+
+
+PEAK_CONCURRENT_VISITORS_SQL = f"""
+    WITH {sql.TIMELINES}, stays AS (
+        SELECT ts_ms AS since,
+               least(ts_ms + 300000, lead(ts_ms) OVER (PARTITION BY visitor ORDER BY ts_ms)) AS until
+        FROM events
+    ), changes AS (
+        SELECT since AS ms, 1 AS step FROM stays
+        UNION ALL SELECT until, -1 FROM stays
+        UNION ALL SELECT until // 3600000 * 3600000, 0 FROM stays
+    ), levels AS (
+        SELECT ms, ms // 3600000 * 3600000 AS timestamp_hour,
+               sum(sum(step)) OVER (ORDER BY ms)::BIGINT AS present,
+               lead(ms) OVER (ORDER BY ms) - ms AS lasts
+        FROM changes GROUP BY ms
+    )
+    SELECT timestamp_hour, max(present) AS peak_visitors,
+           first(ms ORDER BY present DESC, ms) AS peak_ms,
+           sum(present * lasts) / 3600000 AS mean_visitors
+    FROM levels WHERE present > 0 GROUP BY timestamp_hour
+"""
+
+
+def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product of a first purchase, the share of buyers who have not bought again by each day."""
+    return loyalty.repeat_purchase_survival(activity_events(spark, data_dir))
+
+
+REPEAT_PURCHASE_SURVIVAL_SQL = f"""
+    WITH {sql.TIMELINES}, kept AS (FROM events WHERE product IS NOT NULL), firsts AS (
+        SELECT visitor, first(product ORDER BY ts_ms, event_id) AS product, min(day) AS since
+        FROM kept WHERE action = 'purchase' GROUP BY visitor
+    ), buyers AS (
+        SELECT *, (SELECT min(day) FROM kept k
+                   WHERE k.visitor = f.visitor AND action = 'purchase' AND day > since) AS back
+        FROM firsts f
+    ), durations AS (
+        SELECT product, (coalesce(back, (SELECT max(day) FROM kept)) - since)::INT AS days,
+               count(back) AS returned, count(*) - count(back) AS censored
+        FROM buyers GROUP BY ALL
+    ), risks AS (
+        SELECT *, sum(returned + censored) OVER (PARTITION BY product ORDER BY days DESC)::BIGINT
+                      AS at_risk
+        FROM durations
+    )
+    SELECT product, days, at_risk, returned, censored,
+           product(1 - returned / at_risk) OVER (PARTITION BY product ORDER BY days) AS survival
+    FROM risks
+"""
