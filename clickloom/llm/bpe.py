@@ -20,10 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from clickloom.llm import arrays
-from clickloom.llm.corpus import Batches, columns_of, map_batches, texts, unused_name
+from clickloom.llm.corpus import Batches, columns_of, map_batches, texts
 from clickloom.llm.staging import Staging, block_id
 from clickloom.llm.vocabulary import ID, Vocabulary, join_words, split_words
 from clickloom.session import shuffle_partitions
@@ -31,6 +30,10 @@ from clickloom.session import shuffle_partitions
 BLOCK_BYTES = 8 << 20
 _WORDS_PER_OWNER = 400_000
 _IDS_PER_BATCH = 1 << 19
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 _BLOCKS = "block long, n_words long, words binary, doc_ids array<long>, bounds binary, slots binary"
 _REQUESTS = "owner long, block long, places binary, words binary"
@@ -146,9 +149,9 @@ def _join_pieces(separator: bytes, batches: Batches) -> Batches:
     """Concatenate consecutive pieces. A row with a `head` starts the next text."""
     head, parts = None, []
 
-    def finished(heads: pa.StructArray, raw: list[bytes]) -> pa.RecordBatch:
+    def finished(heads: pa.Array, raw: list[bytes]) -> pa.RecordBatch:
         decoded = [text.removesuffix(separator).decode(errors="replace") for text in raw]
-        return pa.RecordBatch.from_struct_array(heads).append_column("text", pa.array(decoded))
+        return pa.record_batch({"head": heads, "text": decoded})
 
     for batch in batches:
         data, bounds = arrays.bytes_of(batch["piece"])
@@ -179,11 +182,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         {"id": pa.array(known, pa.int64()), "piece": [p + separator for p in known.values()]}
     )
     others = encoded.drop("ids", "text")
-    head = unused_name(encoded, "head")
-    tokens = encoded.select(F.struct(*columns_of(others)).alias(head), "ids").select(
-        F.col(head).alias("head"), F.posexplode_outer("ids").alias("position", "id")
+    # The other columns ride on a text's first piece. As one string they cost the rest far less.
+    head = F.to_json(F.struct(*columns_of(others)), _EXACT_JSON).alias("head")
+    tokens = encoded.select(head, "ids").select(
+        "head", F.posexplode_outer("ids").alias("position", "id")
     )
     spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
     first = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("head")).alias("head")
-    schema = StructType(list(others.schema)).add("text", StringType())
-    return map_batches(spelled.select(first, "piece"), partial(_join_pieces, separator), schema)
+    task = partial(_join_pieces, separator)
+    decoded = map_batches(spelled.select(first, "piece"), task, "head string, text string")
+    unpacked = F.from_json("head", others.schema, _EXACT_JSON).alias("head")
+    return decoded.select(unpacked, "text").select("head.*", "text")
