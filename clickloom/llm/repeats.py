@@ -145,18 +145,35 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _share_out(length: int, batches: Batches) -> Batches:
-    """Split the strings of crowded anchors `ways` ways by their own hash, with a mask per share."""
+    """Split the strings of crowded anchors `ways` ways, by their own hash.
+
+    A share is the part of a passage that holds its strings, with a mask that marks them.
+    """
     for batch in arrays.blocks_of(batches, "passage", SHARD_BYTES):
         data, bounds = arrays.bytes_of(batch["passage"])
         counts = np.diff(bounds) - length + 1
-        rows, positions = np.repeat(np.arange(len(counts)), counts), arrays.spans(bounds[:-1], counts)
+        positions = arrays.spans(bounds[:-1], counts)
+        rows = np.repeat(np.arange(len(counts)), counts)
         hashes = (passages.rolling_hashes(data, length)[positions] >> np.uint64(32)).view(np.int64)
-        shares, share_of = np.unique(rows << 32 | hashes % batch["ways"].to_numpy()[rows], return_inverse=True)
-        masks = np.zeros(len(shares), np.int64)
-        np.bitwise_or.at(masks, share_of, 1 << (positions - bounds[rows]))
-        copies = batch.drop_columns("ways").take(shares >> 32)
-        anchors = copies["anchor"].to_numpy() + (shares & 0xFFFFFFFF)
-        yield copies.set_column(0, "anchor", pa.array(anchors)).append_column("mask", pa.array(masks))
+        way = hashes % batch["ways"].to_numpy()[rows]
+        order = np.lexsort((way, rows))
+        rows, way, positions = rows[order], way[order], positions[order]
+        firsts = np.flatnonzero(arrays.run_starts(rows) | arrays.run_starts(way))
+        starts, strings = positions[firsts], np.diff(firsts, append=len(rows))
+        sizes = np.maximum.reduceat(positions, firsts) - starts + length
+        whole, skipped = batch.take(rows[firsts]), starts - bounds[rows[firsts]]
+        text = data[arrays.spans(starts, sizes)]
+        yield pa.record_batch(
+            {
+                "anchor": whole["anchor"].to_numpy() + way[firsts],
+                "passage": arrays.binary_column(text, arrays.bounds_of(sizes)),
+                "doc_id": whole["doc_id"],
+                "start": whole["start"].to_numpy() + skipped,
+                "block": whole["block"],
+                "at": whole["at"].to_numpy() + skipped,
+                "mask": np.add.reduceat(1 << (positions - np.repeat(starts, strings)), firsts),
+            }
+        )
 
 
 def _merge_pool(pool: pa.RecordBatch, length: int, run_bytes: int) -> np.ndarray:
@@ -173,23 +190,25 @@ def _merge_pool(pool: pa.RecordBatch, length: int, run_bytes: int) -> np.ndarray
         new = seen.take(places, mode="clip") != sorted_run if len(seen) else slice(None)
         if last < pool.num_rows:
             seen = np.insert(seen, places[new], sorted_run[new])
-        rows = np.searchsorted(bounds, np.sort(found[new]), "right") - 1
-        np.bitwise_or.at(masks, rows, 1 << (np.sort(found[new]) - bounds[rows]))
+        survivors = np.sort(found[new])
+        rows = np.searchsorted(bounds, survivors, "right") - 1
+        np.bitwise_or.at(masks, rows, 1 << (survivors - bounds[rows]))
     return masks
 
 
 def _merge(length: int, run_bytes: int, pool_size: int, batches: Batches) -> Batches:
     for batch in arrays.whole_groups(batches, "anchor"):
-        groups = np.append(np.flatnonzero(arrays.run_starts(batch["anchor"].to_numpy())), len(batch))
-        sizes = np.diff(groups)
+        starts = np.flatnonzero(arrays.run_starts(batch["anchor"].to_numpy()))
+        sizes = np.diff(starts, append=len(batch))
         # Its shard has removed the repeats within a passage, so one without rivals is settled.
-        yield batch.take(groups[:-1][sizes == 1]).select(["block", "at", "mask"])
-        starts, sizes = groups[:-1][sizes > 1], sizes[sizes > 1]
+        yield batch.take(starts[sizes == 1]).select(["block", "at", "mask"])
+        starts, sizes = starts[sizes > 1], sizes[sizes > 1]
         for first, last in arrays.cut_points(arrays.bounds_of(sizes), pool_size):
             pool = batch.take(arrays.spans(starts[first:last], sizes[first:last]))
             pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
             masks = _merge_pool(pool, length, run_bytes)
-            yield pool.select(["block", "at"]).append_column("mask", pa.array(masks)).filter(masks != 0)
+            merged = pool.select(["block", "at"]).append_column("mask", pa.array(masks))
+            yield merged.filter(masks != 0)
 
 
 def _first_in_corpus(
@@ -205,8 +224,10 @@ def _first_in_corpus(
     every_string = F.expr(f"shiftleft(1L, octet_length(passage) - {length - 1}) - 1")
     candidates = crowded.join(distinct, ["anchor"], "anti").withColumn("mask", every_string)
     if crowded.rows:
-        shares = map_batches(crowded.join(distinct, ["anchor"]), partial(_share_out, length), _SHARES)
-        candidates = candidates.unionByName(shares)
+        shares = map_batches(
+            crowded.join(distinct, ["anchor"]), partial(_share_out, length), _SHARES
+        )
+        candidates = candidates.unionByName(_earliest(shares, "anchor", "passage", "mask"))
     by_anchor = candidates.repartition("anchor").sortWithinPartitions("anchor")
     merge = partial(_merge, length, shard_bytes // 4, pool_size)
     survivors = map_batches(by_anchor, merge, "block long, at long, mask long")
@@ -242,9 +263,12 @@ def repeated_spans(
     with temporary_staging(docs.sparkSession, "repeats") as staging:
         indexed = map_batches(texts(docs), partial(_index_shards, length, shard_bytes), _SHARDS)
         shards = staging.store_bucketed(indexed, "block")
-        exchange = Exchange.sized_for(shards, shards.agg(F.sum(F.size("fingerprints"))).first()[0] or 0)
+        anchors = shards.agg(F.sum(F.size("fingerprints"))).first()[0] or 0
+        exchange = Exchange.sized_for(shards, anchors)
         answered = shards.join(staging.store(exchange.run(shards)).hint("merge"), "block")
-        suspects = map_batches(answered.drop("repeats"), partial(_suspects, length, exchange), _SUSPECTS)
+        suspects = map_batches(
+            answered.drop("repeats"), partial(_suspects, length, exchange), _SUSPECTS
+        )
         survivors = _first_in_corpus(suspects, length, shard_bytes, pool_size, staging)
         settled = answered.drop("text").join(survivors.hint("merge"), "block", "left")
         return materialize(map_batches(settled, partial(_repeated, length, exchange), _SPANS))
@@ -271,7 +295,9 @@ def _cut_out(text: bytes, spans: pa.ListScalar) -> tuple[list[bytes], list[dict]
 def _remove(batches: Batches) -> Batches:
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in arrays.blocks_of(batches, "text", 4 * SHARD_BYTES):
-        results = [_cut_out(text.as_py(), spans) for text, spans in zip(batch["text"], batch["spans"])]
+        results = [
+            _cut_out(text.as_py(), spans) for text, spans in zip(batch["text"], batch["spans"])
+        ]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from clickloom.llm import queries, repeats, suffix_arrays
 from tests.llm.samples import ODD_ROWS, documents, effective, prose, sample_texts
 
-FEW_LETTERS = st.lists(st.sampled_from([b"a", b"b", b"\xff", b"abababab"]), max_size=60).map(b"".join)
+FEW_LETTERS = st.lists(
+    st.sampled_from([b"a", b"b", b"\xff", b"abababab"]), max_size=60
+).map(b"".join)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -52,7 +54,9 @@ def test_odd_rows(spark, rows):
 
 def test_only_the_length_asked_for_counts_and_never_across_documents(spark):
     first, second = prose(5, 60), prose(6, 60)
-    rows = [(1, first), (2, second), (3, first[-30:] + second[:30]), (4, "#" + "x" * 61), (0, "x" * 59)]
+    rows = [
+        (1, first), (2, second), (3, first[-30:] + second[:30]), (4, "#" + "x" * 61), (0, "x" * 59)
+    ]
     found = _found(spark, rows, 60)
     assert found == _plain(effective(rows), 60)
     assert [spans for _, _, spans, _ in found] == [[], [], [], [], [(2, 62)]]
@@ -64,7 +68,9 @@ def test_small_shards_and_crowded_anchors_change_nothing(spark, as_if_large, len
     shared = [prose(seed, choose.randint(5, 60)) for seed in range(6)] + ["ab" * 120]
     parts = ([choose.choice([*shared, prose(10 * n + k, 9)]) for k in range(5)] for n in range(120))
     rows = [(choose.getrandbits(63) - 2**62, " ".join(some)) for some in parts]
-    assert _found(spark, rows, length, shard_bytes=700, pool_size=5) == _plain(effective(rows), length)
+    assert _found(spark, rows, length, shard_bytes=700, pool_size=5) == _plain(
+        effective(rows), length
+    )
 
 
 def test_stripped_texts_stay_valid_and_keep_their_other_columns(spark):
@@ -72,7 +78,8 @@ def test_stripped_texts_stay_valid_and_keep_their_other_columns(spark):
     docs = documents(spark, [(1, f"é{passage}é"), (2, f"a ©{passage}è b"), (3, None), (4, passage)])
     stripped = repeats.strip_repeats(docs.selectExpr("*", "length(text) AS n_chars"))
     assert stripped.columns == [*docs.columns, "n_chars"]
-    assert [(row.text, row.n_chars, row["a.b"]) for row in stripped.orderBy("doc_id").collect()][1:] == [
+    _, *later = stripped.orderBy("doc_id").collect()
+    assert [(row.text, row.n_chars, row["a.b"]) for row in later] == [
         ("a  b", 4, 7),
         (None, None, 7),
         ("", 0, 7),
