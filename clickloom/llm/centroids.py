@@ -24,7 +24,9 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 1e-6))
 
 
-def nearest(vectors: np.ndarray, among: np.ndarray, count: int, bonus: np.ndarray | float = 0) -> np.ndarray:
+def nearest(
+    vectors: np.ndarray, among: np.ndarray, count: int, bonus: np.ndarray | float = 0
+) -> np.ndarray:
     """For each vector, the `count` rows of `among` with the largest cosine plus their `bonus`."""
     found, step = [], max(1, _CELLS_AT_ONCE // len(among))
     for at in range(0, len(vectors), step):
@@ -34,7 +36,9 @@ def nearest(vectors: np.ndarray, among: np.ndarray, count: int, bonus: np.ndarra
     return np.concatenate(found)
 
 
-def _bisect(vectors: np.ndarray, clusters: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+def _bisect(
+    vectors: np.ndarray, clusters: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
     """The means of equally large clusters, by splitting in two again and again."""
     if clusters == 1:
         yield vectors.mean(axis=0)
@@ -49,7 +53,7 @@ def _bisect(vectors: np.ndarray, clusters: int, random: np.random.Generator) ->
 
 
 def balanced_centroids(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """Equal splits, refined by k-means in which a cluster is the less attractive the fuller it is."""
+    """Equal splits, refined by k-means in which full clusters are less attractive."""
     sample = np.unique(sample, axis=0)
     clusters = min(clusters, len(sample))
     centroids = unit(np.array(list(_bisect(sample, clusters, np.random.default_rng(0)))))
@@ -72,12 +76,14 @@ class CentroidGraph:
         near = nearest(centroids, centroids, min(_DEGREE + 1, size))
         targets = np.column_stack((near, (np.arange(size) + 1) % size))
         sources = np.repeat(np.arange(size), targets.shape[1])
-        edges = np.unique(np.append(sources * size + targets.ravel(), targets.ravel() * size + sources))
+        edges = np.unique(
+            np.append(sources * size + targets.ravel(), targets.ravel() * size + sources)
+        )
         self._targets = edges % size
         self._bounds = np.searchsorted(edges, np.arange(size + 1) * size)
 
     def _walk(self, vectors: np.ndarray, ratio: float, beam: int) -> np.ndarray:
-        """Best-first search for all vectors in step; centroids never reached stay infinitely far."""
+        """Best-first search for all vectors in step; what is never reached stays infinitely far."""
         size = len(self.centroids)
         distances = np.full((len(vectors), size), np.inf, np.float32)
         expanded, reached = np.zeros(distances.shape, bool), np.zeros(distances.shape, bool)
@@ -96,13 +102,17 @@ class CentroidGraph:
             edges = np.repeat(self._bounds[nodes + 1] - np.cumsum(degrees), degrees)
             reached[np.repeat(rows, degrees), self._targets[edges + np.arange(len(edges))]] = True
 
-    def distances(self, vectors: np.ndarray, ratio: float, beam: int = _BEAM) -> Iterator[tuple[int, np.ndarray]]:
+    def distances(
+        self, vectors: np.ndarray, ratio: float, beam: int = _BEAM
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """The first row of each chunk of `vectors`, and its distances to the centroids reached."""
         step = max(1, _CELLS_AT_ONCE // 4 // len(self.centroids))
         for at in range(0, len(vectors), step):
             yield at, self._walk(vectors[at : at + step], ratio, max(beam, _BEAM))
 
-    def probe(self, vectors: np.ndarray, ratio: float, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def probe(
+        self, vectors: np.ndarray, ratio: float, least: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows and their centroids: those within `ratio` of the nearest, and at least `least`."""
         for at, distances in self.distances(vectors, ratio, least):
             rows, nodes = np.nonzero(_within(distances, ratio, least))
@@ -136,13 +146,19 @@ def _within(distances: np.ndarray, ratio: float, least: int) -> np.ndarray:
 
 
 def ratio_for_recall(
-    graph: CentroidGraph, queries: np.ndarray, neighbour_lists: np.ndarray, least: int, recall: float
+    graph: CentroidGraph,
+    queries: np.ndarray,
+    neighbour_lists: np.ndarray,
+    least: int,
+    recall: float,
 ) -> float:
     """The smallest pruning ratio at which that share of the true neighbours is in a probed list.
 
     `neighbour_lists` has the centroids of each neighbour of each query, as `assign` gives them.
     """
     distances = _distance(queries @ graph.centroids.T)
-    needed = np.where(_within(distances, 1, least), 1, distances / distances.min(axis=1, keepdims=True))
+    needed = np.where(
+        _within(distances, 1, least), 1, distances / distances.min(axis=1, keepdims=True)
+    )
     per_list = needed[np.arange(len(queries))[:, None, None], neighbour_lists]
     return float(np.quantile(np.where(neighbour_lists < 0, np.inf, per_list).min(axis=2), recall))

@@ -18,7 +18,9 @@ _TURNS = {
 }
 _ROLE, _END_OF_ROLE, _END_OF_TURN = "[ROLE]", "[/ROLE]", "[/TURN]"
 
-MARKERS = (*(marker for pair in _TURNS.values() for marker in pair), _ROLE, _END_OF_ROLE, _END_OF_TURN)
+MARKERS = (
+    *(marker for pair in _TURNS.values() for marker in pair), _ROLE, _END_OF_ROLE, _END_OF_TURN
+)
 
 _ROLE_BY_MARKER = {opening: role for role, (opening, _) in _TURNS.items()}
 _ANY_MARKER = re.compile(f"({'|'.join(map(re.escape, MARKERS))})")
@@ -41,7 +43,7 @@ class Template:
         return self._needs_backslash.sub(r"\g<0>\\", text)
 
     def parts(self, role: str, text: str) -> list[str]:
-        """A turn as markers, at even places, with escaped texts between them. Its own comes last."""
+        """A turn as markers, at even places, around escaped texts; its own text is the last."""
         if role in _TURNS:
             return [_TURNS[role][0], self.escape(text), _TURNS[role][1]]
         return [_ROLE, self.escape(role), _END_OF_ROLE, self.escape(text), _END_OF_TURN]

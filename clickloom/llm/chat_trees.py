@@ -96,7 +96,9 @@ class _Tree:
         )
 
 
-def _tokenize(turns: set[Turn], vocabulary: Vocabulary) -> dict[Turn, tuple[np.ndarray, np.ndarray]]:
+def _tokenize(
+    turns: set[Turn], vocabulary: Vocabulary
+) -> dict[Turn, tuple[np.ndarray, np.ndarray]]:
     """Each turn's ids, and which of them are under the loss mask."""
     template = Template(vocabulary.special_tokens)
     formatted = {turn: template.parts(*turn) for turn in turns}
@@ -114,7 +116,9 @@ def _tokenize(turns: set[Turn], vocabulary: Vocabulary) -> dict[Turn, tuple[np.n
     return tokens
 
 
-def _grow(vocabulary: Vocabulary, max_tokens: int, max_conversations: int, batches: Batches) -> Batches:
+def _grow(
+    vocabulary: Vocabulary, max_tokens: int, max_conversations: int, batches: Batches
+) -> Batches:
     tree = _Tree()
     for batch in batches:
         for at in range(0, batch.num_rows, _CONVERSATIONS_AT_ONCE):
@@ -151,8 +155,12 @@ def build_trees(
     """
     if not vocabulary.lossless:
         raise ValueError("conversations need a byte-level tokenizer, which loses no text")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", role, text)))
+    role, text = (
+        F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")
+    )
+    in_order = F.sort_array(
+        F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", role, text))
+    )
     conversations = (
         turns.where(F.col("conv_id").isNotNull())
         .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
@@ -161,7 +169,9 @@ def build_trees(
     )
     ranges = conversations.repartitionByRange("path", "conv_id")
     depth_first = ranges.sortWithinPartitions("path", "conv_id").drop("path")
-    return map_batches(depth_first, partial(_grow, vocabulary, max_tokens, max_conversations), _TREES)
+    return map_batches(
+        depth_first, partial(_grow, vocabulary, max_tokens, max_conversations), _TREES
+    )
 
 
 def _unfold(vocabulary: Vocabulary, batches: Batches) -> Batches:
@@ -180,7 +190,9 @@ def _unfold(vocabulary: Vocabulary, batches: Batches) -> Batches:
             leaves, by_node = batch["conversations"][row].as_py(), {}
             for leaf in {leaf["node"] for leaf in leaves}:
                 node = batch["nodes"][row][leaf].as_py()
-                seen = np.concatenate([np.arange(s["start"], s["end"]) for s in (*node["attends"], node)])
+                seen = np.concatenate(
+                    [np.arange(s["start"], s["end"]) for s in (*node["attends"], node)]
+                )
                 formatted = spell(ids[seen])
                 by_node[leaf] = {
                     "turns": [{"role": r, "text": t} for r, t in chat_template.parse(formatted)],
@@ -196,7 +208,8 @@ def _unfold(vocabulary: Vocabulary, batches: Batches) -> Batches:
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each conversation as a model sees it, decoded from what its last turn attends to.
 
-    Gives `conv_id`, its `turns`, the `formatted` text, and the unescaped `loss_text` under the mask.
+    Gives `conv_id`, its `turns`, the `formatted` text, and the unescaped `loss_text` under the
+    mask.
     """
     needed = trees.select("ids", "loss_weights", "nodes", "conversations")
     return map_batches(needed, partial(_unfold, vocabulary), _READ_BACK)

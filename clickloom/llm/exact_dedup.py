@@ -74,7 +74,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     answered = blocks.join(exchange.run(blocks).hint("merge"), "block")
     marked = staging.store(
         map_batches(
-            answered, partial(_mark_suspects, exchange), "doc_id long, text_sha256 string, suspect boolean"
+            answered,
+            partial(_mark_suspects, exchange),
+            "doc_id long, text_sha256 string, suspect boolean",
         )
     )
 

@@ -34,7 +34,9 @@ class Exchange:
     @classmethod
     def sized_for(cls, blocks: DataFrame, fingerprints: int) -> Self:
         bits = min(fingerprints.bit_length() + _SPARE_BITS, golomb.MAX_BITS)
-        owners = max(shuffle_partitions(blocks.sparkSession), fingerprints // _FINGERPRINTS_PER_OWNER)
+        owners = max(
+            shuffle_partitions(blocks.sparkSession), fingerprints // _FINGERPRINTS_PER_OWNER
+        )
         return cls(bits, owners)
 
     def shorten(self, fingerprints: np.ndarray) -> np.ndarray:
@@ -71,7 +73,9 @@ class Exchange:
             map_batches(by_owner, _reply, _REPLIES)
             .repartition(shuffle_partitions(blocks.sparkSession), "block")
             .groupBy("block")
-            .agg(F.sort_array(F.collect_list(F.struct("owner", "count", "bitmap"))).alias("replies"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("owner", "count", "bitmap"))).alias("replies")
+            )
         )
 
     def shared(self, fingerprints: np.ndarray, replies: pa.ListScalar) -> np.ndarray:

@@ -24,7 +24,9 @@ def encode(numbers: np.ndarray, counts: np.ndarray, bits: int) -> tuple[np.ndarr
     return np.packbits(stream, bitorder="little"), bounds
 
 
-def decode(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def decode(
+    data: np.ndarray, bounds: np.ndarray, counts: np.ndarray, bits: np.ndarray
+) -> np.ndarray:
     """The numbers of all lists in a row. Each list has its own count and `bits`."""
     starts = 8 * bounds[:-1]
     width = np.repeat(bits, counts)

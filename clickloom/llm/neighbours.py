@@ -57,14 +57,14 @@ def _route(graph: Broadcast, ratio: float, least: int, batches: Batches) -> Batc
             yield batch.take(rows).append_column("list", pa.array(lists))
 
 
-def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
     """The `k` best distinct vectors per query, from columns of query id, vector id and score."""
     queries, vectors, scores = map(np.concatenate, zip(*found))
     order = np.lexsort((vectors, -scores, queries))
     order = order[arrays.run_starts(queries[order]) | arrays.run_starts(vectors[order])]
     firsts = np.flatnonzero(arrays.run_starts(queries[order]))
     order = order[arrays.spans(firsts, np.minimum(np.diff(firsts, append=len(order)), k))]
-    return queries[order], vectors[order], scores[order]
+    return pa.record_batch({"query_id": queries, "vec_id": vectors, "score": scores}).take(order)
 
 
 class _Part:
@@ -77,7 +77,8 @@ class _Part:
         copy_of = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
         order = np.argsort(copy_of, kind="stable")
         needed = order[np.arange(len(order)) - np.searchsorted(copy_of[order], copy_of[order]) <= k]
-        self._ids, self._vectors, self._k = postings["vec_id"].to_numpy()[needed], vectors[needed], k
+        self._k = k
+        self._ids, self._vectors = postings["vec_id"].to_numpy()[needed], vectors[needed]
         self._lengths = np.sqrt((self._vectors**2).sum(axis=1))
 
     def search(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -111,10 +112,10 @@ def _scan(k: int, batches: Batches) -> Batches:
                 for results in part.search(batch.slice(first, count)):
                     found.append(results)
                     if (held := held + len(results[0])) > _RESULTS_HELD:
-                        yield pa.record_batch(list(_best(found, k)), ["query_id", "vec_id", "score"])
+                        yield _best(found, k)
                         found, held = [], 0
     if found:
-        yield pa.record_batch(list(_best(found, k)), ["query_id", "vec_id", "score"])
+        yield _best(found, k)
 
 
 @dataclass(frozen=True)
@@ -137,21 +138,23 @@ class VectorIndex:
     def pruning_ratio(self, k: int, recall: float) -> float:
         """The ratio that reaches `recall` within the sample, for queries the centroids never saw.
 
-        Neighbours in the sample are farther away than in all the data, so this errs on the safe side.
+        Neighbours in the sample are farther away than in all the data, so the ratio errs high.
         """
         queries = self.trial_queries
         if len(queries) == 0:
             return float("inf")
         true = centroids.nearest(queries, self.sample, min(k, len(self.sample)))
         lists = self.graph.assign(self.sample[true.ravel()], self.closure, self.replicas)
-        return centroids.ratio_for_recall(self.graph, queries, lists.reshape(*true.shape, -1), k + 1, recall)
+        return centroids.ratio_for_recall(
+            self.graph, queries, lists.reshape(*true.shape, -1), k + 1, recall
+        )
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of each query's `k` nearest found.
 
-        A query is a `vec_id` and an `embedding`, and never finds the vector with its own id. It gets
-        all others if there are fewer than `k`. The score is the exact cosine in double precision,
-        and ties go to the smaller id.
+        A query is a `vec_id` and an `embedding`, and never finds the vector with its own id. It
+        gets all others if there are fewer than `k`. The score is the exact cosine in double
+        precision, and ties go to the smaller id.
         """
         spark, dimensions = queries.sparkSession, self.graph.centroids.shape[1]
         usable = usable_vectors(queries).where(F.size("embedding") == dimensions)
@@ -205,7 +208,9 @@ def build_index(
     post = partial(_post, spark.sparkContext.broadcast(graph), closure, replicas)
     schema = usable.withColumns({"list": F.lit(0).cast("long"), "home": F.lit(True)}).schema
     posted = staging.store(map_batches(usable, post, schema))
-    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / part_size).alias("parts"), F.max("home"))
+    sizes = posted.groupBy("list").agg(
+        F.ceil(F.count("*") / part_size).alias("parts"), F.max("home")
+    )
     sizes = sizes.collect()
     parts = spark.createDataFrame([size[:2] for size in sizes], "list long, parts long")
     postings = posted.join(F.broadcast(parts), "list").select(

@@ -47,7 +47,7 @@ class _ActiveSet:
         return np.bincount(lengths.ravel(), each, len(self._weights))
 
     def admit(self, pattern: int, gain: float) -> None:
-        """Move to the best repeats with one more pattern, dropping those that reach 0 on the way."""
+        """Move to the best repeats with one more pattern, dropping those that reach 0."""
         size = len(self.members)
         column = np.bincount(self._patterns[pattern], minlength=len(self._weights))
         overlap = (column * self._weights)[self._patterns[self.members]].sum(axis=1)

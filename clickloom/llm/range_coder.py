@@ -93,7 +93,7 @@ class _Model:
         return _at(self._id_at, ((points - passed[0] - passed[1]) / self._scale).astype(np.intp))
 
     def learn(self, ids: np.ndarray) -> None:
-        """A hit raises a slot's confidence and a miss lowers it; with none left, `ids` take over."""
+        """A hit raises a slot's confidence and a miss lowers it; below 0, `ids` take over."""
         hits = self._hits.astype(np.int32)
         levels = self._levels + (hits << 2) - 1
         levels -= (levels - (_LEVELS - 1)) & ((_LEVELS - 1 - levels) >> 31)
@@ -157,7 +157,9 @@ def compress(ids: np.ndarray) -> bytes:
         code[overflown] &= _DIGIT_MASK
         code[overflown - 1] += np.uint64(1)
     tables = pack_numbers(np.concatenate((np.diff(alphabet, prepend=0), lengths)))
-    return _HEADER.pack(len(ids), len(alphabet), len(tables)) + tables + code.astype("<u4").tobytes()
+    return _HEADER.pack(
+        len(ids), len(alphabet), len(tables)
+    ) + tables + code.astype("<u4").tobytes()
 
 
 def decompress(coded: bytes) -> np.ndarray:

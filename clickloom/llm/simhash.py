@@ -140,10 +140,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     up to a distance of 4, and several times as many for each 3 bits more.
     """
     task = partial(_fingerprints, shingle_words)
-    return group_fingerprints(map_batches(texts(docs), task, "doc_id long, node long"), max_distance)
+    return group_fingerprints(
+        map_batches(texts(docs), task, "doc_id long, node long"), max_distance
+    )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """The document with the smallest id of each group, with all its columns."""
     groups = near_duplicates(docs, shingle_words, max_distance)
     return without(docs, groups.where("doc_id != component_id"))

@@ -53,7 +53,9 @@ class SubsequenceKernel:
         letters = np.frombuffer(marked.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
         starts = np.cumsum(sizes) - sizes
         for size in np.unique(sizes).tolist():
-            positions, same = _subsequences(size, self.length, self.max_gaps), np.flatnonzero(sizes == size)
+            positions, same = _subsequences(
+                size, self.length, self.max_gaps
+            ), np.flatnonzero(sizes == size)
             for at in range(0, len(same), _WORDS_AT_ONCE):
                 some = same[at : at + _WORDS_AT_ONCE]
                 yield self._merged(some, letters[starts[some, None] + np.arange(size)], positions)
@@ -71,7 +73,9 @@ class SubsequenceKernel:
         new[:: positions.shape[1]] = True
         firsts = np.flatnonzero(new)
         values, rows = np.bincount(np.cumsum(new) - 1, weights), firsts // positions.shape[1]
-        return Features(words[rows], keys[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows])
+        return Features(
+            words[rows], keys[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows]
+        )
 
     def all_features(self, words: Sequence[str]) -> Features:
         return Features(*map(np.concatenate, zip(*self.features(words))))
@@ -125,7 +129,7 @@ class KernelMachine:
 
 
 def _solve_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights that minimise |w|^2 plus the costs times the squared hinge loss, by Newton steps."""
+    """Minimize |w|^2 plus the costs times the squared hinge loss, by Newton steps."""
     weights = np.zeros(points.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
@@ -157,4 +161,6 @@ def fit_machine(
     *weights, bias = _solve_svm(points, signs, costs)
     per_landmark, own = whiten @ weights, kernel.all_features(landmarks)
     keys, key_of = np.unique(own.keys, return_inverse=True)
-    return KernelMachine(kernel, keys, np.bincount(key_of, own.values * per_landmark[own.words]), bias)
+    return KernelMachine(
+        kernel, keys, np.bincount(key_of, own.values * per_landmark[own.words]), bias
+    )

@@ -2,7 +2,7 @@
 
 One insult makes a sentence toxic, so a sentence scores as its worst word and a text as its worst
 sentence (Andrews and others, "Support vector machines for multiple-instance learning", 2002). Every
-word of a clean sentence is a negative example. Of a toxic sentence, only its worst word is positive.
+word of a clean sentence is a negative example. Of a toxic one, only the worst word is positive.
 
 Words are lower-cased and lose their punctuation, and spelled-out letters are put together, so
 "I.d.i.o.t" and "i d i o t" are "idiot". The kernel tolerates inserted and doubled letters.
@@ -58,7 +58,9 @@ def readings(token: bytes) -> list[str]:
     if len(text) <= _LONGEST_WORD:
         return words
     half = _LONGEST_WORD // 2
-    return [w[at : at + _LONGEST_WORD] for w in words for at in range(0, max(len(w) - half, 1), half)]
+    return [
+        w[at : at + _LONGEST_WORD] for w in words for at in range(0, max(len(w) - half, 1), half)
+    ]
 
 
 class _Tokens(NamedTuple):
@@ -173,7 +175,7 @@ def _evidence(toxic: Counter, clean: Counter) -> dict[str, float]:
 
 
 def _bystanders(word_sets: list[list[str]], evidence: dict[str, float]) -> set[str]:
-    """Words that only look telling, since one and the same worse word nearly always goes with them."""
+    """Words that only look telling, since one particular worse word nearly always joins them."""
     alone, together = Counter(), Counter()
     for words in word_sets:
         telling = [word for word in words if evidence[word] > _BEYOND_DOUBT]
@@ -220,7 +222,9 @@ def _disguised(word: str, random: np.random.Generator) -> str:
     return word[:at] + random.choice([word[at - 1], *"hjkqwxyz"]) + word[at:]
 
 
-def fit_sentences(toxic: Sequence[bytes], clean: Sequence[bytes], landmarks: int = 768) -> KernelMachine:
+def fit_sentences(
+    toxic: Sequence[bytes], clean: Sequence[bytes], landmarks: int = 768
+) -> KernelMachine:
     """Train on labelled sentences. Without a toxic word among them, nothing is found toxic.
 
     Each round takes the worst word of every toxic sentence, by the last round's machine, and adds
@@ -242,7 +246,9 @@ def fit_sentences(toxic: Sequence[bytes], clean: Sequence[bytes], landmarks: int
         signs = np.repeat([1.0, -1.0], [len(costs), len(negatives)])
         chosen = [word for word, _ in witnesses[: landmarks // 2]]
         chosen += negatives[: landmarks - len(chosen)]
-        weights = _COST * np.append(list(costs.values()), [np.log1p(clean_counts[w]) for w in negatives])
+        weights = _COST * np.append(
+            list(costs.values()), [np.log1p(clean_counts[w]) for w in negatives]
+        )
         machine = fit_machine(KERNEL, [*costs, *negatives], signs, weights, chosen)
         if done < _ROUNDS:
             rank = dict(zip(candidates, machine.margins(candidates)))
@@ -254,7 +260,7 @@ def fit_sentences(toxic: Sequence[bytes], clean: Sequence[bytes], landmarks: int
 def train(
     docs: DataFrame, labels: DataFrame, sample_texts: int = 4000, sample_bytes: int = 12 << 20
 ) -> KernelMachine:
-    """Learn from `docs` and `labels` (`doc_id`, `toxic`), which may label sentences or longer texts.
+    """Learn from `docs` and `labels` (`doc_id`, `toxic`), which label sentences or longer texts.
 
     The machine is fitted to a sample that is bounded per class: at most `sample_texts` whole texts
     with `sample_bytes` together, in the order of their hashes. Null labels are ignored, and of
@@ -262,7 +268,9 @@ def train(
     """
     known = one_row_per_id(labels.select("doc_id", "toxic").dropna(), content="toxic")
     corpus = texts(docs)
-    sizes = corpus.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    sizes = corpus.select(
+        "doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")
+    )
     distinct = (
         sizes.join(known, "doc_id")
         .groupBy((F.col("toxic").cast("int") != 0).alias("toxic"), "hash", "size")

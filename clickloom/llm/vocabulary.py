@@ -95,7 +95,9 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder().items()
         self._divider = next(((at, token.content) for at, token in added if token.special), None)
         self._known: dict[bytes, bytes] = {}
-        self._spelling = None if any(not token.special for _, token in added) else self._find_spelling()
+        self._spelling = (
+            None if any(not token.special for _, token in added) else self._find_spelling()
+        )
 
     def _find_spelling(self) -> dict[int, str] | None:
         """How plain words reach the model, if it is byte by byte with or without their space."""
@@ -134,8 +136,12 @@ class WordEncoder:
         result = []
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
-            is_plain = list(map(_PLAIN_WORD.fullmatch, some)) if self._spelling else [None] * len(some)
-            plain, others = list(compress(some, is_plain)), list(compress(some, map(not_, is_plain)))
+            is_plain = (
+                list(map(_PLAIN_WORD.fullmatch, some)) if self._spelling else [None] * len(some)
+            )
+            plain, others = list(compress(some, is_plain)), list(
+                compress(some, map(not_, is_plain))
+            )
             fast = iter(self._encode_plain(plain, self._spelling) if plain else ())
             slow = iter(self._encode_together(others) if others else ())
             result += [next(fast if match else slow) for match in is_plain]

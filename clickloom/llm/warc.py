@@ -221,7 +221,9 @@ def _labelled_digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _format_record(page_id: int, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
+def _format_record(
+    page_id: int, url: str | None, payload: bytes, original: int | None, date: str
+) -> bytes:
     revisit = original is not None and original != page_id
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     block += b"Content-Length: %d%b%b" % (len(payload), _BLANK_LINE, b"" if revisit else payload)
@@ -243,7 +245,7 @@ def _format_record(page_id: int, url: str | None, payload: bytes, original: int
 
 
 def compress_records(records: list[bytes]) -> bytes:
-    """An archive with a dictionary learned from its own records, if there are enough to learn one."""
+    """An archive with a dictionary learned from its own records, if there are enough of them."""
     samples = [record[: _DICTIONARY_BYTES] for record in records]
     samples = samples[:: sum(map(len, samples)) // _TRAINING_BYTES + 1]
     try:
@@ -295,7 +297,7 @@ def write_archives(
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """The records with `original`: those `columns` of the record that each one refers to, if any."""
+    """The records with `original`: those `columns` of the record each refers to, if any."""
     wanted = records.select(F.col("refers_to").alias("record_id")).dropna().distinct()
     originals = records.join(wanted, "record_id").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")

@@ -19,7 +19,9 @@ SCHEMA = "doc_id long, text string, " + ", ".join(f"`{name}` long" for name in C
 def prose(seed: int, words: int) -> str:
     choose = random.Random(seed)
     syllables = "ba ke li mo nu ré sa ti vö wu".split()
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(words)
+    )
 
 
 LONG = prose(1, 30_000)

@@ -66,13 +66,17 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, byte_v
     half = library_ids(BYTE_TOKENIZER, "🙂")[:1]
     rows = [(1, None, 0), (2, [64, None, 10**8, 65], 0), (3, half, 0), (3, half, 0)]
     decoded = bpe.decode(frame(spark, rows, "head long, ids array<int>, id long"), byte_vocabulary)
-    assert sorted(map(tuple, decoded.collect())) == [(1, 0, ""), (2, 0, "ab")] + [(3, 0, "\ufffd")] * 2
+    assert sorted(map(tuple, decoded.collect())) == [
+        (1, 0, ""), (2, 0, "ab")
+    ] + [(3, 0, "\ufffd")] * 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, word_vocabulary, rows):
     decoded = bpe.decode(bpe.encode(documents(spark, rows), word_vocabulary), word_vocabulary)
-    assert sorted((row.doc_id, row.text) for row in decoded.collect()) == list(effective(rows).items())
+    assert sorted((row.doc_id, row.text) for row in decoded.collect()) == list(
+        effective(rows).items()
+    )
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
@@ -87,7 +91,9 @@ def test_the_sample_documents(spark, small_dir):
     def report(text: str) -> tuple:
         ids = library_ids(WORD_TOKENIZER, text)
         decoded = library_tokenizer(WORD_TOKENIZER).decode(ids, skip_special_tokens=False)
-        digests = (hashlib.sha256(raw).hexdigest() for raw in (np.array(ids, "<u4"), decoded.encode()))
+        digests = (
+            hashlib.sha256(raw).hexdigest() for raw in (np.array(ids, "<u4"), decoded.encode())
+        )
         return len(ids), *digests
 
     found = sorted(map(tuple, queries.tokenized_documents(spark, small_dir).collect()))

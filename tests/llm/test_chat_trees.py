@@ -16,7 +16,9 @@ TRICKY = st.lists(st.sampled_from([*MARKERS, *"\\<[]>/s\n", "INST", "<|endoftext
 
 
 def _table(spark, conversations: dict[int, list[tuple]]):
-    rows = [(c, at, *turn, 0, 0) for c, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [
+        (c, at, *turn, 0, 0) for c, turns in conversations.items() for at, turn in enumerate(turns)
+    ]
     return frame(spark, rows[::-1], SCHEMA)
 
 
@@ -51,13 +53,18 @@ def test_shared_turns_are_emitted_once_and_seen_by_each_branch(spark, byte_vocab
     for conv_id, leaf in tree.conversations:
         node = tree.nodes[leaf]
         seen = np.concatenate([np.arange(span.start, span.end) for span in (*node.attends, node)])
-        (alone,) = chat_trees.build_trees(_table(spark, {0: conversations[conv_id]}), byte_vocabulary).collect()
+        (alone,) = chat_trees.build_trees(
+            _table(spark, {0: conversations[conv_id]}), byte_vocabulary
+        ).collect()
         assert np.take(tree.ids, seen).tolist() == alone.ids
         assert np.take(tree.position_ids, seen).tolist() == list(range(len(alone.ids)))
 
 
 def test_a_very_common_opening_is_spread_over_bounded_sequences(spark, byte_vocabulary):
-    conversations = {n: [("user", "Same question"), ("assistant", f"Answer {n % 90 * (n % 2)}")] for n in range(600)}
+    conversations = {
+        n: [("user", "Same question"), ("assistant", f"Answer {n % 90 * (n % 2)}")]
+        for n in range(600)
+    }
     trees = chat_trees.build_trees(_table(spark, conversations), byte_vocabulary, 64, 50)
     assert all(len(tree.ids) <= 64 and len(tree.conversations) <= 50 for tree in trees.collect())
     assert _read_back(trees, byte_vocabulary) == {n: (t, t[1][1]) for n, t in conversations.items()}
@@ -75,7 +82,11 @@ ODD_ROWS = [
     (None, 0, "user", "nobody's"),
 ]
 ODD_RESULT = {
-    1: ([("", ""), *(("assistant", text) for text in ("a\\", "a\\", "b")), ("user", "last")], "a\\a\\b"),
+    1: (
+        [
+            ("", ""), *(("assistant", text) for text in ("a\\", "a\\", "b")), ("user", "last")
+        ], "a\\a\\b"
+    ),
     2: ([("assistant", LONG)], LONG),
     3: ([("[INST]", "</s> <|endoftext|> 🙂")], ""),
     4: ([("assistant", "")], ""),
@@ -84,7 +95,9 @@ ODD_RESULT = {
 
 @pytest.mark.parametrize(("rows", "wanted"), [([], {}), (ODD_ROWS, ODD_RESULT)])
 def test_odd_rows(spark, byte_vocabulary, rows, wanted):
-    trees = chat_trees.build_trees(frame(spark, [(*row, 0, 0) for row in rows], SCHEMA), byte_vocabulary)
+    trees = chat_trees.build_trees(
+        frame(spark, [(*row, 0, 0) for row in rows], SCHEMA), byte_vocabulary
+    )
     assert _read_back(trees, byte_vocabulary) == wanted
 
 

@@ -14,7 +14,10 @@ COPIES = ODD_ROWS + [(100 + n, prose(n % 170 if n % 3 else 0, 12)) for n in rang
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2**59), min_size=1, max_size=9), min_size=1), st.integers(0, 56))
+@given(
+    st.lists(st.lists(st.integers(0, 2**59), min_size=1, max_size=9), min_size=1),
+    st.integers(0, 56),
+)
 def test_golomb_codes_come_back_unchanged(lists, bits):
     numbers, counts = np.concatenate(lists) >> (56 - bits), np.array([len(some) for some in lists])
     data, bounds = golomb.encode(numbers, counts, bits)
@@ -47,14 +50,18 @@ def test_groups_are_those_of_equal_texts(spark, rows):
 
 
 def test_colliding_fingerprints_and_shuffled_joins_change_nothing(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(Exchange, "sized_for", lambda blocks, fingerprints: Exchange(bits=6, owners=5))
+    monkeypatch.setattr(
+        Exchange, "sized_for", lambda blocks, fingerprints: Exchange(bits=6, owners=5)
+    )
     assert _found(spark, COPIES) == _wanted(COPIES)
 
 
 def test_the_exchange_marks_all_shared_fingerprints_and_few_others(spark):
     values = np.random.default_rng(1).integers(-(2**63), 2**63, (4, 5000))
     values[1, :100], values[3, 50:70] = values[0, :100], values[2, 0]
-    blocks = spark.createDataFrame(list(enumerate(values.tolist())), "block long, fingerprints array<long>")
+    blocks = spark.createDataFrame(
+        list(enumerate(values.tolist())), "block long, fingerprints array<long>"
+    )
     exchange = Exchange.sized_for(blocks, values.size)
     replies = exchange.run(blocks).orderBy("block").toArrow()["replies"]
     marked = np.array([exchange.shared(own, reply) for own, reply in zip(values, replies)])

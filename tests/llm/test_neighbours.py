@@ -23,7 +23,9 @@ def _recall(found: list, vectors: np.ndarray, query_ids: range) -> float:
         assert [row.rank for row in own] == [1, 2, 3, 4, 5]
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         assert len({query, *(row.vec_id for row in own)}) == 6
-        assert np.allclose([row.score for row in own], cosines[[row.vec_id for row in own]], atol=1e-13, rtol=0)
+        assert np.allclose(
+            [row.score for row in own], cosines[[row.vec_id for row in own]], atol=1e-13, rtol=0
+        )
         hits += sum(row.score >= np.sort(np.delete(cosines, query))[-5] - 1e-12 for row in own)
     return hits / (5 * len(query_ids))
 
@@ -43,7 +45,9 @@ def test_the_graph_finds_the_nearest_centroid_without_visiting_most():
 
 
 def test_a_third_of_the_vectors_may_be_the_same(spark):
-    vectors = RANDOM.normal(size=(30, 12))[RANDOM.integers(0, 30, 3000)] + 0.4 * RANDOM.normal(size=(3000, 12))
+    vectors = RANDOM.normal(size=(30, 12))[
+        RANDOM.integers(0, 30, 3000)
+    ] + 0.4 * RANDOM.normal(size=(3000, 12))
     vectors[::3] = vectors[0]
     table = _table(spark, enumerate(vectors.tolist()))
     index = neighbours.build_index(table, part_size=128, sample_size=1500)
@@ -55,7 +59,9 @@ def test_a_third_of_the_vectors_may_be_the_same(spark):
     assert sorted(row.vec_id for row in found if row.query_id == 75) == [0, 3, 6, 9, 12]
 
 
-UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
+UNUSABLE = [
+    None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 2.0, 3.0]
+]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +70,14 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"
         ([], []),
         ([(0, [1.0, 0.0])], []),
         (
-            [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [0.0, 2.0]), (1, [0.0, -3.0]), (3, [-5.0, 0.0]), (None, [1.0, 0.0])]
+            [
+                (0, [1.0, 0.0]),
+                (0, [1.0, 0.0]),
+                (2, [0.0, 2.0]),
+                (1, [0.0, -3.0]),
+                (3, [-5.0, 0.0]),
+                (None, [1.0, 0.0]),
+            ]
             + [(50 * (1 + n), vector) for n, vector in enumerate(UNUSABLE)],
             [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (0, 3, 3, -1.0)],
         ),

@@ -56,7 +56,9 @@ def _assert_packed(rows: list, texts: dict[int, str], window: int, most_padding:
     for row in sorted(rows, key=lambda row: row.start):
         assert (row.start, row.doc_tokens) == (done[row.doc_id], len(ids[row.doc_id]))
         done[row.doc_id] += row.length
-        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4"))
+        assert row.ids_crc32 == zlib.crc32(
+            np.array(ids[row.doc_id][row.start :][: row.length], "<u4")
+        )
     for row in sorted(rows, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
@@ -69,13 +71,16 @@ def _assert_packed(rows: list, texts: dict[int, str], window: int, most_padding:
 @pytest.mark.parametrize("rows", [[], ODD_ROWS + [(100 + n, prose(n, n % 9)) for n in range(300)]])
 def test_odd_rows_are_packed_and_assembled(spark, byte_vocabulary, rows):
     pieces = packing.cut_into_pieces(documents(spark, rows), byte_vocabulary, 32, 0)
-    packed = packing.pack(pieces.selectExpr("*", "crc32(ids) AS ids_crc32", "1 AS offset", "2 AS idx"), 32)
+    packed = packing.pack(
+        pieces.selectExpr("*", "crc32(ids) AS ids_crc32", "1 AS offset", "2 AS idx"), 32
+    )
     placed = packed.orderBy("offset").collect()
     _assert_packed(placed, effective(rows), 32, 0.01)
     wanted = defaultdict(bytes)
     for row in placed:
         wanted[row.sequence_id] += row.ids
-    assert {row.sequence_id: row.ids for row in packing.assemble_sequences(packed, 32, 9).collect()} == {
+    sequences = packing.assemble_sequences(packed, 32, 9).collect()
+    assert {row.sequence_id: row.ids for row in sequences} == {
         at: ids + b"\t\0\0\0" * (32 - len(ids) // 4) for at, ids in wanted.items()
     }
 

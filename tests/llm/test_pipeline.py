@@ -38,7 +38,9 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir):
         docs = materialize(stage(spark, docs, data_dir))
         after = effective(docs.select("doc_id", "text").collect())
         assert docs.columns == columns and docs.count() == len(after)
-        dropped[name], changed = before.keys() - after.keys(), {d for d in after if after[d] != before[d]}
+        dropped[name], changed = before.keys() - after.keys(), {
+            d for d in after if after[d] != before[d]
+        }
         before = after
     assert dropped == {
         "toxicity": {50, *range(100, 130)},
@@ -51,7 +53,9 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir):
     packed = {doc_id: [] for doc_id in after}
     for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
-    assert packed == {doc_id: [*library_ids(BYTE_TOKENIZER, text), 0] for doc_id, text in after.items()}
+    assert packed == {
+        doc_id: [*library_ids(BYTE_TOKENIZER, text), 0] for doc_id, text in after.items()
+    }
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))

@@ -59,10 +59,13 @@ def test_damage_is_noticed_and_spares_the_blocks_before_it():
 @pytest.mark.parametrize("rows", [[], ODD_ROWS + [(100 + n, prose(n, 30)) for n in range(200)]])
 def test_documents_are_stored_in_the_order_of_their_ids(spark, word_vocabulary, tmp_path, rows):
     folder = str(tmp_path / "tokens")
-    token_files.write_token_files(documents(spark, rows), folder, word_vocabulary, 2, block_bytes=400)
+    token_files.write_token_files(
+        documents(spark, rows), folder, word_vocabulary, 2, block_bytes=400
+    )
     stored = token_files.read_token_files(spark, folder).orderBy("file", "position").collect()
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == [
-        (doc_id, [*library_ids(WORD_TOKENIZER, text), 2]) for doc_id, text in effective(rows).items()
+        (doc_id, [*library_ids(WORD_TOKENIZER, text), 2])
+        for doc_id, text in effective(rows).items()
     ]
 
 

@@ -37,7 +37,9 @@ def test_the_dictionary_is_loaded_from_the_leading_frame(stored):
     blocks = [prose(n, 50).encode() for n in range(200)] + [b"\0" * 400_000, b""]
     dictionary = zstandard.train_dictionary(4096, [_record(block) for block in blocks[:200]])
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
-    frames = _skippable(0x184D2A53, b"extension").join(compressor.compress(_record(b)) for b in blocks)
+    frames = _skippable(0x184D2A53, b"extension").join(
+        compressor.compress(_record(b)) for b in blocks
+    )
     assert _outcomes(_skippable(0x184D2A5D, stored(dictionary.as_bytes())) + frames) == blocks
     assert all("ictionary" in error for error in _outcomes(frames))
 
@@ -60,7 +62,9 @@ def test_the_dictionary_is_loaded_from_the_leading_frame(stored):
     ids=range(10),
 )
 def test_an_invalid_record_is_reported_and_the_next_is_read(record, complaint):
-    bad, good = _outcomes(zstandard.compress(record) + zstandard.compress(_record()), max_record_bytes=1000)
+    bad, good = _outcomes(
+        zstandard.compress(record) + zstandard.compress(_record()), max_record_bytes=1000
+    )
     assert complaint in bad and good == b"made up"
 
 
@@ -82,14 +86,29 @@ def test_a_damaged_file_fails_the_job_only_when_strict(spark, tmp_path):
 
 def test_pages_come_back_with_their_revisits(spark, tmp_path):
     edge, small = "é" * 500, "x" * 999
-    pages = {1: None, 2: "", 3: edge, 4: edge, 5: edge, 6: small, 7: small, 8: LONG, 9: "\r\n\r\nWARC/1.1"}
+    pages = {
+        1: None,
+        2: "",
+        3: edge,
+        4: edge,
+        5: edge,
+        6: small,
+        7: small,
+        8: LONG,
+        9: "\r\n\r\nWARC/1.1",
+    }
     pages |= {n: prose(n, 300) for n in range(10, 150)}
     urls = {1: None, 2: "http://example.com/a b\r\nInjected: é"}
     rows = [(n, urls.get(n, "http://example.com/"), html, 0, 0, 0) for n, html in pages.items()]
     rows += [rows[3], (None, "", "no id", 0, 0, 0)]
     frame(spark, rows, PAGES).repartition(2).write.parquet(str(tmp_path / "pages.parquet"))
     assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == [
-        (n, len(raw), hashlib.sha1(raw).hexdigest(), *(("revisit", 5) if n in (3, 4) else ("response", None)))
+        (
+            n,
+            len(raw),
+            hashlib.sha1(raw).hexdigest(),
+            *(("revisit", 5) if n in (3, 4) else ("response", None)),
+        )
         for n, raw in ((n, (html or "").encode()) for n, html in pages.items())
     ]
 
@@ -100,7 +119,9 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
     content = max((path.read_bytes() for path in (tmp_path / "out").glob("*.warc.zst")), key=len)
     magic, size = struct.unpack_from("<II", content)
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
-    plain = zstandard.ZstdDecompressor(dictionary).stream_reader(io.BytesIO(content), read_across_frames=True)
+    plain = zstandard.ZstdDecompressor(dictionary).stream_reader(
+        io.BytesIO(content), read_across_frames=True
+    )
     assert magic == 0x184D2A5D and plain.readall().count(b"WARC-Record-ID") > 100
 
 
@@ -110,4 +131,6 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 
 def test_the_sample_pages(spark, sample_dir):
-    assert_matches(queries.archived_pages(spark, sample_dir), queries.ARCHIVED_PAGES_SQL, sample_dir, "pages")
+    assert_matches(
+        queries.archived_pages(spark, sample_dir), queries.ARCHIVED_PAGES_SQL, sample_dir, "pages"
+    )
