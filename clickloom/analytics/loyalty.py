@@ -12,9 +12,9 @@ def repeat_purchase_survival(events: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the `days` until a buyer buys again, per product they began with.
 
     A buyer has `returned` on the first later date on which they buy anything. One who has not by
-    the last date of the data is `censored` there: they count as `at_risk` up to then, and not after.
-    `survival` is the estimated share of buyers who have not returned within that many days. No
-    group here has more than one row per day.
+    the last date of the data is `censored` there: they count as `at_risk` up to then, and not
+    after. `survival` is the estimated share of buyers who have not returned within that many days.
+    No group here has more than one row per day.
     """
     kept = with_day(dated(events, "visitor", "product"))
     first = F.min(F.struct("ts_ms", "event_id", "product", "day")).alias("first")

@@ -24,10 +24,15 @@ def _changes(events: DataFrame, stay_ms: int) -> DataFrame:
     nothing = F.lit(None).cast("long")
     ends = F.array(
         F.struct(stretch.alias("border"), F.col("since").alias("arrives"), nothing.alias("leaves")),
-        F.struct((stretch + 1).alias("border"), nothing.alias("arrives"), F.col("until").alias("leaves")),
+        F.struct(
+            (stretch + 1).alias("border"), nothing.alias("arrives"), F.col("until").alias("leaves")
+        ),
     )
     steps = F.array(
-        *(F.struct(ms.alias("ms"), F.lit(step).alias("step")) for ms, step in ((arrives, 1), (leaves, -1)))
+        *(
+            F.struct(ms.alias("ms"), F.lit(step).alias("step"))
+            for ms, step in ((arrives, 1), (leaves, -1))
+        )
     )
     comings_and_goings = (
         stays.select("visitor", F.inline(ends))

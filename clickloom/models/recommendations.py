@@ -56,7 +56,9 @@ def _related_items(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     totals = links.groupBy("item").agg(F.sum("weight").alias("total"))
     affinity = F.col("weight") / (F.col("total") + _DAMPING_MOVES)
-    shares = join_lookup(links, totals, ["item"]).select("item", "related", affinity.alias("affinity"))
+    shares = join_lookup(links, totals, ["item"]).select(
+        "item", "related", affinity.alias("affinity")
+    )
     return numbered(shares, "item", F.desc("affinity"), "related")
 
 
@@ -94,7 +96,9 @@ def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
         "visitor", "idx", (F.col("events") / F.col("all_events")).alias("interest")
     ))
     similar = join_lookup(read, links.drop("item"), ["idx"]).select(
-        "visitor", F.col("related").alias("item"), (F.col("affinity") * F.col("interest")).alias("score")
+        "visitor",
+        F.col("related").alias("item"),
+        (F.col("affinity") * F.col("interest")).alias("score"),
     )
     popular = join_lookup(
         _places(visitors, F.lit(0), depth, "item").select("visitor", "item"),

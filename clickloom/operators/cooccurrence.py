@@ -21,13 +21,17 @@ _PAIR = ["product_a", "product_b"]
 
 
 def _proposed_pairs(proposing: DataFrame) -> DataFrame:
-    """How many baskets propose each pair. A task pairs one of a basket's `slices` with all of it."""
+    """How many baskets propose each pair. A task pairs one slice of a basket with all of it."""
     keys, slices = ["visitor", "slice"], F.col("slices")
     left = proposing.select(
-        "visitor", F.pmod(F.hash("product"), slices).alias("slice"), F.col("product").alias("product_a")
+        "visitor",
+        F.pmod(F.hash("product"), slices).alias("slice"),
+        F.col("product").alias("product_a"),
     )
     right = proposing.select(
-        "visitor", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), F.col("product").alias("product_b")
+        "visitor",
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+        F.col("product").alias("product_b"),
     )
     return (
         left.repartition(shuffle_partitions(proposing.sparkSession), *keys)
@@ -42,7 +46,9 @@ def _held_back_matches(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     """A row for each basket that has both products of a pair and that either one held back."""
 
     def probes(visitors: Column, other: str) -> DataFrame:
-        return pairs.select(*_PAIR, F.explode(visitors).alias("visitor"), F.col(other).alias("product"))
+        return pairs.select(
+            *_PAIR, F.explode(visitors).alias("visitor"), F.col(other).alias("product")
+        )
 
     only_b = F.array_except("held_b", "held_a")
     both_ways = probes(F.col("held_a"), "product_b").union(probes(only_b, "product_a"))
@@ -58,7 +64,9 @@ def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> D
     limit, audience = int(members.sparkSession.conf.get(*WIDE_BASKET)), F.col("audience")
     widths = Lookup.of(members.groupBy("visitor").count().where(F.col("count") > limit))
     audiences = materialize(
-        members.groupBy("product").agg(F.count("*").alias("audience")).where(audience >= needed(audience))
+        members.groupBy("product")
+        .agg(F.count("*").alias("audience"))
+        .where(audience >= needed(audience))
     )
     widest_first = Window.partitionBy("product").orderBy(F.desc("count"), "visitor")
     wide = materialize(
@@ -66,9 +74,13 @@ def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> D
         .join(audiences, "product")
         .withColumn("held", F.row_number().over(widest_first) < needed(audience))
     )
-    narrow = widths.join(members, ["visitor"], "anti").select("visitor", "product", F.lit(1).alias("slices"))
+    narrow = widths.join(members, ["visitor"], "anti").select(
+        "visitor", "product", F.lit(1).alias("slices")
+    )
     pairs = _proposed_pairs(
-        narrow.union(wide.where("NOT held").select("visitor", "product", F.ceil(F.col("count") / limit)))
+        narrow.union(
+            wide.where("NOT held").select("visitor", "product", F.ceil(F.col("count") / limit))
+        )
     )
 
     held = wide.where("held").groupBy("product").agg(F.collect_list("visitor").alias("held"))

@@ -74,7 +74,9 @@ def _replay_main_job(
 ) -> tuple[job.Outputs, Replay]:
     folder, options = _new_run(spark, data_dir, drain=False)
     replay = Replay(weblog_messages(spark, data_dir))
-    outputs = job.Outputs(f"{folder}/archive", f"{folder}/counts" if store_counts else None, listener)
+    outputs = job.Outputs(
+        f"{folder}/archive", f"{folder}/counts" if store_counts else None, listener
+    )
     replay.play(job.start_message_job(spark, replay.source, outputs, options))
     return outputs, replay
 

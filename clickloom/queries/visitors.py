@@ -138,7 +138,7 @@ def peak_concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAK_CONCURRENT_VISITORS_SQL = f"""
     WITH {sql.TIMELINES}, stays AS (
         SELECT ts_ms AS since,
-               least(ts_ms + 300000, lead(ts_ms) OVER (PARTITION BY visitor ORDER BY ts_ms)) AS until
+               least(ts_ms + 300000, lead(ts_ms) OVER ({sql.IN_ORDER})) AS until
         FROM events
     ), changes AS (
         SELECT since AS ms, 1 AS step FROM stays
@@ -158,7 +158,7 @@ PEAK_CONCURRENT_VISITORS_SQL = f"""
 
 
 def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product of a first purchase, the share of buyers who have not bought again by each day."""
+    """Per product of a first purchase, the share of buyers who have not come back by each day."""
     return loyalty.repeat_purchase_survival(activity_events(spark, data_dir))
 
 

@@ -204,8 +204,12 @@ class Store:
             replaced = {path for file in lists for path in json.loads(file.read_text())}
             rows = scan(self.root / table.name)
             if replaced:
-                files = [path for path in self.root.relative(rows.inputFiles()) if path not in replaced]
-                rows = _scan(self.spark, table, self.root / table.name, [self.root / f for f in files])
+                files = [
+                    path for path in self.root.relative(rows.inputFiles()) if path not in replaced
+                ]
+                rows = _scan(
+                    self.spark, table, self.root / table.name, [self.root / f for f in files]
+                )
             if state == (history.modified_ms(), pending.children()):
                 return reduce(lambda some, more: some.unionByName(more), waiting, rows)
 

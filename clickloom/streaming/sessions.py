@@ -95,7 +95,9 @@ def start_sessions(
         store = change.store
         with persisted(_spans(activity, gap_ms)) as spans:
             covered = F.sequence(*(quotient(F.col(end), HOUR_MS) for end in ("start_ms", "end_ms")))
-            hours = sorted(hour for (hour,) in spans.select(F.explode(covered)).distinct().collect())
+            hours = sorted(
+                hour for (hour,) in spans.select(F.explode(covered)).distinct().collect()
+            )
             if not hours:
                 return
             recent = store.read(SESSIONS, shelves_near(store.partitions(SESSIONS), hours, gap_ms))

@@ -159,6 +159,10 @@ def test_serving_and_resuming_know_a_partition_whose_rows_have_all_expired(spark
     assert bag(served) == Counter([("x", 0, 4, 0, 0, 1)])
 
     messages.write.parquet(str(tmp_path / "messages"))
-    source, options = MessageFiles(str(tmp_path / "messages")), RunOptions(f"{path}-run", drain=True)
-    job.start_message_job(spark, source, job.Outputs(path), options, Start.ARCHIVE).awaitTermination()
+    source, options = MessageFiles(str(tmp_path / "messages")), RunOptions(
+        f"{path}-run", drain=True
+    )
+    job.start_message_job(
+        spark, source, job.Outputs(path), options, Start.ARCHIVE
+    ).awaitTermination()
     assert [row.fromoffset for row in read_archive(spark, path).collect()] == ["100"]

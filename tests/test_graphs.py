@@ -156,7 +156,7 @@ def test_removal_effects_with_a_long_tail_of_states(spark, tile_size):
 
 
 def test_removal_effects_on_a_dense_core_of_thousands_of_states(spark):
-    """Each state gets one walker from the start and from every other, and one of its walkers wins."""
+    """Each state gets one walker from the start and from every other; one of them wins."""
     size = 3001
     steps = spark.range(-size, size * size).selectExpr(
         f"IF(id < 0, NULL, string(id div {size})) AS source", f"string(pmod(id, {size})) AS target"
@@ -172,7 +172,9 @@ def test_hundreds_of_wide_baskets_are_counted_exactly(spark):
     held = np.random.default_rng(0).random((200, 600)) < 0.3
     members = [(f"v{visitor}", f"p{product:03}") for visitor, product in np.argwhere(held)]
     shared = np.triu(held.T.astype(int) @ held, 1)
-    found = shared_visitors(frame(spark, members, "visitor STRING, product STRING"), lambda _: F.lit(3))
+    found = shared_visitors(
+        frame(spark, members, "visitor STRING, product STRING"), lambda _: F.lit(3)
+    )
     assert tuple(found.agg(F.count("*"), F.sum("shared")).first()) == (
         (shared >= 3).sum(),
         shared[shared >= 3].sum(),

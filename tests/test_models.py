@@ -197,7 +197,9 @@ def test_old_views_still_count_towards_the_forecast(spark):
 
 def test_a_rare_page_stands_out_among_thousands(spark):
     pages = [(f"v{n % 500}", f"Page-{n // 500 + 40 * (n % 50)}") for n in range(20_000)]
-    pages += [("usual", f"Page-{n}") for n in range(40)] + [("odd", f"Hidden-{n}") for n in range(40)]
+    pages += [("usual", f"Page-{n}") for n in range(40)] + [
+        ("odd", f"Hidden-{n}") for n in range(40)
+    ]
     rows = [
         (n, epoch_ms(CUTOFF), "Mail", "page_view", " ", page, visitor, "p")
         for n, (visitor, page) in enumerate(pages)

@@ -16,7 +16,7 @@ VIEW, CART, BUY = "page_view", "add_to_cart", "purchase"
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Runs a query on events (visitor, product, action, ms after T[, referrer]), numbered from 0."""
+    """Runs a query on events (visitor, product, action, ms after T[, referrer]), in id order."""
 
     def result(name: str, events: list[tuple]) -> Counter:
         rows = [
@@ -66,7 +66,12 @@ def test_touches_count_for_exactly_seven_days(run):
         *(("b", "x", BUY, 0), ("c", "x", BUY, 0, "Mail")),
     ]
     assert run("purchase_attribution", events) == Counter(
-        [("Mail", 2, 1, 1.25), ("Search", 0, 0, 0.5), ("Same moment", 0, 1, 0.25), (None, 1, 1, 1.0)]
+        [
+            ("Mail", 2, 1, 1.25),
+            ("Search", 0, 0, 0.5),
+            ("Same moment", 0, 1, 0.25),
+            (None, 1, 1, 1.0),
+        ]
     )
 
 
