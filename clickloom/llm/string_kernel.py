@@ -49,8 +49,8 @@ class SubsequenceKernel:
     def features(self, words: Sequence[str]) -> Iterator[Features]:
         """The words' feature vectors, of unit length, some words at a time."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        marked = "".join([f"{_START}{word}{_END}" for word in words])
-        letters = np.frombuffer(marked.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+        marked = _START + (_END + _START).join(words) + _END
+        letters = np.frombuffer(marked.encode("utf-32-le", "replace"), "<u4")
         starts = np.cumsum(sizes) - sizes
         for size in np.unique(sizes).tolist():
             positions, same = _subsequences(
@@ -62,6 +62,7 @@ class SubsequenceKernel:
 
     def _merged(self, words: np.ndarray, letters: np.ndarray, positions: np.ndarray) -> Features:
         keys = np.zeros((len(words), positions.shape[1]), np.uint64)
+        letters = letters.astype(np.uint64)
         for position in positions:
             keys += letters[:, position]
             keys *= _MULTIPLIER

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
+from sys import intern
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from clickloom.llm import arrays
 from clickloom.llm.corpus import Batches, map_batches, one_row_per_id, texts, without
 from clickloom.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from clickloom.operators.ranking import top_per_group
+from clickloom.session import materialize
 
 KERNEL = SubsequenceKernel()
 
@@ -32,7 +33,7 @@ _LETTERS = re.compile(r"[^\W_]+")
 _SENTENCE_END = re.compile(rb"(?<=[.!?])\s|\n")
 _LONGEST_WORD = 24
 _FEWEST_SPELLED = 3
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES, _TRAINING_BLOCK_BYTES = 4 << 20, 1 << 20
 _REMEMBERED_TOKENS = 500_000
 
 _PURITY = 0.97
@@ -140,13 +141,13 @@ def drop_toxic(docs: DataFrame, machine: KernelMachine, threshold: float = 0.5)
 
 def _word_sets(some_texts: Sequence[bytes]) -> Iterator[list[str]]:
     """The distinct words of each text."""
-    whole = pa.record_batch({"text": pa.array(some_texts, pa.binary())})
-    for block in arrays.blocks_of([whole], "text", _BLOCK_BYTES):
-        tokens = _tokenize(block["text"])
-        words, found = list(map(readings, tokens.distinct)), [[] for _ in range(block.num_rows)]
+    bounds = arrays.bounds_of(list(map(len, some_texts)))
+    for first, last in arrays.cut_points(bounds, _TRAINING_BLOCK_BYTES):
+        tokens = _tokenize(pa.array(some_texts[first:last], pa.binary()))
+        words, found = list(map(readings, tokens.distinct)), [[] for _ in range(first, last)]
         for slot, text in zip(tokens.slots.tolist(), tokens.texts.tolist()):
             found[text] += words[slot]
-        yield from (list(dict.fromkeys(some)) for some in found)
+        yield from (list(map(intern, dict.fromkeys(some))) for some in found)
 
 
 def _text_counts(some_texts: Sequence[bytes]) -> Counter:
@@ -258,7 +259,7 @@ def fit_sentences(
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, sample_texts: int = 4000, sample_bytes: int = 12 << 20
+    docs: DataFrame, labels: DataFrame, sample_texts: int = 4000, sample_bytes: int = 10 << 20
 ) -> KernelMachine:
     """Learn from `docs` and `labels` (`doc_id`, `toxic`), which label sentences or longer texts.
 
@@ -271,17 +272,17 @@ def train(
     sizes = corpus.select(
         "doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")
     )
-    distinct = (
+    distinct = materialize(
         sizes.join(known, "doc_id")
         .groupBy((F.col("toxic").cast("int") != 0).alias("toxic"), "hash", "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    drawn = top_per_group(distinct, ["toxic"], ["hash"], sample_texts).collect()
-    room, chosen = {False: sample_bytes, True: sample_bytes}, {}
-    for row in sorted(drawn, key=lambda row: row.hash):
-        if row.size <= room[row.toxic]:
-            room[row.toxic] -= row.size
-            chosen[row.doc_id] = row.toxic
+    chosen = {}
+    for toxic in (False, True):
+        room, drawn = sample_bytes, distinct.where(F.col("toxic") == toxic).orderBy("hash")
+        for row in drawn.limit(sample_texts).collect():
+            if row.size <= room:
+                room, chosen[row.doc_id] = room - row.size, toxic
     ids = docs.sparkSession.createDataFrame([(doc_id,) for doc_id in chosen], "doc_id long")
     sample = corpus.join(F.broadcast(ids), "doc_id", "semi").toArrow().sort_by("doc_id")
     examples = zip(sample["text"].to_pylist(), map(chosen.get, sample["doc_id"].to_pylist()))
