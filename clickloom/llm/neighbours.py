@@ -135,18 +135,24 @@ class VectorIndex:
         """So many lists are the home of `k` vectors besides the query's own."""
         return k + 1 + self.homeless
 
+    def _ratio_for(self, queries: np.ndarray, skipped: int, k: int, recall: float) -> float:
+        true = centroids.nearest(queries, self.sample, min(k + skipped, len(self.sample)))
+        order = np.argsort(-np.einsum("ijk,ik->ij", self.sample[true], queries), axis=1)
+        true = np.take_along_axis(true, order[:, skipped:], axis=1)
+        lists = self.graph.assign(self.sample[true.ravel()], self.closure, self.replicas)
+        lists = lists.reshape(*true.shape, -1)
+        return centroids.ratio_for_recall(self.graph, queries, lists, k + 1, recall)
+
     def pruning_ratio(self, k: int, recall: float) -> float:
-        """The ratio that reaches `recall` within the sample, for queries the centroids never saw.
+        """The ratio that reaches `recall` within the sample, for new and for sampled vectors.
 
-        Neighbours in the sample are farther away than in all the data, so the ratio errs high.
+        A sampled vector has pulled its centroid closer, so the same ratio reaches less far for it.
         """
-        queries = self.trial_queries
-        if len(queries) == 0:
+        if len(self.trial_queries) == 0:
             return float("inf")
-        true = centroids.nearest(queries, self.sample, min(k, len(self.sample)))
-        lists = self.graph.assign(self.sample[true.ravel()], self.closure, self.replicas)
-        return centroids.ratio_for_recall(
-            self.graph, queries, lists.reshape(*true.shape, -1), k + 1, recall
+        return max(
+            self._ratio_for(self.trial_queries, 0, k, recall),
+            self._ratio_for(self.sample[:_TRIAL_QUERIES], 1, k, recall),
         )
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:

@@ -59,6 +59,13 @@ def test_a_third_of_the_vectors_may_be_the_same(spark):
     assert sorted(row.vec_id for row in found if row.query_id == 75) == [0, 3, 6, 9, 12]
 
 
+def test_recall_on_evenly_spread_vectors_that_the_centroids_were_fitted_to(spark):
+    vectors = np.random.default_rng(1).normal(size=(12_000, 64))
+    table = _table(spark, enumerate(vectors.tolist()))
+    found = neighbours.build_index(table).search(table.where("vec_id % 50 = 0"), 5).collect()
+    assert _recall(found, vectors, range(0, 12_000, 50)) >= 0.93
+
+
 UNUSABLE = [
     None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 2.0, 3.0]
 ]
