@@ -36,9 +36,8 @@ def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     large = column.type in (pa.large_binary(), pa.large_string())
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(
-        offsets, np.int64 if large else np.int32, len(column) + column.offset + 1
-    )
+    offset_type = np.int64 if large else np.int32
+    offsets = np.frombuffer(offsets, offset_type, len(column) + column.offset + 1)
     bounds = offsets[column.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 

@@ -34,10 +34,8 @@ class Exchange:
     @classmethod
     def sized_for(cls, blocks: DataFrame, fingerprints: int) -> Self:
         bits = min(fingerprints.bit_length() + _SPARE_BITS, golomb.MAX_BITS)
-        owners = max(
-            shuffle_partitions(blocks.sparkSession), fingerprints // _FINGERPRINTS_PER_OWNER
-        )
-        return cls(bits, owners)
+        needed = fingerprints // _FINGERPRINTS_PER_OWNER
+        return cls(bits, max(needed, shuffle_partitions(blocks.sparkSession)))
 
     def shorten(self, fingerprints: np.ndarray) -> np.ndarray:
         return (fingerprints.view(np.uint64) >> np.uint64(64 - self.bits)).view(np.int64)
@@ -69,13 +67,12 @@ class Exchange:
         """`block` and its `replies`, given `block` and its array of 64-bit `fingerprints`."""
         packets = map_batches(blocks.select("block", "fingerprints"), self._send, _PACKETS)
         by_owner = packets.repartition(self.owners, "owner").sortWithinPartitions("owner")
+        replies = F.sort_array(F.collect_list(F.struct("owner", "count", "bitmap")))
         return (
             map_batches(by_owner, _reply, _REPLIES)
             .repartition(shuffle_partitions(blocks.sparkSession), "block")
             .groupBy("block")
-            .agg(
-                F.sort_array(F.collect_list(F.struct("owner", "count", "bitmap"))).alias("replies")
-            )
+            .agg(replies.alias("replies"))
         )
 
     def shared(self, fingerprints: np.ndarray, replies: pa.ListScalar) -> np.ndarray:

@@ -157,9 +157,8 @@ def compress(ids: np.ndarray) -> bytes:
         code[overflown] &= _DIGIT_MASK
         code[overflown - 1] += np.uint64(1)
     tables = pack_numbers(np.concatenate((np.diff(alphabet, prepend=0), lengths)))
-    return _HEADER.pack(
-        len(ids), len(alphabet), len(tables)
-    ) + tables + code.astype("<u4").tobytes()
+    header = _HEADER.pack(len(ids), len(alphabet), len(tables))
+    return header + tables + code.astype("<u4").tobytes()
 
 
 def decompress(coded: bytes) -> np.ndarray:

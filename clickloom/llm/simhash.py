@@ -140,9 +140,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     up to a distance of 4, and several times as many for each 3 bits more.
     """
     task = partial(_fingerprints, shingle_words)
-    return group_fingerprints(
-        map_batches(texts(docs), task, "doc_id long, node long"), max_distance
-    )
+    fingerprints = map_batches(texts(docs), task, "doc_id long, node long")
+    return group_fingerprints(fingerprints, max_distance)
 
 
 def drop_near_duplicates(

@@ -53,9 +53,8 @@ class SubsequenceKernel:
         letters = np.frombuffer(marked.encode("utf-32-le", "replace"), "<u4")
         starts = np.cumsum(sizes) - sizes
         for size in np.unique(sizes).tolist():
-            positions, same = _subsequences(
-                size, self.length, self.max_gaps
-            ), np.flatnonzero(sizes == size)
+            positions = _subsequences(size, self.length, self.max_gaps)
+            same = np.flatnonzero(sizes == size)
             for at in range(0, len(same), _WORDS_AT_ONCE):
                 some = same[at : at + _WORDS_AT_ONCE]
                 yield self._merged(some, letters[starts[some, None] + np.arange(size)], positions)
@@ -74,9 +73,8 @@ class SubsequenceKernel:
         new[:: positions.shape[1]] = True
         firsts = np.flatnonzero(new)
         values, rows = np.bincount(np.cumsum(new) - 1, weights), firsts // positions.shape[1]
-        return Features(
-            words[rows], keys[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows]
-        )
+        norms = np.sqrt(np.bincount(rows, values**2))
+        return Features(words[rows], keys[firsts], values / norms[rows])
 
     def all_features(self, words: Sequence[str]) -> Features:
         return Features(*map(np.concatenate, zip(*self.features(words))))
@@ -162,6 +160,5 @@ def fit_machine(
     *weights, bias = _solve_svm(points, signs, costs)
     per_landmark, own = whiten @ weights, kernel.all_features(landmarks)
     keys, key_of = np.unique(own.keys, return_inverse=True)
-    return KernelMachine(
-        kernel, keys, np.bincount(key_of, own.values * per_landmark[own.words]), bias
-    )
+    per_key = np.bincount(key_of, own.values * per_landmark[own.words])
+    return KernelMachine(kernel, keys, per_key, bias)

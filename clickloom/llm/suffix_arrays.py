@@ -80,9 +80,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
         reach[open_runs] = here + done + equal_bytes
         going_on = np.flatnonzero(equal_bytes == 8)
         open_runs, here, there = open_runs[going_on], here[going_on], there[going_on]
-    by_position = np.repeat(reach, np.diff(ends, prepend=-1)) - np.arange(
-        len(order), dtype=np.int32
-    )
+    match_ends = np.repeat(reach, np.diff(ends, prepend=-1))
+    by_position = match_ends - np.arange(len(order), dtype=np.int32)
     shared = np.minimum(by_position, depth).take(order)
     shared[0] = 0
     return shared

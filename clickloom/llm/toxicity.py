@@ -247,9 +247,8 @@ def fit_sentences(
         signs = np.repeat([1.0, -1.0], [len(costs), len(negatives)])
         chosen = [word for word, _ in witnesses[: landmarks // 2]]
         chosen += negatives[: landmarks - len(chosen)]
-        weights = _COST * np.append(
-            list(costs.values()), [np.log1p(clean_counts[w]) for w in negatives]
-        )
+        negative_costs = [np.log1p(clean_counts[word]) for word in negatives]
+        weights = _COST * np.array([*costs.values(), *negative_costs])
         machine = fit_machine(KERNEL, [*costs, *negatives], signs, weights, chosen)
         if done < _ROUNDS:
             rank = dict(zip(candidates, machine.margins(candidates)))

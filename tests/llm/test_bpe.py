@@ -66,17 +66,15 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, byte_v
     half = library_ids(BYTE_TOKENIZER, "🙂")[:1]
     rows = [(1, None, 0), (2, [64, None, 10**8, 65], 0), (3, half, 0), (3, half, 0)]
     decoded = bpe.decode(frame(spark, rows, "head long, ids array<int>, id long"), byte_vocabulary)
-    assert sorted(map(tuple, decoded.collect())) == [
-        (1, 0, ""), (2, 0, "ab")
-    ] + [(3, 0, "\ufffd")] * 2
+    wanted = [(1, 0, ""), (2, 0, "ab"), (3, 0, "\ufffd"), (3, 0, "\ufffd")]
+    assert sorted(map(tuple, decoded.collect())) == wanted
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, word_vocabulary, rows):
     decoded = bpe.decode(bpe.encode(documents(spark, rows), word_vocabulary), word_vocabulary)
-    assert sorted((row.doc_id, row.text) for row in decoded.collect()) == list(
-        effective(rows).items()
-    )
+    found = sorted((row.doc_id, row.text) for row in decoded.collect())
+    assert found == list(effective(rows).items())
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):

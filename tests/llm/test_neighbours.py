@@ -45,9 +45,8 @@ def test_the_graph_finds_the_nearest_centroid_without_visiting_most():
 
 
 def test_a_third_of_the_vectors_may_be_the_same(spark):
-    vectors = RANDOM.normal(size=(30, 12))[
-        RANDOM.integers(0, 30, 3000)
-    ] + 0.4 * RANDOM.normal(size=(3000, 12))
+    centres = RANDOM.normal(size=(30, 12))
+    vectors = centres[RANDOM.integers(0, 30, 3000)] + 0.4 * RANDOM.normal(size=(3000, 12))
     vectors[::3] = vectors[0]
     table = _table(spark, enumerate(vectors.tolist()))
     index = neighbours.build_index(table, part_size=128, sample_size=1500)

@@ -38,9 +38,8 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir):
         docs = materialize(stage(spark, docs, data_dir))
         after = effective(docs.select("doc_id", "text").collect())
         assert docs.columns == columns and docs.count() == len(after)
-        dropped[name], changed = before.keys() - after.keys(), {
-            d for d in after if after[d] != before[d]
-        }
+        dropped[name] = before.keys() - after.keys()
+        changed = {doc_id for doc_id in after if after[doc_id] != before[doc_id]}
         before = after
     assert dropped == {
         "toxicity": {50, *range(100, 130)},

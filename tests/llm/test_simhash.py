@@ -36,9 +36,8 @@ def test_the_code_is_perfect():
     words = RANDOM.integers(0, 1 << 23, 200_000)
     sizes = np.bincount(golay.decode(words, np.zeros(1, np.int64))[:, 0])
     assert len(sizes) == 4096 and sizes.min() > 15
-    assert set(
-        golay.decode(np.zeros(1, np.int64), np.array([_flips(3, 23) for _ in range(99)]))[0]
-    ) == {0}
+    errors = np.array([_flips(3, 23) for _ in range(99)])
+    assert set(golay.decode(np.zeros(1, np.int64), errors)[0]) == {0}
 
 
 @pytest.mark.parametrize("distance", range(7))
@@ -70,6 +69,5 @@ def test_odd_rows(spark, rows):
 
 def test_the_sample_documents(spark, sample_dir):
     wanted = _plain_groups({d: _plain_fingerprint(t) for d, t in sample_texts(sample_dir).items()})
-    assert sorted(
-        map(tuple, queries.near_duplicate_documents(spark, sample_dir).collect())
-    ) == wanted
+    found = queries.near_duplicate_documents(spark, sample_dir).collect()
+    assert sorted(map(tuple, found)) == wanted

@@ -32,9 +32,8 @@ def _plain_kernel(one: str, other: str, kernel: SubsequenceKernel) -> float:
 
 
 def test_the_kernel_counts_shared_subsequences():
-    words, kernel = [
-        "idiot", "idxiot", "riot", "a", "ab", "aaaaaaa", "banana", "çà漢字"
-    ], SubsequenceKernel()
+    words = ["idiot", "idxiot", "riot", "a", "ab", "aaaaaaa", "banana", "çà漢字"]
+    kernel = SubsequenceKernel()
     plain = [[_plain_kernel(one, other, kernel) for other in words] for one in words]
     assert np.allclose(kernel.matrix(words, words), plain, atol=1e-6)
 
@@ -45,9 +44,8 @@ def machine(spark):
         (n, f"{prose(n, 6)} {INSULTS[n % 3] if n < 45 else 'studio'} {prose(-n, 4)}.")
         for n in range(400)
     ]
-    labels = [(n, int(n < 45), 0) for n in range(400)] + [
-        (0, 0, 0), (50, None, 0), (None, 1, 0), (999, 1, 0)
-    ]
+    odd_labels = [(0, 0, 0), (50, None, 0), (None, 1, 0), (999, 1, 0)]
+    labels = [(n, int(n < 45), 0) for n in range(400)] + odd_labels
     return toxicity.train(documents(spark, rows), frame(spark, labels, LABELS))
 
 
@@ -71,9 +69,8 @@ def test_gapped_and_padded_insults_are_found_anywhere_in_a_text(spark, machine):
     toxic = [f"mosa {disguise} keli" for disguise in disguises] + [f"{LONG} worthless"]
     clean = ["a quiet studio", "idle words", "i d", LONG, "x" * 100_000]
     scores = _scores(spark, machine, list(enumerate(toxic + clean)))
-    assert [
-        scores[at] >= 0.5 for at in sorted(scores)
-    ] == [True] * len(toxic) + [False] * len(clean)
+    flagged = [scores[at] >= 0.5 for at in sorted(scores)]
+    assert flagged == [True] * len(toxic) + [False] * len(clean)
 
 
 def test_odd_rows_are_clean(spark, machine):
@@ -90,9 +87,8 @@ def test_without_a_toxic_word_to_learn_nothing_is_toxic(spark, labels):
 
 
 def test_toxic_examples_alone_are_enough_to_train():
-    assert toxicity.fit_sentences(
-        *toxicity.label_sentences([(b"idiot", True)])
-    ).margins(["idiot"])[0] > 0
+    trained = toxicity.fit_sentences(*toxicity.label_sentences([(b"idiot", True)]))
+    assert trained.margins(["idiot"])[0] > 0
 
 
 def test_held_out_documents_of_the_sample(spark, large_sample_dir):
