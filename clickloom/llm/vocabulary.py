@@ -11,7 +11,6 @@ import os
 import re
 from collections.abc import Sequence
 from itertools import chain, compress
-from operator import not_
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,9 +26,10 @@ ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 1024
 _PROBE = "It's a  test, of\nWords.\n\n 12.5 l'été, \tΣΑΣ end. "
-# Small Latin letters in UTF-8, perhaps after a space: most words, and one piece to any splitter.
-_PLAIN_WORD = re.compile(rb" ?(?:[a-z]+|\xc3[\x9f-\xb6\xb8-\xbf])++")
-_SMALL_LETTERS = bytes(range(97, 123)) + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ".encode()
+# A plain word is a run of Latin-1 letters, here in UTF-8, perhaps after a blank. Most words are.
+_LETTER_RUN = rb"(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
+_LETTERS = "".join(chr(code) for code in range(256) if chr(code).isupper()) + "ßÿ"
+_PLAIN_PROBES = (_LETTERS, _LETTERS.lower(), "the", "The", "THE", "iPhone", "a")
 
 _encoder_of_process: dict[str, "WordEncoder"] = {}
 
@@ -83,6 +83,26 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + at): b for at, b in enumerate(hidden)}
 
 
+class _Spelling(NamedTuple):
+    """How plain words reach a model: the `blanks` that may lead one, and each byte's `letters`."""
+
+    blanks: bytes
+    letters: dict[int, str]
+
+    @property
+    def plain_word(self) -> re.Pattern:
+        return re.compile(b"[" + self.blanks + b"]?" + _LETTER_RUN)
+
+
+def _spellings() -> tuple[_Spelling, _Spelling]:
+    """Words reach a model either as they are, or in small letters and without their blank."""
+    verbatim = {byte: letter for letter, byte in _byte_alphabet().items()}
+    # A capital differs from its small letter in its last byte only.
+    last_bytes = ((letter.encode()[-1], letter.lower().encode()[-1]) for letter in _LETTERS)
+    folded = verbatim | {capital: verbatim[small] for capital, small in last_bytes}
+    return _Spelling(b" ", verbatim), _Spelling(b" \n", folded | dict.fromkeys(b" \n", ""))
+
+
 class WordEncoder:
     """The tokenizer inside a task."""
 
@@ -95,22 +115,19 @@ class WordEncoder:
         added = self.tokenizer.get_added_tokens_decoder().items()
         self._divider = next(((at, token.content) for at, token in added if token.special), None)
         self._known: dict[bytes, bytes] = {}
-        self._spelling = (
-            None if any(not token.special for _, token in added) else self._find_spelling()
-        )
-
-    def _find_spelling(self) -> dict[int, str] | None:
-        """How plain words reach the model, if it is byte by byte with or without their space."""
-        probes = [b" " + _SMALL_LETTERS, _SMALL_LETTERS, b" the", b"a"]
-        with_space = {byte: letter for letter, byte in _byte_alphabet().items()}
-        spellings = with_space, with_space | {ord(" "): ""}
-        wanted = self._encode_together(probes)
-        return next((s for s in spellings if self._encode_plain(probes, s) == wanted), None)
-
-    def _encode_plain(self, words: Sequence[bytes], spelling: dict[int, str]) -> list[bytes]:
+        # An ordinary added token could hide in any word, so none would be plain.
+        spellings = _spellings() if all(token.special for _, token in added) else ()
+        self._spelling = next(filter(self._agrees_with, spellings), None)
+
+    def _agrees_with(self, spelling: _Spelling) -> bool:
+        leads = ["", *spelling.blanks.decode()]
+        probes = [(lead + word).encode() for lead in leads for word in _PLAIN_PROBES]
+        return self._encode_plain(probes, spelling) == self._encode_together(probes)
+
+    def _encode_plain(self, words: Sequence[bytes], spelling: _Spelling) -> list[bytes]:
         """Ask the model directly. Normalizing and splitting would take twice as long again."""
-        spelled = codecs.charmap_decode(b"\n".join(words), "strict", spelling)[0]
-        tokens = list(map(self.tokenizer.model.tokenize, spelled.split(spelling[ord("\n")])))
+        spelled = codecs.charmap_decode(b"\0".join(words), "strict", spelling.letters)[0]
+        tokens = list(map(self.tokenizer.model.tokenize, spelled.split(spelling.letters[0])))
         ids = np.array([token.id for token in chain.from_iterable(tokens)], ID)
         return as_objects(binary_column(ids, bounds_of(list(map(len, tokens))))).tolist()
 
@@ -131,21 +148,20 @@ class WordEncoder:
         alone = self._ids([word.decode(errors="replace") for word in words])
         return [np.array(ids, ID).tobytes() for ids in alone]
 
+    def _encode_mixed(self, words: Sequence[bytes]) -> list[bytes]:
+        """Plain words go straight to the model, and the others through the whole tokenizer."""
+        is_plain = list(map(self._spelling.plain_word.fullmatch, words))
+        plain = list(compress(words, is_plain))
+        others = [word for word, match in zip(words, is_plain) if not match]
+        fast = iter(self._encode_plain(plain, self._spelling) if plain else ())
+        slow = iter(self._encode_together(others) if others else ())
+        return [next(fast if match else slow) for match in is_plain]
+
     def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit integers."""
-        result = []
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = words[at : at + _WORDS_PER_CALL]
-            is_plain = (
-                list(map(_PLAIN_WORD.fullmatch, some)) if self._spelling else [None] * len(some)
-            )
-            plain, others = list(compress(some, is_plain)), list(
-                compress(some, map(not_, is_plain))
-            )
-            fast = iter(self._encode_plain(plain, self._spelling) if plain else ())
-            slow = iter(self._encode_together(others) if others else ())
-            result += [next(fast if match else slow) for match in is_plain]
-        return result
+        encode = self._encode_mixed if self._spelling else self._encode_together
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        return list(chain.from_iterable(encode(words[at : at + _WORDS_PER_CALL]) for at in starts))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by `end_id` if given, and their bounds."""

@@ -22,10 +22,11 @@ from tests.llm.samples import (
 )
 
 FRAGMENTS = [
-    *" \n\t\r.,'sA1é×÷ßİΣ漢🙂\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301",
+    *" \n\t\r.,'sA1éÉÞÿ×÷ßİΣ漢🙂\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301",
     "  ",
     "'ll",
     "word",
+    "Word",
     "<|endoftext|>",
     "<|startoftext|>",
     "<|",
@@ -37,6 +38,17 @@ def named(request) -> tuple[str, Vocabulary]:
     return request.param[0], request.getfixturevalue(request.param[1])
 
 
+def test_every_latin_letter_encodes_as_in_the_library_after_any_blank(named):
+    name, vocabulary = named
+    shapes = ("{0}", "{0}{0}", "{0}bout", "In{0}")
+    words = [shape.format(chr(code)) for code in range(65, 256) for shape in shapes]
+    texts = [lead + word for lead in ("", " ", "\n") for word in words]
+    found = vocabulary.encoder().encode_words([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        library_ids(name, text) for text in texts
+    ]
+
+
 def test_words_encode_as_whole_texts_do(named):
     name, vocabulary = named
 
