@@ -14,12 +14,11 @@ from clickloom.functions.actions import (
     unique_visitors,
 )
 from clickloom.functions.numbers import ratio
-from clickloom.functions.time import DAY_MS, quotient
+from clickloom.functions.time import DAY_MS
 from clickloom.operators.markov import removal_chances
 from clickloom.operators.timelines import (
     ORDER,
     dated,
-    minute,
     per_visitor,
     with_day,
     with_previous,
@@ -27,7 +26,6 @@ from clickloom.operators.timelines import (
 )
 from clickloom.session import materialize
 
-_TOUCHES_PER_SLICE = 10_000
 _JOURNEY_COLUMNS = ("referrer", "purchase")
 
 
@@ -83,7 +81,7 @@ def _number_touches(rows: DataFrame, busy: bool, lookback_ms: int) -> DataFrame:
         .where(F.col("kind").isNotNull())
         .withColumn("touches", (F.col("kind") == touch).cast("long"))
     )
-    counted = with_running_sums(marked, busy, ["touches"], ["ts_ms", "kind", "event_id"], minute())
+    counted = with_running_sums(marked, busy, ["touches"], ["ts_ms", "kind", "event_id"])
 
     def count_at(kind: int) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col("touches_so_far")))
@@ -102,8 +100,6 @@ def _credit_touches(rows: DataFrame, busy: bool, lookback_ms: int) -> DataFrame:
     off after its last, and a running sum hands the shares out.
     """
     numbered = _number_touches(rows, busy, lookback_ms)
-    if busy:
-        numbered = materialize(numbered)
 
     # Touch number 0 stands for "no touch".
     touched = F.col("last_no") >= F.col("first_no")
@@ -136,8 +132,7 @@ def _credit_touches(rows: DataFrame, busy: bool, lookback_ms: int) -> DataFrame:
             *sums("first_touch", "last_touch", "purchases", "share"),
         )
     )
-    slices = quotient(F.col("touch_no"), _TOUCHES_PER_SLICE)
-    shared = with_running_sums(per_touch, busy, ["purchases", "share"], ["touch_no"], slices)
+    shared = with_running_sums(per_touch, busy, ["purchases", "share"], ["touch_no"])
     return shared.where(F.col("purchases_so_far") > 0)
 
 
@@ -157,12 +152,10 @@ def attribution(events: DataFrame, lookback_ms: int = 7 * DAY_MS) -> DataFrame:
 def _journey_steps(rows: DataFrame, busy: bool) -> DataFrame:
     """Each event up to the visitor's first purchase, with the referrer before it as `source`."""
     journeys = (
-        with_running_sums(rows, busy, ["purchase"], ORDER, minute())
+        with_running_sums(rows, busy, ["purchase"], ORDER)
         .where(F.col("purchase_so_far") == F.col("purchase"))
         .drop("purchase_so_far")
     )
-    if busy:
-        journeys = materialize(journeys)
     return with_previous(journeys, busy, ["referrer"]).select(
         "visitor", F.col("previous_1.referrer").alias("source"), *_JOURNEY_COLUMNS
     )

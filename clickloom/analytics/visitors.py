@@ -99,25 +99,27 @@ def _peak_rates(rows: DataFrame, span_ms: int) -> DataFrame:
     """Per visitor, the most events in any `span_ms` and the earliest event that starts such a span.
 
     The span from an event covers the rest of its clock period and the start of the next. With
-    both periods laid over each other, one running sum gives the count for every start.
+    both periods laid over each other, one running sum gives the count for every start. Events of
+    the same millisecond are counted first, so the length of a period bounds what is sorted.
     """
-    ts_ms, own = F.col("ts_ms"), F.col("own")
+    ts_ms, own, events = F.col("ts_ms"), F.col("own"), F.col("event_count")
     period = Window.partitionBy("visitor", "period").orderBy("offset_ms")
     earlier = period.rangeBetween(Window.unboundedPreceding, -1)
     whole = period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gained = F.coalesce(F.sum(F.when(own, -1).otherwise(1)).over(earlier), F.lit(0))
+    gained = F.coalesce(F.sum(F.when(own, -events).otherwise(events)).over(earlier), F.lit(0))
     return (
-        rows.withColumn("own", F.explode(F.lit([True, False])))
+        rows.groupBy("visitor", ts_ms)
+        .agg(F.count("*").alias("event_count"), count_action(PURCHASE).alias("purchase_count"))
+        .withColumn("own", F.explode(F.lit([True, False])))
         .withColumn("period", quotient(ts_ms, span_ms) - (~own).cast("long"))
         .withColumn("offset_ms", ts_ms % span_ms)
-        .withColumn("in_span", F.count_if(own).over(whole) + gained)
+        .withColumn("in_span", F.sum(F.when(own, events)).over(whole) + gained)
         .where(own)
         .groupBy("visitor")
         .agg(
             F.max("in_span").alias("peak_events"),
             F.max_by(ts_ms, F.struct("in_span", -ts_ms)).alias("peak_start_ms"),
-            F.count("*").alias("event_count"),
-            count_action(PURCHASE).alias("purchase_count"),
+            *sums("event_count", "purchase_count"),
         )
     )
 

@@ -1,22 +1,26 @@
 """Each visitor's events in time order, even when one visitor has a third of all events.
 
 Ordinary visitors are shuffled once and then handled by plain window functions. The timeline of a
-busy visitor is cut into one-minute slices that are sorted on different tasks; what a slice needs
-to know about earlier ones is worked out on a few rows per slice and added to it as extra rows.
+busy visitor is cut into slices of about equal size that are sorted on different tasks; what a slice
+needs to know about earlier ones is worked out on a few rows per slice and added as extra rows.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import MINUTE_MS, is_plausible, quotient, utc_date
 from clickloom.operators.ranking import top_per_group
 from clickloom.operators.skew import find_hot_keys
+from clickloom.session import materialize, shuffle_partitions
 
 ORDER = ("ts_ms", "event_id")
 SESSION_GAP_MS = 30 * MINUTE_MS
 
+# Slices reach their tasks by hash, which is even only if there are several for each.
+_SLICES_PER_TASK = 4
+
 
 def dated(events: DataFrame, *required: str) -> DataFrame:
     """Events with a plausible time and no null in the `required` columns."""
@@ -47,8 +51,15 @@ def per_visitor(
     return ordinary.unionByName(work(rows.where(busy.matches).distinct(), True))
 
 
-def minute() -> Column:
-    return quotient(F.col("ts_ms"), MINUTE_MS)
+def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `slice`, which never decreases along a visitor's `order`.
+
+    Slices are ranges of the whole order, not of time, so a stuck clock is split like any other.
+    Their bounds come from a sample; storing the rows fixes them for all who read the result.
+    """
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(slices, "visitor", *order)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
 def with_previous(rows: DataFrame, busy: bool, columns: Sequence[str], steps: int = 1) -> DataFrame:
@@ -63,29 +74,26 @@ def with_previous(rows: DataFrame, busy: bool, columns: Sequence[str], steps: in
     if not busy:
         return look_back(rows, "visitor")
 
-    sliced = rows.withColumn("slice", minute())
+    sliced = _in_slices(rows, ORDER)
     tails = top_per_group(sliced, ["visitor", "slice"], [F.desc(key) for key in ORDER], steps)
     across = Window.partitionBy("visitor").orderBy(*ORDER)
     borrowers = F.array_distinct(F.array(*(F.lead("slice", n).over(across) for n in back)))
     lent = (
-        tails.withColumn("borrowers", borrowers)
-        .select(*rows.columns, F.explode("borrowers").alias("slice"))
-        .where(F.col("slice") != minute())
+        tails.withColumns({"borrowers": borrowers, "lender": F.col("slice")})
+        .select(*rows.columns, "lender", F.explode("borrowers").alias("slice"))
+        .where(F.col("slice") != F.col("lender"))
     )
     return (
-        look_back(sliced.unionByName(lent), "visitor", "slice")
-        .where(F.col("slice") == minute())
-        .drop("slice")
+        look_back(sliced.unionByName(lent, allowMissingColumns=True), "visitor", "slice")
+        .where(F.col("lender").isNull())
+        .drop("slice", "lender")
     )
 
 
 def with_running_sums(
-    rows: DataFrame, busy: bool, columns: Sequence[str], order: Sequence[str], slices: Column
+    rows: DataFrame, busy: bool, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add `<column>_so_far`: each column summed over the visitor's rows up to this one.
-
-    `slices` numbers the pieces of a busy visitor's rows and must not decrease along `order`.
-    """
+    """Add `<column>_so_far`: each column summed over the visitor's rows up to this one."""
 
     def accumulate(sliced: DataFrame, *group: str) -> DataFrame:
         so_far = (
@@ -98,7 +106,7 @@ def with_running_sums(
     if not busy:
         return accumulate(rows, "visitor")
 
-    sliced = rows.withColumn("slice", slices)
+    sliced = _in_slices(rows, order)
     before = (
         Window.partitionBy("visitor").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -132,10 +140,11 @@ def with_session(rows: DataFrame, busy: bool, gap_ms: int = SESSION_GAP_MS) -> D
     if not busy:
         return with_session_of_span(rows, "ts_ms", "ts_ms", gap_ms)
 
-    # No session ends inside a slice, so the slices' spans settle the sessions.
-    sliced = rows.withColumn("slice", minute())
-    spans = sliced.groupBy("visitor", "slice").agg(
+    # No session ends within a minute, so the spans of each slice's minutes settle the sessions.
+    piece = ["visitor", "slice", "minute"]
+    sliced = _in_slices(rows, ORDER).withColumn("minute", quotient(F.col("ts_ms"), MINUTE_MS))
+    spans = sliced.groupBy(*piece).agg(
         F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
     )
     sessions = with_session_of_span(spans, "first_ms", "last_ms", gap_ms)
-    return sliced.join(sessions, ["visitor", "slice"]).select(*rows.columns, "session_start")
+    return sliced.join(sessions, piece).select(*rows.columns, "session_start")

@@ -89,14 +89,20 @@ def _assert_balanced(rows: DataFrame, used: str) -> None:
     assert max(size.rows for size in sizes) < 0.22 * ROWS
 
 
-def test_a_busy_visitors_timeline_is_spread_over_tasks(skewed):
+@pytest.mark.parametrize("stuck_clock", [False, True])
+def test_a_busy_visitors_timeline_is_spread_over_tasks(skewed, stuck_clock):
+    if stuck_clock:
+        skewed = skewed.withColumn("ts_ms", F.lit(START))
+
     def run(work, **arguments) -> DataFrame:
         return timelines.per_visitor(skewed, ["one"], partial(work, **arguments))
 
     assert len(skew.find_hot_keys(skewed, "visitor").hashes) == 1
-    _assert_balanced(run(timelines.with_previous, columns=["ts_ms"], steps=2), "previous_2")
-    order, slices = timelines.ORDER, timelines.minute()
-    totals = run(timelines.with_running_sums, columns=["one"], order=order, slices=slices)
+    previous = run(timelines.with_previous, columns=["event_id"], steps=2)
+    _assert_balanced(previous, "previous_2")
+    in_step = previous.where("visitor = 'busy' AND previous_2.event_id = event_id - 6")
+    assert in_step.count() == ROWS // 3 - 2
+    totals = run(timelines.with_running_sums, columns=["one"], order=timelines.ORDER)
     _assert_balanced(totals, "one_so_far")
     assert totals.agg(F.max("one_so_far")).first()[0] == ROWS // 3
     _assert_balanced(run(timelines.with_session), "session_start")
