@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.skew import Lookup, find_hot_keys, join_lookup
 from clickloom.session import (
+    Iteration,
     configured,
     materialize,
     materialize_measured,
@@ -68,7 +69,7 @@ def page_rank(
         )
 
     scores = moves.where(F.col("chance").isNull()).select(source, F.lit(1.0).alias("score"))
-    change = score - F.col("before")
+    change, iteration = score - F.col("before"), Iteration()
     with (
         configured(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": tasks}),
         persisted(hubs.scatter(moves, by=target).repartition(*hubs.join_columns)) as placed,
@@ -76,7 +77,7 @@ def page_rank(
         for done in count(1):
             for _ in range(_STEPS_PER_PASS):
                 scores = step(placed, scores)
-            scores, last = materialize_measured(
+            scores, last = iteration.advance(
                 scores,
                 nodes=F.count("*"),
                 total=F.sum(score),
@@ -101,10 +102,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     factor per pass, so even long chains take only logarithmically many.
     """
     ends = ("source", "target")
-    merges = []
+    merges, iteration = [], Iteration()
     for number in count():
         undirected = links.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-        links, size = materialize_measured(
+        links, size = iteration.advance(
             undirected.where(F.col("source") != F.col("target")).distinct(), links=F.count("*")
         )
         if size["links"] == 0:

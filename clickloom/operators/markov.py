@@ -18,7 +18,7 @@ from clickloom.functions.numbers import overall
 from clickloom.functions.time import quotient
 from clickloom.operators.ranking import numbered
 from clickloom.operators.skew import Lookup
-from clickloom.session import materialize, ship_package
+from clickloom.session import Iteration, materialize, ship_package
 
 TILE_SIZE = 512
 
@@ -126,9 +126,10 @@ def removal_chances(
         # The winning state, and unused ones that fill the last tile.
         .union(spark.range(won, count * tile_size).select("id", "id", F.lit(1.0)))
     )
-    tiles = _tiles(entries, tile_size)
+    tiles, iteration = _tiles(entries, tile_size), Iteration()
     for step in range(count):
-        tiles = _eliminate(materialize(tiles), step, count, tile_size)
+        stored, _ = iteration.advance(tiles)
+        tiles = _eliminate(stored, step, count, tile_size)
 
     per_state = states.join(_needed_entries(tiles, won, tile_size), "idx")
     chance = F.coalesce(overall(wins, F.sum("weight")), F.lit(0)) / walkers

@@ -87,22 +87,46 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _store_measured(rows: DataFrame, folder: str, measures: dict) -> tuple[DataFrame, dict]:
+    if not measures:
+        return _store(rows, folder), {}
+    observation = Observation()
+    observed = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
+    return _store(observed, folder), observation.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage.
 
     A Parquet table, unlike a checkpoint, lets later steps prune columns and plan on true sizes.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates taken during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(m.alias(n) for n, m in measures.items())))
-    return stored, observation.get
+    return _store_measured(rows, scratch_folder(rows.sparkSession, "step"), measures)
+
+
+class Iteration:
+    """The state of an iterative job, which takes the room of two passes however many there are."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def advance(self, state: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """`materialize_measured`, after which the state of the pass before cannot be read."""
+        folder = Location(state.sparkSession, scratch_folder(state.sparkSession, "pass"))
+        stored = _store_measured(state, str(folder), measures)
+        if self._latest is not None:
+            self._latest.delete()
+        self._latest = folder
+        return stored
 
 
 @contextmanager

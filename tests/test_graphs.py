@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from clickloom.operators import graphs, markov
 from clickloom.operators.cooccurrence import shared_visitors
 from clickloom.queries import products, referrers, sql
+from clickloom.session import Iteration, scratch_folder
+from clickloom.sources.filesystem import Location
 from tests.compare import bag, frame, sql_rows
 
 
@@ -71,6 +73,16 @@ def test_page_rank_converges_on_traps_chains_and_lone_nodes(spark):
     assert dict(scores.collect()) == pytest.approx(_page_rank_by_hand(names, weights), rel=1e-3)
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    folder = Location(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    before, iteration = set(folder.children()), Iteration()
+    state = spark.range(4)
+    for _ in range(3):
+        state, measured = iteration.advance(state.selectExpr("2 * id AS id"), total=F.sum("id"))
+    assert measured == {"total": 48} and sorted(bag(state)) == [(0,), (8,), (16,), (24,)]
+    assert len(set(folder.children()) - before) == 1
+
+
 def test_components_follow_long_chains(spark):
     names = [f"{n:04}" for n in range(700)]
     links = [*pairwise(names[:500]), *((names[500], leaf) for leaf in names[501:690])]
