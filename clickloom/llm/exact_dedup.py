@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from clickloom.llm import arrays
 from clickloom.llm.corpus import Batches, map_batches, texts, without
 from clickloom.llm.fingerprint_exchange import Exchange
-from clickloom.llm.staging import Staging, block_id
+from clickloom.llm.staging import Staging, block_id, temporary_staging
 from clickloom.operators.skew import join_lookup
+from clickloom.session import materialize
 
 _DOCUMENTS_PER_BLOCK = 100_000
 _BLOCKS = "block long, doc_ids array<long>, digests array<string>, fingerprints array<long>"
+_MARKED = "doc_id long, text_sha256 string, suspect boolean"
 
 
 def _fingerprint(batches: Batches) -> Batches:
@@ -61,25 +63,15 @@ def _mark_suspects(exchange: Exchange, batches: Batches) -> Batches:
             )
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
-
-    Texts are equal if their bytes are, whatever their length; a null text equals an empty one. Of
-    equal texts the one with the largest `doc_id` is kept. Null and repeated ids and other columns
-    are treated as `corpus` describes, and an empty table gives no rows.
-    """
-    staging, corpus = Staging(docs.sparkSession, "exact-dedup"), texts(docs)
+def _exchange_fingerprints(corpus: DataFrame, staging: Staging) -> DataFrame:
+    """Per document: `doc_id`, `text_sha256`, and whether it is a `suspect` that may have copies."""
     blocks = staging.store_bucketed(map_batches(corpus, _fingerprint, _BLOCKS), "block")
     exchange = Exchange.sized_for(blocks, blocks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0)
     answered = blocks.join(exchange.run(blocks).hint("merge"), "block")
-    marked = staging.store(
-        map_batches(
-            answered,
-            partial(_mark_suspects, exchange),
-            "doc_id long, text_sha256 string, suspect boolean",
-        )
-    )
+    return staging.store(map_batches(answered, partial(_mark_suspects, exchange), _MARKED))
+
 
+def _compare_suspects(corpus: DataFrame, marked: DataFrame, staging: Staging) -> DataFrame:
     suspect_ids = marked.where("suspect").select("doc_id")
     suspects = staging.store(join_lookup(corpus, suspect_ids, ["doc_id"], "semi"))
     groups = suspects.groupBy("text").agg(
@@ -96,6 +88,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """Per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
+
+    Texts are equal if their bytes are, whatever their length; a null text equals an empty one. Of
+    equal texts the one with the largest `doc_id` is kept. Null and repeated ids and other columns
+    are treated as `corpus` describes, and an empty table gives no rows.
+    """
+    corpus = texts(docs)
+    with temporary_staging(docs.sparkSession, "exact-dedup") as staging:
+        marked = _exchange_fingerprints(corpus, staging)
+        return materialize(_compare_suspects(corpus, marked, staging))
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that `exact_duplicates` keeps."""
     return without(docs, exact_duplicates(docs).where("NOT kept"))

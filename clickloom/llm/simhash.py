@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, golay
 from clickloom.llm.corpus import Batches, map_batches, texts, without
-from clickloom.llm.staging import Staging
+from clickloom.llm.staging import Staging, temporary_staging
 from clickloom.operators.graphs import connected_components
 from clickloom.operators.skew import join_lookup
+from clickloom.session import materialize
 
 TILE_SIZE = 1024
 
@@ -118,16 +119,16 @@ def group_fingerprints(
     fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id`, given `doc_id` and the 64-bit `node`."""
-    staging = Staging(fingerprints.sparkSession, "simhash")
-    documents = staging.store(fingerprints)
-    nodes = staging.store(documents.groupBy("node").agg(F.min("doc_id").alias("first")))
-    links = staging.store(_links(nodes.select("node"), max_distance, tile_size, staging))
-    members = staging.store(nodes.join(connected_components(nodes, links), "node"))
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    labelled = join_lookup(members, smallest, ["component"]).select("node", "component_id")
-    return join_lookup(documents, labelled, ["node"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    in_hex = F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint")
+    with temporary_staging(fingerprints.sparkSession, "simhash") as staging:
+        documents = staging.store(fingerprints)
+        nodes = staging.store(documents.groupBy("node").agg(F.min("doc_id").alias("first")))
+        links = staging.store(_links(nodes.select("node"), max_distance, tile_size, staging))
+        members = staging.store(nodes.join(connected_components(nodes, links), "node"))
+        smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
+        labelled = join_lookup(members, smallest, ["component"]).select("node", "component_id")
+        grouped = join_lookup(documents, labelled, ["node"])
+        return materialize(grouped.select("doc_id", in_hex, "component_id"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

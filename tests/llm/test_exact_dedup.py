@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from clickloom.llm import exact_dedup, golomb, queries
 from clickloom.llm.fingerprint_exchange import Exchange
+from clickloom.session import scratch_folder
+from clickloom.sources.filesystem import Location
 from tests.llm.samples import ODD_ROWS, assert_matches, documents, effective, prose
 
 COPIES = ODD_ROWS + [(100 + n, prose(n % 170 if n % 3 else 0, 12)) for n in range(400)]
@@ -49,6 +51,13 @@ def test_groups_are_those_of_equal_texts(spark, rows):
     assert _found(spark, rows) == _wanted(rows)
 
 
+def test_the_stored_suspects_are_removed_afterwards(spark):
+    found = exact_dedup.exact_duplicates(documents(spark, [(1, "same"), (2, "same")]))
+    folder = Location(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    assert not [name for name in folder.children() if name.startswith("exact-dedup")]
+    assert [row.keep_id for row in found.collect()] == [2, 2]
+
+
 def test_colliding_fingerprints_and_shuffled_joins_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(
         Exchange, "sized_for", lambda blocks, fingerprints: Exchange(bits=6, owners=5)
