@@ -13,7 +13,7 @@ from clickloom import schemas
 from clickloom.functions.loglines import Layout
 from clickloom.operators import codec, lineage, log_quality, replays
 from clickloom.operators.synthetic import Traffic
-from clickloom.plans import archive_upkeep, batch_views, intake, producer, views
+from clickloom.plans import archive_upkeep, batch_views, erasure, intake, producer, views
 from clickloom.plans.batch_job import run_batch_job
 from clickloom.plans.incremental_job import run_incremental_job
 from clickloom.queries.catalog import QUERIES
@@ -190,6 +190,15 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
     print(f"expired {expired} files")
 
 
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Take listed visitors out of the archive and a table of raw log lines."""
+    listed = textfiles.read_lines(spark, args.visitors).where("line != ''")
+    visitors = listed.withColumnRenamed("line", "visitor")
+    result = erasure.erase_visitors(visitors, args.archive, args.logs, _archive_layout(args))
+    _report(result.report, args)
+    print("The erasure is final only once these are deleted:", *result.to_purge, sep="\n")
+
+
 def _view(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored hourly view of the archive up to date."""
     events = archive.Archive.at(spark, args.archive, _archive_layout(args))
@@ -306,6 +315,9 @@ def build_parser() -> argparse.ArgumentParser:
     expire = add("expire", _expire, _add_archive_options)
     expire.add_argument("--keep-hours", type=int, default=archive_upkeep.KEEP_HOURS)
     expire.add_argument("--now-ms", type=int, help="default: the archive's newest hour")
+    erase = add("erase", _erase, _add_archive_options, _add_report_options)
+    erase.add_argument("logs", help="Parquet table of file_name, line_no and line")
+    erase.add_argument("--visitors", required=True, help="list file, one visitor per line")
     view = add("view", _view, _add_archive_options)
     view.add_argument("view")
     view.add_argument("--without-replays", action="store_true", help="rebuild, undoing replays")

@@ -42,6 +42,11 @@ def _files(groups: list[Row]) -> list[str]:
     return [file for group in groups for file in group.files]
 
 
+def file_lots(groups: DataFrame, files_per_commit: int) -> Iterator[list[str]]:
+    """The `files` of all rows, in lots of about `files_per_commit` that split no row."""
+    return map(_files, _in_commits(groups, files_per_commit))
+
+
 def write_without_replays(archive: DataFrame, path: str) -> None:
     """Make `path` an archive of the rows that no later write supersedes.
 
@@ -62,7 +67,7 @@ def drop_replays(spark: SparkSession, path: str, files_per_commit: int = FILES_P
     marked = mark_superseded(store.read_files(BY_SOURCE), replayed)
     affected = marked.where("superseded").select(F.array("file").alias("files")).distinct()
     rewritten = 0
-    for files in map(_files, _in_commits(affected, files_per_commit)):
+    for files in file_lots(affected, files_per_commit):
         kept = mark_superseded(store.read_files(BY_SOURCE, files), replayed).where("NOT superseded")
         with store.commit() as change:
             change.append(BY_SOURCE, kept)
@@ -161,7 +166,7 @@ def expire(
     old = rows.where(F.col("timestamp_hour") < max(now_ms - keep_hours * HOUR_MS, -(2**63)))
     hours = old.groupBy("timestamp_hour").agg(F.collect_set("file").alias("files"))
     expired = 0
-    for files in map(_files, _in_commits(hours, files_per_commit)):
+    for files in file_lots(hours, files_per_commit):
         leaving = store.read_files(layout, files)
         newest = F.max("write_id").alias("write_id")
         with store.commit() as change:

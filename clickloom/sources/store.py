@@ -246,6 +246,10 @@ class Store:
         """The stored values of a table's first partition column, which must be a whole number."""
         return _partitions(self.root / table.name, table)
 
+    def set_aside(self) -> list[str]:
+        """Path patterns of replaced and abandoned files, which may go while no job is writing."""
+        return [f"{self.root}/_history/*/{_REPLACED_FILES}", f"{self.root}/_staging/*"]
+
     def has_commit(self, name: str) -> bool:
         return (self.root / "_history" / name).exists()
 
