@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.models import anomalies, forecast, propensity, recommendations, segments
-from clickloom.sources.tables import activity_events
+from clickloom.models import anomalies, bots, forecast, propensity, recommendations, segments
+from clickloom.sources.tables import activity_events, watched_events
 
 CUTOFF = date(2024, 3, 4)
 
@@ -33,3 +33,14 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each visitor's browsing departs from what is normal."""
     return anomalies.unusual_visitor_scores(activity_events(spark, data_dir))
+
+
+def hidden_link_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each visitor is a bot, as learned from those who followed the hidden link."""
+    return bots.bot_scores(watched_events(spark, data_dir))
+
+
+def bot_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each product's purchases, add-to-carts and page views came from those bots."""
+    events = watched_events(spark, data_dir)
+    return bots.bot_inflation(events, bots.bot_scores(events))

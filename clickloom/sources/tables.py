@@ -18,6 +18,11 @@ def activity_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "activity_events", schemas.EVENTS)
 
 
+def watched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of pages that carry a hidden link."""
+    return _read(spark, data_dir, "watched_events", schemas.EVENTS)
+
+
 def weblog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "weblog_lines", schemas.LOG_LINES)
 
