@@ -106,6 +106,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield held
 
 
+def split_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut so that all rows of a batch agree in `keys`."""
+    for batch in batches:
+        changes = [run_starts(as_objects(batch[key])) for key in keys]
+        firsts = np.flatnonzero(np.any(changes, axis=0))
+        for first, count in zip(firsts, np.diff(firsts, append=batch.num_rows)):
+            yield batch.slice(first, count)
+
+
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress numbers below 2**32. Their bytes are grouped by weight, which compresses better."""
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)

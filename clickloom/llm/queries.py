@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.llm import (
     bpe,
     exact_dedup,
+    exact_search,
     neighbours,
     packing,
     repeats,
@@ -17,9 +18,11 @@ from clickloom.llm import (
     token_files,
     toxicity,
     warc,
+    whitening,
 )
 from clickloom.llm.corpus import read_table
 from clickloom.llm.string_kernel import KernelMachine
+from clickloom.llm.vectors import quantize
 from clickloom.llm.vocabulary import ID, Vocabulary, tokenizer_file
 from clickloom.operators.ranking import running_total
 from clickloom.session import materialize, scratch_folder
@@ -28,6 +31,8 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 WINDOW, PACKED_END_ID, STORED_END_ID = 1024, 0, 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 REPEAT_BYTES = 100
+WHITENING_SCALE, WHITENING_OFFSET, COMPONENTS = 64, 1_000_000, 32
+SEARCH_SCALE = 256
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
@@ -162,3 +167,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantized vector's place on the first 32 principal components, scaled to variance 1."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), WHITENING_SCALE, WHITENING_OFFSET)
+    fitted = whitening.fit(vectors, COMPONENTS)
+    whitened = materialize(fitted.apply(vectors))
+    explained = F.lit(fitted.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+BEST_SCORING_EMBEDDINGS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(256 * entry::DOUBLE) FOR entry IN embedding] AS entries
+    FROM embeddings
+    WHERE len(embedding) = len([entry FOR entry IN embedding IF isfinite(entry)])
+), scored AS (
+    SELECT asked.vec_id AS query_id, found.vec_id,
+           list_inner_product(asked.entries, found.entries)::BIGINT AS score
+    FROM whole AS asked JOIN whole AS found ON asked.vec_id <> found.vec_id
+    WHERE asked.vec_id % 50 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def best_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of each quantized vector whose id is divisible by 50."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), SEARCH_SCALE)
+    return exact_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)

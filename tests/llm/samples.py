@@ -1,6 +1,7 @@
 """Small inputs for the tests. Every text here is made up."""
 
 import random
+from collections.abc import Iterable
 from functools import cache
 
 import duckdb
@@ -41,6 +42,13 @@ ODD_ROWS = [
     (-9, "It's <|endoftext|>  twice\u00a0 spaced,\u2003 e\u0301 ΣΑΣ İ 12.5×. 漢字 \x00 🙂 \r\n end "),
     (2**63 - 1, "\x00" * 250),
 ]
+UNUSABLE_VECTORS = [None, [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple], entry: str = "double") -> DataFrame:
+    clashing = ("cell", "block", "list", "score", "whitened")
+    schema = f"vec_id long, embedding array<{entry}>, " + ", ".join(f"{c} long" for c in clashing)
+    return frame(spark, [(*row, *range(len(clashing))) for row in rows], schema).repartition(3)
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
