@@ -4,8 +4,9 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def session_builder(name: str) -> SparkSession.Builder:
@@ -66,10 +68,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, grouped by application so that it is easy to expire."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables that this thread makes in a block only until the block ends."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        Location(spark, folder).delete()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -81,7 +98,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{scratch_folder(spark, _PACKAGE.name)}.zip")
+    # Executors that join later fetch this file, so it lies outside every scope.
+    target = Location(spark, _application_folder(spark)) / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(target))
     _shipped_to.add(application)
@@ -113,6 +131,13 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return _store_measured(rows, scratch_folder(rows.sparkSession, "step"), measures)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and release every table that was made on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return _store(build(), folder)
+
+
 class Iteration:
     """The state of an iterative job, which takes the room of two passes however many there are."""
 
@@ -121,12 +146,21 @@ class Iteration:
 
     def advance(self, state: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """`materialize_measured`, after which the state of the pass before cannot be read."""
-        folder = Location(state.sparkSession, scratch_folder(state.sparkSession, "pass"))
-        stored = _store_measured(state, str(folder), measures)
+        with self._next_folder(state.sparkSession) as folder:
+            return _store_measured(state, folder, measures)
+
+    def advance_alone(self, spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+        """`materialize_alone`, after which the state of the pass before cannot be read."""
+        with self._next_folder(spark) as folder, scratch_scope(spark):
+            return _store(build(), folder)
+
+    @contextmanager
+    def _next_folder(self, spark: SparkSession) -> Iterator[str]:
+        folder = Location(spark, scratch_folder(spark, "pass"))
+        yield str(folder)
         if self._latest is not None:
             self._latest.delete()
         self._latest = folder
-        return stored
 
 
 @contextmanager

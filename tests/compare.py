@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickloom.session import shared_folder
+
 TABLES = (
     "activity_events",
     "weblog_lines",
@@ -80,3 +83,15 @@ def data_files(folder: Path) -> set[Path]:
     """The files that a reader of the folder sees, relative to it."""
     found = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
     return {path for path in found if not any(part[0] in "_." for part in path.parts)}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The Parquet files that the session has in the shared folder."""
+    return set(Path(urlsplit(shared_folder(spark)).path).rglob("*.parquet"))
