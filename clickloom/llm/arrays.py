@@ -4,7 +4,7 @@ A column of byte strings is handled as `data`, all its bytes, and `bounds`, wher
 starts, followed by where the last one ends.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,29 @@ def run_starts(keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def best_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The first place of the largest value in each run of equal `groups`."""
+    firsts = np.flatnonzero(run_starts(groups))
+    largest = np.repeat(np.maximum.reduceat(values, firsts), np.diff(firsts, append=len(groups)))
+    places = np.flatnonzero(values == largest)
+    return places[run_starts(groups[places])]
+
+
+def marks(size: int, positions: np.ndarray) -> np.ndarray:
+    marked = np.zeros(size, bool)
+    marked[positions] = True
+    return marked
+
+
+def stretches(marked: np.ndarray, breaks: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest runs of true values that reach across no break."""
+    begins = np.append(run_starts(marked), True)
+    begins.put(breaks, True)
+    edges = np.flatnonzero(begins)
+    inside = marked[edges[:-1]]
+    return edges[:-1][inside], edges[1:][inside]
+
+
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """`data` and `bounds` of a string or binary column. A null has no bytes."""
     if isinstance(column, pa.ChunkedArray):
@@ -115,6 +138,26 @@ def split_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
             yield batch.slice(first, count)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """Wide rows one at a time, without copying their values."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield {name: batch[name][row] for name in batch.schema.names}
+
+
+def pack_rows(batch: pa.RecordBatch) -> bytes:
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return packed.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: pa.Buffer) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed, options=options).read_next_batch()
+
+
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Compress numbers below 2**32. Their bytes are grouped by weight, which compresses better."""
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.operators.selection import Selection
 from clickloom.operators.skew import Lookup
 from clickloom.session import ship_package
 from clickloom.sources.tables import table_path
@@ -48,15 +49,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     repeated = Lookup.of(rows.select(key).groupBy(key).count().where("count > 1").select(key))
     if repeated.rows == 0:
         return rows
-    place = unused_name(rows, "place")
+    place, selection = unused_name(rows, "place"), Selection.of(rows, repeated)
     greatest_first = Window.partitionBy(key).orderBy(F.col(content).desc_nulls_last())
-    chosen = (
-        repeated.join(rows, [key], "semi")
-        .withColumn(place, F.row_number().over(greatest_first))
-        .where(F.col(place) == 1)
-    )
-    others = repeated.join(rows, [key], "anti")
-    return others.select(columns_of(rows)).union(chosen.select(columns_of(rows)))
+    placed = selection.marked().withColumn(place, F.row_number().over(greatest_first))
+    return selection.unmarked().union(placed.where(F.col(place) == 1).drop(place))
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -68,6 +64,5 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, one row per id, whose `doc_id` is not in `dropped`."""
-    kept = Lookup.of(dropped.select("doc_id")).join(one_row_per_id(docs), ["doc_id"], "anti")
-    return kept.select(columns_of(docs))
+    """The documents, one row per id, whose `doc_id` is not in `dropped`. No text is shuffled."""
+    return Selection.of(one_row_per_id(docs), Lookup.of(dropped.select("doc_id"))).unmarked()

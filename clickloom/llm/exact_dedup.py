@@ -1,7 +1,8 @@
 """Exact duplicates, found by exchanging fingerprints and confirmed by comparing bytes.
 
-Most texts are unique, and `fingerprint_exchange` proves that without moving them. Only the
-suspects are grouped by their whole text, so no hash decides that two texts are equal.
+Most texts are unique, and `fingerprint_exchange` proves that without moving them. Bitmaps pick the
+suspects out as the documents are read again, and only those are shuffled, however many they are.
+They are grouped by their whole text, so no hash decides that two texts are equal.
 """
 
 import hashlib
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from clickloom.llm import arrays
 from clickloom.llm.corpus import Batches, map_batches, texts, without
 from clickloom.llm.fingerprint_exchange import Exchange
-from clickloom.llm.staging import Staging, block_id, temporary_staging
-from clickloom.operators.skew import join_lookup
-from clickloom.session import materialize
+from clickloom.llm.staging import Staging, block_id
+from clickloom.operators.selection import Selection
+from clickloom.operators.skew import Lookup, join_lookup
+from clickloom.session import materialize_alone
 
 _DOCUMENTS_PER_BLOCK = 100_000
 _BLOCKS = "block long, doc_ids array<long>, digests array<string>, fingerprints array<long>"
@@ -49,18 +51,15 @@ def _fingerprint(batches: Batches) -> Batches:
 
 
 def _mark_suspects(exchange: Exchange, batches: Batches) -> Batches:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            fingerprints = batch["fingerprints"][row].values.to_numpy()
-            _, value_of, copies = np.unique(fingerprints, return_inverse=True, return_counts=True)
-            elsewhere = exchange.shared(fingerprints, batch["replies"][row])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_ids"][row].values,
-                    "text_sha256": batch["digests"][row].values,
-                    "suspect": elsewhere | (copies[value_of] > 1),
-                }
-            )
+    for block in arrays.rows_of(batches):
+        fingerprints = block["fingerprints"].values.to_numpy()
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_ids"].values,
+                "text_sha256": block["digests"].values,
+                "suspect": exchange.repeated(fingerprints, block["replies"]),
+            }
+        )
 
 
 def _exchange_fingerprints(corpus: DataFrame, staging: Staging) -> DataFrame:
@@ -72,8 +71,8 @@ def _exchange_fingerprints(corpus: DataFrame, staging: Staging) -> DataFrame:
 
 
 def _compare_suspects(corpus: DataFrame, marked: DataFrame, staging: Staging) -> DataFrame:
-    suspect_ids = marked.where("suspect").select("doc_id")
-    suspects = staging.store(join_lookup(corpus, suspect_ids, ["doc_id"], "semi"))
+    suspect_ids = Lookup.of(marked.where("suspect").select("doc_id"))
+    suspects = staging.store(Selection.of(corpus, suspect_ids).marked())
     groups = suspects.groupBy("text").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -95,10 +94,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     equal texts the one with the largest `doc_id` is kept. Null and repeated ids and other columns
     are treated as `corpus` describes, and an empty table gives no rows.
     """
-    corpus = texts(docs)
-    with temporary_staging(docs.sparkSession, "exact-dedup") as staging:
-        marked = _exchange_fingerprints(corpus, staging)
-        return materialize(_compare_suspects(corpus, marked, staging))
+
+    def find() -> DataFrame:
+        corpus, staging = texts(docs), Staging(docs.sparkSession, "exact-dedup")
+        return _compare_suspects(corpus, _exchange_fingerprints(corpus, staging), staging)
+
+    return materialize_alone(docs.sparkSession, find)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ problems", 2013. A block sorts its fingerprints and sends each owner those of th
 Golomb-coded gaps. The owner replies with a bitmap that marks those it also got from another block.
 
 Fingerprints are shortened so that about one in a thousand is marked by chance; none that is shared
-is ever missed. A block sends a value once, however often it has it, so copies cause no skew.
+is ever missed. A block sends a value once, however often it has it, and an owner lets go of a
+packet as soon as all its values are known to be shared. So copies cause no skew and fill no memory.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -30,6 +33,7 @@ _REPLIES = "block long, owner long, count long, bitmap binary"
 class Exchange:
     bits: int
     owners: int
+    room: int = 2 * _FINGERPRINTS_PER_OWNER
 
     @classmethod
     def sized_for(cls, blocks: DataFrame, fingerprints: int) -> Self:
@@ -69,38 +73,53 @@ class Exchange:
         by_owner = packets.repartition(self.owners, "owner").sortWithinPartitions("owner")
         replies = F.sort_array(F.collect_list(F.struct("owner", "count", "bitmap")))
         return (
-            map_batches(by_owner, _reply, _REPLIES)
+            map_batches(by_owner, partial(_reply, self.room), _REPLIES)
             .repartition(shuffle_partitions(blocks.sparkSession), "block")
             .groupBy("block")
             .agg(replies.alias("replies"))
         )
 
-    def shared(self, fingerprints: np.ndarray, replies: pa.ListScalar) -> np.ndarray:
-        """For each of a block's fingerprints, whether another block may have it too."""
+    def repeated(self, fingerprints: np.ndarray, replies: pa.ListScalar) -> np.ndarray:
+        """For each of a block's fingerprints, whether it may occur again, there or elsewhere."""
         if len(fingerprints) == 0:
             return np.zeros(0, bool)
         data, bounds = arrays.bytes_of(replies.values.field("bitmap"))
         counts = replies.values.field("count").to_numpy()
-        marked = np.unpackbits(data).view(bool)[arrays.spans(8 * bounds[:-1], counts)]
-        return marked[np.unique(self.shorten(fingerprints), return_inverse=True)[1]]
-
-
-def _reply(batches: Batches) -> Batches:
-    for batch in arrays.whole_groups(batches, "owner"):
-        firsts = np.flatnonzero(arrays.run_starts(batch["owner"].to_numpy()))
-        for first, count in zip(firsts, np.diff(firsts, append=batch.num_rows)):
-            yield _bitmaps(batch.slice(first, count))
-
-
-def _bitmaps(packets: pa.RecordBatch) -> pa.RecordBatch:
-    """One owner's replies to all its packets."""
+        elsewhere = np.unpackbits(data).view(bool)[arrays.spans(8 * bounds[:-1], counts)]
+        values = self.shorten(fingerprints)
+        _, value_of, copies = np.unique(values, return_inverse=True, return_counts=True)
+        return (elsewhere | (copies > 1))[value_of]
+
+
+def _reply(room: int, batches: Batches) -> Batches:
+    """Whenever an owner holds over `room` values, it answers the packets that are settled."""
+    pieces = arrays.split_groups(batches, "owner")
+    for _, owned in groupby(pieces, lambda piece: piece["owner"][0].as_py()):
+        waiting, held, limit, shared = [], 0, room, np.empty(0, np.int64)
+        for piece in owned:
+            waiting.append(piece)
+            if (held := held + piece["count"].sum().as_py()) > limit:
+                packets = pa.concat_batches(waiting)
+                replies, settled, shared = _bitmaps(packets, shared)
+                yield replies.filter(settled)
+                waiting = [packets.filter(~settled)]
+                held = waiting[0]["count"].sum().as_py() or 0
+                limit = max(limit, 2 * held)
+        if held:
+            yield _bitmaps(pa.concat_batches(waiting), shared)[0]
+
+
+def _bitmaps(packets: pa.RecordBatch, shared: np.ndarray) -> tuple:
+    """Replies to an owner's packets, which of them mark every value, and the values now shared."""
     counts = packets["count"].to_numpy()
     gaps = golomb.decode(*arrays.bytes_of(packets["code"]), counts, packets["bits"].to_numpy())
-    sums = arrays.bounds_of(gaps)
-    values = sums[1:] - np.repeat(sums[arrays.bounds_of(counts)[:-1]], counts)
-    _, value_of, senders = np.unique(values, return_inverse=True, return_counts=True)
+    sums, firsts = arrays.bounds_of(gaps), arrays.bounds_of(counts)[:-1]
+    values = np.append(sums[1:] - np.repeat(sums[firsts], counts), shared)
+    distinct, value_of, senders = np.unique(values, return_inverse=True, return_counts=True)
+    is_shared = senders[value_of[: len(gaps)]] > 1
     bounds = arrays.bounds_of((counts + 7) // 8)
     marks = np.zeros(8 * bounds[-1], bool)
-    marks[arrays.spans(8 * bounds[:-1], counts)] = senders[value_of] > 1
+    marks[arrays.spans(8 * bounds[:-1], counts)] = is_shared
     bitmaps = arrays.binary_column(np.packbits(marks), bounds)
-    return packets.select(["block", "owner", "count"]).append_column("bitmap", bitmaps)
+    replies = packets.select(["block", "owner", "count"]).append_column("bitmap", bitmaps)
+    return replies, np.logical_and.reduceat(is_shared, firsts), distinct[senders > 1]

@@ -6,25 +6,34 @@ consecutive strings with one anchor, so it costs far fewer bytes than its string
 """
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
 from clickloom.llm.arrays import run_starts, spans
 
-# The strings of a passage are marked by the bits of one 64-bit number.
-MAX_STRINGS = 62
+MAX_STRINGS = 64
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=2)
+class Passages(NamedTuple):
+    """Where each passage starts, how many strings it has, their anchor, and a hash of its text."""
+
+    starts: np.ndarray
+    counts: np.ndarray
+    anchors: np.ndarray
+    contents: np.ndarray
+
+
+@lru_cache(maxsize=4)
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
 def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the `length` bytes at each position where that many are left."""
-    room = 1 << len(data).bit_length()
+    room = 1 << (len(data) - 1).bit_length()
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * _powers(_BASE, room)[: len(data)], out=sums[1:])
     hashes = sums[length:] - sums[:-length]
@@ -38,14 +47,15 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut(data: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The start, number of strings and anchor of passages that hold the `wanted` positions."""
+def cut(data: np.ndarray, wanted: np.ndarray, length: int) -> Passages:
+    """Passages that hold the strings of `length` bytes at the `wanted` positions."""
     if not wanted.any():
-        return (np.empty(0, np.int64),) * 3
-    anchor_length = (length + 1) // 2
-    anchors, covered = rolling_hashes(data, anchor_length), anchor_length
+        return Passages(*[np.empty(0, np.int64)] * 4)
+    half = (length + 1) // 2
+    anchors = hashes = rolling_hashes(data, half)
+    covered = half
     while covered < length:
-        step = min(covered - anchor_length + 1, length - covered)
+        step = min(covered - half + 1, length - covered)
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
     wanted = wanted[: len(anchors)]
     edges = np.flatnonzero(run_starts(anchors) | run_starts(wanted))
@@ -54,11 +64,9 @@ def cut(data: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.ndarray,
     parts = -(-counts // MAX_STRINGS)
     ends = np.repeat(starts + counts, parts)
     starts = np.repeat(starts, parts) + MAX_STRINGS * spans(np.zeros_like(parts), parts)
+    counts = np.minimum(ends - starts, MAX_STRINGS)
+    contents = np.zeros(len(starts), np.uint64)
+    for string in (starts, starts + counts - 1):
+        contents = _mixed(_mixed(contents + hashes[string]) + hashes[string + length - half])
     # A minimum is small by nature; mixing spreads the anchors evenly again.
-    return starts, np.minimum(ends - starts, MAX_STRINGS), _mixed(anchors[starts]).view(np.int64)
-
-
-def marked_positions(starts: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and the position of each string that the passages' masks mark."""
-    bits = np.flatnonzero(np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little"))
-    return bits >> 6, starts[bits >> 6] + (bits & 63)
+    return Passages(starts, counts, _mixed(anchors[starts]).view(np.int64), contents.view(np.int64))

@@ -1,350 +1,272 @@
 """Removing every byte that lies in a string of a given length which also starts earlier.
 
-1. The corpus is cut into shards. A suffix array and its common prefixes find the strings that
-   repeat within a shard, which leaves one occurrence per string and shard.
-2. Those are cut into `passages`. An exchange of their anchors shows which passages can have a
-   string in common with another shard; the others are settled.
-3. The rest are dealt out by anchor, identical ones only once. There, runs of them are put in suffix
-   order and merged, earliest run first, by binary search in the strings seen so far.
-4. Each shard hears which of its strings were the first in the corpus, and removes the others.
+1. The documents are stored in blocks, and cut into `passages`. An exchange of the passages' anchors
+   shows which of them can have a string in common with another block.
+2. Each shard of a block gets a suffix array. Its common prefixes find the strings that repeat in
+   the shard. Of the other suffixes, those in suspect passages go on, in the array's order.
+3. `suffix_merge` merges these arrays of all shards by binary search, and reports the later of equal
+   strings to their blocks.
+4. Each block cuts its own documents, so whole texts are never shuffled.
 
 Hashes only route strings. Whether two are equal is always decided on their bytes.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickloom.llm import arrays, passages, suffix_arrays
-from clickloom.llm.corpus import (
-    Batches,
-    columns_of,
-    map_batches,
-    one_row_per_id,
-    texts,
-    unused_name,
-)
+from clickloom.llm import arrays, passages, suffix_arrays, suffix_merge
+from clickloom.llm.corpus import Batches, columns_of, map_batches, one_row_per_id, texts
 from clickloom.llm.fingerprint_exchange import Exchange
 from clickloom.llm.staging import Staging, block_id, temporary_staging
-from clickloom.operators.skew import Lookup, join_lookup
-from clickloom.session import materialize
-
-SHARD_BYTES = 1 << 20
-POOL_SIZE = 4096
-
-_SHARDS = """block long, doc_ids array<long>, offsets array<long>, bounds array<long>, text binary,
-             repeats binary, gaps binary, counts binary, fingerprints array<long>"""
-_SUSPECTS = "anchor long, passage binary, doc_id long, start long, block long, at long"
-_SHARES = f"{_SUSPECTS}, mask long"
-_SPANS = "doc_id long, start long, end long"
-
-
-def _slices(length: int, shard_bytes: int, batches: Batches) -> Batches:
-    """Texts in slices that fit a shard. They overlap, so that each string is in exactly one."""
-    step = shard_bytes - length + 1
-    for block in arrays.blocks_of(batches, "text", 4 * shard_bytes):
-        data, bounds = arrays.bytes_of(block["text"])
-        sizes = np.diff(bounds)
-        counts = np.maximum(-(-(sizes - length + 1) // step), 0)
-        doc = np.repeat(np.arange(len(sizes)), counts)
-        offsets = step * arrays.spans(np.zeros_like(counts), counts)
-        ends = bounds[doc] + np.minimum(offsets + shard_bytes, sizes[doc])
-        pieces = [data[start:end].tobytes() for start, end in zip(bounds[doc] + offsets, ends)]
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"].take(doc),
-                "offset": offsets,
-                "text": pa.array(pieces, pa.binary()),
-            }
-        )
+from clickloom.llm.suffix_merge import Merge
+from clickloom.session import shuffle_partitions
 
+SHARD_BYTES = 1 << 19
+POOL_SIZE = 1 << 17
 
-def _marks(size: int, positions: np.ndarray) -> np.ndarray:
-    marks = np.zeros(size, bool)
-    marks[positions] = True
-    return marks
+_SHARDS_PER_BLOCK = 16
+_SAMPLED_PER_POOL = 512
+_CROWDED_SHARE_OF_POOL = 1 / 16
+# Bounds what is broadcast. Any further crowded anchors are merged exactly too, only less evenly.
+_MOST_CROWDED = 1 << 20
 
+_BLOCKS = """block long, documents binary, gaps binary, counts binary, fingerprints array<long>,
+             sampled array<long>, contents array<long>"""
+_CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
-def _index_shards(length: int, shard_bytes: int, batches: Batches) -> Batches:
-    shards = arrays.blocks_of(_slices(length, shard_bytes, batches), "text", shard_bytes)
-    for number, shard in enumerate(shards):
-        shard = shard.sort_by([("doc_id", "ascending"), ("offset", "ascending")])
-        data, bounds = arrays.bytes_of(shard["text"])
-        overhanging = arrays.spans(bounds[1:] - length + 1, np.full(shard.num_rows, length - 1))
-        whole = ~_marks(len(data), overhanging)
-        firsts = _marks(len(data), suffix_arrays.first_occurrences(data, whole, length))
-        starts, counts, anchors = passages.cut(data, firsts, length)
+
+def _shards(text: pa.Array, length: int, step: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard's place in the block, its bytes, and where a string of one document starts.
+
+    Shards overlap, so that each string starts and ends in exactly one.
+    """
+    data, bounds = arrays.bytes_of(text)
+    tails = np.minimum(np.diff(bounds), length - 1)
+    whole = ~arrays.marks(len(data), arrays.spans(bounds[1:] - tails, tails))
+    for first in range(0, len(data), step):
+        shard = data[first : first + step + length - 1]
+        starts = whole[first : first + step]
+        yield first, shard, np.pad(starts, (0, len(shard) - len(starts)))
+
+
+def _cut_blocks(length: int, step: int, one_in: int, batches: Batches) -> Batches:
+    for number, block in enumerate(arrays.blocks_of(batches, "text", _SHARDS_PER_BLOCK * step)):
+        block, found = block.sort_by("doc_id"), [np.empty((4, 0), np.int64)]
+        for first, data, whole in _shards(block["text"], length, step):
+            own = passages.cut(data, whole, length)
+            found.append(np.array(own._replace(starts=first + own.starts)))
+        starts, counts, anchors, contents = np.hstack(found)
+        sampled = np.flatnonzero((contents >> 32) % one_in == 0)
         yield pa.record_batch(
             {
                 "block": [block_id(number)],
-                "doc_ids": [shard["doc_id"].to_numpy()],
-                "offsets": [shard["offset"].to_numpy()],
-                "bounds": [bounds],
-                "text": [zstandard.compress(data, 1)],
-                "repeats": [zstandard.compress(np.packbits(whole & ~firsts), 1)],
-                "gaps": [arrays.pack_numbers(np.diff(starts, prepend=0))],
+                "documents": [arrays.pack_rows(block)],
+                "gaps": [arrays.pack_numbers(np.diff(starts + counts, prepend=0) - counts)],
                 "counts": [arrays.pack_numbers(counts)],
                 "fingerprints": [anchors],
+                "sampled": [sampled],
+                "contents": [contents[sampled]],
             }
         )
 
 
-class _Shard:
-    """A stored shard with its suspects: the passages whose anchor another shard has too."""
-
-    def __init__(self, batch: pa.RecordBatch, row: int, exchange: Exchange):
-        self.fields = {name: batch[name][row] for name in batch.schema.names}
-        self.bounds = self.array("bounds")
-        anchors = self.array("fingerprints")
-        suspect = exchange.shared(anchors, self.fields["replies"])
-        self.anchors = anchors[suspect]
-        self.starts = np.cumsum(arrays.unpack_numbers(self.fields["gaps"].as_py()))[suspect]
-        self.counts = arrays.unpack_numbers(self.fields["counts"].as_py())[suspect]
-
-    def array(self, name: str) -> np.ndarray:
-        return self.fields[name].values.to_numpy()
-
-    def unpacked(self, name: str) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(self.fields[name].as_py()), np.uint8)
-
-    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The document of each position in the shard, and the position in that document."""
-        at = np.searchsorted(self.bounds, positions, "right") - 1
-        return self.array("doc_ids")[at], self.array("offsets")[at] + positions - self.bounds[at]
-
-
-def _suspects(length: int, exchange: Exchange, batches: Batches) -> Batches:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            shard = _Shard(batch, row, exchange)
-            sizes = shard.counts + length - 1
-            data = shard.unpacked("text")[arrays.spans(shard.starts, sizes)]
-            doc_ids, starts = shard.locate(shard.starts)
-            yield pa.record_batch(
-                {
-                    "anchor": shard.anchors,
-                    "passage": arrays.binary_column(data, arrays.bounds_of(sizes)),
-                    "doc_id": doc_ids,
-                    "start": starts,
-                    "block": np.full(len(sizes), shard.fields["block"].as_py()),
-                    "at": shard.starts,
-                }
-            )
-
-
-def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    """The first of identical passages; all strings of the others are repeats."""
-    # One number, unlike a struct, lets Spark aggregate by hashing.
-    place = F.col("doc_id").cast("decimal(20)") * (1 << 32) + F.col("start")
-    address = [F.min_by(name, place).alias(name) for name in ("doc_id", "start", "block", "at")]
-    return rows.groupBy(*keys).agg(*address)
-
-
-def _share_out(length: int, batches: Batches) -> Batches:
-    """Split the strings of crowded anchors `ways` ways, by their own hash.
-
-    A share is the part of a passage that holds its strings, with a mask that marks them.
-    """
-    for batch in arrays.blocks_of(batches, "passage", SHARD_BYTES):
-        data, bounds = arrays.bytes_of(batch["passage"])
-        counts = np.diff(bounds) - length + 1
-        positions = arrays.spans(bounds[:-1], counts)
-        rows = np.repeat(np.arange(len(counts)), counts)
-        hashes = (passages.rolling_hashes(data, length)[positions] >> np.uint64(32)).view(np.int64)
-        way = hashes % batch["ways"].to_numpy()[rows]
-        order = np.lexsort((way, rows))
-        rows, way, positions = rows[order], way[order], positions[order]
-        firsts = np.flatnonzero(arrays.run_starts(rows) | arrays.run_starts(way))
-        starts, strings = positions[firsts], np.diff(firsts, append=len(rows))
-        sizes = np.maximum.reduceat(positions, firsts) - starts + length
-        whole, skipped = batch.take(rows[firsts]), starts - bounds[rows[firsts]]
-        text = data[arrays.spans(starts, sizes)]
-        yield pa.record_batch(
-            {
-                "anchor": whole["anchor"].to_numpy() + way[firsts],
-                "passage": arrays.binary_column(text, arrays.bounds_of(sizes)),
-                "doc_id": whole["doc_id"],
-                "start": whole["start"].to_numpy() + skipped,
-                "block": whole["block"],
-                "at": whole["at"].to_numpy() + skipped,
-                "mask": np.add.reduceat(1 << (positions - np.repeat(starts, strings)), firsts),
-            }
-        )
+def _suspects(block: dict, exchange: Exchange) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of a block's passages, and which of them another passage may have too."""
+    anchors = block["fingerprints"].values.to_numpy()
+    return anchors, exchange.repeated(anchors, block["replies"])
 
 
-def _merge_pool(pool: pa.RecordBatch, length: int, run_bytes: int) -> np.ndarray:
-    """Masks of the strings that no earlier passage has, for passages in corpus order."""
-    data, bounds = arrays.bytes_of(pool["passage"])
-    strings = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=1)
-    wanted = _marks(len(data), passages.marked_positions(bounds, pool["mask"].to_numpy())[1])
-    seen, masks = strings[:0], np.zeros(pool.num_rows, np.int64)
-    for first, last in arrays.cut_points(bounds, run_bytes):
-        run = slice(bounds[first], bounds[last])
-        found = run.start + suffix_arrays.first_occurrences(data[run], wanted[run], length)
-        sorted_run = strings[found]
-        places = np.searchsorted(seen, sorted_run)
-        new = seen.take(places, mode="clip") != sorted_run if len(seen) else slice(None)
-        if last < pool.num_rows:
-            seen = np.insert(seen, places[new], sorted_run[new])
-        survivors = np.sort(found[new])
-        rows = np.searchsorted(bounds, survivors, "right") - 1
-        np.bitwise_or.at(masks, rows, 1 << (survivors - bounds[rows]))
-    return masks
-
-
-def _merge(length: int, run_bytes: int, pool_size: int, batches: Batches) -> Batches:
-    for batch in arrays.whole_groups(batches, "anchor"):
-        starts = np.flatnonzero(arrays.run_starts(batch["anchor"].to_numpy()))
-        sizes = np.diff(starts, append=len(batch))
-        # Its shard has removed the repeats within a passage, so one without rivals is settled.
-        yield batch.take(starts[sizes == 1]).select(["block", "at", "mask"])
-        starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-        for first, last in arrays.cut_points(arrays.bounds_of(sizes), pool_size):
-            pool = batch.take(arrays.spans(starts[first:last], sizes[first:last]))
-            pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-            masks = _merge_pool(pool, length, run_bytes)
-            merged = pool.select(["block", "at"]).append_column("mask", pa.array(masks))
-            yield merged.filter(masks != 0)
-
-
-def _first_in_corpus(
-    suspects: DataFrame, length: int, shard_bytes: int, pool_size: int, staging: Staging
-) -> DataFrame:
-    """Per `block`, the `survivors`: where passages start, and masks of their first strings."""
-    distinct = staging.store(_earliest(suspects, "anchor", "passage"))
-    crowded = Lookup.of(
-        distinct.groupBy("anchor")
-        .agg(F.ceil(F.count("*") / pool_size).alias("ways"))
-        .where("ways > 1")
-    )
-    every_string = F.expr(f"shiftleft(1L, octet_length(passage) - {length - 1}) - 1")
-    candidates = crowded.join(distinct, ["anchor"], "anti").withColumn("mask", every_string)
-    if crowded.rows:
-        shares = map_batches(
-            crowded.join(distinct, ["anchor"]), partial(_share_out, length), _SHARES
-        )
-        candidates = candidates.unionByName(_earliest(shares, "anchor", "passage", "mask"))
-    by_anchor = candidates.repartition("anchor").sortWithinPartitions("anchor")
-    merge = partial(_merge, length, shard_bytes // 4, pool_size)
-    survivors = map_batches(by_anchor, merge, "block long, at long, mask long")
-    return survivors.groupBy("block").agg(F.collect_list(F.struct("at", "mask")).alias("survivors"))
-
-
-def _repeated(length: int, exchange: Exchange, batches: Batches) -> Batches:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            shard = _Shard(batch, row, exchange)
-            repeated = np.unpackbits(shard.unpacked("repeats")).view(bool)
-            repeated[arrays.spans(shard.starts, shard.counts)] = True
-            if (survivors := shard.fields["survivors"].values) is not None:
-                at, masks = (survivors.field(name).to_numpy() for name in ("at", "mask"))
-                repeated[passages.marked_positions(at, masks)[1]] = False
-            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-            doc_ids, starts = shard.locate(edges[::2])
-            ends = starts + edges[1::2] - edges[::2] + length - 1
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends})
-
-
-def repeated_spans(
-    docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_BYTES, pool_size: int = POOL_SIZE
-) -> DataFrame:
-    """`doc_id`, `start` and `end` of byte ranges, which may overlap, that repeat earlier text.
+def _sample_suspects(exchange: Exchange, batches: Batches) -> Batches:
+    for block in arrays.rows_of(batches):
+        anchors, suspect = _suspects(block, exchange)
+        sampled = block["sampled"].values.to_numpy()
+        sample = pa.record_batch({"anchor": anchors[sampled], "content": block["contents"].values})
+        yield sample.filter(suspect[sampled])
+
 
-    They cover every string of `length` UTF-8 bytes that also starts in a document with a smaller
-    id, or earlier in the same one. Strings never cross documents. `shard_bytes` and `pool_size`
-    (passages merged at once) bound a task's memory and do not change the result.
+def _plan_ranges(sample: DataFrame, one_in: int, pool_size: int) -> tuple[int, np.ndarray]:
+    """How many ranges give each about a pool of distinct passages, and the crowded anchors.
+
+    The strings of a crowded anchor are routed one by one, by a hash of their own.
+    """
+    per_anchor = sample.groupBy("anchor").agg((F.count("*") * one_in).alias("passages"))
+    is_crowded = F.col("passages") > max(_CROWDED_SHARE_OF_POOL * pool_size, 2)
+    sent = F.col("passages") * F.when(is_crowded, passages.MAX_STRINGS // 2).otherwise(1)
+    total = per_anchor.agg(F.sum(sent)).first()[0] or 1
+    tasks = shuffle_partitions(sample.sparkSession)
+    crowded = per_anchor.where(is_crowded).orderBy(F.desc("passages")).limit(_MOST_CROWDED)
+    return tasks * ceil(total / pool_size / tasks), crowded.toArrow()["anchor"].to_numpy()
+
+
+def _sorted_run(
+    data: np.ndarray, order: np.ndarray, suspects: np.ndarray, length: int
+) -> dict[str, pa.Array | np.ndarray]:
+    """The suffixes in `order` that lie in suspect passages, as columns for `suffix_merge`.
+
+    `suspects` has a row each for the passages' starts, counts, anchors and whether they are
+    crowded. Passages are cut where a suffix is missing, and come by their first suffix.
     """
+    starts, counts, anchors, crowded = suspects
+    passage_of = np.full(len(data), -1, np.int32)
+    passage_of[arrays.spans(starts, counts)] = np.repeat(np.arange(len(starts)), counts)
+    order = order[passage_of.take(order) >= 0]
+    rank = np.full(len(data), -1, np.int32)
+    rank[order] = np.arange(len(order))
+    strings = np.flatnonzero(rank >= 0)
+    passage = passage_of[strings]
+    begins = arrays.run_starts(strings - np.arange(len(strings)) + passage) | (crowded[passage] > 0)
+    firsts = np.flatnonzero(begins)
+    by_suffix = np.argsort(rank[strings[firsts]])
+    counts, firsts = np.diff(firsts, append=len(strings))[by_suffix], firsts[by_suffix]
+    starts, anchors, alone = strings[firsts], anchors[passage[firsts]], crowded[passage[firsts]] > 0
+    if alone.any():
+        anchors[alone] = passages.rolling_hashes(data, length)[starts[alone]].view(np.int64)
+    sizes = counts + length - 1
+    return {
+        "text": arrays.binary_column(data[arrays.spans(starts, sizes)], arrays.bounds_of(sizes)),
+        "ranks": arrays.list_column(rank[arrays.spans(starts, counts)], arrays.bounds_of(counts)),
+        "anchor": anchors,
+        "at": starts,
+    }
+
+
+def _sort_block(block: dict, merge: Merge, exchange: Exchange, crowded: np.ndarray) -> Batches:
+    """Packets with the repeats inside each shard of a block, and with the shards' sorted runs."""
+    number, documents = block["block"].as_py(), arrays.unpack_rows(block["documents"].as_buffer())
+    gaps, counts = (arrays.unpack_numbers(block[name].as_py()) for name in ("gaps", "counts"))
+    anchors, suspect = _suspects(block, exchange)
+    suspects = np.array([np.cumsum(gaps + counts) - counts, counts, anchors])[:, suspect]
+    suspects = np.vstack((suspects, np.isin(suspects[2], crowded)))
+    bounds, runs = arrays.bytes_of(documents["text"])[1], []
+    for first, data, whole in _shards(documents["text"], merge.length, merge.step):
+        order = suffix_arrays.first_occurrences(data, whole, merge.length)
+        starts, ends = arrays.stretches(whole & ~arrays.marks(len(data), order))
+        blocks = np.full(len(starts), number)
+        yield merge.forward(suffix_merge.report(blocks, first + starts, ends - starts))
+
+        own = suspects[:, slice(*np.searchsorted(suspects[0], [first, first + merge.step]))]
+        run = _sorted_run(data, order, own - [[first], [0], [0], [0]], merge.length)
+        run["at"] += first
+        run["doc_id"] = documents["doc_id"].take(np.searchsorted(bounds, run["at"], "right") - 1)
+        if len(run["at"]):
+            runs.append(pa.record_batch({**run, "block": np.full(len(run["at"]), number)}))
+        if sum(map(len, runs)) > merge.pool_size:
+            yield from merge.send(runs)
+            runs = []
+    if runs:
+        yield from merge.send(runs)
+
+
+def _sort_blocks(merge: Merge, exchange: Exchange, crowded: Broadcast, batches: Batches) -> Batches:
+    for block in arrays.rows_of(batches):
+        yield from _sort_block(block, merge, exchange, crowded.value)
+
+
+def _blocks_with_repeats(
+    rows: DataFrame, length: int, shard_bytes: int = SHARD_BYTES, pool_size: int = POOL_SIZE
+) -> DataFrame:
+    """The stored `documents` of each block, and the reports of its `repeats` if there are any."""
     if not 2 <= length <= shard_bytes <= suffix_arrays.MAX_BYTES:
         raise ValueError(f"need 2 <= length <= shard_bytes <= {suffix_arrays.MAX_BYTES}")
-    with temporary_staging(docs.sparkSession, "repeats") as staging:
-        indexed = map_batches(texts(docs), partial(_index_shards, length, shard_bytes), _SHARDS)
-        shards = staging.store_bucketed(indexed, "block")
-        anchors = shards.agg(F.sum(F.size("fingerprints"))).first()[0] or 0
-        exchange = Exchange.sized_for(shards, anchors)
-        answered = shards.join(staging.store(exchange.run(shards)).hint("merge"), "block")
-        suspects = map_batches(
-            answered.drop("repeats"), partial(_suspects, length, exchange), _SUSPECTS
+    spark, results = rows.sparkSession, Staging(rows.sparkSession, "repeats")
+    step, one_in = shard_bytes - length + 1, ceil(pool_size / _SAMPLED_PER_POOL)
+    cut = map_batches(rows, partial(_cut_blocks, length, step, one_in), _BLOCKS)
+    blocks = results.store_bucketed(cut, "block")
+    exchange = Exchange.sized_for(blocks, blocks.agg(F.sum(F.size("fingerprints"))).first()[0] or 0)
+    with temporary_staging(spark, "anchors") as staging:
+        answered = blocks.join(staging.store(exchange.run(blocks)).hint("merge"), "block", "left")
+        sampled = map_batches(
+            answered.drop("documents", "gaps", "counts"),
+            partial(_sample_suspects, exchange),
+            "anchor long, content long",
         )
-        survivors = _first_in_corpus(suspects, length, shard_bytes, pool_size, staging)
-        settled = answered.drop("text").join(survivors.hint("merge"), "block", "left")
-        return materialize(map_batches(settled, partial(_repeated, length, exchange), _SPANS))
-
-
-def _spans_per_document(docs: DataFrame, length: int, name: str, **limits: int) -> DataFrame:
-    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return repeated_spans(docs, length, **limits).groupBy("doc_id").agg(spans.alias(name))
-
-
-def _cut_out(text: bytes, spans: pa.ListScalar) -> tuple[list[bytes], list[dict]]:
-    """The pieces that stay, and the maximal ranges that go."""
-    pieces, removed, done = [], [], 0
-    for span in spans.as_py() or []:
-        if removed and span["start"] <= done:
-            removed[-1]["end"] = done = max(done, span["end"])
-        else:
-            pieces.append(text[done : span["start"]])
-            removed.append(span)
-            done = span["end"]
-    return [*pieces, text[done:]], removed
-
-
-def _remove(batches: Batches) -> Batches:
-    span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for batch in arrays.blocks_of(batches, "text", 4 * SHARD_BYTES):
-        results = [
-            _cut_out(text.as_py(), spans) for text, spans in zip(batch["text"], batch["spans"])
-        ]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": np.diff(arrays.bytes_of(batch["text"])[1]),
-                "spans": pa.array([removed for _, removed in results], span_type),
-                "kept": pa.array([b"".join(pieces) for pieces, _ in results], pa.binary()),
-            }
+        ranges, crowded = _plan_ranges(staging.store(sampled.distinct()), one_in, pool_size)
+        merge = Merge(length, step, ranges, pool_size)
+        task = partial(_sort_blocks, merge, exchange, spark.sparkContext.broadcast(crowded))
+        packets = map_batches(answered.drop("sampled", "contents"), task, suffix_merge.PACKETS)
+        repeats = results.store(merge.run(packets))
+    return blocks.select("block", "documents").join(repeats.hint("merge"), "block", "left")
+
+
+def _covered(data: np.ndarray, repeats: pa.ListScalar, length: int, characters: bool) -> np.ndarray:
+    """The bytes of reported strings, or with `characters`, of the characters that those touch."""
+    starts, counts = suffix_merge.reported(repeats.values or pa.array([], pa.binary()))
+    ends = starts + counts + length - 1
+    if characters:
+        continues = np.append(data >> 6 == 0b10, False)
+        for _ in range(3):
+            starts, ends = np.maximum(starts - continues[starts], 0), ends + continues[ends]
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, starts, np.int32(1))
+    np.subtract.at(change, ends, np.int32(1))
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
+
+
+def _remove(length: int, characters: bool, batches: Batches) -> Batches:
+    """The stored documents, with the columns `_CUT` in place of their text."""
+    for block in arrays.rows_of(batches):
+        documents = arrays.unpack_rows(block["documents"].as_buffer())
+        data, bounds = arrays.bytes_of(documents["text"])
+        gone = _covered(data, block["repeats"], length, characters)
+        starts, ends = arrays.stretches(gone, bounds)
+        span_bounds = np.searchsorted(starts, bounds)
+        base = np.repeat(bounds[:-1], np.diff(span_bounds))
+        spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
+        kept_bounds = bounds - arrays.bounds_of(ends - starts)[span_bounds]
+        yield (
+            documents.drop_columns("text")
+            .append_column("n_bytes", pa.array(np.diff(bounds)))
+            .append_column("spans", arrays.list_column(spans, span_bounds))
+            .append_column("kept", arrays.binary_column(data[~gone], kept_bounds))
         )
 
 
+def _without_repeats(rows: DataFrame, length: int, characters: bool, **limits: int) -> DataFrame:
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_CUT)])
+    blocks = _blocks_with_repeats(rows, length, **limits)
+    return map_batches(blocks, partial(_remove, length, characters), schema)
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, **limits: int) -> DataFrame:
     """Per document: `doc_id`, `n_bytes`, the maximal removed `spans`, and the `kept` bytes.
 
-    See `repeated_spans`. Strings are judged on the input, not on what is left. A null text is
-    empty, one shorter than `length` stays as it is, and a very long one is indexed in slices. Null
-    and repeated ids and other columns are treated as `corpus` describes; no rows give no rows.
-    """
-    spans = _spans_per_document(docs, length, "spans", **limits)
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_batches(join_lookup(texts(docs), spans, ["doc_id"], "left"), _remove, schema)
+    The spans cover every string of `length` UTF-8 bytes that also starts in a document with a
+    smaller id, or earlier in the same one. Strings never cross documents, and are judged on the
+    input, not on what is left. The limits `shard_bytes` and `pool_size` (passages merged at once)
+    bound a task's memory and do not change the result.
 
-
-def _rewrite(text_at: int, batches: Batches) -> Batches:
-    """Cut the spans in the last column out of the text, and drop that column."""
-    for batch in batches:
-        *columns, spans = batch.columns
-        values = arrays.as_objects(columns[text_at].cast(pa.binary()))
-        for row in np.flatnonzero(arrays.as_objects(spans.is_valid())):
-            pieces, _ = _cut_out(values[row], spans[row])
-            values[row] = "".join(piece.decode(errors="ignore") for piece in pieces).encode()
-        columns[text_at] = pa.array(values, pa.binary()).cast(columns[text_at].type, safe=False)
-        yield pa.record_batch(columns, batch.schema.names[:-1])
+    A null text is empty, one shorter than `length` stays as it is, and a very long one fills many
+    shards. Null and repeated ids and other columns are treated as `corpus` describes; no rows give
+    no rows.
+    """
+    return _without_repeats(texts(docs), length, characters=False, **limits)
 
 
 def strip_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """The documents, with all their columns, and `text` without the bytes of `repeated_spans`.
+    """The documents, with all their columns, and `text` without the spans of `remove_repeats`.
 
     A character that loses some of its bytes goes whole. A text may end up empty, and a null one
     stays null. A column `n_chars` is set to the length of the text, unless that is null.
     """
-    name = unused_name(docs, "spans")
-    spans = _spans_per_document(docs, length, name)
-    joined = join_lookup(one_row_per_id(docs), spans, ["doc_id"], "left")
-    plain = joined.select(*columns_of(docs), name).toDF(*map(str, range(len(joined.columns))))
-    task = partial(_rewrite, docs.columns.index("text"))
-    stripped = map_batches(plain, task, plain.schema[:-1]).toDF(*docs.columns)
-    if "n_chars" not in docs.columns:
-        return stripped
-    n_chars = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return stripped.withColumn("n_chars", n_chars)
+    carried = dict(zip(docs.columns, columns_of(docs))) | {"text": F.isnotnull("text")}
+    names = {name: f"carried_{at}" for at, name in enumerate(carried)}
+    rows = one_row_per_id(docs).select(
+        F.col("doc_id").cast("long"),
+        F.col("text").cast("string").cast("binary"),
+        *(column.alias(names[name]) for name, column in carried.items()),
+    )
+    columns = {name: F.col(alias) for name, alias in names.items()}
+    columns["text"] = F.when(columns["text"], F.col("kept").cast("string"))
+    if "n_chars" in columns:
+        counted = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(counted, columns["n_chars"])
+    stripped = _without_repeats(rows, length, characters=True)
+    return stripped.select(*columns.values()).toDF(*columns)

@@ -96,3 +96,28 @@ def first_occurrences(data: np.ndarray, wanted: np.ndarray, length: int) -> np.n
     string = np.cumsum(common_prefixes(data, order, length) < length, dtype=np.int32)
     keep = wanted.take(order)
     return order[keep][run_starts(string[keep])]
+
+
+def merge_runs(prefixes: np.ndarray, runs: np.ndarray, ages: np.ndarray) -> np.ndarray:
+    """Merge sorted runs of suffixes by binary search, keeping the oldest of equal ones.
+
+    `prefixes` has a row of bytes per suffix, and `runs` numbers their runs from 0 upwards. Gives
+    the rows that stay, in sorted order; a smaller age is older. Runs are merged in pairs until one
+    is left. A pair's number is put before its bytes, so one search serves all pairs of a round.
+    """
+    keyed = np.empty((len(prefixes), 4 + prefixes.shape[1]), np.uint8)
+    keyed[:, 4:] = prefixes
+    pairs, keys = keyed[:, :4].view(">u4")[:, 0], keyed.view(f"S{keyed.shape[1]}")[:, 0]
+    rows = np.arange(len(prefixes))
+    while len(runs) and runs[-1]:
+        is_second = (runs & 1).astype(bool)
+        pairs[rows] = runs >> 1
+        first, second = rows[~is_second], rows[is_second]
+        known, sought = keys.take(first), keys.take(second)
+        places = np.searchsorted(known, sought)
+        equal = known.take(places, mode="clip") == sought
+        older = equal & (ages[second] < ages[first.take(places, mode="clip")])
+        first[places[older]] = second[older]
+        rows = np.insert(first, places[~equal], second[~equal])
+        runs = pairs[rows]
+    return rows

@@ -1,5 +1,6 @@
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from hypothesis import strategies as st
 
 from clickloom.llm import exact_dedup, golomb, queries
 from clickloom.llm.fingerprint_exchange import Exchange
-from clickloom.session import scratch_folder
+from clickloom.session import configured, scratch_folder
 from clickloom.sources.filesystem import Location
+from tests.compare import shuffled_bytes
 from tests.llm.samples import ODD_ROWS, assert_matches, documents, effective, prose
 
 COPIES = ODD_ROWS + [(100 + n, prose(n % 170 if n % 3 else 0, 12)) for n in range(400)]
@@ -65,19 +67,49 @@ def test_colliding_fingerprints_and_shuffled_joins_change_nothing(spark, as_if_l
     assert _found(spark, COPIES) == _wanted(COPIES)
 
 
-def test_the_exchange_marks_all_shared_fingerprints_and_few_others(spark):
+@pytest.mark.parametrize("room", [10, 10**6])
+def test_the_exchange_marks_all_shared_fingerprints_and_few_others(spark, room):
     values = np.random.default_rng(1).integers(-(2**63), 2**63, (4, 5000))
     values[1, :100], values[3, 50:70] = values[0, :100], values[2, 0]
     blocks = spark.createDataFrame(
         list(enumerate(values.tolist())), "block long, fingerprints array<long>"
     )
-    exchange = Exchange.sized_for(blocks, values.size)
+    exchange = replace(Exchange.sized_for(blocks, values.size), room=room)
     replies = exchange.run(blocks).orderBy("block").toArrow()["replies"]
-    marked = np.array([exchange.shared(own, reply) for own, reply in zip(values, replies)])
+    marked = np.array([exchange.repeated(own, reply) for own, reply in zip(values, replies)])
     assert marked[:2, :100].all() and marked[2, 0] and marked[3, 50:70].all()
     assert marked.sum() < 221 + 40
 
 
+def test_an_owner_answers_a_fingerprint_of_every_block_as_the_packets_come(spark):
+    values = [np.array([7 << 56, *([n << 56] if n % 10 == 0 else [])]) for n in range(20, 100)]
+    blocks = spark.createDataFrame(
+        [(n, own.tolist()) for n, own in enumerate(values)], "block long, fingerprints array<long>"
+    )
+    exchange = Exchange(bits=20, owners=1, room=5)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        replies = exchange.run(blocks).orderBy("block").toArrow()["replies"]
+    assert [exchange.repeated(own, reply).tolist() for own, reply in zip(values, replies)] == [
+        [True, False][: len(own)] for own in values
+    ]
+
+
+def test_shuffled_text_grows_with_the_suspects_not_with_the_corpus(spark, as_if_large, tmp_path):
+    def shuffled(rows: int, copies: int) -> int:
+        """For texts of 6,400 characters that hardly compress."""
+        path, number = str(tmp_path / f"{rows}-{copies}"), f"id % {rows - copies}"
+        text = f"array_join(transform(sequence(1, 50), n -> sha2(n || ' ' || {number}, 512)), '')"
+        spark.range(rows).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(path)
+        before = shuffled_bytes(spark)
+        kept = exact_dedup.drop_exact_duplicates(spark.read.parquet(path))
+        assert kept.selectExpr("sum(length(text))").first()[0] == 6400 * (rows - copies)
+        return shuffled_bytes(spark) - before
+
+    base = shuffled(1000, 50)
+    assert shuffled(6000, 50) - base < 0.03 * 5000 * 6400
+    assert shuffled(1000, 250) - base > 200 * 6400
+
+
 def test_the_sample_documents(spark, sample_dir):
     found = queries.duplicate_documents(spark, sample_dir)
     assert_matches(found, queries.DUPLICATE_DOCUMENTS_SQL, sample_dir, "documents")

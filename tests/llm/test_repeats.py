@@ -27,6 +27,17 @@ def test_suffixes_are_sorted_and_compared_to_the_depth_asked_for(text, depth):
     ]
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.sets(st.tuples(*[st.sampled_from([0, 1, 255])] * 3), min_size=1), min_size=1))
+def test_merged_runs_are_sorted_and_keep_the_oldest_of_equal_suffixes(runs):
+    prefixes = [prefix for run in runs for prefix in sorted(run)]
+    ages = np.random.default_rng(len(prefixes)).permutation(len(prefixes))
+    numbers = np.repeat(np.arange(len(runs)), list(map(len, runs)))
+    oldest = {prefixes[row]: row for row in np.argsort(-ages)}
+    merged = suffix_arrays.merge_runs(np.array(prefixes, np.uint8), numbers, ages)
+    assert merged.tolist() == [oldest[prefix] for prefix in sorted(oldest)]
+
+
 def _plain(texts: dict[int, str], length: int) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in texts.items():
@@ -47,7 +58,7 @@ def _found(spark, rows: list[tuple], length: int, **limits: int) -> list[tuple]:
     return sorted((r.doc_id, r.n_bytes, list(map(tuple, r.spans)), r.kept) for r in result)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "short")], ODD_ROWS])
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short")], ODD_ROWS])
 def test_odd_rows(spark, rows):
     assert _found(spark, rows, 100) == _plain(effective(rows), 100)
 
@@ -62,13 +73,13 @@ def test_only_the_length_asked_for_counts_and_never_across_documents(spark):
     assert [spans for _, _, spans, _ in found] == [[], [], [], [], [(2, 62)]]
 
 
-@pytest.mark.parametrize("length", [7, 100, 150])
-def test_small_shards_and_crowded_anchors_change_nothing(spark, as_if_large, length):
+@pytest.mark.parametrize(("length", "pool_size"), [(7, 5), (100, 5), (150, 5), (9, 10**5)])
+def test_small_shards_and_crowded_anchors_change_nothing(spark, as_if_large, length, pool_size):
     choose = random.Random(length)
     shared = [prose(seed, choose.randint(5, 60)) for seed in range(6)] + ["ab" * 120]
     parts = ([choose.choice([*shared, prose(10 * n + k, 9)]) for k in range(5)] for n in range(120))
     rows = [(choose.getrandbits(63) - 2**62, " ".join(some)) for some in parts]
-    assert _found(spark, rows, length, shard_bytes=700, pool_size=5) == _plain(
+    assert _found(spark, rows, length, shard_bytes=700, pool_size=pool_size) == _plain(
         effective(rows), length
     )
 
