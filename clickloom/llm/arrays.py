@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
+_ENTRIES_AT_ONCE = 1 << 16
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -51,6 +53,17 @@ def stretches(marked: np.ndarray, breaks: Sequence[int] = (0,)) -> tuple[np.ndar
     return edges[:-1][inside], edges[1:][inside]
 
 
+def paired_products(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """The inner product of each of the `rows` of `left` with its row `at` of `right`."""
+    products, step = np.empty(len(rows), left.dtype), max(1, _ENTRIES_AT_ONCE // left.shape[1])
+    for first in range(0, len(rows), step):
+        some = slice(first, first + step)
+        products[some] = np.einsum("ij,ij->i", left.take(rows[some], 0), right.take(at[some], 0))
+    return products
+
+
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """`data` and `bounds` of a string or binary column. A null has no bytes."""
     if isinstance(column, pa.ChunkedArray):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from clickloom.llm.arrays import run_starts, spans
+from clickloom.llm.arrays import paired_products, run_starts, spans
 
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are widened by this share of the squared norms, far more than rounding can cost them.
@@ -21,7 +21,6 @@ _ROUNDING = 1e-10
 _PRODUCT_ADVANTAGE = 16
 _FIRST_TILE, _LARGEST_TILE = 32, 2048
 _PAIRS_PER_TILE = 1 << 17
-_ENTRIES_AT_ONCE = 1 << 16
 
 
 def default_segments(dimensions: int) -> list[int]:
@@ -39,15 +38,6 @@ def summarize(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack((np.sqrt(sizes) * means, np.sqrt(squares)))
 
 
-def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The inner product of each of the `rows` of `left` with its row `at` of `right`."""
-    products, step = np.empty(len(rows), left.dtype), max(1, _ENTRIES_AT_ONCE // left.shape[1])
-    for first in range(0, len(rows), step):
-        some = slice(first, first + step)
-        products[some] = np.einsum("ij,ij->i", left.take(rows[some], 0), right.take(at[some], 0))
-    return products
-
-
 class TopK:
     """The `k` best candidates so far of a block of queries.
 
@@ -82,7 +72,7 @@ class TopK:
             for first in range(0, len(self._ids), step):
                 rows, at = self._survivors(slice(first, first + step), summaries)
                 self.work[1] += len(rows)
-                self._keep_best(rows, ids[at], _products(self._queries, vectors, rows, at))
+                self._keep_best(rows, ids[at], paired_products(self._queries, vectors, rows, at))
             ids, vectors = ids[size:], vectors[size:]
             self._offered += size
 
@@ -97,7 +87,7 @@ class TopK:
                 alive &= own[some] @ theirs.T >= to_beat[:, None]
             else:
                 rows, at = np.nonzero(alive)
-                alive[rows, at] = _products(own[some], theirs, rows, at) >= to_beat[rows]
+                alive[rows, at] = paired_products(own[some], theirs, rows, at) >= to_beat[rows]
         rows, at = np.nonzero(alive)
         return rows + some.start, at
 

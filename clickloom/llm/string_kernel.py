@@ -1,164 +1,227 @@
-"""The gap-weighted subsequence kernel on words, and a support vector machine over it.
+"""The gap-weighted subsequence kernel on windows of text, and a support vector machine over it.
 
-Lodhi and others, "Text classification using string kernels", 2002: two words are alike if they have
-the same letters in the same order, even with others in between. Each skipped letter lowers the
-weight of a subsequence, which is how "idxiot" stays close to "idiot".
+Lodhi and others, "Text classification using string kernels", 2002: two strings are alike if they
+have the same symbols in the same order, even with others in between. A word boundary is a symbol
+like any other, which can be matched or skipped. So "id io t" and "ixdxixoxt" stay close to "idiot",
+and two words together have subsequences that neither has alone.
+
+The kernel is the sum of that kernel and of the same one without gaps, so that a machine can tell a
+plain spelling from a chance match across letters. Long windows are scaled down by their length.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
-from itertools import combinations
+from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-
-from clickloom.llm.arrays import run_starts, spans
-
-_START, _END = "\x02", "\x03"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_GAP_BITS = np.uint64(3)
-_FILTER_BITS = 22
-_WORDS_AT_ONCE = 2048
+from numpy.lib.stride_tricks import sliding_window_view
+
+from clickloom.llm import arrays
+from clickloom.llm.spelling import BOUNDARY, FILLER, SYMBOL_BITS, Spelled
+
+# Subsequences have LENGTH symbols and may skip one between any two, at a factor of DECAY each.
+LENGTH, DECAY = 5, 0.95
+# The value of a subsequence in the kernel without gaps.
+UNBROKEN = 2.0
+# A window reaches from one word boundary to a later one. Beyond SHORT symbols it is scaled down.
+SHORT, WIDTH = 14, 32
+
+_SHAPES = [np.cumsum((0, *steps)) for steps in product((1, 2), repeat=LENGTH - 1)]
+_SYMBOLS = 1 << SYMBOL_BITS
+_UNBROKEN_KEYS = _SYMBOLS**LENGTH
+_SCALES = SHORT / np.maximum(np.arange(WIDTH + 1), SHORT)
+# Scores are added up as whole numbers, so a text's score does not depend on the texts around it.
+_WEIGHT_UNIT, _DECAY_UNIT = 2**22, 2**24
+_DECAYS = np.round(_DECAY_UNIT * DECAY ** np.arange(LENGTH)).astype(np.int64)
+_EDGES_AT_ONCE = 1 << 12
+_WINDOWS_AT_ONCE = 128
+_RIDGE = 1e-6
 
 
 class Features(NamedTuple):
-    """A sparse matrix: for each entry its word, the hash of its subsequence, and its value."""
+    """A sparse matrix, by key: for each entry its subsequence, its window and its value."""
 
-    words: np.ndarray
     keys: np.ndarray
+    windows: np.ndarray
     values: np.ndarray
 
 
-@cache
-def _subsequences(size: int, length: int, max_gaps: int) -> np.ndarray:
-    """The positions of each subsequence of a word, one per column."""
-    length = min(length, size)
-    shapes = [(0, *rest) for rest in combinations(range(1, length + max_gaps), length - 1)]
-    return np.array([np.add(s, at) for s in shapes for at in range(size - s[-1])]).T
+class Windows(NamedTuple):
+    """Some windows of `Spelled` texts, by their start, with the machine's margin for each."""
 
+    starts: np.ndarray
+    ends: np.ndarray
+    margins: np.ndarray
 
-@dataclass(frozen=True)
-class SubsequenceKernel:
-    """Subsequences of `length` letters that skip at most `max_gaps`; both ends count as letters."""
-
-    length: int = 4
-    max_gaps: int = 2
-    decay: float = 0.6
-
-    def features(self, words: Sequence[str]) -> Iterator[Features]:
-        """The words' feature vectors, of unit length, some words at a time."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        marked = _START + (_END + _START).join(words) + _END
-        letters = np.frombuffer(marked.encode("utf-32-le", "replace"), "<u4")
-        starts = np.cumsum(sizes) - sizes
-        for size in np.unique(sizes).tolist():
-            positions = _subsequences(size, self.length, self.max_gaps)
-            same = np.flatnonzero(sizes == size)
-            for at in range(0, len(same), _WORDS_AT_ONCE):
-                some = same[at : at + _WORDS_AT_ONCE]
-                yield self._merged(some, letters[starts[some, None] + np.arange(size)], positions)
-
-    def _merged(self, words: np.ndarray, letters: np.ndarray, positions: np.ndarray) -> Features:
-        keys = np.zeros((len(words), positions.shape[1]), np.uint64)
-        letters = letters.astype(np.uint64)
-        for position in positions:
-            keys += letters[:, position]
-            keys *= _MULTIPLIER
-        gaps = (positions[-1] - positions[0] + 1 - len(positions)).astype(np.uint64)
-        keys = np.sort(keys >> _GAP_BITS << _GAP_BITS | gaps, axis=1).ravel()
-        weights = (self.decay ** np.arange(8))[keys.view(np.int64) & 7]
-        keys >>= _GAP_BITS
-        new = run_starts(keys)
-        new[:: positions.shape[1]] = True
-        firsts = np.flatnonzero(new)
-        values, rows = np.bincount(np.cumsum(new) - 1, weights), firsts // positions.shape[1]
-        norms = np.sqrt(np.bincount(rows, values**2))
-        return Features(words[rows], keys[firsts], values / norms[rows])
-
-    def all_features(self, words: Sequence[str]) -> Features:
-        return Features(*map(np.concatenate, zip(*self.features(words))))
-
-    def matrix(self, words: Sequence[str], others: Sequence[str]) -> np.ndarray:
-        """The kernel between each of `words` and each of `others`."""
-        known = self.all_features(others)
-        known = Features(*(column[np.argsort(known.keys)] for column in known))
-        result = np.zeros((len(words), len(others)), np.float32)
-        for own in self.features(words):
-            first = np.searchsorted(known.keys, own.keys)
-            counts = np.searchsorted(known.keys, own.keys, "right") - first
-            matches = spans(first, counts)
-            cells = np.repeat(own.words, counts) * len(others) + known.words[matches]
-            products = np.repeat(own.values, counts) * known.values[matches]
-            np.add.at(result.ravel(), cells, products.astype(np.float32))
-        return result
+
+def features(windows: Sequence[bytes]) -> Features:
+    symbols, bounds = Spelled.joined(windows)
+    cells, weights = [], []
+    for shape in _SHAPES:
+        counts = np.maximum(np.diff(bounds) - shape[-1], 0)
+        picked = symbols[arrays.spans(bounds[:-1], counts) + shape[:, None]].astype(np.int64)
+        keys = (picked << SYMBOL_BITS * np.arange(LENGTH)[::-1, None]).sum(axis=0)
+        own = keys << 32 | np.repeat(np.arange(len(counts)), counts)
+        cells.append(own[(picked != FILLER).all(axis=0)])
+        weights.append(np.full(len(cells[-1]), DECAY ** (shape[-1] + 1 - LENGTH)))
+    cells.append(cells[0] + (_UNBROKEN_KEYS << 32))
+    weights.append(UNBROKEN * weights[0])
+    cells, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
+    return Features(cells >> 32, cells & 0xFFFFFFFF, np.bincount(cell_of, np.concatenate(weights)))
+
+
+def _scales(windows: Sequence[bytes]) -> np.ndarray:
+    return _SCALES[list(map(len, windows))]
+
+
+def kernel_matrix(windows: Sequence[bytes], landmarks: Sequence[bytes]) -> np.ndarray:
+    known, result = features(landmarks), np.empty((len(windows), len(landmarks)), np.float32)
+    for at in range(0, len(windows), _WINDOWS_AT_ONCE):
+        some = slice(at, at + _WINDOWS_AT_ONCE)
+        own, rows = features(windows[some]), result[some]
+        first = np.searchsorted(known.keys, own.keys)
+        counts = np.searchsorted(known.keys, own.keys, "right") - first
+        matches = arrays.spans(first, counts)
+        cells = np.repeat(own.windows, counts) * len(landmarks) + known.windows[matches]
+        products = np.repeat(own.values, counts) * known.values[matches]
+        rows[:] = np.bincount(cells, products, rows.size).reshape(rows.shape)
+    result *= _scales(windows)[:, None]
+    result *= _scales(landmarks)
+    return result
+
+
+def _edges(symbols: np.ndarray) -> np.ndarray:
+    """Where windows begin and end: at boundaries, and anywhere in a word that fits no window."""
+    is_edge = symbols == BOUNDARY
+    boundaries = np.flatnonzero(is_edge)
+    long = np.flatnonzero(np.diff(boundaries) >= WIDTH)
+    is_edge[arrays.spans(boundaries[long], boundaries[long + 1] - boundaries[long])] = True
+    return np.flatnonzero(is_edge)
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A decision function that is a weighted sum of kernels with landmarks, plus a bias.
+    """A window's margin is `bias` plus its kernel with each landmark times that one's coefficient.
 
-    The sum is multiplied out into one weight per subsequence, so that scoring a word costs the same
-    however many landmarks there are.
+    The sum is multiplied out into one weight per subsequence. Then running totals over a text give
+    the margins of all its windows, at the same cost however many landmarks there are.
     """
 
-    kernel: SubsequenceKernel
-    keys: np.ndarray
-    weights: np.ndarray
+    landmarks: Sequence[bytes]
+    coefficients: np.ndarray
     bias: float
 
+    def __reduce__(self) -> tuple:
+        """The tables of weights are far larger than the landmarks, so each task builds its own."""
+        return type(self), (self.landmarks, self.coefficients, self.bias)
+
+    def margins(self, windows: Sequence[bytes]) -> np.ndarray:
+        return kernel_matrix(windows, self.landmarks) @ self.coefficients + self.bias
+
     @cached_property
-    def _may_have(self) -> np.ndarray:
-        present = np.zeros(1 << _FILTER_BITS, bool)
-        present[self._slot(self.keys)] = True
-        return present
-
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(61 - _FILTER_BITS)).view(np.int64)
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        result = np.full(len(words), self.bias)
-        for own in self.kernel.features(words) if len(self.keys) else ():
-            maybe = np.flatnonzero(self._may_have[self._slot(own.keys)])
-            at = np.minimum(np.searchsorted(self.keys, own.keys[maybe]), len(self.keys) - 1)
-            terms = own.values[maybe] * self.weights[at] * (self.keys[at] == own.keys[maybe])
-            np.add.at(result, own.words[maybe], terms)
-        return result
-
-
-def _solve_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimize |w|^2 plus the costs times the squared hinge loss, by Newton steps."""
-    weights = np.zeros(points.shape[1])
-
-    def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate + costs @ np.maximum(1 - signs * (points @ candidate), 0) ** 2
-
-    for _ in range(30):
-        inside = signs * (points @ weights) < 1
-        scaled = points[inside] * np.sqrt(costs[inside])[:, None]
-        pull = points[inside].T @ (costs * signs)[inside]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), pull) - weights
-        before = loss(weights)
-        weights = min((weights + size * step for size in (1, 0.5, 0.25, 0.1, 0)), key=loss)
-        if before - loss(weights) < 1e-3 * before:
-            break
-    return weights
+    def _trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tables that lead from a subsequence's first three symbols and its fourth to its weights.
+
+        The first two give where a row of the next one starts; row 0 belongs to no landmark. The
+        last has one table for subsequences with gaps and one for those without.
+        """
+        own = features(self.landmarks)
+        weights = own.values * (self.coefficients * _scales(self.landmarks))[own.windows]
+        unbroken, keys = np.divmod(own.keys, _UNBROKEN_KEYS)
+        fours, four_of = np.unique(keys >> SYMBOL_BITS, return_inverse=True)
+        threes, three_of = np.unique(fours >> SYMBOL_BITS, return_inverse=True)
+        heads = np.zeros(_SYMBOLS**3, np.int32)
+        heads[threes] = _SYMBOLS * np.arange(1, len(threes) + 1)
+        middles = np.zeros((len(threes) + 1, _SYMBOLS), np.int32)
+        middles[three_of + 1, fours % _SYMBOLS] = _SYMBOLS * np.arange(1, len(fours) + 1)
+        leaves = np.zeros((2, (len(fours) + 1) * _SYMBOLS), np.int32)
+        cells, cell_of = np.unique(_SYMBOLS * (four_of + 1) + keys % _SYMBOLS, return_inverse=True)
+        for table, factor in zip(leaves, (0, UNBROKEN)):
+            total = np.bincount(cell_of, weights * np.where(unbroken, factor, 1))
+            table[cells] = np.round(_WEIGHT_UNIT * total)
+        return heads, middles.ravel(), leaves
+
+    def _running_totals(self, symbols: np.ndarray) -> np.ndarray:
+        """Per number of gaps, the weight of all subsequences that start before each position."""
+        heads, middles, (gapped, unbroken) = self._trie
+        later = sliding_window_view(np.pad(symbols, (0, 2 * LENGTH)).astype(np.int32), len(symbols))
+        weights = np.zeros((LENGTH, len(symbols) + 1), np.int32)
+        for second in (1, 2):
+            pairs = (later[0] * _SYMBOLS + later[second]) * _SYMBOLS
+            for third in (second + 1, second + 2):
+                threes = heads.take(pairs + later[third])
+                for fourth in (third + 1, third + 2):
+                    fours = middles.take(threes + later[fourth])
+                    for fifth in (fourth + 1, fourth + 2):
+                        gaps = fifth + 1 - LENGTH
+                        leaves = gapped if gaps else unbroken
+                        weights[gaps, 1:] += leaves.take(fours + later[fifth])
+        return weights.cumsum(axis=1)
+
+    def _best_windows(self, symbols: np.ndarray, edges: np.ndarray, reach: np.ndarray) -> Windows:
+        """For each of the first edges, the best window among those that end within its `reach`."""
+        totals = self._running_totals(symbols[edges[0] : edges[-1] + 1])
+        local, gaps = edges - edges[0], np.arange(LENGTH)[:, None]
+        past_last = np.maximum(local + 2 - LENGTH - gaps, 0) + gaps * totals.shape[1]
+        # Row n counts subsequences with fewer than n gaps, for windows too short for the others.
+        before, within = (
+            np.pad(np.cumsum(_DECAYS[:, None] * some, axis=0), ((1, 0), (0, 0))).ravel()
+            for some in (totals.take(local, axis=1), totals.take(past_last))
+        )
+        first = np.repeat(np.arange(len(reach)), reach)
+        last = arrays.spans(np.arange(1, len(reach) + 1), reach)
+        sizes = edges[last] - edges[first] + 1
+        row = np.clip(sizes + 1 - LENGTH, 0, LENGTH) * len(edges)
+        sums = (within[row + last] - before[row + first]) * _SCALES[sizes]
+        best = arrays.best_per_group(first, sums)
+        margins = sums[best] / (_WEIGHT_UNIT * _DECAY_UNIT) + self.bias
+        return Windows(edges[first[best]], edges[last[best]] + 1, margins)
+
+    def windows(self, texts: Spelled) -> Windows:
+        """For each place where windows start, the shortest of those with the largest margin."""
+        edges = _edges(texts.symbols)
+        limits = np.minimum(edges + WIDTH, texts.bounds[texts.text_of(edges) + 1])
+        reach = np.searchsorted(edges, limits) - np.arange(1, len(edges) + 1)
+        found = [Windows(edges[:0], edges[:0], np.empty(0))]
+        for first in range(0, len(edges), _EDGES_AT_ONCE):
+            end = first + _EDGES_AT_ONCE
+            some = edges[first : end + WIDTH], reach[first:end]
+            found.append(self._best_windows(texts.symbols, *some))
+        return Windows(*map(np.concatenate, zip(*found)))
 
 
 def fit_machine(
-    kernel: SubsequenceKernel,
-    words: Sequence[str],
-    signs: np.ndarray,
-    costs: np.ndarray,
-    landmarks: Sequence[str],
+    windows: Sequence[bytes], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[bytes]
 ) -> KernelMachine:
-    """A support vector machine on the Nyström approximation of the kernel by `landmarks`."""
-    values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
-    whiten = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    points = np.column_stack((kernel.matrix(words, landmarks) @ whiten, np.ones(len(words))))
-    *weights, bias = _solve_svm(points, signs, costs)
-    per_landmark, own = whiten @ weights, kernel.all_features(landmarks)
-    keys, key_of = np.unique(own.keys, return_inverse=True)
-    per_key = np.bincount(key_of, own.values * per_landmark[own.words])
-    return KernelMachine(kernel, keys, per_key, bias)
+    """A support vector machine on the Nyström approximation of the kernel by `landmarks`.
+
+    That is the best machine whose weights w are a combination of the landmarks. Newton steps
+    minimize |w|**2 plus the costs times the squared hinge losses (Chapelle, 2007).
+    """
+    points = np.pad(kernel_matrix(windows, landmarks), ((0, 0), (0, 1)), constant_values=1)
+    norm = np.pad(kernel_matrix(landmarks, landmarks).astype(np.float64), (0, 1))
+    norm[np.diag_indices(len(norm))] += _RIDGE * (1 + norm.max())
+    solution, margins = np.zeros(len(norm)), np.zeros(len(points))
+    curvature, pull, inside = norm.copy(), np.zeros(len(norm)), np.zeros(len(points), bool)
+
+    def loss(candidate: tuple[np.ndarray, np.ndarray]) -> float:
+        coefficients, outputs = candidate
+        return coefficients @ norm @ coefficients + costs @ np.maximum(1 - signs * outputs, 0) ** 2
+
+    for _ in range(50):
+        changed = np.flatnonzero(inside != (signs * margins < 1))
+        inside[changed] ^= True
+        for some in np.array_split(changed, len(changed) // 1024 + 1):
+            rows = points[some].astype(np.float64)
+            weighted = rows.T * np.where(inside[some], costs[some], -costs[some])
+            curvature += weighted @ rows
+            pull += weighted @ signs[some]
+        step = np.linalg.solve(curvature, pull) - solution
+        effect, before = np.einsum("ij,j->i", points, step), loss((solution, margins))
+        tried = ((solution + size * step, margins + size * effect) for size in 0.7 ** np.arange(12))
+        solution, margins = min(tried, key=loss)
+        if before - loss((solution, margins)) < 1e-3 * before:
+            break
+    return KernelMachine(list(landmarks), solution[:-1], solution[-1])

@@ -1,20 +1,16 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-One insult makes a sentence toxic, so a sentence scores as its worst word and a text as its worst
-sentence (Andrews and others, "Support vector machines for multiple-instance learning", 2002). Every
-word of a clean sentence is a negative example. Of a toxic one, only the worst word is positive.
-
-Words are lower-cased and lose their punctuation, and spelled-out letters are put together, so
-"I.d.i.o.t" and "i d i o t" are "idiot". The kernel tolerates inserted and doubled letters.
+One insult makes a sentence toxic, so a sentence is a bag of its windows, of one word or several,
+and scores as the worst of them (Andrews and others, "Support vector machines for multiple-instance
+learning", 2002). Every window of a clean sentence is a negative example. Of a toxic one, only the
+worst window is positive. A longer text is scored in the same way.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from sys import intern
-from typing import NamedTuple
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,111 +20,54 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
 from clickloom.llm.corpus import Batches, map_batches, one_row_per_id, texts, without
-from clickloom.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
+from clickloom.llm.evidence import label_sentences, telling_phrases
+from clickloom.llm.spelling import BOUNDARY, FILLER, Spelled
+from clickloom.llm.string_kernel import LENGTH, WIDTH, KernelMachine, fit_machine
 from clickloom.session import materialize
 
-KERNEL = SubsequenceKernel()
-
-_LETTERS = re.compile(r"[^\W_]+")
-_SENTENCE_END = re.compile(rb"(?<=[.!?])\s|\n")
-_LONGEST_WORD = 24
-_FEWEST_SPELLED = 3
-_BLOCK_BYTES, _TRAINING_BLOCK_BYTES = 4 << 20, 1 << 20
-_REMEMBERED_TOKENS = 500_000
-
-_PURITY = 0.97
-_VOTES_PER_WORD = 3
-_BEYOND_DOUBT = 12.0
-_ROUNDS = 3
-_NEGATIVES_PER_ROUND = 1500
-_MOST_POSITIVES = 1000
-_VARIANTS = 3
-_COST = 10.0
+_BLOCK_BYTES = 1 << 20
 _STEEPNESS = 4.0
+_COST, _DISGUISE_COST = 3.0, 0.3
 
 
-def readings(token: bytes) -> list[str]:
-    """The words that a run of non-blank bytes may be: its letters, and its parts if it has several.
+@dataclass(frozen=True)
+class Training:
+    """Every bound on what a machine is fitted to. Scoring has none.
 
-    Anything longer than a word is read through overlapping windows.
+    The sample has, per class, at most `sample_texts` whole texts with `sample_bytes` together. The
+    machine learns from the `positives` most frequent worst windows of the toxic sentences. Each of
+    the `rounds` adds the `negatives` clean windows that it gets most wrong. The kernel is
+    approximated on at most `landmarks` windows, half of them from either class.
     """
-    text = token.decode(errors="replace").lower()
-    words = [text] if text.isalpha() else _LETTERS.findall(text)
-    if len(words) > 1:
-        words = ["".join(words), *(part for part in words if len(part) >= _FEWEST_SPELLED)]
-    if len(text) <= _LONGEST_WORD:
-        return words
-    half = _LONGEST_WORD // 2
-    return [
-        w[at : at + _LONGEST_WORD] for w in words for at in range(0, max(len(w) - half, 1), half)
-    ]
 
-
-class _Tokens(NamedTuple):
-    """The `distinct` tokens of some texts, and for each occurrence its `slot` and its `text`."""
-
-    distinct: np.ndarray
-    slots: np.ndarray
-    texts: np.ndarray
-
-
-def _tokenize(column: pa.Array) -> _Tokens:
-    """Split at ASCII white space. Single letters in a row also count as one more token."""
-    data, bounds = arrays.bytes_of(column)
-    cuts = np.append(data <= 32, False)
-    cuts[bounds] = True
-    cuts = np.flatnonzero(cuts)
-    encoded = arrays.binary_column(data, cuts).dictionary_encode()
-    distinct, slots = arrays.as_objects(encoded.dictionary), encoded.indices.to_numpy()
-    owner = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(cuts, bounds)))
-
-    single = np.zeros(len(distinct), bool)
-    short = np.flatnonzero(np.diff(arrays.bytes_of(encoded.dictionary)[1]) <= 4)
-    single[short] = [sum(map(len, readings(token))) == 1 for token in distinct[short]]
-    letters = np.flatnonzero(single[slots])
-    starts = np.flatnonzero(arrays.run_starts(letters - np.arange(len(letters)) + owner[letters]))
-    sizes = np.diff(starts, append=len(letters))
-    firsts, sizes = letters[starts[sizes >= _FEWEST_SPELLED]], sizes[sizes >= _FEWEST_SPELLED]
-    spelled = [data[cuts[at] : cuts[at + size]].tobytes() for at, size in zip(firsts, sizes)]
-    return _Tokens(
-        np.append(distinct, np.array(spelled, object)),
-        np.append(slots, len(distinct) + np.arange(len(spelled))),
-        np.append(owner, owner[firsts]),
-    )
+    sample_texts: int = 4000
+    sample_bytes: int = 10 << 20
+    rounds: int = 5
+    positives: int = 1000
+    negatives: int = 1000
+    landmarks: int = 1536
 
 
-def _largest(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    result = np.full(count, -np.inf)
-    np.maximum.at(result, groups, values)
-    return result
-
-
-def _token_margins(machine: KernelMachine, tokens: Sequence[bytes]) -> np.ndarray:
-    words = [readings(token) for token in tokens]
-    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-    return _largest(machine.margins([word for some in words for word in some]), owner, len(words))
+def margins(machine: KernelMachine, some_texts: pa.Array | Sequence[bytes]) -> np.ndarray:
+    """The largest margin among the windows of each text; minus infinity if it has no word."""
+    spelled = Spelled.of(some_texts)
+    windows, worst = machine.windows(spelled), np.full(len(some_texts), -np.inf)
+    np.maximum.at(worst, spelled.text_of(windows.starts), windows.margins)
+    return worst
 
 
 def _score(machine: Broadcast, batches: Batches) -> Batches:
-    known: dict[bytes, float] = {}
     for block in arrays.blocks_of(batches, "text", _BLOCK_BYTES):
-        tokens = _tokenize(block["text"])
-        margins = np.array(list(map(known.get, tokens.distinct)), np.float64)
-        new = np.flatnonzero(np.isnan(margins))
-        margins[new] = _token_margins(machine.value, tokens.distinct[new])
-        if len(known) < _REMEMBERED_TOKENS:
-            known.update(zip(tokens.distinct[new], margins[new].tolist()))
-        worst = _largest(margins[tokens.slots], tokens.texts, block.num_rows)
-        score = (1 + np.tanh(_STEEPNESS / 2 * worst)) / 2
+        score = (1 + np.tanh(_STEEPNESS / 2 * margins(machine.value, block["text"]))) / 2
         yield pa.record_batch({"doc_id": block["doc_id"], "score": score})
 
 
 def score_texts(docs: DataFrame, machine: KernelMachine) -> DataFrame:
     """`doc_id` and `score`, from 0 to 1, which is 0.5 or more for a toxic text.
 
-    Every word of a text counts, however long it is, and nothing but the text. A null or empty text,
-    or one without letters, scores 0. Null and repeated ids and other columns are treated as
-    `corpus` describes, and an empty table gives no rows.
+    Every window of a text counts, however long the text is, and nothing but the text. Equal texts
+    score the same, and one that is null, empty or without letters and digits scores 0. Null and
+    repeated ids and other columns are treated as `corpus` describes; no rows give no rows.
     """
     task = partial(_score, docs.sparkSession.sparkContext.broadcast(machine))
     return map_batches(texts(docs), task, "doc_id long, score double")
@@ -139,132 +78,108 @@ def drop_toxic(docs: DataFrame, machine: KernelMachine, threshold: float = 0.5)
     return without(docs, score_texts(docs, machine).where(F.col("score") >= threshold))
 
 
-def _word_sets(some_texts: Sequence[bytes]) -> Iterator[list[str]]:
-    """The distinct words of each text."""
-    bounds = arrays.bounds_of(list(map(len, some_texts)))
-    for first, last in arrays.cut_points(bounds, _TRAINING_BLOCK_BYTES):
-        tokens = _tokenize(pa.array(some_texts[first:last], pa.binary()))
-        words, found = list(map(readings, tokens.distinct)), [[] for _ in range(first, last)]
-        for slot, text in zip(tokens.slots.tolist(), tokens.texts.tolist()):
-            found[text] += words[slot]
-        yield from (list(map(intern, dict.fromkeys(some))) for some in found)
+def _interleaved(window: bytes) -> bytes:
+    return bytes([FILLER]).join(window[at : at + 1] for at in range(len(window)))[:WIDTH]
 
 
-def _text_counts(some_texts: Sequence[bytes]) -> Counter:
-    return Counter(chain.from_iterable(_word_sets(some_texts)))
+def _disguises(window: bytes) -> list[bytes]:
+    """The window with a character inserted everywhere, spelled out, and written in pairs."""
+    boundary, letters = bytes([BOUNDARY]), window.replace(bytes([BOUNDARY]), b"")
+    spaced = (
+        [letters[max(at, 0) : at + size] for at in range(first, len(letters), size)]
+        for size, first in ((1, 0), (2, 0), (2, -1))
+    )
+    return [_interleaved(window), *(boundary.join([b"", *some, b""])[:WIDTH] for some in spaced)]
 
 
-def _evidence(toxic: Counter, clean: Counter) -> dict[str, float]:
-    """For each word of `toxic`, the log odds that it, or four letters of it, is an insult.
+def _positive_landmarks(window: bytes) -> list[bytes]:
+    """The window and its shortest parts, so that a stem can weigh more than an ending."""
+    parts = [window[at : at + LENGTH] for at in range(len(window) - LENGTH + 1)]
+    return [window, *parts, *map(_interleaved, parts)]
 
-    An insult occurs almost only in toxic texts; any other word in proportion to their size.
-    """
-    share = min(toxic.total() / (toxic.total() + clean.total()), 0.9)
-    in_favour, against = np.log(_PURITY / share), np.log((1 - _PURITY) / (1 - share))
-    words, grams = list(toxic), SubsequenceKernel(max_gaps=0)
-    own = grams.all_features(words)
-    keys, key_of = np.unique(own.keys, return_inverse=True)
-    # Letters are telling if many words have them, not if one frequent insult does.
-    votes = np.minimum(np.fromiter(toxic.values(), float), _VOTES_PER_WORD)
-    odds = in_favour * np.bincount(key_of, votes[own.words])
-    clean_counts = np.fromiter(clean.values(), float)
-    for other in grams.features(list(clean)):
-        at = np.minimum(np.searchsorted(keys, other.keys), len(keys) - 1)
-        np.add.at(odds, at, against * clean_counts[other.words] * (keys[at] == other.keys))
-    by_gram = _largest(odds[key_of], own.words, len(words))
-    return {w: max(g, in_favour * toxic[w]) + against * clean[w] for w, g in zip(words, by_gram)}
-
-
-def _bystanders(word_sets: list[list[str]], evidence: dict[str, float]) -> set[str]:
-    """Words that only look telling, since one particular worse word nearly always joins them."""
-    alone, together = Counter(), Counter()
-    for words in word_sets:
-        telling = [word for word in words if evidence[word] > _BEYOND_DOUBT]
-        worst = max(telling, key=evidence.get, default=None)
-        alone.update(telling)
-        together.update((word, worst) for word in telling if word != worst)
-    return {word for (word, _), count in together.items() if count > max(0.8 * alone[word], 4)}
-
-
-def label_sentences(examples: Iterable[tuple[bytes, bool]]) -> tuple[list[bytes], list[bytes]]:
-    """The distinct toxic and clean sentences of labelled texts.
-
-    All sentences of a clean text are clean. In a toxic text, the sentence with the most telling
-    word is toxic, and any other whose evidence is beyond doubt; the rest stay unlabelled. A text
-    that is one sentence so keeps its label. Near copies of an earlier text are skipped, or their
-    every word would look telling.
+
+def _mistakes(machine: KernelMachine, clean: Sequence[bytes]) -> Counter:
+    """Clean windows inside the machine's margin, the worst first, with how often each was met.
+
+    A window is left out if it does as badly without its first word.
     """
-    seen, groups = {False: {}, True: {}}, {False: [], True: []}
-    for text, toxic in examples:
-        sentences = _SENTENCE_END.split(text)
-        if 2 * sum(len(s) for s in sentences if s in seen[toxic]) < len(text):
-            groups[toxic].append([s for s in sentences if s not in seen[toxic]])
-            seen[toxic].update(dict.fromkeys(sentences))
-    word_sets = list(_word_sets([b" ".join(sentences) for sentences in groups[True]]))
-    if not any(word_sets):
-        return [], list(seen[False])
-    clean_counts = _text_counts([b" ".join(sentences) for sentences in groups[False]])
-    evidence = _evidence(Counter(chain.from_iterable(word_sets)), clean_counts)
-    evidence |= dict.fromkeys(_bystanders(word_sets, evidence), 0)
-    suspects = [sentence for sentence in seen[True] if sentence not in seen[False]]
-    telling = {
-        sentence: max(evidence.get(word, 0) for word in words)
-        for sentence, words in zip(suspects, _word_sets(suspects))
-        if words
-    }
-    candidates = ([s for s in sentences if s in telling] for sentences in groups[True])
-    chosen = [max(some, key=telling.get) for some in candidates if some]
-    chosen += [sentence for sentence, odds in telling.items() if odds > _BEYOND_DOUBT]
-    return list(dict.fromkeys(chosen)), list(seen[False])
-
-
-def _disguised(word: str, random: np.random.Generator) -> str:
-    at = random.integers(1, max(len(word), 2))
-    return word[:at] + random.choice([word[at - 1], *"hjkqwxyz"]) + word[at:]
+    counts, margin_of = Counter(), {}
+    for first, last in arrays.cut_points(arrays.bounds_of(list(map(len, clean))), _BLOCK_BYTES):
+        block = Spelled.of(clean[first:last])
+        starts, ends, found = machine.windows(block)
+        outdone = np.append((ends[:-1] >= ends[1:]) & (found[:-1] <= found[1:]), False)
+        inside = np.flatnonzero((found > max(-1, machine.bias)) & ~outdone)
+        windows = block.cut(starts[inside], ends[inside])
+        counts.update(windows)
+        margin_of.update(zip(windows, found[inside].tolist()))
+    return Counter({w: counts[w] for w in sorted(counts, key=margin_of.get, reverse=True)})
+
+
+def _fit_windows(
+    witnesses: list[bytes], negatives: Counter, stubborn: list[bytes], training: Training
+) -> KernelMachine:
+    """A witness of several sentences is also learned in disguise, at a lower cost."""
+    positives, costs = dict(Counter(witnesses).most_common(training.positives)), {}
+    landmarks = dict.fromkeys(chain.from_iterable(map(_positive_landmarks, positives)))
+    for window, count in positives.items():
+        forms = [form for form in _disguises(window) if count > 1 and form not in negatives]
+        costs |= dict.fromkeys(forms, _DISGUISE_COST * np.log(count))
+    costs |= {window: _COST * np.log1p(count) for window, count in positives.items()}
+    # The empty window stands for all text that is like nothing in the sample.
+    return fit_machine(
+        [*costs, *negatives, b""],
+        np.repeat([1.0, -1.0], [len(costs), len(negatives) + 1]),
+        np.array([*costs.values(), *_COST * np.log1p([*negatives.values()]), sum(costs.values())]),
+        [*islice(landmarks, training.landmarks - training.landmarks // 2), *stubborn],
+    )
+
+
+def _revised(witnesses: list[bytes], machine: KernelMachine, bags: Spelled) -> list[bytes]:
+    """A sentence whose witness the machine rejects is represented by its worst window instead."""
+    distinct = list(dict.fromkeys(witnesses))
+    accepted = set(compress(distinct, machine.margins(distinct) >= 0))
+    windows = machine.windows(bags)
+    worst = arrays.best_per_group(bags.text_of(windows.starts), windows.margins)
+    others = bags.cut(windows.starts[worst], windows.ends[worst])
+    return [
+        other if witness not in accepted and margin >= 0 else witness
+        for witness, other, margin in zip(witnesses, others, windows.margins[worst], strict=True)
+    ]
 
 
 def fit_sentences(
-    toxic: Sequence[bytes], clean: Sequence[bytes], landmarks: int = 768
+    toxic: Sequence[bytes], clean: Sequence[bytes], training: Training = Training()
 ) -> KernelMachine:
-    """Train on labelled sentences. Without a toxic word among them, nothing is found toxic.
+    """Train on labelled sentences. If no toxic one has a word, nothing is found toxic.
 
-    Each round takes the worst word of every toxic sentence, by the last round's machine, and adds
-    the clean words that this machine liked least. The landmarks are half of each kind.
+    At first a toxic sentence's positive window, its witness, is its most telling phrase. After each
+    round the machine revises the witnesses, and searches twice as much of the clean sentences for
+    its mistakes; in the last two rounds, all of them. The worst mistakes become landmarks.
     """
-    bags = [words for words in _word_sets(toxic) if words]
-    if not bags:
-        return KernelMachine(KERNEL, np.empty(0, np.uint64), np.empty(0), -1.0)
-    random, clean_counts = np.random.default_rng(0), _text_counts(clean)
-    rank = _evidence(Counter(chain.from_iterable(bags)), clean_counts)
-    candidates, innocent = list(rank), np.array(list(clean_counts), object)
-    negatives = [word for word, _ in clean_counts.most_common(_NEGATIVES_PER_ROUND)]
-    for done in range(1, _ROUNDS + 1):
-        witnesses = Counter(max(words, key=rank.get) for words in bags).most_common(_MOST_POSITIVES)
-        costs = {word: np.log1p(count) for word, count in witnesses}
-        for word, count in witnesses:
-            variants = (_disguised(word, random) for _ in range(min(count - 1, 4) * _VARIANTS))
-            costs |= {v: 0.5 for v in variants if v not in clean_counts and v not in costs}
-        signs = np.repeat([1.0, -1.0], [len(costs), len(negatives)])
-        chosen = [word for word, _ in witnesses[: landmarks // 2]]
-        chosen += negatives[: landmarks - len(chosen)]
-        negative_costs = [np.log1p(clean_counts[word]) for word in negatives]
-        weights = _COST * np.array([*costs.values(), *negative_costs])
-        machine = fit_machine(KERNEL, [*costs, *negatives], signs, weights, chosen)
-        if done < _ROUNDS:
-            rank = dict(zip(candidates, machine.margins(candidates)))
-            hardest = innocent[np.argsort(-machine.margins(innocent))[:_NEGATIVES_PER_ROUND]]
-            negatives = list(dict.fromkeys([*hardest[: landmarks // 4], *negatives, *hardest]))
+    bags = Spelled.of(toxic)
+    guesses = telling_phrases(bags, Spelled.of(clean))
+    if len(guesses.texts) == 0:
+        return KernelMachine([], np.empty(0), -1.0)
+    best = arrays.best_per_group(guesses.texts, guesses.odds)
+    witnesses = bags.cut(guesses.starts[best], guesses.ends[best])
+    negatives, stubborn = Counter(), []
+    machine = _fit_windows(witnesses, negatives, stubborn, training)
+    for done in range(1, training.rounds + 1):
+        mistakes = _mistakes(machine, clean[:: 1 << max(training.rounds - done - 1, 0)])
+        negatives |= dict(islice(mistakes.items(), training.negatives))
+        room = training.landmarks // 2 * done // training.rounds
+        stubborn = list(dict.fromkeys([*stubborn, *mistakes]))[:room]
+        witnesses = _revised(witnesses, machine, bags)
+        machine = _fit_windows(witnesses, negatives, stubborn, training)
     return machine
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, sample_texts: int = 4000, sample_bytes: int = 10 << 20
-) -> KernelMachine:
+def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> KernelMachine:
     """Learn from `docs` and `labels` (`doc_id`, `toxic`), which label sentences or longer texts.
 
-    The machine is fitted to a sample that is bounded per class: at most `sample_texts` whole texts
-    with `sample_bytes` together, in the order of their hashes. Null labels are ignored, and of
-    several for one id the greatest counts.
+    The sample is drawn from the distinct texts in the order of their hashes. Null labels are
+    ignored, and of several for one id the greatest counts. If there are no labels, or no toxic text
+    has a word, the machine finds nothing toxic.
     """
     known = one_row_per_id(labels.select("doc_id", "toxic").dropna(), content="toxic")
     corpus = texts(docs)
@@ -278,11 +193,11 @@ def train(
     )
     chosen = {}
     for toxic in (False, True):
-        room, drawn = sample_bytes, distinct.where(F.col("toxic") == toxic).orderBy("hash")
-        for row in drawn.limit(sample_texts).collect():
+        room, drawn = training.sample_bytes, distinct.where(F.col("toxic") == toxic).orderBy("hash")
+        for row in drawn.limit(training.sample_texts).collect():
             if row.size <= room:
                 room, chosen[row.doc_id] = room - row.size, toxic
     ids = docs.sparkSession.createDataFrame([(doc_id,) for doc_id in chosen], "doc_id long")
     sample = corpus.join(F.broadcast(ids), "doc_id", "semi").toArrow().sort_by("doc_id")
     examples = zip(sample["text"].to_pylist(), map(chosen.get, sample["doc_id"].to_pylist()))
-    return fit_sentences(*label_sentences(examples))
+    return fit_sentences(*label_sentences(examples), training)

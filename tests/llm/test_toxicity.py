@@ -1,14 +1,16 @@
 """The insults and sentences here are made up for the tests."""
 
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from clickloom.llm import queries, toxicity
-from clickloom.llm.string_kernel import SubsequenceKernel
+from clickloom.llm.spelling import BOUNDARY, FILLER, Spelled
+from clickloom.llm.string_kernel import DECAY, LENGTH, SHORT, UNBROKEN, WIDTH, kernel_matrix
 from tests.compare import frame
 from tests.llm.samples import LONG, ODD_ROWS, documents, effective, prose
 
@@ -16,26 +18,48 @@ INSULTS = ("idiot", "stupid", "worthless")
 LABELS = "doc_id long, toxic int, size long"
 
 
-def _plain_kernel(one: str, other: str, kernel: SubsequenceKernel) -> float:
-    def features(word: str) -> Counter:
-        word, found = f"^{word}$", Counter()
-        for at in combinations(range(len(word)), min(kernel.length, len(word))):
-            if (gaps := at[-1] - at[0] + 1 - len(at)) <= kernel.max_gaps:
-                found["".join(word[i] for i in at)] += kernel.decay**gaps
-        return found
+def _spelled(text: str) -> bytes:
+    return Spelled.of([text.encode()]).symbols.tobytes()
 
-    def product(a: Counter, b: Counter) -> float:
-        return sum(a[key] * b[key] for key in a)
 
-    a, b = features(one), features(other)
-    return product(a, b) / (product(a, a) * product(b, b)) ** 0.5
+@cache
+def _plain_features(window: bytes) -> Counter:
+    found, scale = Counter(), SHORT / max(len(window), SHORT)
+    for first in range(len(window)):
+        for rest in combinations(range(len(window))[first + 1 : first + 2 * LENGTH], LENGTH - 1):
+            symbols = bytes(window[at] for at in (first, *rest))
+            if FILLER not in symbols and all(b - a <= 2 for a, b in pairwise((first, *rest))):
+                gaps = rest[-1] - first + 1 - LENGTH
+                found[symbols, "any"] += scale * DECAY**gaps
+                found[symbols, "unbroken"] += scale * UNBROKEN * (gaps == 0)
+    return found
+
+
+def _plain_kernel(one: bytes, other: bytes) -> float:
+    a, b = _plain_features(one), _plain_features(other)
+    return sum(a[key] * b[key] for key in a.keys() & b.keys())
+
+
+def _plain_windows(text: str) -> set[bytes]:
+    symbols = _spelled(text)
+    boundaries = [at for at, symbol in enumerate(symbols) if symbol == BOUNDARY]
+    in_long_words = [at for a, b in pairwise(boundaries) if b - a >= WIDTH for at in range(a, b)]
+    edges = sorted({*boundaries, *in_long_words})
+    return {symbols[a : b + 1] for a, b in combinations(edges, 2) if b - a < WIDTH}
+
+
+def test_spelling_keeps_only_letters_and_where_words_end():
+    assert _spelled("  I.d -- iOOOO\u0301t!") == _spelled("i d ioot")
+    assert _spelled("ДА, É 🙂 12") == _spelled("да é 99") != _spelled("да e 99")
+    # Made-up damage: bytes that are not UTF-8.
+    assert Spelled.of([b"", b"\x80\xff", b"\xe2"]).bounds[:2].tolist() == [0, 1]
 
 
 def test_the_kernel_counts_shared_subsequences():
-    words = ["idiot", "idxiot", "riot", "a", "ab", "aaaaaaa", "banana", "çà漢字"]
-    kernel = SubsequenceKernel()
-    plain = [[_plain_kernel(one, other, kernel) for other in words] for one in words]
-    assert np.allclose(kernel.matrix(words, words), plain, atol=1e-6)
+    texts = ["idiot", "idxiot", "id io t", "riot", "a", "banananana", "çà漢字", "you big idiot"]
+    windows = [*map(_spelled, texts), bytes([BOUNDARY, 11, FILLER, 6, 11, FILLER, 17]), b""]
+    plain = [[_plain_kernel(one, other) for other in windows] for one in windows]
+    assert np.allclose(kernel_matrix(windows, windows), plain, atol=1e-6)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +89,12 @@ def test_gapped_and_padded_insults_are_found_anywhere_in_a_text(spark, machine):
         "stupxid",
         "worth*less",
         "ok,idiot",
+        "id io t",
+        "wo rt hl es s",
+        "stu pid",
+        "ixdxixoxt",
+        "satbucpeifd",
+        "stuuuuuupid",
     ]
     toxic = [f"mosa {disguise} keli" for disguise in disguises] + [f"{LONG} worthless"]
     clean = ["a quiet studio", "idle words", "i d", LONG, "x" * 100_000]
@@ -73,6 +103,41 @@ def test_gapped_and_padded_insults_are_found_anywhere_in_a_text(spark, machine):
     assert flagged == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_a_score_is_the_sum_over_the_landmarks_for_the_worst_window(spark, machine):
+    texts = ["a", "so", "you stu pid", "a studio", prose(5, 9), f"{'mo' * 9}idiot{'sa' * 9} ok"]
+    terms = list(zip(machine.coefficients, machine.landmarks))
+    worst = [
+        max(sum(c * _plain_kernel(window, mark) for c, mark in terms) for window in windows)
+        for windows in map(_plain_windows, texts)
+    ]
+    scores = _scores(spark, machine, list(enumerate(texts)))
+    wanted = 1 / (1 + np.exp(-4 * (np.array(worst) + machine.bias)))
+    assert np.allclose([scores[at] for at in sorted(scores)], wanted, atol=1e-4, rtol=0)
+
+
+@pytest.mark.parametrize("sentences", [1, 3])
+def test_two_harmless_words_can_make_an_insult(sentences):
+    def text(n: int, words: str) -> bytes:
+        others = "".join(f" {prose(1000 * k + n, 6)}." for k in range(1, sentences))
+        return f"{prose(n, 4)} {words} {prose(-n, 3)}.{others}".encode()
+
+    harmless = ["get", "lost", "get home", "never lost", "lost get", "get nuti lost"]
+    examples = [(text(n, "get lost"), True) for n in range(40)]
+    examples += [(text(n, harmless[n % 6]), False) for n in range(40, 400)]
+    trained = toxicity.fit_sentences(*toxicity.label_sentences(examples))
+    tried = [text(500, words) for words in ["get lost", "Get, l.o.s.t", *harmless]]
+    assert (toxicity.margins(trained, tried) >= 0).tolist() == [True] * 2 + [False] * 6
+
+
+def test_every_bound_on_training_is_a_parameter():
+    toxic = [f"{prose(n, 2)} {'idiot' if n < 9 else 'scum'}".encode() for n in range(14)]
+    clean = [prose(n, 9).encode() for n in range(50)]
+    trained = toxicity.fit_sentences(toxic, clean, toxicity.Training(positives=1, landmarks=8))
+    assert len(trained.landmarks) <= 8
+    assert (toxicity.margins(trained, [b"idiot", b"scum"]) >= 0).tolist() == [True, False]
+    assert (toxicity.margins(toxicity.fit_sentences(toxic, clean), [b"idiot", b"scum"]) >= 0).all()
+
+
 def test_odd_rows_are_clean(spark, machine):
     scores = _scores(spark, machine, ODD_ROWS)
     assert scores[1] == scores[2] == scores[3] == 0
@@ -88,7 +153,7 @@ def test_without_a_toxic_word_to_learn_nothing_is_toxic(spark, labels):
 
 def test_toxic_examples_alone_are_enough_to_train():
     trained = toxicity.fit_sentences(*toxicity.label_sentences([(b"idiot", True)]))
-    assert trained.margins(["idiot"])[0] > 0
+    assert toxicity.margins(trained, [b"idiot"])[0] > 0
 
 
 def test_held_out_documents_of_the_sample(spark, large_sample_dir):
