@@ -4,15 +4,19 @@ All vectors here have unit length, so the nearest by distance is the nearest by
 """
 
 from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 
+from clickloom.llm import arrays
+
 _DEGREE = 16
 _BEAM = 16
-_ENTRY_POINTS = 16
+_ENTRY_POINTS = 64
 _LLOYD_ROUNDS = 8
 _CELLS_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 1 << 14
+_VECTORS_AT_ONCE = 128
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -68,55 +72,85 @@ def balanced_centroids(sample: np.ndarray, clusters: int) -> np.ndarray:
     return centroids
 
 
+def near_centroids(centroids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For some of the centroids, those that the graph links them with."""
+    return nearest(centroids[rows], centroids, min(_DEGREE + 1, len(centroids)))
+
+
+class Reached(NamedTuple):
+    """Pairs of a vector's row and a centroid, by row and then by distance."""
+
+    rows: np.ndarray
+    nodes: np.ndarray
+    distances: np.ndarray
+
+    def take(self, pairs: np.ndarray) -> Self:
+        return type(self)(*(column[pairs] for column in self))
+
+    def first_of_row(self, values: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(arrays.run_starts(self.rows))
+        return np.repeat(values[firsts], np.diff(firsts, append=len(values)))
+
+    def count_before(self, counted: np.ndarray) -> np.ndarray:
+        """For each pair, how many nearer ones of its row are `counted`."""
+        before = np.cumsum(counted) - counted
+        return before - self.first_of_row(before)
+
+
 class CentroidGraph:
-    """Each centroid is linked with its nearest others, both ways, and all of them form a ring."""
+    """Each centroid is linked, both ways, with those `near` it and with some that follow it.
+
+    Centroids come in the order in which clusters were split, so the links to the 1st, 8th, 64th and
+    so on after them lead out of ever larger clusters. A search touches only what it reaches.
+    `is_home` says which centroids are known to be the nearest of some vector.
+    """
 
-    def __init__(self, centroids: np.ndarray):
+    def __init__(self, centroids: np.ndarray, near: np.ndarray):
         self.centroids, size = centroids, len(centroids)
-        near = nearest(centroids, centroids, min(_DEGREE + 1, size))
-        targets = np.column_stack((near, (np.arange(size) + 1) % size))
+        self.is_home = np.ones(size, bool)
+        leaps = 1 << np.arange(0, size.bit_length(), 3)
+        targets = np.hstack((near, (np.arange(size)[:, None] + leaps) % size))
         sources = np.repeat(np.arange(size), targets.shape[1])
-        edges = np.unique(
+        edges = _distinct(
             np.append(sources * size + targets.ravel(), targets.ravel() * size + sources)
         )
-        self._targets = edges % size
+        self._targets = (edges % size).astype(np.int32)
         self._bounds = np.searchsorted(edges, np.arange(size + 1) * size)
 
-    def _walk(self, vectors: np.ndarray, ratio: float, beam: int) -> np.ndarray:
-        """Best-first search for all vectors in step; what is never reached stays infinitely far."""
+    def _within(self, reached: Reached, ratio: float, least: int) -> np.ndarray:
+        close = reached.distances <= ratio * reached.first_of_row(reached.distances)
+        return close | (reached.count_before(self.is_home[reached.nodes]) < least)
+
+    def _walk(self, vectors: np.ndarray, ratio: float, beam: int) -> Reached:
+        """Best-first search for all vectors in step. Each step follows twice as many centroids."""
         size = len(self.centroids)
-        distances = np.full((len(vectors), size), np.inf, np.float32)
-        expanded, reached = np.zeros(distances.shape, bool), np.zeros(distances.shape, bool)
-        reached[:, :: -(-size // _ENTRY_POINTS)] = True
-        while True:
-            rows, nodes = np.nonzero(reached & np.isinf(distances))
-            for at in range(0, len(rows), _PAIRS_AT_ONCE):
-                pairs = rows[at : at + _PAIRS_AT_ONCE], nodes[at : at + _PAIRS_AT_ONCE]
-                cosines = np.einsum("ij,ij->i", vectors[pairs[0]], self.centroids[pairs[1]])
-                distances[pairs] = _distance(cosines)
-            rows, nodes = np.nonzero(_within(distances, ratio, beam) & ~expanded)
-            if len(rows) == 0:
-                return distances
-            expanded[rows, nodes] = True
-            degrees = np.diff(self._bounds)[nodes]
-            edges = np.repeat(self._bounds[nodes + 1] - np.cumsum(degrees), degrees)
-            reached[np.repeat(rows, degrees), self._targets[edges + np.arange(len(edges))]] = True
-
-    def distances(
-        self, vectors: np.ndarray, ratio: float, beam: int = _BEAM
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """The first row of each chunk of `vectors`, and its distances to the centroids reached."""
-        step = max(1, _CELLS_AT_ONCE // 4 // len(self.centroids))
-        for at in range(0, len(vectors), step):
-            yield at, self._walk(vectors[at : at + step], ratio, max(beam, _BEAM))
-
-    def probe(
-        self, vectors: np.ndarray, ratio: float, least: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their centroids: those within `ratio` of the nearest, and at least `least`."""
-        for at, distances in self.distances(vectors, ratio, least):
-            rows, nodes = np.nonzero(_within(distances, ratio, least))
-            yield at + rows, nodes
+        entries = np.arange(0, size, -(-size // _ENTRY_POINTS))
+        seen = fresh = (size * np.arange(len(vectors))[:, None] + entries).ravel()
+        reached, waiting = Reached(seen[:0], seen[:0], np.empty(0, np.float32)), np.empty(0, bool)
+        for step in count():
+            rows, nodes = np.divmod(fresh, size)
+            distances = _distance(arrays.paired_products(vectors, self.centroids, rows, nodes))
+            reached = Reached(*map(np.append, reached, (rows, nodes, distances)))
+            order = np.argsort(reached.rows << 32 | reached.distances.view(np.int32))
+            order = order[self._within(reached.take(order), ratio, beam)]
+            reached, waiting = reached.take(order), np.append(waiting, rows >= 0)[order]
+            if not waiting.any():
+                return reached
+            now = waiting & (reached.count_before(waiting) < min(1 << step, size))
+            waiting ^= now
+            rows, nodes, _ = reached.take(now)
+            degrees = self._bounds[nodes + 1] - self._bounds[nodes]
+            targets = self._targets[arrays.spans(self._bounds[nodes], degrees)]
+            fresh = _distinct(size * np.repeat(rows, degrees) + targets)
+            fresh = fresh[seen.take(np.searchsorted(seen, fresh), mode="clip") != fresh]
+            seen = np.sort(np.append(seen, fresh))
+
+    def probe(self, vectors: np.ndarray, ratio: float, least: int) -> Iterator[Reached]:
+        """The centroids within `ratio` of each vector's nearest, and at least `least` homes."""
+        for at in range(0, len(vectors), _VECTORS_AT_ONCE):
+            reached = self._walk(vectors[at : at + _VECTORS_AT_ONCE], ratio, max(least, _BEAM))
+            reached = reached.take(self._within(reached, ratio, least))
+            yield reached._replace(rows=at + reached.rows)
 
     def assign(self, vectors: np.ndarray, ratio: float, replicas: int) -> np.ndarray:
         """Each vector's nearest centroid and then its further ones; -1 where it has fewer.
@@ -124,41 +158,28 @@ class CentroidGraph:
         A vector also joins centroids within `ratio` of its nearest. It skips one that is closer to
         a centroid it has joined than to itself, since a search tends to probe both or neither.
         """
-        chosen = np.full((len(vectors), replicas), -1)
-        for at, distances in self.distances(vectors, 1):
-            own, rows = chosen[at : at + len(distances)], np.arange(len(distances))
-            candidates = np.argsort(distances, axis=1)[:, :_BEAM].T
-            own[:, 0], taken = candidates[0], np.ones(len(own), np.int64)
-            for candidate in candidates[1:]:
-                far = distances[rows, candidate]
-                between = np.einsum("ijk,ik->ij", self.centroids[own], self.centroids[candidate])
-                shadowed = ((_distance(between) < far[:, None]) & (own >= 0)).any(axis=1)
-                joins = (far <= ratio * distances[rows, own[:, 0]]) & (taken < replicas) & ~shadowed
-                own[joins, taken[joins]] = candidate[joins]
-                taken += joins
+        reached = Reached(*map(np.concatenate, zip(*self.probe(vectors, 0, _BEAM))))
+        reached = reached.take(self._within(reached, ratio, 1))
+        places = reached.count_before(reached.rows >= 0)
+        chosen, taken = np.full((len(vectors), replicas), -1, np.int32), np.zeros(len(vectors), int)
+        for place in range(places.max() + 1):
+            rows, nodes, far = reached.take((places == place) & (taken[reached.rows] < replicas))
+            between = np.einsum("ijk,ik->ij", self.centroids[chosen[rows]], self.centroids[nodes])
+            joins = ~((_distance(between) < far[:, None]) & (chosen[rows] >= 0)).any(axis=1)
+            chosen[rows[joins], taken[rows[joins]]] = nodes[joins]
+            taken[rows[joins]] += 1
         return chosen
 
+    def ratios_needed(self, queries: np.ndarray, lists: np.ndarray, least: int) -> np.ndarray:
+        """The smallest pruning ratio at which each query probes one of its row of `lists`."""
+        always = Reached(*map(np.concatenate, zip(*self.probe(queries, 0, least))))
+        firsts = np.flatnonzero(arrays.run_starts(always.rows))
+        cosines = np.einsum("ijk,ik->ij", self.centroids[lists], queries)
+        distances = _distance(np.where(lists < 0, -1, cosines).max(axis=1))
+        covered = distances <= np.maximum.reduceat(always.distances, firsts)
+        return np.where(covered, 1, distances / always.distances[firsts])
 
-def _within(distances: np.ndarray, ratio: float, least: int) -> np.ndarray:
-    last = min(least, distances.shape[1]) - 1
-    limit = np.maximum(ratio * distances.min(axis=1), np.partition(distances, last)[:, last])
-    return (distances <= limit[:, None]) & np.isfinite(distances)
 
-
-def ratio_for_recall(
-    graph: CentroidGraph,
-    queries: np.ndarray,
-    neighbour_lists: np.ndarray,
-    least: int,
-    recall: float,
-) -> float:
-    """The smallest pruning ratio at which that share of the true neighbours is in a probed list.
-
-    `neighbour_lists` has the centroids of each neighbour of each query, as `assign` gives them.
-    """
-    distances = _distance(queries @ graph.centroids.T)
-    needed = np.where(
-        _within(distances, 1, least), 1, distances / distances.min(axis=1, keepdims=True)
-    )
-    per_list = needed[np.arange(len(queries))[:, None, None], neighbour_lists]
-    return float(np.quantile(np.where(neighbour_lists < 0, np.inf, per_list).min(axis=2), recall))
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[arrays.run_starts(keys)]

@@ -3,224 +3,264 @@
 After Chen and others, "SPANN", 2021. Only the centroids are held in memory, as a graph that every
 task gets. Each vector is stored in the list of its nearest centroid and, near a boundary, in a few
 more. A query probes the lists whose centroid is at most some ratio farther than the nearest one.
+
+The first centroids come from a sample. Lists that turn out too full are then split on the
+executors, so their number follows the table and a query meets an ever smaller share of it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickloom.llm import arrays, centroids
-from clickloom.llm.centroids import CentroidGraph, unit
+from clickloom.llm import arrays, centroids, posting_scan
+from clickloom.llm.centroids import CentroidGraph
 from clickloom.llm.corpus import Batches, map_batches, one_row_per_id
-from clickloom.llm.staging import Staging
 from clickloom.operators.ranking import top_per_group
+from clickloom.session import Iteration
+from clickloom.sources.store import no_rows
 
 _SAMPLED_PER_LIST = 16
+_MOST_WAYS = 128
+_SPLIT_ROUNDS = 4
+# Splitting means posting every vector again, which is worth it for this share of new lists.
+_LEAST_GROWTH = 0.1
+_LINK_BYTES = 200
 _TRIAL_QUERIES = 512
-_QUERIES_AT_ONCE = 256
-_RESULTS_HELD = 1 << 19
-_ROUNDING = 1e-9
-_RESULTS = "query_id long, vec_id long, score double"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the vectors that have a direction."""
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     vectors = one_row_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
-    # A null component makes the sum null, and Spark ranks NaN above infinity.
-    directed = vectors.where((squares > 0) & (squares < float("inf")))
+    # A null component leaves the condition unknown, and Spark ranks NaN above infinity.
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    directed = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
     return directed.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    values = embeddings.flatten().to_numpy().astype(np.float64)
-    return values.reshape(len(embeddings), -1)
+def _units(batch: pa.RecordBatch) -> np.ndarray:
+    return centroids.unit(posting_scan.scaled_matrix(batch["embedding"]))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return arrays.list_column(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _with_columns(rows: DataFrame, added: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(added)])
+
+
+def _link(points: Broadcast, batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        near = centroids.near_centroids(points.value, batch["id"].to_numpy())
+        yield batch.append_column("near", _as_lists(near))
+
+
+def _graph(spark: SparkSession, points: np.ndarray) -> CentroidGraph:
+    task = partial(_link, spark.sparkContext.broadcast(points))
+    links = map_batches(spark.range(len(points)), task, "id long, near array<long>")
+    return CentroidGraph(points, _as_matrix(links.toArrow().sort_by("id")["near"]))
 
 
 def _post(graph: Broadcast, ratio: float, replicas: int, batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        lists = graph.value.assign(unit(_matrix(batch["embedding"])), ratio, replicas)
-        rows, replica = np.nonzero(lists >= 0)
-        posted = batch.take(rows).append_column("list", pa.array(lists[rows, replica]))
-        yield posted.append_column("home", pa.array(replica == 0))
+        lists = graph.value.assign(_units(batch), ratio, replicas)
+        yield batch.append_column("lists", _as_lists(lists))
+
 
+def _split(batches: Batches) -> Batches:
+    for sample in arrays.split_groups(arrays.whole_groups(batches, "list"), "list"):
+        points = centroids.balanced_centroids(_units(sample), sample["ways"][0].as_py())
+        yield pa.record_batch({"list": sample["list"][:1], "points": [points.tobytes()]})
 
-def _route(graph: Broadcast, ratio: float, least: int, batches: Batches) -> Batches:
+
+def _split_lists(posted: DataFrame, points: np.ndarray, ways: np.ndarray) -> np.ndarray:
+    """The centroids, each replaced by up to `ways` that are fitted to a sample of its own list."""
+    full = np.flatnonzero(ways > 1)
+    plan = posted.sparkSession.createDataFrame(pa.table({"list": full, "ways": ways[full]}))
+    homes = posted.select(F.col("lists")[0].alias("list"), "embedding")
+    members = homes.join(F.broadcast(plan), "list").distinct()
+    # Drawn in several small lots, the sample is limited in every map task already.
+    lots = members.withColumn("lot", F.pmod(F.hash("embedding"), 2 * _SAMPLED_PER_LIST))
+    sample = top_per_group(lots, ["list", "lot"], [F.xxhash64("embedding")], _MOST_WAYS)
+    by_list = sample.repartition("list").sortWithinPartitions("list")
+    fitted = dict(map_batches(by_list, _split, "list int, points binary").collect())
+    pieces = [fitted.get(at, point.tobytes()) for at, point in enumerate(points)]
+    return np.frombuffer(b"".join(pieces), points.dtype).reshape(-1, points.shape[1])
+
+
+def _true_neighbours(trials: pa.RecordBatch, k: int, batches: Batches) -> Batches:
+    queries, query_ids = _units(trials), trials["vec_id"].to_numpy()
     for batch in filter(len, batches):
-        for rows, lists in graph.value.probe(unit(_matrix(batch["embedding"])), ratio, least):
-            yield batch.take(rows).append_column("list", pa.array(lists))
-
-
-def _best(found: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
-    """The `k` best distinct vectors per query, from columns of query id, vector id and score."""
-    queries, vectors, scores = map(np.concatenate, zip(*found))
-    order = np.lexsort((vectors, -scores, queries))
-    order = order[arrays.run_starts(queries[order]) | arrays.run_starts(vectors[order])]
-    firsts = np.flatnonzero(arrays.run_starts(queries[order]))
-    order = order[arrays.spans(firsts, np.minimum(np.diff(firsts, append=len(order)), k))]
-    return pa.record_batch({"query_id": queries, "vec_id": vectors, "score": scores}).take(order)
-
-
-class _Part:
-    """One part of a posting list."""
-
-    def __init__(self, rows: list[pa.RecordBatch], k: int):
-        postings = pa.concat_batches(rows).sort_by("vec_id")
-        vectors = _matrix(postings["embedding"])
-        # Of identical vectors only the smallest ids can be results, and one may be the query's.
-        copy_of = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
-        order = np.argsort(copy_of, kind="stable")
-        needed = order[np.arange(len(order)) - np.searchsorted(copy_of[order], copy_of[order]) <= k]
-        self._k = k
-        self._ids, self._vectors = postings["vec_id"].to_numpy()[needed], vectors[needed]
-        self._lengths = np.sqrt((self._vectors**2).sum(axis=1))
-
-    def search(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        for at in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries.slice(at, _QUERIES_AT_ONCE)
-            ids, vectors = some["vec_id"].to_numpy(), _matrix(some["embedding"])
-            lengths = np.sqrt((vectors**2).sum(axis=1))
-            rough = vectors @ self._vectors.T / self._lengths / lengths[:, None]
-            rough[ids[:, None] == self._ids] = -np.inf
-            kth = -min(self._k, len(self._ids))
-            limit = np.maximum(np.partition(rough, kth)[:, kth] - _ROUNDING, -2)
-            rows, found = np.nonzero(rough >= limit[:, None])
-            # A matrix product may round one pair differently in different parts. This does not.
-            products = (vectors[rows] * self._vectors[found]).sum(axis=1)
-            yield ids[rows], self._ids[found], products / (lengths[rows] * self._lengths[found])
-
-
-def _scan(k: int, batches: Batches) -> Batches:
-    """Rows come by part, postings before queries, so any number of queries can stream past."""
-    cell, postings, part, found, held = None, [], None, [], 0
+        units = _units(batch)
+        best = centroids.nearest(queries, units, min(k + 1, len(units)))
+        trial, place = np.nonzero(batch["vec_id"].to_numpy()[best] != query_ids[:, None])
+        found = best[trial, place]
+        score = arrays.paired_products(queries, units, trial, found)
+        yield pa.record_batch({"trial": trial, "score": score, "lists": batch["lists"].take(found)})
+
+
+def _route(layout: Broadcast, ratio: float, least: int, batches: Batches) -> Batches:
+    """One row for each query and cell that it has to visit, with all the lists that it probes."""
+    graph, first_cells, parts = layout.value
     for batch in filter(len, batches):
-        cells, is_query = batch["cell"].to_numpy(), arrays.as_objects(batch["is_query"])
-        firsts = np.flatnonzero(arrays.run_starts(cells) | arrays.run_starts(is_query))
-        for first, count in zip(firsts, np.diff(firsts, append=len(batch))):
-            if cells[first] != cell:
-                cell, postings, part = cells[first], [], None
-            if not is_query[first]:
-                postings.append(batch.slice(first, count))
-            elif postings:
-                part = part or _Part(postings, k)
-                for results in part.search(batch.slice(first, count)):
-                    found.append(results)
-                    if (held := held + len(results[0])) > _RESULTS_HELD:
-                        yield _best(found, k)
-                        found, held = [], 0
-    if found:
-        yield _best(found, k)
+        for rows, lists, _ in graph.probe(_units(batch), ratio, least):
+            per_query = np.split(lists, np.flatnonzero(arrays.run_starts(rows))[1:])
+            probed = pa.array(list(map(posting_scan.pack_lists, per_query)))
+            cells = arrays.spans(first_cells[lists], parts[lists])
+            asking, cells = np.divmod(np.unique(np.repeat(rows, parts[lists]) << 32 | cells), 2**32)
+            visits = batch.take(asking).append_column("cell", pa.array(cells))
+            yield visits.append_column("probed", probed.take(asking - rows[0]))
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """The stored `postings` with their `list` and `part`, and what is needed to search them."""
+class PostingLists:
+    """The index of the vectors of one length, each of which is `posted` with its `lists`.
+
+    Lists are searched in cells of about equal size. Short neighbouring lists share a cell, and a
+    long one is spread over as many cells as it has `parts`.
+    """
 
-    postings: DataFrame
-    parts: DataFrame
+    posted: DataFrame
     graph: CentroidGraph
-    homeless: int
-    trial_queries: np.ndarray
-    sample: np.ndarray
-    closure: float
-    replicas: int
-
-    def _least_lists(self, k: int) -> int:
-        """So many lists are the home of `k` vectors besides the query's own."""
-        return k + 1 + self.homeless
-
-    def _ratio_for(self, queries: np.ndarray, skipped: int, k: int, recall: float) -> float:
-        true = centroids.nearest(queries, self.sample, min(k + skipped, len(self.sample)))
-        order = np.argsort(-np.einsum("ijk,ik->ij", self.sample[true], queries), axis=1)
-        true = np.take_along_axis(true, order[:, skipped:], axis=1)
-        lists = self.graph.assign(self.sample[true.ravel()], self.closure, self.replicas)
-        lists = lists.reshape(*true.shape, -1)
-        return centroids.ratio_for_recall(self.graph, queries, lists, k + 1, recall)
+    first_cells: np.ndarray
+    parts: np.ndarray
+    trials: pa.RecordBatch
+
+    @property
+    def postings(self) -> DataFrame:
+        """One row per vector and `list`, with its `part` of that list and its `cell`."""
+        lists = np.arange(len(self.parts))
+        layout = pa.table({"list": lists, "first": self.first_cells, "parts": self.parts})
+        cells = F.broadcast(self.posted.sparkSession.createDataFrame(layout))
+        part = F.pmod(F.xxhash64("vec_id"), "parts")
+        return (
+            self.posted.withColumn("list", F.explode("lists"))
+            .join(cells, "list")
+            .withColumns({"part": part, "cell": F.col("first") + part})
+            .drop("first", "parts")
+        )
 
     def pruning_ratio(self, k: int, recall: float) -> float:
-        """The ratio that reaches `recall` within the sample, for new and for sampled vectors.
+        """The ratio at which some sampled vectors find that share of their true neighbours."""
+        task = partial(_true_neighbours, self.trials, k)
+        found = map_batches(self.posted, task, "trial long, score float, lists array<int>")
+        true = top_per_group(found, ["trial"], [F.desc("score"), "lists"], k).toArrow()
+        if true.num_rows == 0:
+            return 1.0
+        queries = _units(self.trials)[true["trial"].to_numpy()]
+        needed = self.graph.ratios_needed(queries, _as_matrix(true["lists"]), k + 1)
+        return float(np.quantile(needed, recall))
+
+    def scan(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """Each query's best per cell. It probes the homes of at least `k` other vectors."""
+        context = queries.sparkSession.sparkContext
+        layout = context.broadcast((self.graph, self.first_cells, self.parts))
+        route = partial(_route, layout, self.pruning_ratio(k, recall), k + 1)
+        visits = map_batches(queries, route, _with_columns(queries, "cell long, probed binary"))
+        by_cell = (
+            self.postings.drop("part")
+            .unionByName(visits, allowMissingColumns=True)
+            .withColumn("is_query", F.isnotnull("probed"))
+            .repartition("cell")
+            .sortWithinPartitions("cell", "is_query")
+        )
+        task = partial(posting_scan.scan, k, len(self.parts))
+        return map_batches(by_cell, task, posting_scan.RESULTS)
 
-        A sampled vector has pulled its centroid closer, so the same ratio reaches less far for it.
-        """
-        if len(self.trial_queries) == 0:
-            return float("inf")
-        return max(
-            self._ratio_for(self.trial_queries, 0, k, recall),
-            self._ratio_for(self.sample[:_TRIAL_QUERIES], 1, k, recall),
+
+@dataclass(frozen=True)
+class VectorIndex:
+    by_length: dict[int, PostingLists]
+
+    def _scan(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        usable = usable_vectors(queries)
+        found = (
+            lists.scan(usable.where(F.size("embedding") == length), k, recall)
+            for length, lists in self.by_length.items()
         )
+        nothing = no_rows(queries.sparkSession, StructType.fromDDL(posting_scan.RESULTS))
+        return reduce(lambda some, more: some.union(more), found, nothing)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of each query's `k` nearest found.
 
-        A query is a `vec_id` and an `embedding`, and never finds the vector with its own id. It
-        gets all others if there are fewer than `k`. The score is the exact cosine in double
-        precision, and ties go to the smaller id.
+        A query is a `vec_id` and an `embedding`. It finds vectors of its own length, but never the
+        one with its own id, and gets all of them if there are fewer than `k`. The score is the
+        exact cosine in double precision, and ties go to the smaller id.
         """
-        spark, dimensions = queries.sparkSession, self.graph.centroids.shape[1]
-        usable = usable_vectors(queries).where(F.size("embedding") == dimensions)
-        graph = spark.sparkContext.broadcast(self.graph)
-        route = partial(_route, graph, self.pruning_ratio(k, recall), self._least_lists(k))
-        routed = map_batches(usable, route, usable.withColumn("list", F.lit(0).cast("long")).schema)
-        probes = routed.join(F.broadcast(self.parts), "list").withColumn(
-            "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        )
-        columns = (F.shiftleft("list", 32) + F.col("part")).alias("cell"), "vec_id", "embedding"
-        rows = self.postings.select(*columns, F.lit(False).alias("is_query")).union(
-            probes.select(*columns, F.lit(True))
-        )
-        by_cell = rows.repartition("cell").sortWithinPartitions("cell", "is_query")
-        found = map_batches(by_cell, partial(_scan, k), _RESULTS).distinct()
-        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        order = [F.desc("score"), "vec_id"]
+        best = top_per_group(self._scan(queries, k, recall), ["query_id"], order, k)
         return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
+    def comparisons(self, queries: DataFrame, k: int, recall: float = 0.97) -> int:
+        """How many pairs of a query and a vector that `search` scores."""
+        return self._scan(queries, k, recall).agg(F.sum("compared")).first()[0] or 0
+
+
+def _list_sizes(posted: DataFrame, n_lists: int) -> np.ndarray:
+    """Per list, its postings, and the distinct vectors whose home it is."""
+    homed = F.when(F.col("pos") == 0, F.xxhash64("embedding"))
+    postings = posted.select("embedding", F.posexplode("lists")).where("col >= 0")
+    counted = postings.groupBy("col").agg(F.count("*"), F.count_distinct(homed)).toArrow()
+    sizes = np.zeros((2, n_lists), np.int64)
+    sizes[:, counted[0].to_numpy()] = counted[1].to_numpy(), counted[2].to_numpy()
+    return sizes
+
 
 def build_index(
     vectors: DataFrame,
-    list_size: int = 64,
+    list_size: int = 32,
     replicas: int = 4,
     closure: float = 1.15,
-    part_size: int = 2048,
+    part_size: int = 4096,
     sample_size: int = 32768,
+    graph_bytes: int = 128 << 20,
 ) -> VectorIndex:
-    """Index every row of `vec_id` and `embedding`.
+    """Index every row of `vec_id` and `embedding`, each length of vector on its own.
 
-    The centroids are fitted to at most `sample_size` vectors, chosen by the hash of their id. There
-    is one per `list_size` vectors as far as the sample allows, and at most one per 16 sampled. A
-    vector joins up to `replicas` lists whose centroid is at most `closure` times as far as its
-    nearest. A list with over `part_size` vectors is split evenly, and all its parts are searched.
+    The first centroids are fitted to at most `sample_size` vectors, chosen by the hash of their id.
+    Lists are split until each is the home of about `list_size` distinct vectors, or the graph has
+    `graph_bytes`. A vector joins up to `replicas` lists whose centroid is at most `closure` times
+    as far as its nearest. A list with over `part_size` vectors is searched in parts, all of them.
 
-    Vectors that are null, empty or zero, hold a null or non-finite component, or differ from the
-    most common length take no part, as queries either. Null and repeated ids and other columns are
-    treated as `corpus` describes. An empty table gives an index that finds nothing.
+    Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, as
+    queries either. Null and repeated ids and other columns are treated as `corpus` describes. An
+    empty table gives an index that finds nothing.
     """
-    spark, staging = vectors.sparkSession, Staging(vectors.sparkSession, "vector-index")
-    usable = usable_vectors(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("dimensions")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["embedding"]
-    sample = unit(_matrix(drawn.combine_chunks())) if count else np.ones((1, 1), np.float32)
-    trials, sample = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 5)])
-    lists = max(1, min(count // list_size, len(sample) // _SAMPLED_PER_LIST))
-    graph = CentroidGraph(centroids.balanced_centroids(sample, lists))
-
-    post = partial(_post, spark.sparkContext.broadcast(graph), closure, replicas)
-    schema = usable.withColumns({"list": F.lit(0).cast("long"), "home": F.lit(True)}).schema
-    posted = staging.store(map_batches(usable, post, schema))
-    sizes = posted.groupBy("list").agg(
-        F.ceil(F.count("*") / part_size).alias("parts"), F.max("home")
-    )
-    sizes = sizes.collect()
-    parts = spark.createDataFrame([size[:2] for size in sizes], "list long, parts long")
-    postings = posted.join(F.broadcast(parts), "list").select(
-        "list", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), "vec_id", "embedding"
-    )
-    homeless = len(graph.centroids) - sum(size[2] for size in sizes)
-    return VectorIndex(postings, parts, graph, homeless, trials, sample, closure, replicas)
+    spark, usable = vectors.sparkSession, usable_vectors(vectors)
+    schema = _with_columns(usable, "lists array<int>")
+
+    def index(length: int, count: int) -> PostingLists:
+        rows, passes = usable.where(F.size("embedding") == length), Iteration()
+        drawn = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        (sample,) = drawn.combine_chunks().to_batches()
+        most_lists = graph_bytes // (4 * length + _LINK_BYTES)
+        lists = max(1, min(count // list_size, len(sample) // _SAMPLED_PER_LIST, most_lists))
+        points = centroids.balanced_centroids(_units(sample), lists)
+        for splits in range(_SPLIT_ROUNDS + 1):
+            graph = _graph(spark, points)
+            post = partial(_post, spark.sparkContext.broadcast(graph), closure, replicas)
+            posted, _ = passes.advance(map_batches(rows, post, schema))
+            sizes, homed = _list_sizes(posted, len(points))
+            added = np.clip(homed // list_size, 1, _MOST_WAYS) - 1
+            added = added * min(added.sum(), most_lists - len(points)) // max(added.sum(), 1)
+            if splits == _SPLIT_ROUNDS or added.sum() <= _LEAST_GROWTH * len(points):
+                break
+            points = _split_lists(posted, points, 1 + added)
+        graph.is_home = homed > 0
+        first_cells, parts = arrays.bounds_of(sizes)[:-1] // part_size, -(-sizes // part_size)
+        trials = sample.take(np.arange(min(len(sample), _TRIAL_QUERIES)))
+        return PostingLists(posted, graph, first_cells, parts, trials)
+
+    lengths = usable.groupBy(F.size("embedding")).count().collect()
+    return VectorIndex({length: index(length, count) for length, count in lengths})

@@ -1,8 +1,11 @@
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clickloom.llm import centroids, neighbours, queries
+from clickloom.llm import arrays, centroids, neighbours, queries
 from tests.compare import frame
 
 SCHEMA = "vec_id long, embedding array<double>, list long, score long"
@@ -37,11 +40,12 @@ def test_centroids_share_out_lopsided_data_evenly():
     assert np.bincount(centroids.nearest(vectors, fitted, 1)[:, 0]).max() < 250
 
 
-def test_the_graph_finds_the_nearest_centroid_without_visiting_most():
+def test_the_graph_finds_the_nearest_centroid_without_visiting_most(monkeypatch):
     points, probes = (centroids.unit(RANDOM.normal(size=(n, 8))) for n in (3000, 300))
-    distances = np.vstack([d for _, d in centroids.CentroidGraph(points).distances(probes, 1)])
-    assert (distances.argmin(axis=1) == centroids.nearest(probes, points, 1)[:, 0]).mean() > 0.98
-    assert np.isfinite(distances).mean() < 0.25
+    graph = centroids.CentroidGraph(points, centroids.near_centroids(points, np.arange(3000)))
+    monkeypatch.setattr(arrays, "paired_products", products := Mock(wraps=arrays.paired_products))
+    assert (graph.assign(probes, 1, 1) == centroids.nearest(probes, points, 1)).mean() > 0.98
+    assert sum(len(call.args[2]) for call in products.call_args_list) < 0.25 * 3000 * 300
 
 
 def test_a_third_of_the_vectors_may_be_the_same(spark):
@@ -50,7 +54,7 @@ def test_a_third_of_the_vectors_may_be_the_same(spark):
     vectors[::3] = vectors[0]
     table = _table(spark, enumerate(vectors.tolist()))
     index = neighbours.build_index(table, part_size=128, sample_size=1500)
-    stored = index.postings.toPandas()
+    stored = index.by_length[12].postings.toPandas()
     assert stored.vec_id.nunique() == 3000 < len(stored) <= 4 * 3000
     assert stored.groupby(["list", "part"]).size().max() < 170
     found = index.search(table.where("vec_id % 25 = 0"), 5).collect()
@@ -61,8 +65,32 @@ def test_a_third_of_the_vectors_may_be_the_same(spark):
 def test_recall_on_evenly_spread_vectors_that_the_centroids_were_fitted_to(spark):
     vectors = np.random.default_rng(1).normal(size=(12_000, 64))
     table = _table(spark, enumerate(vectors.tolist()))
-    found = neighbours.build_index(table).search(table.where("vec_id % 50 = 0"), 5).collect()
-    assert _recall(found, vectors, range(0, 12_000, 50)) >= 0.93
+    index, asked = neighbours.build_index(table), table.where("vec_id % 50 = 0")
+    assert _recall(index.search(asked, 5).collect(), vectors, range(0, 12_000, 50)) >= 0.93
+    assert index.comparisons(asked, 5) < 0.8 * 240 * 12_000
+
+
+def test_full_lists_are_split_so_that_a_query_meets_a_falling_share(spark):
+    random, shares = np.random.default_rng(2), []
+    centres = random.normal(size=(20, 8))
+    for size in (2000, 16_000):
+        vectors = centres[random.integers(0, 20, size)] + 0.2 * random.normal(size=(size, 8))
+        columns = {"vec_id": np.arange(size), "embedding": list(vectors)}
+        table = spark.createDataFrame(pa.table(columns))
+        index = neighbours.build_index(table, sample_size=200)
+        asked, query_ids = table.where(f"vec_id % {size // 100} = 0"), range(0, size, size // 100)
+        assert len(index.by_length[8].graph.centroids) > size / 64
+        assert _recall(index.search(asked, 5).collect(), vectors, query_ids) >= 0.9
+        shares.append(index.comparisons(asked, 5) / (100 * size))
+    assert shares[1] < 0.4 * shares[0] < 0.1
+
+
+def test_a_vector_in_several_probed_lists_is_scored_once(spark):
+    table = _table(spark, enumerate(np.random.default_rng(3).normal(size=(300, 16)).tolist()))
+    index = neighbours.build_index(table, part_size=40, graph_bytes=1000)
+    assert len(index.by_length[16].graph.centroids) < 6
+    assert index.by_length[16].postings.count() > 330
+    assert index.comparisons(table.where("vec_id < 10"), 5) == 10 * 299
 
 
 UNUSABLE = [
@@ -87,6 +115,10 @@ UNUSABLE = [
             + [(50 * (1 + n), vector) for n, vector in enumerate(UNUSABLE)],
             [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (0, 3, 3, -1.0)],
         ),
+        (
+            [(0, [2.0]), (1, [-1.0]), (50, [1e200, 0.0]), (2, [1e-200, 0.0]), (3, [0.0, 5e-324])],
+            [(0, 1, 1, -1.0), (50, 1, 2, 1.0), (50, 2, 3, 0.0)],
+        ),
     ],
 )
 def test_odd_rows(spark, rows, wanted):
