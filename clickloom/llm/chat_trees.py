@@ -1,9 +1,9 @@
 """Conversations as prefix trees, in which initial turns that they share are tokenized once.
 
 Sorting conversations by their turns puts them in depth-first order, so each one only has to be
-compared with the one before it. The sorted order is cut into training sequences of bounded size. An
-opening that very many conversations share is thus spread over many tasks, and is repeated once per
-sequence.
+compared with the one before it. The sorted order is cut into training sequences with a bounded
+number of tokens beside a shared path. An opening that very many conversations share is thus spread
+over many tasks, and is repeated once per sequence.
 """
 
 from collections.abc import Iterator
@@ -128,8 +128,10 @@ def _grow(
             }
             tokens = _tokenize(set().union(*conversations.values()), vocabulary)
             for conv_id, turns in conversations.items():
-                added = sum(len(tokens[turn][0]) for turn in turns[tree.shared_turns(turns) :])
-                too_long = tree.leaves and added and tree.size + added > max_tokens
+                sizes, common = [len(tokens[turn][0]) for turn in turns], tree.shared_turns(turns)
+                shared, added = sum(sizes[:common]), sum(sizes[common:])
+                # A new sequence would repeat the shared turns, so they do not count here.
+                too_long = tree.leaves and added and tree.size - shared + added > max_tokens
                 if too_long or len(tree.leaves) == max_conversations:
                     yield tree.row()
                     tree = _Tree()
@@ -149,9 +151,11 @@ def build_trees(
     `nodes` is a turn, which sees itself causally and the ancestors' intervals in `attends`.
     `conversations` names each one's last node, and `tree_id` is the smallest of their ids.
 
-    A conversation longer than `max_tokens` stays whole, in a longer sequence. A null role or text
-    is empty. Rows are ordered by `turn`, nulls last, then by role and text; a repeated row is a
-    repeated turn. Rows without a `conv_id` and other columns are ignored; no rows give no rows.
+    A conversation joins a sequence if that then has at most `max_tokens` beside the turns that the
+    two share, so an opening of any length is merged. A longer conversation stays whole. A null role
+    or text is empty. Rows are ordered by `turn`, nulls last, then by role and text; a repeated row
+    is a repeated turn. Rows without a `conv_id` and other columns are ignored. No rows give no
+    rows.
     """
     if not vocabulary.lossless:
         raise ValueError("conversations need a byte-level tokenizer, which loses no text")

@@ -1,5 +1,7 @@
 """All conversations here are made up."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 
 from clickloom.llm import chat_template, chat_trees
 from clickloom.llm.chat_template import MARKERS, Template
+from clickloom.llm.corpus import read_table
 from clickloom.llm.queries import BYTE_TOKENIZER
 from tests.compare import frame
 from tests.llm.samples import LONG, library_ids
@@ -66,10 +69,39 @@ def test_a_very_common_opening_is_spread_over_bounded_sequences(spark, byte_voca
         for n in range(600)
     }
     trees = chat_trees.build_trees(_table(spark, conversations), byte_vocabulary, 64, 50)
-    assert all(len(tree.ids) <= 64 and len(tree.conversations) <= 50 for tree in trees.collect())
+    for tree in trees.collect():
+        assert len(tree.ids) - tree.nodes[0].end <= 64 and len(tree.conversations) <= 50
     assert _read_back(trees, byte_vocabulary) == {n: (t, t[1][1]) for n, t in conversations.items()}
 
 
+def _plain_trie_tokens(conversations: list[list[tuple]]) -> int:
+    """The tokens of a trie that has one node for each distinct beginning of a conversation."""
+    paths = {tuple(turns[: at + 1]) for turns in conversations for at in range(len(turns))}
+    return sum(2 + len(library_ids(BYTE_TOKENIZER, path[-1][1])) for path in paths)
+
+
+def test_an_opening_longer_than_the_budget_is_still_emitted_once(spark, byte_vocabulary):
+    opening = ("system", LONG[:20_000])
+    conversations = {
+        n: [opening, ("user", f"Question {n % 8}"), ("assistant", f"Answer {n}")] for n in range(40)
+    }
+    trees = chat_trees.build_trees(_table(spark, conversations), byte_vocabulary)
+    (tree,) = trees.collect()
+    assert tree.nodes[0].end > 9000
+    assert len(tree.ids) == _plain_trie_tokens(list(conversations.values()))
+    assert _read_back(trees, byte_vocabulary) == {n: (t, t[2][1]) for n, t in conversations.items()}
+
+
+def test_the_sample_conversations_are_read_back_as_they_are(spark, byte_vocabulary, sample_dir):
+    turns, wanted = read_table(spark, sample_dir, "conversations"), defaultdict(list)
+    for row in turns.orderBy("turn").collect():
+        wanted[row.conv_id].append((row.role, row.text or ""))
+    assert _read_back(chat_trees.build_trees(turns, byte_vocabulary), byte_vocabulary) == {
+        conv_id: (said, "".join(text for role, text in said if role == "assistant"))
+        for conv_id, said in wanted.items()
+    }
+
+
 ODD_ROWS = [
     (1, None, "user", "last"),
     (1, 5, "assistant", "b"),
