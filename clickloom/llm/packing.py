@@ -2,7 +2,8 @@
 
 A document is cut only where it fills a whole window, so one that fits is never split. Only the
 histogram of the pieces' lengths leaves the executors; `pack_plan` turns it into a plan, and a
-piece finds its place from its rank among the pieces of its length.
+piece finds its place from its rank among the pieces of its length. Only the pieces' keys are sorted
+for that; the places are then sent to the stored blocks that hold the token ids.
 """
 
 from functools import partial
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, pack_plan
-from clickloom.llm.corpus import Batches, map_batches, texts
+from clickloom.llm.corpus import Batches, columns_of, map_batches, texts
 from clickloom.llm.staging import Staging
 from clickloom.llm.vocabulary import ID, Vocabulary
 from clickloom.operators.ranking import numbered
 
 _BLOCK_BYTES = 4 << 20
+_PIECE_BITS = 16
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first long, end long, side_by_side long, sequence long, place long"
 
@@ -47,7 +49,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int, end_id
     """`doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian 32-bit) of each piece.
 
     A document is its token ids and then `end_id`, so a null or empty text is one piece of length 1.
-    Null and repeated ids and other columns are treated as `corpus` describes.
+    A very long one is many pieces. Null and repeated ids and other columns are treated as `corpus`
+    describes, and an empty table gives no pieces.
     """
     return map_batches(texts(docs), partial(_cut, vocabulary, window, end_id), _PIECES)
 
@@ -72,39 +75,53 @@ def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
 
     A piece is known by `doc_id` and `start` and has a `length` from 1 to `window`; other columns
     pass through, except earlier placements. Pieces of equal length are placed in the order of their
-    keys. `depth` is the most pieces in a combination that the least-squares step considers. No
-    pieces give no sequences.
+    keys, and a repeated row is one more piece. `depth` is the most pieces in a combination that the
+    least-squares step considers. No pieces give no sequences.
     """
-    spark = pieces.sparkSession
-    stored = Staging(spark, "pack").store(pieces.drop("sequence_id", "offset"))
-    if not stored.where(~F.coalesce(F.col("length").between(1, window), F.lit(False))).isEmpty():
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    rows = pieces.select(
+        F.struct(*columns_of(pieces)).alias("piece"), F.monotonically_increasing_id().alias("row")
+    )
+    blocks = rows.withColumn("block", F.shiftright("row", _PIECE_BITS))
+    stored = Staging(spark, "pack").store_bucketed(blocks, "block")
+    keys = stored.select("piece.length", "piece.doc_id", "piece.start", "block", "row")
+    if not keys.where(~F.coalesce(F.col("length").between(1, window), F.lit(False))).isEmpty():
         raise ValueError(f"every piece needs a length from 1 to {window}")
     histogram = np.zeros(window + 1, np.int64)
-    for length, count in stored.groupBy("length").count().collect():
+    for length, count in keys.groupBy("length").count().collect():
         histogram[length] = count
 
     slots = F.broadcast(spark.createDataFrame(_slots(histogram, depth), _SLOTS))
-    ranked = numbered(stored.select("length", "doc_id", "start"), "length", "doc_id", "start")
+    ranked = numbered(keys, "length", "doc_id", "start", "row")
     placed = ranked.join(slots, "length").where("first <= idx AND idx < end").selectExpr(
-        "doc_id",
-        "start",
+        "block",
+        "row",
         "sequence + (idx - first) div side_by_side AS sequence_id",
         "place + (idx - first) % side_by_side * length AS offset",
     )
-    return stored.join(placed, ["doc_id", "start"])
+    in_row_order = F.sort_array(F.collect_list(F.struct("row", "sequence_id", "offset")))
+    places = placed.groupBy("block").agg(in_row_order.alias("places"))
+    own = F.get("places", (F.col("row") % (1 << _PIECE_BITS)).cast("int"))
+    return stored.join(places.hint("merge"), "block").select(
+        "piece.*", own["sequence_id"].alias("sequence_id"), own["offset"].alias("offset")
+    )
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """Per `sequence_id`: its `ids` padded to `window`, and the `doc_ids` and `lengths` in it."""
+    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` of the pieces in it.
+
+    The ids are padded to `window`, unless their number is a power of two.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     padding = F.lit(np.array(pad_id, ID).tobytes())
+    size = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(window).cast("int")
     return (
         packed.groupBy("sequence_id")
-        .agg(pieces.alias("pieces"))
+        .agg(pieces.alias("pieces"), F.sum("length").alias("tokens"))
         .select(
             "sequence_id",
-            F.rpad(joined, window * ID.itemsize, padding).alias("ids"),
+            F.rpad(joined, size * ID.itemsize, padding).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -81,10 +81,19 @@ def test_odd_rows_are_packed_and_assembled(spark, byte_vocabulary, rows):
         wanted[row.sequence_id] += row.ids
     sequences = packing.assemble_sequences(packed, 32, 9).collect()
     assert {row.sequence_id: row.ids for row in sequences} == {
-        at: ids + b"\t\0\0\0" * (32 - len(ids) // 4) for at, ids in wanted.items()
+        at: ids + b"\t\0\0\0" * (32 - len(ids) // 4) * (len(ids).bit_count() > 1)
+        for at, ids in wanted.items()
     }
 
 
+@pytest.mark.parametrize(("length", "padded"), [(3, 16), (4, 8)])
+def test_a_repeated_piece_is_placed_twice_and_a_power_of_two_is_not_padded(spark, length, padded):
+    schema = "doc_id long, start long, length long, ids binary, row long, block long"
+    packed = packing.pack(frame(spark, [(1, 0, length, b"abcd" * length, 5, 6)] * 2, schema), 16)
+    assert sorted(row[-4:] for row in packed.collect()) == [(5, 6, 0, 0), (5, 6, 0, length)]
+    assert len(packing.assemble_sequences(packed, 16, 0).first().ids) == 4 * padded
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="length"):
