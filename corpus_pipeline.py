@@ -2,15 +2,21 @@
 
 Each stage gets the documents that the one before it kept, and all but the last return the same
 columns. Their results are stored in the shared folder, so a lost executor costs at most part of one
-stage. In every stage a null text counts as empty, rows without an id are left out, rows that share
-an id count once, other columns pass through whatever their names, and no rows give no rows.
+stage, and each is released once the next is written. No stage shuffles all texts: documents are
+dropped by bitmaps as they are read, and cut and placed in the blocks that hold them.
+
+In every stage a null text counts as empty and a very long one is taken whole. Rows without an id
+are left out, rows that share an id count once, other columns pass through whatever their names, and
+no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.llm import exact_dedup, packing, queries, repeats, simhash, toxicity
 from clickloom.llm.corpus import read_table
-from clickloom.session import materialize
+from clickloom.session import Iteration
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +54,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of the folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the `documents` table of the folder. Only the result stays stored."""
+    docs, results = read_table(spark, sf_dir, "documents"), Iteration()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
