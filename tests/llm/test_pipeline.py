@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from clickloom.llm.queries import BYTE_TOKENIZER
 from clickloom.session import materialize
-from tests.compare import frame
+from tests.compare import frame, scratch_files, shuffled_bytes
 from tests.llm.samples import ODD_ROWS, documents, effective, library_ids, prose
 
 PASSAGE = prose(900, 60)
@@ -49,8 +49,11 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir):
     }
     assert changed == {54, 2**63 - 1} and after[54] == f"{prose(905, 99)};\n"
 
-    packed = {doc_id: [] for doc_id in after}
-    for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
+    stored_before, packed = scratch_files(spark), {doc_id: [] for doc_id in after}
+    result = corpus_pipeline.run(spark, data_dir)
+    left_behind = scratch_files(spark) - stored_before
+    assert {path.as_uri() for path in left_behind} == set(result.inputFiles())
+    for piece in result.orderBy("start").collect():
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert packed == {
         doc_id: [*library_ids(BYTE_TOKENIZER, text), 0] for doc_id, text in after.items()
@@ -62,3 +65,19 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir):
 def test_every_stage_takes_empty_and_repeated_rows(spark, data_dir, stage, rows):
     result = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, rows), data_dir)
     assert [row.doc_id for row in result.collect()] == list(effective(rows))
+
+
+def test_empty_tables_give_no_sequences(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_no_stage_shuffles_the_texts_even_without_broadcasts(spark, as_if_large, data_dir):
+    rows = [(n, prose(5000 + n % 200, 2000) + " idiot" * (n == 7)) for n in range(202)]
+    docs, size = materialize(documents(spark, rows)), sum(len(text) for _, text in rows)
+    for name, stage in corpus_pipeline.STAGES:
+        before = shuffled_bytes(spark)
+        docs = materialize(stage(spark, docs, data_dir))
+        assert shuffled_bytes(spark) - before < 0.2 * size, name
+    assert docs.select("doc_id").distinct().count() == 199
