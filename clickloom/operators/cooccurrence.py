@@ -1,9 +1,12 @@
 """Exact counts of the visitors that pairs of products share, without pairing up huge baskets.
 
 A pair that must share at least t baskets shares one that is not among either product's t - 1
-widest (the prefix filter of set-similarity joins). So each product holds back that many of its wide
-baskets: they propose no pairs, and are only looked up for the pairs that others propose. Whatever a
-wide basket still has to propose is split over tasks in proportion to its width.
+widest (the prefix filter of set-similarity joins). So each product holds back up to that many of
+its wide baskets: they propose no pairs, and are only joined with the pairs that others propose.
+Products whose audiences differ too much in size are never paired (the length filter).
+
+A product finds what to hold back from a histogram of its baskets' levels, not by sorting them, and
+what it holds stays in rows. So no task or row grows with the audience of a popular product.
 """
 
 from collections.abc import Callable
@@ -18,41 +21,89 @@ from clickloom.session import materialize, shuffle_partitions
 WIDE_BASKET = ("spark.clickloom.wideBasket", "100")
 
 _PAIR = ["product_a", "product_b"]
+_WIDTHS_PER_DOUBLING, _LEVELS_PER_WIDTH = 8, 128
+_ABOVE_ALL_LEVELS = 64 * _WIDTHS_PER_DOUBLING * _LEVELS_PER_WIDTH
 
 
-def _proposed_pairs(proposing: DataFrame) -> DataFrame:
-    """How many baskets propose each pair. A task pairs one slice of a basket with all of it."""
-    keys, slices = ["visitor", "slice"], F.col("slices")
-    left = proposing.select(
-        "visitor",
-        F.pmod(F.hash("product"), slices).alias("slice"),
-        F.col("product").alias("product_a"),
+def _slice_of(item: str, slices: Column) -> Column:
+    return F.pmod(F.xxhash64(item), slices).alias("slice")
+
+
+def _every_slice(slices: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+
+
+def _wide_baskets(members: DataFrame, limit: int) -> DataFrame:
+    """Their `visitor`, number of `slices`, and a `level` that rises with width, ties apart."""
+    width = F.col("count")
+    rough_width = F.floor(_WIDTHS_PER_DOUBLING * F.log2(width))
+    level = rough_width * _LEVELS_PER_WIDTH + F.pmod(F.hash("visitor"), _LEVELS_PER_WIDTH)
+    wide = members.groupBy("visitor").count().where(width > limit)
+    return wide.select("visitor", F.ceil(width / limit).alias("slices"), level.alias("level"))
+
+
+def _products(members: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
+    """Each one's `audience`, what it `needs`, and the baskets `held` from the level `cutoff` up."""
+    own = Window.partitionBy("product")
+    histogram = members.groupBy("product", "level").count()
+    running = histogram.withColumns(
+        {
+            "audience": F.sum("count").over(own),
+            "so_far": F.sum("count").over(own.orderBy(F.desc_nulls_last("level"))),
+        }
     )
-    right = proposing.select(
-        "visitor",
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("product").alias("product_b"),
+    needs = needed(F.col("audience"))
+    is_held = F.col("level").isNotNull() & (F.col("so_far") < needs)
+    return (
+        running.where(F.col("audience") >= needs)
+        .groupBy("product", "audience")
+        .agg(
+            F.sum(F.when(is_held, F.col("count")).otherwise(0)).alias("held"),
+            F.min(F.when(is_held, F.col("level")).otherwise(_ABOVE_ALL_LEVELS)).alias("cutoff"),
+        )
+        .withColumn("needs", needs)
     )
+
+
+def _proposed_pairs(proposing: DataFrame) -> DataFrame:
+    """How many baskets propose each pair. A task pairs one slice of a basket with all of it."""
+    keys, slices = ["visitor", "slice"], F.coalesce("slices", F.lit(1))
+
+    def side(name: str, own_slices: Column) -> DataFrame:
+        details = (F.col(c).alias(f"{c}_{name}") for c in ("product", "audience", "needs"))
+        return proposing.select("visitor", own_slices, *details)
+
     return (
-        left.repartition(shuffle_partitions(proposing.sparkSession), *keys)
-        .join(right, keys)
-        .where(F.col("product_a") < F.col("product_b"))
+        side("a", _slice_of("product", slices))
+        .repartition(shuffle_partitions(proposing.sparkSession), *keys)
+        .join(side("b", _every_slice(slices)), keys)
+        .where("product_a < product_b AND audience_a >= needs_b AND audience_b >= needs_a")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _held_back_matches(pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """A row for each basket that has both products of a pair and that either one held back."""
+def _held_back_matches(pairs: DataFrame, wide: DataFrame, limit: int) -> DataFrame:
+    """A row for each basket that has both products of a pair and that either one held back.
 
-    def probes(visitors: Column, other: str) -> DataFrame:
-        return pairs.select(
-            *_PAIR, F.explode(visitors).alias("visitor"), F.col(other).alias("product")
-        )
+    The product with the lower cutoff holds all of those. Its baskets are joined in slices.
+    """
 
-    only_b = F.array_except("held_b", "held_a")
-    both_ways = probes(F.col("held_a"), "product_b").union(probes(only_b, "product_a"))
-    return join_lookup(both_ways, wide.select("visitor", "product"), ["visitor", "product"], "semi")
+    def of_holder(name: str, holder: str = "a", other: str = "b") -> Column:
+        a_holds = F.col("cutoff_a") <= F.col("cutoff_b")
+        return F.when(a_holds, F.col(f"{name}_{holder}")).otherwise(F.col(f"{name}_{other}"))
+
+    requests = pairs.where(of_holder("held") > 0).select(
+        *_PAIR,
+        of_holder("product").alias("holder"),
+        of_holder("product", "b", "a").alias("product"),
+        _every_slice(F.ceil(of_holder("held") / limit)),
+    )
+    held = wide.where("level >= cutoff").select(
+        F.col("product").alias("holder"), _slice_of("visitor", F.ceil(wide.held / limit)), "visitor"
+    )
+    probes = join_lookup(requests.hint("rebalance"), held, ["holder", "slice"])
+    return join_lookup(probes, wide.select("visitor", "product"), ["visitor", "product"], "semi")
 
 
 def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
@@ -61,42 +112,19 @@ def shared_visitors(members: DataFrame, needed: Callable[[Column], Column]) -> D
     `members` holds distinct (visitor, product) rows and is read several times. `needed` gives,
     for the size of a product's audience, the fewest shared visitors that make a pair of interest.
     """
-    limit, audience = int(members.sparkSession.conf.get(*WIDE_BASKET)), F.col("audience")
-    widths = Lookup.of(members.groupBy("visitor").count().where(F.col("count") > limit))
-    audiences = materialize(
-        members.groupBy("product")
-        .agg(F.count("*").alias("audience"))
-        .where(audience >= needed(audience))
-    )
-    widest_first = Window.partitionBy("product").orderBy(F.desc("count"), "visitor")
-    wide = materialize(
-        widths.join(members, ["visitor"])
-        .join(audiences, "product")
-        .withColumn("held", F.row_number().over(widest_first) < needed(audience))
-    )
-    narrow = widths.join(members, ["visitor"], "anti").select(
-        "visitor", "product", F.lit(1).alias("slices")
-    )
-    pairs = _proposed_pairs(
-        narrow.union(
-            wide.where("NOT held").select("visitor", "product", F.ceil(F.col("count") / limit))
-        )
-    )
-
-    held = wide.where("held").groupBy("product").agg(F.collect_list("visitor").alias("held"))
-    products = Lookup.of(
-        audiences.join(held, "product", "left").withColumn("held", F.coalesce("held", F.array()))
-    )
+    limit = int(members.sparkSession.conf.get(*WIDE_BASKET))
+    members = join_lookup(members, _wide_baskets(members, limit), ["visitor"], "left")
+    products = Lookup.of(_products(members, needed))
+    members = materialize(products.join(members, ["product"]))
+    pairs = _proposed_pairs(members.where("level IS NULL OR level < cutoff"))
     for side in "ab":
         details = products.renamed(*(f"{name}_{side}" for name in products.table.columns))
         pairs = details.join(pairs, [f"product_{side}"])
-    at_most = F.col("shared") + F.size("held_a") + F.size("held_b")
-    enough = F.greatest(needed(F.col("audience_a")), needed(F.col("audience_b")))
-    pairs = materialize(pairs.where(at_most >= enough))
-    found = _held_back_matches(pairs, wide).groupBy(*_PAIR).count()
+    enough = F.greatest("needs_a", "needs_b")
+    pairs = materialize(pairs.where(F.col("shared") + F.greatest("held_a", "held_b") >= enough))
+    found = _held_back_matches(pairs, members.where("level IS NOT NULL"), limit)
     return (
-        pairs.drop("held_a", "held_b")
-        .join(found, _PAIR, "left")
+        pairs.join(found.groupBy(*_PAIR).count(), _PAIR, "left")
         .withColumn("shared", F.col("shared") + F.coalesce("count", F.lit(0)))
         .where(F.col("shared") >= enough)
         .select(*_PAIR, "shared", "audience_a", "audience_b")

@@ -5,15 +5,17 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators import graphs, markov
 from clickloom.operators.cooccurrence import shared_visitors
 from clickloom.queries import products, referrers, sql
-from clickloom.session import Iteration, scratch_folder
+from clickloom.session import Iteration, configured, scratch_folder
 from clickloom.sources.filesystem import Location
-from tests.compare import bag, frame, sql_rows
+from tests.compare import bag, frame, scratch_files, sql_rows
 
 
 def _links(spark, weights: dict):
@@ -191,3 +193,23 @@ def test_hundreds_of_wide_baskets_are_counted_exactly(spark):
         (shared >= 3).sum(),
         shared[shared >= 3].sum(),
     )
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 200_000])
+def test_a_product_in_thousands_of_wide_baskets(spark, as_if_large, broadcast_rows):
+    chances = [1, 0.5, 0.102, *[0.05] * 20, *[0.004] * 100]
+    held = np.random.default_rng(0).random((6000, len(chances))) < chances
+    held[:2] = True
+    members = [(f"v{visitor}", f"p{product:03}") for visitor, product in np.argwhere(held)]
+    shared, tenth = np.triu(held.T.astype(int) @ held, 1), held.sum(axis=0) / 10
+    before = scratch_files(spark)
+    with configured(spark, {"spark.clickloom.broadcastRows": broadcast_rows}):
+        table = frame(spark, members, "visitor STRING, product STRING")
+        found = shared_visitors(table, lambda audience: F.ceil(audience / 10))
+    wanted = np.argwhere(shared >= np.maximum.outer(tenth, tenth))
+    assert len(wanted) > 10 and (held.sum(axis=1) > 2).sum() > 3000
+    assert bag(found.select("product_a", "product_b", "shared")) == Counter(
+        (f"p{a:03}", f"p{b:03}", shared[a, b]) for a, b in wanted
+    )
+    stored = [pq.read_schema(file) for file in scratch_files(spark) - before]
+    assert not any(pa.types.is_nested(kind) for schema in stored for kind in schema.types)
