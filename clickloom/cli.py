@@ -13,7 +13,7 @@ from clickloom import schemas
 from clickloom.functions.loglines import Layout
 from clickloom.operators import codec, lineage, log_quality, replays
 from clickloom.operators.synthetic import Traffic
-from clickloom.plans import archive_upkeep, batch_views, erasure, intake, producer, views
+from clickloom.plans import archive_upkeep, batch_views, erasure, intake, producer, views, warehouse
 from clickloom.plans.batch_job import run_batch_job
 from clickloom.plans.incremental_job import run_incremental_job
 from clickloom.queries.catalog import QUERIES
@@ -190,15 +190,32 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
     print(f"expired {expired} files")
 
 
+def _listed_visitors(spark: SparkSession, args: Arguments) -> DataFrame:
+    listed = textfiles.read_lines(spark, args.visitors).where("line != ''")
+    return listed.withColumnRenamed("line", "visitor")
+
+
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Take listed visitors out of the archive and a table of raw log lines."""
-    listed = textfiles.read_lines(spark, args.visitors).where("line != ''")
-    visitors = listed.withColumnRenamed("line", "visitor")
+    visitors = _listed_visitors(spark, args)
     result = erasure.erase_visitors(visitors, args.archive, args.logs, _archive_layout(args))
     _report(result.report, args)
     print("The erasure is final only once these are deleted:", *result.to_purge, sep="\n")
 
 
+def _verify_erasure(spark: SparkSession, args: Arguments) -> None:
+    """Search all files below some folders, hidden ones too, and fail on a listed visitor."""
+    if files := erasure.unerased_files(_listed_visitors(spark, args), *args.folders):
+        raise SystemExit("\n".join(["These files may still hold a listed visitor:", *files]))
+    print("no file holds a listed visitor")
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Add a Parquet table of events to a star schema of facts and dimensions."""
+    events = spark.read.schema(schemas.EVENTS).parquet(args.input)
+    print(f"added {warehouse.load_events(events, args.warehouse)} events")
+
+
 def _view(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored hourly view of the archive up to date."""
     events = archive.Archive.at(spark, args.archive, _archive_layout(args))
@@ -318,6 +335,12 @@ def build_parser() -> argparse.ArgumentParser:
     erase = add("erase", _erase, _add_archive_options, _add_report_options)
     erase.add_argument("logs", help="Parquet table of file_name, line_no and line")
     erase.add_argument("--visitors", required=True, help="list file, one visitor per line")
+    verify = add("verify-erasure", _verify_erasure)
+    verify.add_argument("folders", nargs="+", help="archives and tables of raw log lines")
+    verify.add_argument("--visitors", required=True, help="list file, one visitor per line")
+    star = add("warehouse", _warehouse)
+    star.add_argument("input")
+    star.add_argument("warehouse")
     view = add("view", _view, _add_archive_options)
     view.add_argument("view")
     view.add_argument("--without-replays", action="store_true", help="rebuild, undoing replays")

@@ -2,11 +2,13 @@
 
 Only files that hold such a visitor are rewritten, and each lot of them is one commit. So a run that
 is interrupted or repeated loses and doubles nothing. As with every commit, the replaced files are
-set aside rather than deleted: an erasure is final once its `to_purge` paths have been removed.
+set aside rather than deleted: an erasure is final once its `to_purge` paths are removed, which
+`unerased_files` confirms. The job's own intermediate tables, which hold the names, go as it ends.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,23 @@ from clickloom import schemas
 from clickloom.operators.lineage import resume_offsets
 from clickloom.operators.skew import Lookup
 from clickloom.plans.archive_upkeep import FILES_PER_COMMIT, file_lots
-from clickloom.session import materialize
+from clickloom.session import (
+    configured,
+    listing_settings,
+    materialize,
+    materialize_alone,
+    scratch_scope,
+)
 from clickloom.sources.archive import BY_SOURCE, EXPIRED_OFFSETS
+from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Change, Store, Table
 
 # Raw log lines, valid or not. `file_name` and `line_no` identify a line.
 RAW_LOGS = Table(schemas.LOG_LINES)
 
 _COUNTS = ("kept_rows", "erased_rows", "erased_visitors")
+# Endings of the markers and file lists beside the data, and the last bytes of a whole Parquet file.
+_BOOKKEEPING, _PARQUET_END = ("_SUCCESS", ".json"), b"PAR1"
 
 
 @dataclass(frozen=True)
@@ -106,6 +117,10 @@ def _erase(target: _Target, listed: Lookup, files_per_commit: int) -> DataFrame:
     )
 
 
+def _names(visitors: DataFrame) -> Lookup:
+    return Lookup.of(visitors.select(F.col("visitor").alias("name")).dropna().distinct())
+
+
 def erase_visitors(
     visitors: DataFrame,
     archive_path: str,
@@ -121,7 +136,6 @@ def erase_visitors(
     newest rows go. Afterwards both tables are searched again, and a listed name is an error.
     """
     spark = visitors.sparkSession
-    listed = Lookup.of(visitors.select(F.col("visitor").alias("name")).dropna().distinct())
     archive = _Target(
         label="archive",
         store=Store.open(spark, archive_path),
@@ -139,5 +153,46 @@ def erase_visitors(
         key=("file_name", "line_no"),
         names=_fields_and_words(F.col("line")),
     )
-    report = _erase(archive, listed, files_per_commit).union(_erase(logs, listed, files_per_commit))
-    return Erasure(materialize(report), [*archive.store.set_aside(), *logs.store.set_aside()])
+
+    def erase_both() -> DataFrame:
+        erase = partial(_erase, listed=_names(visitors), files_per_commit=files_per_commit)
+        return erase(archive).union(erase(logs))
+
+    report = materialize_alone(spark, erase_both)
+    return Erasure(report, [*archive.store.set_aside(), *logs.store.set_aside()])
+
+
+def _unerased_below(root: Location, listed: Lookup) -> list[str]:
+    spark = listed.table.sparkSession
+
+    def files_of(rows: DataFrame) -> set[str]:
+        return set(root.relative([row.file for row in rows.select("file").distinct().collect()]))
+
+    def read(files: set[str], **source: str) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+        with configured(spark, listing_settings(spark)):
+            rows = reader.load([str(root / file) for file in files], **source)
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
+    files = {file for file in root.files() if not file.endswith(_BOOKKEEPING)}
+    if not files:
+        return []
+    rows = read(files, format="parquet", schema="visitor string, line string")
+    names = F.coalesce(_fields_and_words(F.col("line")), F.array("visitor"))
+    found = files_of(listed.join(rows.withColumn("name", F.explode(names)), ["name"], "semi"))
+    if silent := files - files_of(rows):
+        broken = ~F.endswith("content", F.lit(_PARQUET_END))
+        found |= files_of(read(silent, format="binaryFile").where(broken))
+    return sorted(str(root / file) for file in found)
+
+
+def unerased_files(visitors: DataFrame, *folders: str) -> list[str]:
+    """The files below the folders that hold a listed visitor, whether readers see them or not.
+
+    Replaced, pending and abandoned files are searched like live ones. A file that a failed write
+    cut short cannot be searched, and is named too. Nothing is changed.
+    """
+    spark = visitors.sparkSession
+    with scratch_scope(spark):
+        listed = _names(visitors)
+        return [file for path in folders for file in _unerased_below(Location(spark, path), listed)]

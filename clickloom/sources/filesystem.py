@@ -65,6 +65,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def files(self) -> list[str]:
+        """The paths below this folder of all files in it, hidden ones too."""
+
+        def entries(folder: str) -> list[str]:
+            listed = self._fs.listStatus((self / folder)._path)
+            return [folder + s.getPath().getName() + "/" * s.isDirectory() for s in listed]
+
+        files, folders = [], [""] if self.exists() else []
+        while folders:
+            paths = [path for below in in_parallel(entries, folders) for path in below]
+            files += [path for path in paths if not path.endswith("/")]
+            folders = [path for path in paths if path.endswith("/")]
+        return files
+
     def relative(self, uris: list[str]) -> list[str]:
         """The paths below this folder of file URIs such as Spark's `inputFiles` returns."""
         prefix = self._path.toUri().getPath().rstrip("/") + "/"

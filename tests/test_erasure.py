@@ -2,14 +2,15 @@ from collections import Counter
 from glob import glob
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom import cli, schemas
 from clickloom.functions.time import HOUR_MS
-from clickloom.plans.erasure import RAW_LOGS, erase_visitors
+from clickloom.plans.erasure import RAW_LOGS, erase_visitors, unerased_files
 from clickloom.sources.archive import BY_SOURCE, Archive, read_archive
 from clickloom.sources.store import Change, Store
-from tests.compare import bag, data_files, frame
+from tests.compare import bag, data_files, frame, scratch_files
 
 
 def _event(hour: int, visitor: str, until: int) -> tuple:
@@ -39,9 +40,12 @@ def stores(spark, tmp_path) -> tuple[str, str]:
     return archive, logs
 
 
+def _listed(spark):
+    return frame(spark, [(name,) for name in LISTED], "visitor string")
+
+
 def _erase(spark, stores, **options):
-    listed = frame(spark, [(name,) for name in LISTED], "visitor string")
-    return erase_visitors(listed, *stores, **options)
+    return erase_visitors(_listed(spark), *stores, **options)
 
 
 def _assert_erased(spark, stores) -> None:
@@ -75,6 +79,33 @@ def test_every_file_that_still_holds_an_erased_row_is_named(spark, stores, tmp_p
     assert set_aside and all(file.parent in named for file in set_aside)
 
 
+def test_once_the_unerased_files_are_gone_no_file_has_a_listed_name(spark, stores, tmp_path):
+    before, erasure = scratch_files(spark), _erase(spark, stores)
+    made = scratch_files(spark) - before
+    assert {file.as_uri() for file in made} == set(erasure.report.inputFiles())
+
+    abandoned = Path(stores[1], "_staging", "failed", "_temporary", "part-0.parquet")
+    abandoned.parent.mkdir(parents=True)
+    abandoned.write_bytes(b"PAR1 made-up start of a file with Visitor-7")
+    left = [Path(file.removeprefix("file:")) for file in unerased_files(_listed(spark), *stores)]
+    assert abandoned in left and len(left) > 3
+    (tmp_path / "list.txt").write_text("Guest 9\n")
+    command = ["verify-erasure", *stores, "--visitors", f"{tmp_path}/list.txt"]
+    args = cli.build_parser().parse_args(command)
+    with pytest.raises(SystemExit, match="_history"):
+        args.run(spark, args)
+
+    for file in left:
+        file.unlink()
+    args.run(spark, args)
+    _assert_erased(spark, stores)
+    erased = {"Visitor-7", "Guest 9", *(line for *_, line in ERASED_LINES)}
+    for file in (*made, *filter(Path.is_file, tmp_path.rglob("*"))):
+        if file.read_bytes().startswith(b"PAR1"):
+            for row in pq.ParquetFile(file).read().to_pylist():
+                assert erased.isdisjoint(row.values())
+
+
 def test_an_interrupted_run_is_finished_by_the_next(spark, stores, monkeypatch, tmp_path, capsys):
     publish, calls = Store._publish, []
 
