@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.analytics import quality
+from clickloom.analytics import drift, quality
 from clickloom.operators import log_quality
 from clickloom.queries import sql
 from clickloom.sources import tables
@@ -68,3 +68,34 @@ ARRIVAL_DELAYS_SQL = f"""
                / sum(count(*)) OVER (PARTITION BY topic) AS share_within
     FROM banded GROUP BY topic, within_ms
 """
+
+
+def daily_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field's mix of values departs each day from that of the week before."""
+    return drift.daily_drift(tables.activity_events(spark, data_dir))
+
+
+DAILY_FIELD_DRIFT_SQL = f"""
+    WITH texts AS (
+        SELECT epoch_ms(ts_ms)::DATE AS day, unnest({list(drift.FIELDS)}) AS field,
+               unnest([{", ".join(drift.FIELDS)}]) AS value
+        FROM activity_events WHERE {sql.PLAUSIBLE}
+    ), counts AS (
+        SELECT field, days.day, value, count(*) FILTER (texts.day = days.day) AS own,
+               count(*) FILTER (texts.day < days.day) AS baseline
+        FROM (SELECT DISTINCT day FROM texts) AS days
+        JOIN texts ON texts.day BETWEEN days.day - {drift.BASELINE_DAYS} AND days.day
+        GROUP BY ALL
+    ), shifts AS (
+        SELECT *, sum(own) OVER same AS events, sum(baseline) OVER same AS earlier,
+               own * earlier - baseline * events AS shift
+        FROM counts WINDOW same AS (PARTITION BY field, day)
+    )
+    SELECT field, day, events::BIGINT AS event_count, earlier::BIGINT AS baseline_count,
+           count(*) FILTER (baseline = 0) AS new_values,
+           sum(abs(shift)) / (2 * events * earlier) AS distance,
+           first(value ORDER BY abs(shift) DESC, value NULLS FIRST) AS top_value,
+           first(shift ORDER BY abs(shift) DESC, value NULLS FIRST) / (events * earlier)
+               AS top_shift
+    FROM shifts WHERE earlier > 0 GROUP BY field, day, events, earlier
+"""
