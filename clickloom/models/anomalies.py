@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import COUNTED_ACTIONS, INTERNAL
 from clickloom.functions.numbers import overall
 from clickloom.operators.skew import join_lookup
-from clickloom.operators.timelines import per_visitor, with_previous
+from clickloom.operators.timelines import dated, per_visitor, with_previous
 from clickloom.session import materialize
 
 # No visitor teaches the model more than this many events' worth, so a bot cannot define "normal".
@@ -75,3 +75,15 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
             F.get(F.lit(list(_traits())), main_trait).alias("main_reason"),
         )
     )
+
+
+def scores_beside_link(events: DataFrame, hidden_page: str) -> DataFrame:
+    """`unusual_visitor_scores` with `followed_link`, by which they can be judged.
+
+    Events on the hidden page only set that flag. They are neither learned from nor counted, so a
+    visitor who has no others gets no row.
+    """
+    hidden = F.col("page").eqNullSafe(hidden_page)
+    followers = dated(events.where(hidden)).select("visitor", F.lit(True).alias("followed_link"))
+    scores = unusual_visitor_scores(events.where(~hidden))
+    return scores.join(followers.distinct(), "visitor", "left").fillna({"followed_link": False})

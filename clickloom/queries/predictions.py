@@ -31,8 +31,9 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each visitor's browsing departs from what is normal."""
-    return anomalies.unusual_visitor_scores(activity_events(spark, data_dir))
+    """How far each visitor's browsing departs from normal, and if they followed the hidden link."""
+    scores = anomalies.scores_beside_link(watched_events(spark, data_dir), bots.HIDDEN_PAGE)
+    return scores.select("visitor", "event_count", "followed_link", "score")
 
 
 def hidden_link_bots(spark: SparkSession, data_dir: str) -> DataFrame:

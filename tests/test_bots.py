@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from clickloom import schemas
 from clickloom.functions.time import DAY_MS, HOUR_MS, epoch_ms
@@ -53,6 +54,29 @@ def test_held_out_followers_rank_above_other_visitors(spark, large_sample_dir):
     assert 0.04 < scored.is_bot.mean() < 0.1
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
+def test_followers_look_unusual_without_any_label(spark, request, folder):
+    scored = predictions.unusual_visitor_scores(spark, request.getfixturevalue(folder)).toPandas()
+    assert scored.visitor.is_unique and scored.score.between(0, 100).all()
+    assert _area_under_curve(scored.score, scored.followed_link) > 0.93
+    above_nine_tenths = scored.score.rank(method="min") - 1 >= 0.9 * len(scored)
+    assert above_nine_tenths[scored.followed_link].mean() > 0.75
+
+
+def test_the_hidden_link_changes_no_unusual_score(spark):
+    def scores(rows: list[tuple]):
+        return anomalies.scores_beside_link(frame(spark, rows, schemas.EVENTS), bots.HIDDEN_PAGE)
+
+    rows = _made_up_traffic() + [
+        (-1, START, "r", "x", " ", bots.HIDDEN_PAGE, "only there", "p"),
+        (-2, None, "r", "x", " ", bots.HIDDEN_PAGE, "pageless", "p"),
+        (-3, START, "r", "x", " ", None, "pageless", "p"),
+    ]
+    watched, without = scores(rows), scores([row for row in rows if row[5] != bots.HIDDEN_PAGE])
+    assert bag(watched.select("followed_link")) == {(True,): 48, (False,): 253}
+    assert bag(watched.drop("followed_link")) == bag(without.drop("followed_link"))
+
+
 def test_without_anything_to_learn_nobody_is_a_bot(spark, as_if_large):
     rows = [
         (0, START, None, None, None, None, "sparse", None),
