@@ -12,7 +12,7 @@ from clickloom import schemas
 from clickloom.functions.loglines import Layout
 from clickloom.functions.offsets import lineage_columns, lineage_map, parse_offset
 from clickloom.operators.codec import decode_messages
-from clickloom.operators.skew import join_lookup
+from clickloom.operators.skew import Lookup
 
 PARTITION = ("topic", "kafka_partition")
 POSITION = (*PARTITION, "kafka_offset")
@@ -39,15 +39,14 @@ def consumption_report(recorded: DataFrame) -> DataFrame:
     )
 
 
-def with_lineage(activity: DataFrame, messages: DataFrame, *batch: str) -> DataFrame:
-    """Give each event, as `inputProps`, the range of the `messages` of its batch and partition.
+def with_lineage(activity: DataFrame, ranges: Lookup, *batch: str) -> DataFrame:
+    """Give each event, as `inputProps`, that of the `offset_ranges` of its batch and partition.
 
     The events must still have the `batch` and `PARTITION` columns of their messages.
     """
-    ranges = offset_ranges(messages, *batch).drop("messages")
     stamp = lineage_map(*map(F.col, (*PARTITION, "from_offset", "until_offset")))
     return (
-        join_lookup(activity, ranges, (*batch, *PARTITION))
+        ranges.join(activity, (*batch, *PARTITION))
         .withColumn("inputProps", stamp)
         .select(*schemas.ACTIVITY.names)
     )
@@ -58,7 +57,7 @@ def decode_with_lineage(
 ) -> DataFrame:
     """Decode stored messages, giving each event its batch's range as `inputProps`."""
     activity = decode_messages(messages, *batch, *PARTITION, layout=layout)
-    return with_lineage(activity, messages, *batch)
+    return with_lineage(activity, Lookup.of(offset_ranges(messages, *batch)), *batch)
 
 
 def flatten_lineage(activity: DataFrame) -> DataFrame:
@@ -82,15 +81,13 @@ def _with_partition_text(messages: DataFrame) -> DataFrame:
     return messages.withColumn("kafkapartition", F.col("kafka_partition").cast("string"))
 
 
-def _mark_pending(messages: DataFrame, resume: DataFrame) -> DataFrame:
-    joined = join_lookup(
-        _with_partition_text(messages), resume, ["topic", "kafkapartition"], "left"
-    )
+def _mark_pending(messages: DataFrame, resume: Lookup) -> DataFrame:
+    joined = resume.join(_with_partition_text(messages), ["topic", "kafkapartition"], "left")
     reached = F.col("kafka_offset") >= F.col("resume_offset")
     return joined.withColumn("pending", F.coalesce(reached, F.lit(True)))
 
 
-def not_archived(messages: DataFrame, resume: DataFrame) -> DataFrame:
+def not_archived(messages: DataFrame, resume: Lookup) -> DataFrame:
     """Messages at or after their partition's resume offset; all, where there is none."""
     return _mark_pending(messages, resume).where("pending").select(*messages.columns)
 
@@ -98,7 +95,7 @@ def not_archived(messages: DataFrame, resume: DataFrame) -> DataFrame:
 def backlog_report(resume: DataFrame, messages: DataFrame) -> DataFrame:
     """Per partition: where to resume, how much is waiting and how much the broker dropped."""
     waiting = (
-        _mark_pending(messages.select(*POSITION), resume)
+        _mark_pending(messages.select(*POSITION), Lookup.of(resume))
         .groupBy("topic", "kafkapartition")
         .agg(
             F.min("kafka_offset").alias("oldest_offset"),

@@ -6,7 +6,8 @@ sample decides only how work is spread; results never depend on it.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from clickloom.session import materialize_measured, shuffle_partitions
+from clickloom.session import materialize_measured, persisted, shuffle_partitions
 
 # Session settings, with their defaults.
 HOT_KEY_ROWS = ("spark.clickloom.hotKeyRows", "50000")
@@ -116,9 +117,20 @@ class Lookup:
         stored, size = materialize_measured(
             table, rows=F.count("*"), bytes=F.sum(_row_bytes(table))
         )
+        return cls._measured(stored, size["rows"], size["bytes"])
+
+    @classmethod
+    @contextmanager
+    def cached(cls, table: DataFrame) -> Iterator[Self]:
+        """A lookup for the length of a block, held by the executors instead of in files."""
+        with persisted(table):
+            (size,) = table.agg(F.count("*"), F.sum(_row_bytes(table))).collect()
+            yield cls._measured(table, *size)
+
+    @classmethod
+    def _measured(cls, table: DataFrame, rows: int, size: int | None) -> Self:
         max_rows = int(table.sparkSession.conf.get(*BROADCAST_ROWS))
-        small = size["rows"] <= max_rows and (size["bytes"] or 0) <= BROADCAST_BYTES
-        return cls(stored, size["rows"], small)
+        return cls(table, rows, rows <= max_rows and (size or 0) <= BROADCAST_BYTES)
 
     def renamed(self, *columns: str) -> Self:
         return replace(self, table=self.table.toDF(*columns))

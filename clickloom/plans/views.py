@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import COUNTS, action_counts, sums
 from clickloom.operators import lineage, rollups
 from clickloom.operators.codec import decode_messages
+from clickloom.operators.skew import Lookup
 from clickloom.sources.archive import Archive
 
 ACTIVITY_VIEW = "activity"
@@ -52,7 +53,7 @@ def serving_view(archive: Archive, messages: DataFrame, name: str = SERVING_VIEW
     `recent_events` says how many events of a row come from those messages. The result is also
     registered as a view; the offsets that divide the two sides are those at the time of the call.
     """
-    pending = lineage.not_archived(messages, archive.resume_offsets())
+    pending = lineage.not_archived(messages, Lookup.of(archive.resume_offsets()))
     recent = (
         decode_messages(pending)
         .groupBy(*rollups.KEY)

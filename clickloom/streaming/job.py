@@ -16,6 +16,7 @@ from clickloom import schemas
 from clickloom.functions.loglines import Layout
 from clickloom.operators import lineage, rollups
 from clickloom.operators.codec import decode_lines, parse_messages, valid_activity
+from clickloom.operators.skew import Lookup
 from clickloom.plans.views import register_views
 from clickloom.session import persisted
 from clickloom.sources.archive import BY_HOUR, BY_SOURCE, Archive, archive_rows
@@ -70,7 +71,13 @@ class _Writer:
         )
 
     def write(self, activity: DataFrame, batch: MicroBatch) -> None:
-        counts = rollups.activity_by_product(activity)
+        with persisted(rollups.activity_by_product(activity)) as counts:
+            self._store(activity, counts, batch)
+            if self._listener:
+                register_views(activity)
+                self._listener(rollups.keyed(counts), batch.number)
+
+    def _store(self, activity: DataFrame, counts: DataFrame, batch: MicroBatch) -> None:
         writes = [(self._archive, self._layout, archive_rows(activity))]
         if self._counts:
             numbered = counts.withColumn("batch_no", F.lit(batch.number))
@@ -79,9 +86,6 @@ class _Writer:
             if not store.has_commit(batch.commit_name):
                 with store.commit(batch.commit_name) as change:
                     change.append(table, rows)
-        if self._listener:
-            register_views(activity)
-            self._listener(rollups.keyed(counts), batch.number)
 
 
 def _skip_backlog(stream: DataFrame, options: RunOptions) -> None:
@@ -93,11 +97,11 @@ def _open_source(
     spark: SparkSession,
     source: MessageSource,
     start: Start,
-    resume: DataFrame | None,
+    resume: Lookup | None,
     options: RunOptions,
 ) -> DataFrame:
     if isinstance(source, KafkaTopic):
-        return source.stream(spark, start if resume is None else source.seek_offsets(resume))
+        return source.stream(spark, start if resume is None else source.seek_offsets(resume.table))
     stream = source.stream(spark)
     started = Location(spark, options.checkpoint) / "started"
     if not started.exists():
@@ -134,14 +138,14 @@ def start_message_job(
     writer = _Writer(spark, outputs, BY_SOURCE)
     resume = None
     if start is Start.ARCHIVE:
-        resume = _resume_offsets(spark, outputs.archive_path, options)
+        resume = Lookup.of(_resume_offsets(spark, outputs.archive_path, options))
 
     def process(messages: DataFrame, batch: MicroBatch) -> None:
         if resume is not None:
             messages = lineage.not_archived(messages, resume)
-        with persisted(messages):
+        with persisted(messages), Lookup.cached(lineage.offset_ranges(messages)) as ranges:
             activity = valid_activity(messages, *lineage.PARTITION)
-            writer.write(lineage.with_lineage(activity, messages), batch)
+            writer.write(lineage.with_lineage(activity, ranges), batch)
 
     # Malformed messages stay in the stream, because the offset ranges cover them too.
     parsed = parse_messages(_open_source(spark, source, start, resume, options), layout)

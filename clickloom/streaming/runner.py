@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickloom.session import configured, listing_settings, shuffle_partitions
+from clickloom.session import configured, listing_settings, scratch_scope, shuffle_partitions
 from clickloom.sources.filesystem import Location
 from clickloom.sources.store import Change, Store
 
@@ -78,13 +78,16 @@ def start_per_batch(
     handle: Callable[[DataFrame, MicroBatch], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle` for each micro-batch. After a crash it is called again for the last one."""
+    """Call `handle` for each micro-batch. After a crash it is called again for the last one.
+
+    Intermediate tables that `handle` makes last as long as its batch, so a stream can run for ever.
+    """
     metadata = Location(stream.sparkSession, options.checkpoint) / "metadata"
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
-        stream_id = json.loads(metadata.read_text())["id"]
+        spark, stream_id = rows.sparkSession, json.loads(metadata.read_text())["id"]
         # Spark turns adaptive execution off for stateful streams, but the handler's work is batch.
-        with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with configured(spark, {"spark.sql.adaptive.enabled": "true"}), scratch_scope(spark):
             handle(rows, MicroBatch(number, f"{stream_id}-{number}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered)

@@ -48,13 +48,13 @@ def write_log(path: Path, lines: list[str]) -> None:
 
 
 def deliver(folder: Path, line_numbers: range) -> None:
-    """Add a file with these lines as messages."""
+    """Add a file with these lines as messages. After the last line they start over."""
     rows = [
         {
             "topic": "weblogs-text",
             "kafka_partition": n % 2,
             "kafka_offset": n // 2,
-            "payload": f"{LINES[n]}\n".encode(),
+            "payload": f"{LINES[n % len(LINES)]}\n".encode(),
         }
         for n in line_numbers
     ]

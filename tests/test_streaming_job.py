@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom.operators import replays, rollups
+from clickloom.session import materialize
 from clickloom.sources.archive import BY_HOUR, read_archive
 from clickloom.sources.messages import MessageFiles, Start
 from clickloom.streaming import job
-from clickloom.streaming.runner import RunOptions
+from clickloom.streaming.runner import RunOptions, start_per_batch
 from tests import golden
-from tests.compare import bag, data_files
+from tests.compare import bag, data_files, scratch_files
 from tests.golden import BATCHES, HOUR_0, HOUR_1, SOAP
 
 RANGES = Counter({("0", "0", "3"): 3, ("1", "0", "3"): 2, ("0", "3", "4"): 1, ("1", "3", "4"): 1})
@@ -27,8 +28,8 @@ class Job:
     def deliver(self, line_numbers: range) -> None:
         golden.deliver(self.folder / "inbox", line_numbers)
 
-    def run(self, start=Start.EARLIEST, checkpoint="checkpoint", listener=None) -> None:
-        source = MessageFiles(str(self.folder / "inbox"))
+    def run(self, start=Start.EARLIEST, checkpoint="checkpoint", listener=None, max_bytes=None):
+        source = MessageFiles(str(self.folder / "inbox"), max_bytes)
         options = RunOptions(str(self.folder / checkpoint), drain=True)
         outputs = replace(self.outputs, listener=listener)
         job.start_message_job(self.spark, source, outputs, options, start).awaitTermination()
@@ -144,3 +145,26 @@ def test_log_files_are_picked_up_while_the_job_runs(spark, tmp_path, capsys):
     hours = bag(archive.select("timestamp_hour", "fromoffset"))
     assert hours == {(HOUR_0, None): 5, (HOUR_1, None): 2}
     assert "only showing top 2 rows" in capsys.readouterr().out
+
+
+def test_fifty_batches_need_no_more_room_in_the_shared_folder_than_one(spark, stream):
+    stream.deliver(range(1))
+    stream.run(checkpoint="lost")
+    for number in range(1, 50):
+        stream.deliver(range(2 * number, 2 * number + 1))
+    held, cached = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    stream.run(Start.ARCHIVE, listener=lambda *_: held.append(scratch_files(spark)), max_bytes=1)
+    assert len(held) == 50 and held[0] == held[-1] == scratch_files(spark)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_the_tables_that_a_handler_makes_go_with_its_batch(spark, stream, tmp_path):
+    def handle(messages, batch):
+        assert materialize(messages).count() == len(BATCHES[0])
+        assert scratch_files(spark) > before
+
+    stream.deliver(BATCHES[0])
+    before, options = scratch_files(spark), RunOptions(str(tmp_path / "checkpoint"), drain=True)
+    messages = MessageFiles(str(tmp_path / "inbox")).stream(spark)
+    start_per_batch(messages, options, handle).awaitTermination()
+    assert scratch_files(spark) == before
