@@ -5,6 +5,7 @@ starts, followed by where the last one ends.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -142,13 +143,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield held
 
 
-def split_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut so that all rows of a batch agree in `keys`."""
-    for batch in batches:
-        changes = [run_starts(as_objects(batch[key])) for key in keys]
-        firsts = np.flatnonzero(np.any(changes, axis=0))
-        for first, count in zip(firsts, np.diff(firsts, append=batch.num_rows)):
-            yield batch.slice(first, count)
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object, Iterator]]:
+    """For rows that are sorted by `key`: each value, and its rows as a stream of batches."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.flatnonzero(run_starts(as_objects(batch[key])))
+            yield from map(batch.slice, firsts, np.diff(firsts, append=batch.num_rows))
+
+    return groupby(pieces(), lambda piece: piece[key][0].as_py())
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:

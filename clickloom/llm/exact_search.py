@@ -7,7 +7,6 @@ query. Both are dealt by id, so equal vectors do not crowd a task, and neither r
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -42,10 +41,9 @@ def _scorable(vectors: DataFrame) -> DataFrame:
 
 def _search(k: int, dimensions: int, segments: Sequence[int], batches: Batches) -> Batches:
     """Rows come by cell: first its queries, and then its candidates by ascending id."""
-    pieces = arrays.split_groups(batches, "cell", "is_candidate")
-    for _, cell in groupby(pieces, lambda piece: piece["cell"][0].as_py()):
+    for _, cell in arrays.groups(batches, "cell"):
         best = None
-        for is_candidate, side in groupby(cell, lambda piece: piece["is_candidate"][0].as_py()):
+        for is_candidate, side in arrays.groups(cell, "is_candidate"):
             chunks = matrices(side, dimensions, _ROWS_AT_ONCE)
             if not is_candidate:
                 best = TopK(*map(np.concatenate, zip(*chunks)), k, segments)

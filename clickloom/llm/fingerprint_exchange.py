@@ -11,7 +11,6 @@ packet as soon as all its values are known to be shared. So copies cause no skew
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -93,8 +92,7 @@ class Exchange:
 
 def _reply(room: int, batches: Batches) -> Batches:
     """Whenever an owner holds over `room` values, it answers the packets that are settled."""
-    pieces = arrays.split_groups(batches, "owner")
-    for _, owned in groupby(pieces, lambda piece: piece["owner"][0].as_py()):
+    for _, owned in arrays.groups(batches, "owner"):
         waiting, held, limit, shared = [], 0, room, np.empty(0, np.int64)
         for piece in owned:
             waiting.append(piece)

@@ -78,7 +78,8 @@ def _post(graph: Broadcast, ratio: float, replicas: int, batches: Batches) -> Ba
 
 
 def _split(batches: Batches) -> Batches:
-    for sample in arrays.split_groups(arrays.whole_groups(batches, "list"), "list"):
+    for _, pieces in arrays.groups(batches, "list"):
+        sample = pa.concat_batches(list(pieces))
         points = centroids.balanced_centroids(_units(sample), sample["ways"][0].as_py())
         yield pa.record_batch({"list": sample["list"][:1], "points": [points.tobytes()]})
 

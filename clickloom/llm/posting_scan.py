@@ -4,8 +4,6 @@ A boundary vector is in several lists, which may lie in different cells. It is s
 first of its lists that the query probes, so no pair is ever scored twice.
 """
 
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 
@@ -79,10 +77,9 @@ class _Cell:
 
 def scan(k: int, n_lists: int, batches: Batches) -> Batches:
     """Rows come by cell, postings before queries, so any number of queries can stream past."""
-    pieces = arrays.split_groups(batches, "cell", "is_query")
-    for _, same_cell in groupby(pieces, lambda piece: piece["cell"][0].as_py()):
+    for _, same_cell in arrays.groups(batches, "cell"):
         cell = None
-        for is_query, side in groupby(same_cell, lambda piece: piece["is_query"][0].as_py()):
+        for is_query, side in arrays.groups(same_cell, "is_query"):
             if not is_query:
                 cell = _Cell(pa.concat_batches(list(side)), k, n_lists)
             elif cell is not None:

@@ -81,7 +81,7 @@ def _plain_trie_tokens(conversations: list[list[tuple]]) -> int:
 
 
 def test_an_opening_longer_than_the_budget_is_still_emitted_once(spark, byte_vocabulary):
-    opening = ("system", LONG[:20_000])
+    opening = ("system", LONG[:21_000])
     conversations = {
         n: [opening, ("user", f"Question {n % 8}"), ("assistant", f"Answer {n}")] for n in range(40)
     }
