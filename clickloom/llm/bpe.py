@@ -8,8 +8,9 @@ Encoding takes three steps:
    every word of the corpus is in one share, and is encoded once.
 3. The ids return to their block and are joined to the positions by slot.
 
-A word is sent once per block however often it occurs, so frequent words cause no skew. Words and
-ids travel in compressed packets; a row per word would shuffle several times the corpus.
+A word is sent once per block however often it occurs, and its owner answers as the requests stream
+past, so frequent words cause no skew. Words and ids travel in compressed packets; a row per word
+would shuffle several times the corpus.
 """
 
 import hashlib
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from clickloom.llm import arrays
 from clickloom.llm.corpus import Batches, columns_of, map_batches, texts
@@ -73,21 +75,30 @@ def _request(owners: int, batches: Batches) -> Batches:
             )
 
 
-def _encode_share(vocabulary: Vocabulary, requests: pa.Table) -> pa.Table:
-    asked = [arrays.unpack_strings(packed) for packed in requests["words"].to_pylist()]
-    table = pa.concat_arrays(asked).dictionary_encode()
-    encoded = vocabulary.encoder().encode_words(arrays.as_objects(table.dictionary))
-    found = pa.array(encoded, pa.binary()).take(table.indices)
-    starts = arrays.bounds_of([len(words) for words in asked])
-    answers = [arrays.bytes_of(found[start:end]) for start, end in zip(starts, starts[1:])]
-    return pa.table(
-        {
-            "block": requests["block"],
-            "places": requests["places"],
-            "lengths": [arrays.pack_numbers(np.diff(at) // ID.itemsize) for _, at in answers],
-            "ids": [arrays.pack_numbers(data.view(ID)) for data, _ in answers],
-        }
-    )
+def _encode_share(vocabulary: Vocabulary, lots: Batches) -> Batches:
+    """Answer an owner's requests lot by lot. It holds only its share of the table in between."""
+    known = ids = pa.array([], pa.binary())
+    for requests in lots:
+        asked = [arrays.unpack_strings(packed) for packed in requests["words"].to_pylist()]
+        table = pa.concat_arrays([known, *asked]).dictionary_encode()
+        new = arrays.as_objects(table.dictionary[len(known) :])
+        ids = pa.concat_arrays([ids, pa.array(vocabulary.encoder().encode_words(new), pa.binary())])
+        found, known = ids.take(table.indices[len(known) :]), table.dictionary
+        starts = arrays.bounds_of([len(words) for words in asked])
+        answers = [arrays.bytes_of(found[start:end]) for start, end in zip(starts, starts[1:])]
+        yield pa.record_batch(
+            {
+                "block": requests["block"],
+                "places": requests["places"],
+                "lengths": [arrays.pack_numbers(np.diff(at) // ID.itemsize) for _, at in answers],
+                "ids": [arrays.pack_numbers(data.view(ID)) for data, _ in answers],
+            }
+        )
+
+
+def _encode_shares(vocabulary: Vocabulary, lot_bytes: int, batches: Batches) -> Batches:
+    for _, requests in arrays.groups(batches, "owner"):
+        yield from _encode_share(vocabulary, arrays.blocks_of(requests, "words", lot_bytes))
 
 
 def _ids_by_slot(answers: list[dict]) -> pa.Array:
@@ -133,10 +144,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     owners = max(shuffle_partitions(spark), n_words // _WORDS_PER_OWNER)
     word_lists = blocks.where("n_words > 0").select("block", "words")
+    requests = map_batches(word_lists, partial(_request, owners), _REQUESTS)
+    by_owner = requests.repartition("owner").sortWithinPartitions("owner")
     answers = (
-        map_batches(word_lists, partial(_request, owners), _REQUESTS)
-        .groupBy("owner")
-        .applyInArrow(lambda requests: _encode_share(vocabulary, requests), _ANSWERS)
+        map_batches(by_owner, partial(_encode_shares, vocabulary, block_bytes // 4), _ANSWERS)
         .repartition(shuffle_partitions(spark), "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("places", "lengths", "ids")).alias("answers"))
@@ -169,6 +180,17 @@ def _join_pieces(separator: bytes, batches: Batches) -> Batches:
         yield finished(head, [b"".join(parts)])
 
 
+def _as_in_json(kind: DataType) -> DataType:
+    """The type with text for the keys of all its maps."""
+    if isinstance(kind, MapType):
+        return MapType(StringType(), _as_in_json(kind.valueType))
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_in_json(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _as_in_json(field.dataType)) for field in kind])
+    return kind
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows with their `ids` replaced by the `text` that the `tokenizers` library decodes.
 
@@ -183,7 +205,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     others = encoded.drop("ids", "text")
     # The other columns ride on a text's first piece. As one string they cost the rest far less.
-    head = F.to_json(F.struct(*columns_of(others)), _EXACT_JSON).alias("head")
+    carried = _as_in_json(others.schema)
+    head = F.to_json(F.struct(*columns_of(others)).cast(carried), _EXACT_JSON).alias("head")
     tokens = encoded.select(head, "ids").select(
         "head", F.posexplode_outer("ids").alias("position", "id")
     )
@@ -191,5 +214,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     first = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("head")).alias("head")
     task = partial(_join_pieces, separator)
     decoded = map_batches(spelled.select(first, "piece"), task, "head string, text string")
-    unpacked = F.from_json("head", others.schema, _EXACT_JSON).alias("head")
-    return decoded.select(unpacked, "text").select("head.*", "text")
+    unpacked = F.from_json("head", carried, _EXACT_JSON).cast(others.schema.toNullable())
+    return decoded.select(unpacked.alias("head"), "text").select("head.*", "text")

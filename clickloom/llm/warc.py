@@ -274,7 +274,8 @@ def write_archives(
     Of equal payloads of at least `revisit_bytes`, the page with the largest id is a response and
     the others revisit it. A null `html` is empty, and a null or empty `url` is `urn:page:<id>`;
     what a URI cannot hold is percent-encoded. A file holds about `file_bytes` of payloads or one
-    larger page. Null and repeated ids and other columns are treated as `corpus` describes.
+    larger page. Null and repeated ids and other columns are treated as `corpus` describes. An empty
+    table gives a folder from which no records are read.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     keyed = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html").select(

@@ -82,6 +82,12 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, byte_v
     assert sorted(map(tuple, decoded.collect())) == wanted
 
 
+def test_other_columns_of_any_type_pass_through_decoding(spark, byte_vocabulary):
+    others = ["map(1, 'a') AS m", "array(struct(map(DATE '2024-02-29', x'ff'))) AS nested", "id"]
+    rows = spark.range(1).selectExpr(*others, "array(64) AS ids")
+    assert tuple(bpe.decode(rows, byte_vocabulary).first()) == (*rows.first()[:-1], "a")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, word_vocabulary, rows):
     decoded = bpe.decode(bpe.encode(documents(spark, rows), word_vocabulary), word_vocabulary)
