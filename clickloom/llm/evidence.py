@@ -53,7 +53,7 @@ def _phrase_hashes(texts: Spelled, starts: np.ndarray) -> Iterator[np.ndarray]:
 
 def _holders(sought: np.ndarray, hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """In how many of the `texts` each of the sought hashes occurs."""
-    held = np.sort(hashes << _TEXT_BITS | texts)
+    held = np.sort(hashes << _TEXT_BITS | texts % (1 << _TEXT_BITS))
     held = held[run_starts(held)] >> _TEXT_BITS
     order, counts = np.argsort(sought), np.empty(len(sought), np.int32)
     sought = sought[order]

@@ -77,9 +77,8 @@ class Spelled(NamedTuple):
         return type(self)(self.symbols[~dropped], self.bounds - before)
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
-        """The number of the text that each of the ascending positions lies in."""
-        counts = np.diff(np.searchsorted(positions, self.bounds))
-        return np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        """The number of the text that each position lies in."""
+        return np.searchsorted(self.bounds[1:], positions, "right").astype(np.int32)
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         return [self.symbols[start:end].tobytes() for start, end in zip(starts, ends)]

@@ -9,7 +9,7 @@ The kernel is the sum of that kernel and of the same one without gaps, so that a
 plain spelling from a chance match across letters. Long windows are scaled down by their length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
@@ -179,17 +179,19 @@ class KernelMachine:
         margins = sums[best] / (_WEIGHT_UNIT * _DECAY_UNIT) + self.bias
         return Windows(edges[first[best]], edges[last[best]] + 1, margins)
 
-    def windows(self, texts: Spelled) -> Windows:
+    def scan(self, texts: Spelled) -> Iterator[Windows]:
         """For each place where windows start, the shortest of those with the largest margin."""
         edges = _edges(texts.symbols)
-        limits = np.minimum(edges + WIDTH, texts.bounds[texts.text_of(edges) + 1])
-        reach = np.searchsorted(edges, limits) - np.arange(1, len(edges) + 1)
-        found = [Windows(edges[:0], edges[:0], np.empty(0))]
         for first in range(0, len(edges), _EDGES_AT_ONCE):
-            end = first + _EDGES_AT_ONCE
-            some = edges[first : end + WIDTH], reach[first:end]
-            found.append(self._best_windows(texts.symbols, *some))
-        return Windows(*map(np.concatenate, zip(*found)))
+            some = edges[first : first + _EDGES_AT_ONCE + WIDTH]
+            starts = some[:_EDGES_AT_ONCE]
+            limits = np.minimum(starts + WIDTH, texts.bounds[texts.text_of(starts) + 1])
+            reach = np.searchsorted(some, limits) - np.arange(1, len(starts) + 1)
+            yield self._best_windows(texts.symbols, some, reach)
+
+    def windows(self, texts: Spelled) -> Windows:
+        """All that `scan` finds in one or more texts."""
+        return Windows(*map(np.concatenate, zip(*self.scan(texts))))
 
 
 def fit_machine(

@@ -50,9 +50,9 @@ class Training:
 
 def margins(machine: KernelMachine, some_texts: pa.Array | Sequence[bytes]) -> np.ndarray:
     """The largest margin among the windows of each text; minus infinity if it has no word."""
-    spelled = Spelled.of(some_texts)
-    windows, worst = machine.windows(spelled), np.full(len(some_texts), -np.inf)
-    np.maximum.at(worst, spelled.text_of(windows.starts), windows.margins)
+    spelled, worst = Spelled.of(some_texts), np.full(len(some_texts), -np.inf)
+    for windows in machine.scan(spelled):
+        np.maximum.at(worst, spelled.text_of(windows.starts), windows.margins)
     return worst
 
 
