@@ -4,6 +4,9 @@ The folder holds `documents` (doc_id, text), `labels` (doc_id, toxic), `pages` (
 and `embeddings` (vec_id, embedding). Tokenizer files are taken from the folder in TOKENIZER_DIR.
 """
 
+from collections.abc import Callable
+from functools import partial, wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from clickloom.llm.string_kernel import KernelMachine
 from clickloom.llm.vectors import quantize
 from clickloom.llm.vocabulary import ID, Vocabulary, tokenizer_file
 from clickloom.operators.ranking import running_total
-from clickloom.session import materialize, scratch_folder
+from clickloom.session import materialize, materialize_alone, scratch_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 WINDOW, PACKED_END_ID, STORED_END_ID = 1024, 0, 2
@@ -34,6 +37,19 @@ REPEAT_BYTES = 100
 WHITENING_SCALE, WHITENING_OFFSET, COMPONENTS = 64, 1_000_000, 32
 SEARCH_SCALE = 256
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def _keeping_only_the_report(query: Query) -> Query:
+    """For a query whose report is far smaller than the tables that it is read from."""
+
+    @wraps(query)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return materialize_alone(spark, partial(query, spark, data_dir))
+
+    return run
+
+
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS html,
@@ -70,6 +86,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_keeping_only_the_report
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours, among all vectors, of those whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -104,6 +121,7 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+@_keeping_only_the_report
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among training sequences of 1024 tokens."""
     pieces = checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
@@ -142,6 +160,7 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+@_keeping_only_the_report
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, reporting digests of the ids and of the text."""
     vocabulary = Vocabulary(spark, tokenizer_file(WORD_TOKENIZER))
@@ -158,6 +177,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
+@_keeping_only_the_report
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
