@@ -13,6 +13,9 @@ from clickloom.session import materialize
 _MAX_INFLUENCE = 50
 # A visitor's habits start out as this many normal events, so a short history cannot look extreme.
 _PRIOR_EVENTS = 30
+# Visitors are compared with peers whose event count has as many binary digits, up to this many.
+_MOST_DIGITS = 7
+_FEWEST_PEERS = 20
 
 
 def _traits() -> dict[str, Column]:
@@ -39,13 +42,8 @@ def _habits(rows: DataFrame, busy: bool) -> DataFrame:
     )
 
 
-def unusual_visitor_scores(events: DataFrame) -> DataFrame:
-    """Per visitor: `event_count`, a `score` from 0 up, and the trait that is the `main_reason`.
-
-    The model is how often, site-wide, each trait takes each value: the time since the last event,
-    the page, the action, whether the link was internal, and whether the product stayed the same.
-    The score is the Kullback-Leibler divergence of the visitor's own habits from it, in nats.
-    """
+def _divergences(events: DataFrame) -> DataFrame:
+    """Per visitor: `event_count`, the `divergence` of their habits in nats, and `main_reason`."""
     habits = materialize(per_visitor(events, ["referrer", "action", "page", "product"], _habits))
     visitors = habits.where("trait = 0").groupBy("visitor").agg(F.sum("count").alias("event_count"))
     habits = materialize(join_lookup(habits, visitors, ["visitor"]))
@@ -71,12 +69,35 @@ def unusual_visitor_scores(events: DataFrame) -> DataFrame:
         .agg(F.round(F.sum(own * F.log(own / normal)) + never_seen, 12).alias("divergence"))
         .groupBy("visitor", "event_count")
         .agg(
-            F.greatest(F.sum(divergence), F.lit(0.0)).alias("score"),
+            F.round(F.sum(divergence), 12).alias("divergence"),
             F.get(F.lit(list(_traits())), main_trait).alias("main_reason"),
         )
     )
 
 
+def unusual_visitor_scores(events: DataFrame) -> DataFrame:
+    """Per visitor: `event_count`, a `score` from 0 up, and the trait that is the `main_reason`.
+
+    The model is how often, site-wide, each trait takes each value: the time since the last event,
+    the page, the action, whether the link was internal, and whether the product stayed the same.
+    A visitor's habits have a Kullback-Leibler divergence from it. How much of that is ordinary
+    depends on the length of a history, so the median of visitors with about as many events is taken
+    off. The score is the exponential of what is left: 1 for a typical visitor.
+    """
+    digits = F.least(F.length(F.bin("event_count")), F.lit(_MOST_DIGITS))
+    visitors = materialize(_divergences(events).withColumn("digits", digits))
+    # An exact median holds one count per distinct value, and rounding keeps those few.
+    peers = (
+        visitors.groupBy("digits")
+        .agg(F.median(F.round("divergence", 3)).alias("ordinary"), F.count("*").alias("peers"))
+        .where(F.col("peers") >= _FEWEST_PEERS)
+    )
+    score = F.exp(F.col("divergence") - F.coalesce("ordinary", F.lit(0.0)))
+    return visitors.join(F.broadcast(peers), "digits", "left").select(
+        "visitor", "event_count", score.alias("score"), "main_reason"
+    )
+
+
 def scores_beside_link(events: DataFrame, hidden_page: str) -> DataFrame:
     """`unusual_visitor_scores` with `followed_link`, by which they can be judged.
 

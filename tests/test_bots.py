@@ -57,10 +57,10 @@ def test_held_out_followers_rank_above_other_visitors(spark, large_sample_dir):
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_followers_look_unusual_without_any_label(spark, request, folder):
     scored = predictions.unusual_visitor_scores(spark, request.getfixturevalue(folder)).toPandas()
-    assert scored.visitor.is_unique and scored.score.between(0, 100).all()
-    assert _area_under_curve(scored.score, scored.followed_link) > 0.93
+    assert scored.visitor.is_unique and scored.score.between(0, 1e300).all()
+    assert _area_under_curve(scored.score, scored.followed_link) > 0.95
     above_nine_tenths = scored.score.rank(method="min") - 1 >= 0.9 * len(scored)
-    assert above_nine_tenths[scored.followed_link].mean() > 0.75
+    assert above_nine_tenths[scored.followed_link].mean() > 0.85
 
 
 def test_the_hidden_link_changes_no_unusual_score(spark):
