@@ -7,9 +7,10 @@ worst window is positive. A longer text is scored in the same way.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from heapq import nlargest
 from itertools import chain, compress, islice
 
 import numpy as np
@@ -23,7 +24,9 @@ from clickloom.llm.corpus import Batches, map_batches, one_row_per_id, texts, wi
 from clickloom.llm.evidence import label_sentences, telling_phrases
 from clickloom.llm.spelling import BOUNDARY, FILLER, Spelled
 from clickloom.llm.string_kernel import LENGTH, WIDTH, KernelMachine, fit_machine
-from clickloom.session import materialize
+from clickloom.operators.selection import Selection
+from clickloom.operators.skew import Lookup
+from clickloom.session import materialize, materialize_measured, scratch_scope
 
 _BLOCK_BYTES = 1 << 20
 _STEEPNESS = 4.0
@@ -36,12 +39,14 @@ class Training:
 
     The sample has, per class, at most `sample_texts` whole texts with `sample_bytes` together. The
     machine learns from the `positives` most frequent worst windows of the toxic sentences. Each of
-    the `rounds` adds the `negatives` clean windows that it gets most wrong. The kernel is
-    approximated on at most `landmarks` windows, half of them from either class.
+    the `rounds` adds the `negatives` clean windows that it gets most wrong; in the last two, the
+    executors look for them in about `search_bytes` of clean texts. The kernel is approximated on at
+    most `landmarks` windows, half of them from either class.
     """
 
     sample_texts: int = 4000
     sample_bytes: int = 10 << 20
+    search_bytes: int = 128 << 20
     rounds: int = 5
     positives: int = 1000
     negatives: int = 1000
@@ -98,21 +103,34 @@ def _positive_landmarks(window: bytes) -> list[bytes]:
     return [window, *parts, *map(_interleaved, parts)]
 
 
-def _mistakes(machine: KernelMachine, clean: Sequence[bytes]) -> Counter:
-    """Clean windows inside the machine's margin, the worst first, with how often each was met.
+def _mistakes(machine: KernelMachine, clean: Batches) -> Batches:
+    """Each `window` of clean texts that lies inside the machine's margin, with its `margin`.
 
     A window is left out if it does as badly without its first word.
     """
-    counts, margin_of = Counter(), {}
-    for first, last in arrays.cut_points(arrays.bounds_of(list(map(len, clean))), _BLOCK_BYTES):
-        block = Spelled.of(clean[first:last])
-        starts, ends, found = machine.windows(block)
+    for block in arrays.blocks_of(clean, "text", _BLOCK_BYTES):
+        spelled = Spelled.of(block["text"])
+        starts, ends, found = machine.windows(spelled)
         outdone = np.append((ends[:-1] >= ends[1:]) & (found[:-1] <= found[1:]), False)
         inside = np.flatnonzero((found > max(-1, machine.bias)) & ~outdone)
-        windows = block.cut(starts[inside], ends[inside])
+        windows = pa.array(spelled.cut(starts[inside], ends[inside]), pa.binary())
+        yield pa.record_batch({"window": windows, "margin": found[inside]})
+
+
+def _search_sentences(clean: Sequence[bytes], most: int, machine: KernelMachine) -> Counter:
+    column = arrays.binary_column(*Spelled.joined(clean))
+    counts, margin_of = Counter(), {}
+    for found in _mistakes(machine, [pa.record_batch({"text": column})]):
+        windows = arrays.as_objects(found["window"])
         counts.update(windows)
-        margin_of.update(zip(windows, found[inside].tolist()))
-    return Counter({w: counts[w] for w in sorted(counts, key=margin_of.get, reverse=True)})
+        margin_of.update(zip(windows, found["margin"].to_numpy()))
+    return Counter({window: counts[window] for window in nlargest(most, counts, margin_of.get)})
+
+
+def _search_table(clean: DataFrame, weight: float, most: int, machine: KernelMachine) -> Counter:
+    found = map_batches(clean, partial(_mistakes, machine), "window binary, margin double")
+    worst = found.groupBy("window", "margin").count().orderBy(F.desc("margin"), "window")
+    return Counter({bytes(window): weight * n for window, _, n in worst.limit(most).collect()})
 
 
 def _fit_windows(
@@ -148,13 +166,17 @@ def _revised(witnesses: list[bytes], machine: KernelMachine, bags: Spelled) -> l
 
 
 def fit_sentences(
-    toxic: Sequence[bytes], clean: Sequence[bytes], training: Training = Training()
+    toxic: Sequence[bytes],
+    clean: Sequence[bytes],
+    training: Training = Training(),
+    search: Callable[[KernelMachine], Counter] | None = None,
 ) -> KernelMachine:
     """Train on labelled sentences. If no toxic one has a word, nothing is found toxic.
 
-    At first a toxic sentence's positive window, its witness, is its most telling phrase. After each
-    round the machine revises the witnesses, and searches twice as much of the clean sentences for
-    its mistakes; in the last two rounds, all of them. The worst mistakes become landmarks.
+    At first a toxic sentence's positive window, its witness, is its most telling phrase. In each
+    round the machine revises the witnesses, and learns from its mistakes on twice as many clean
+    sentences; the worst become landmarks. The last two rounds may `search` more text instead: that
+    gives a machine's mistakes, the worst first, and how often the clean sentences would hold each.
     """
     bags = Spelled.of(toxic)
     guesses = telling_phrases(bags, Spelled.of(clean))
@@ -164,9 +186,13 @@ def fit_sentences(
     witnesses = bags.cut(guesses.starts[best], guesses.ends[best])
     negatives, stubborn = Counter(), []
     machine = _fit_windows(witnesses, negatives, stubborn, training)
-    for done in range(1, training.rounds + 1):
-        mistakes = _mistakes(machine, clean[:: 1 << max(training.rounds - done - 1, 0)])
-        negatives |= dict(islice(mistakes.items(), training.negatives))
+    for done, to_come in enumerate(reversed(range(training.rounds)), 1):
+        if search and to_come < 2:
+            mistakes = search(machine)
+        else:
+            some = clean[:: 1 << max(to_come - 2, 0)]
+            mistakes = _search_sentences(some, training.negatives, machine)
+        negatives |= mistakes
         room = training.landmarks // 2 * done // training.rounds
         stubborn = list(dict.fromkeys([*stubborn, *mistakes]))[:room]
         witnesses = _revised(witnesses, machine, bags)
@@ -174,30 +200,43 @@ def fit_sentences(
     return machine
 
 
-def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> KernelMachine:
-    """Learn from `docs` and `labels` (`doc_id`, `toxic`), which label sentences or longer texts.
-
-    The sample is drawn from the distinct texts in the order of their hashes. Null labels are
-    ignored, and of several for one id the greatest counts. If there are no labels, or no toxic text
-    has a word, the machine finds nothing toxic.
-    """
-    known = one_row_per_id(labels.select("doc_id", "toxic").dropna(), content="toxic")
-    corpus = texts(docs)
-    sizes = corpus.select(
-        "doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")
-    )
-    distinct = materialize(
-        sizes.join(known, "doc_id")
-        .groupBy((F.col("toxic").cast("int") != 0).alias("toxic"), "hash", "size")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
+def _draw_sample(corpus: DataFrame, labelled: DataFrame, training: Training) -> list[tuple]:
+    """Texts and their labels, drawn per class in the order of the texts' hashes."""
     chosen = {}
     for toxic in (False, True):
-        room, drawn = training.sample_bytes, distinct.where(F.col("toxic") == toxic).orderBy("hash")
+        room, drawn = training.sample_bytes, labelled.where(F.col("toxic") == toxic).orderBy("hash")
         for row in drawn.limit(training.sample_texts).collect():
             if row.size <= room:
                 room, chosen[row.doc_id] = room - row.size, toxic
-    ids = docs.sparkSession.createDataFrame([(doc_id,) for doc_id in chosen], "doc_id long")
-    sample = corpus.join(F.broadcast(ids), "doc_id", "semi").toArrow().sort_by("doc_id")
-    examples = zip(sample["text"].to_pylist(), map(chosen.get, sample["doc_id"].to_pylist()))
-    return fit_sentences(*label_sentences(examples), training)
+    ids = corpus.sparkSession.createDataFrame([(doc_id,) for doc_id in chosen], "doc_id long")
+    sample = corpus.join(F.broadcast(ids), "doc_id", "semi").collect()
+    return [(bytes(text), chosen[doc_id]) for doc_id, text in sorted(sample)]
+
+
+def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> KernelMachine:
+    """Learn from `docs` and `labels` (`doc_id`, `toxic`), which label sentences or longer texts.
+
+    Copies of a text count once. Null labels are ignored, and of several for one id the greatest
+    counts. If there are no labels, or no toxic text has a word, the machine finds nothing toxic.
+    """
+    with scratch_scope(docs.sparkSession):
+        known = one_row_per_id(labels.select("doc_id", "toxic").dropna(), content="toxic")
+        corpus = texts(docs)
+        sizes = corpus.select(
+            "doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")
+        )
+        labelled, total = materialize_measured(
+            sizes.join(known, "doc_id")
+            .groupBy((F.col("toxic").cast("int") != 0).alias("toxic"), "hash", "size")
+            .agg(F.min("doc_id").alias("doc_id")),
+            clean=F.sum(F.when(~F.col("toxic"), F.col("size"))),
+        )
+        toxic, clean = label_sentences(_draw_sample(corpus, labelled, training))
+        if not total["clean"]:
+            return fit_sentences(toxic, clean, training)
+        size = min(total["clean"], training.search_bytes)
+        drawn = F.col("hash") / 2.0**64 + 0.5 <= size / total["clean"]
+        ids = Lookup.of(labelled.where(drawn & ~F.col("toxic")).select("doc_id"))
+        searched = materialize(Selection.of(corpus, ids).marked())
+        search = partial(_search_table, searched, sum(map(len, clean)) / size, training.negatives)
+        return fit_sentences(toxic, clean, training, search)

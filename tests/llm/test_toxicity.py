@@ -138,6 +138,17 @@ def test_every_bound_on_training_is_a_parameter():
     assert (toxicity.margins(toxicity.fit_sentences(toxic, clean), [b"idiot", b"scum"]) >= 0).all()
 
 
+def test_a_look_alike_is_learned_from_clean_texts_beyond_the_sample(spark):
+    rows = [(n, prose(n, 9) + " loser" * (n < 20) + " closer" * (n % 99 == 98)) for n in range(400)]
+    labels = frame(spark, [(n, int(n < 20), 0) for n, _ in rows], LABELS)
+    flagged = []
+    for search_bytes in (1000, 10**6):
+        training = toxicity.Training(sample_texts=20, search_bytes=search_bytes)
+        trained = toxicity.train(documents(spark, rows), labels, training)
+        flagged.append((toxicity.margins(trained, [b"lo se r", b"closer"]) >= 0).tolist())
+    assert flagged == [[True, True], [True, False]]
+
+
 def test_odd_rows_are_clean(spark, machine):
     scores = _scores(spark, machine, ODD_ROWS)
     assert scores[1] == scores[2] == scores[3] == 0
