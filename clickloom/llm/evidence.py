@@ -21,44 +21,53 @@ _SENTENCE_END = re.compile(rb"(?<=[.!?])\s|\n")
 _PHRASE_LENGTHS = (3, 4, 5, 6, 7, 8, 10, 12, 16, 20, 24)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_BITS = 22
+_WORDS_AT_ONCE = 1 << 17
 _PURITY = 0.97
 # The log odds that chance alone gives to about one in a million phrases.
 _BEYOND_DOUBT = 12.0
 
 
 class Phrases(NamedTuple):
-    """At each word of some texts, the most telling phrase: its window, hash and log odds."""
+    """At each word of some texts, the most telling phrase: its place, hash and log odds."""
 
     texts: np.ndarray
     starts: np.ndarray
-    ends: np.ndarray
+    lengths: np.ndarray
     hashes: np.ndarray
     odds: np.ndarray
 
 
 def _word_starts(texts: Spelled) -> np.ndarray:
     """The boundary before each word."""
-    return np.flatnonzero((texts.symbols[:-1] == BOUNDARY) & (texts.symbols[1:] != BOUNDARY))
+    is_boundary = texts.symbols == BOUNDARY
+    return np.flatnonzero(is_boundary[:-1] > is_boundary[1:]).astype(np.uint32)
 
 
 def _phrase_hashes(texts: Spelled, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length in turn, the hash of the phrase at each start."""
-    last, hashes = texts.bounds[texts.text_of(starts) + 1] - 1, np.zeros(len(starts), np.uint64)
+    """For each length in turn, the hash of the phrase at each start. The array is reused."""
+    last = (texts.bounds[1:] - 1).astype(np.uint32)[texts.text_of(starts)]
+    hashes = np.zeros(len(starts), np.uint64)
     for length in range(1, _PHRASE_LENGTHS[-1] + 1):
         hashes += texts.symbols[np.minimum(starts + length, last)]
         hashes *= _MULTIPLIER
         if length in _PHRASE_LENGTHS:
-            yield hashes.view(np.int64) >> _TEXT_BITS
+            yield hashes.view(np.int64)
 
 
-def _holders(sought: np.ndarray, hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """In how many of the `texts` each of the sought hashes occurs."""
-    held = np.sort(hashes << _TEXT_BITS | texts % (1 << _TEXT_BITS))
-    held = held[run_starts(held)] >> _TEXT_BITS
-    order, counts = np.argsort(sought), np.empty(len(sought), np.int32)
-    sought = sought[order]
-    counts[order] = np.searchsorted(held, sought, "right") - np.searchsorted(held, sought)
-    return counts
+class _Holders:
+    """In how many texts each hash occurs. Its lowest bits give way to the number of the text."""
+
+    def __init__(self, hashes: np.ndarray, texts: np.ndarray):
+        held = hashes & -1 << _TEXT_BITS
+        held |= texts % (1 << _TEXT_BITS)
+        held.sort()
+        self._held = held[run_starts(held)]
+        self._held >>= _TEXT_BITS
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        sought, sought_of = np.unique(hashes >> _TEXT_BITS, return_inverse=True)
+        firsts, ends = np.searchsorted(self._held, [sought, sought + 1])
+        return (ends - firsts)[sought_of]
 
 
 def telling_phrases(toxic: Spelled, clean: Spelled) -> Phrases:
@@ -71,19 +80,32 @@ def telling_phrases(toxic: Spelled, clean: Spelled) -> Phrases:
     in_favour, against = np.log(_PURITY / share), np.log((1 - _PURITY) / (1 - share))
     starts, clean_starts = _word_starts(toxic), _word_starts(clean)
     texts, clean_texts = toxic.text_of(starts), clean.text_of(clean_starts)
-    best, chosen = np.full(len(starts), -np.inf), np.zeros(len(starts), np.int64)
-    lengths, innocent = np.zeros((2, len(starts)), np.int32)
+    best, chosen = np.full(len(starts), -np.inf, np.float32), np.zeros(len(starts), np.int64)
+    lengths, innocent = np.zeros(len(starts), np.uint8), np.zeros(len(starts), np.int32)
+    chunks = [slice(at, at + _WORDS_AT_ONCE) for at in range(0, len(starts), _WORDS_AT_ONCE)]
     hashed = zip(_phrase_hashes(toxic, starts), _phrase_hashes(clean, clean_starts))
     for length, (hashes, clean_hashes) in zip(_PHRASE_LENGTHS, hashed):
-        in_clean = _holders(hashes, clean_hashes, clean_texts)
-        odds = in_favour * _holders(hashes, hashes, texts) + against * in_clean
-        at = np.flatnonzero(odds > best)
-        best[at], chosen[at], lengths[at], innocent[at] = odds[at], hashes[at], length, in_clean[at]
-    odds = in_favour * _holders(chosen, chosen, texts) + against * innocent
-    boundaries = np.flatnonzero(toxic.symbols == BOUNDARY)
-    lasts = np.minimum(starts + lengths, toxic.bounds[texts + 1] - 1)
-    ends = np.minimum(boundaries[np.searchsorted(boundaries, lasts)] + 1, starts + WIDTH)
-    return Phrases(texts, starts, ends, chosen, odds)
+        in_toxic, in_clean = _Holders(hashes, texts), _Holders(clean_hashes, clean_texts)
+        for some in chunks:
+            excused = in_clean.of(hashes[some])
+            odds = (in_favour * in_toxic.of(hashes[some]) + against * excused).astype(np.float32)
+            better = odds > best[some]
+            best[some][better], chosen[some][better] = odds[better], hashes[some][better]
+            lengths[some][better], innocent[some][better] = length, excused[better]
+    in_toxic = _Holders(chosen, texts)
+    for some in chunks:
+        best[some] = in_favour * in_toxic.of(chosen[some]) + against * innocent[some]
+    return Phrases(texts, starts, lengths, chosen, best)
+
+
+def most_telling_windows(toxic: Spelled, clean: Spelled) -> list[bytes]:
+    """For each toxic text that has a word, the whole words of its most telling phrase."""
+    phrases = telling_phrases(toxic, clean)
+    best = best_per_group(phrases.texts, phrases.odds)
+    starts, boundaries = phrases.starts[best], np.flatnonzero(toxic.symbols == BOUNDARY)
+    lasts = np.minimum(starts + phrases.lengths[best], toxic.bounds[phrases.texts[best] + 1] - 1)
+    ends = boundaries[np.searchsorted(boundaries, lasts)] + 1
+    return toxic.cut(starts, np.minimum(ends, starts + WIDTH))
 
 
 def _bystanders(phrases: Phrases) -> list[int]:

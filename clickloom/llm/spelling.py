@@ -55,8 +55,7 @@ class Spelled(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array | Sequence[bytes]) -> Self:
-        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.binary())
-        data, bounds = arrays.bytes_of(column)
+        data, bounds = arrays.bytes_of(texts) if isinstance(texts, pa.Array) else cls.joined(texts)
         symbols, leads = _BY_BYTE[data], np.flatnonzero(data >= 0xC0)
         points, point_of = np.unique(_code_points(data, leads), return_inverse=True)
         symbols[leads] = np.array(list(map(_symbol, points.tolist())), np.uint8)[point_of]
@@ -70,7 +69,8 @@ class Spelled(NamedTuple):
     @classmethod
     def joined(cls, pieces: Sequence[bytes]) -> Self:
         """From strings that consist of symbols already."""
-        return cls(*arrays.bytes_of(pa.array(pieces, pa.binary())))
+        bounds = arrays.bounds_of(list(map(len, pieces)))
+        return cls(np.frombuffer(b"".join(pieces), np.uint8), bounds)
 
     def _without(self, dropped: np.ndarray) -> Self:
         before = np.searchsorted(np.flatnonzero(dropped), self.bounds)

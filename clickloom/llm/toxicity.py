@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
 from clickloom.llm.corpus import Batches, map_batches, one_row_per_id, texts, without
-from clickloom.llm.evidence import label_sentences, telling_phrases
+from clickloom.llm.evidence import label_sentences, most_telling_windows
 from clickloom.llm.spelling import BOUNDARY, FILLER, Spelled
 from clickloom.llm.string_kernel import LENGTH, WIDTH, KernelMachine, fit_machine
 from clickloom.operators.selection import Selection
@@ -179,11 +179,9 @@ def fit_sentences(
     gives a machine's mistakes, the worst first, and how often the clean sentences would hold each.
     """
     bags = Spelled.of(toxic)
-    guesses = telling_phrases(bags, Spelled.of(clean))
-    if len(guesses.texts) == 0:
+    witnesses = most_telling_windows(bags, Spelled.of(clean))
+    if not witnesses:
         return KernelMachine([], np.empty(0), -1.0)
-    best = arrays.best_per_group(guesses.texts, guesses.odds)
-    witnesses = bags.cut(guesses.starts[best], guesses.ends[best])
     negatives, stubborn = Counter(), []
     machine = _fit_windows(witnesses, negatives, stubborn, training)
     for done, to_come in enumerate(reversed(range(training.rounds)), 1):
