@@ -28,7 +28,7 @@ from clickloom.llm.string_kernel import KernelMachine
 from clickloom.llm.vectors import quantize
 from clickloom.llm.vocabulary import ID, Vocabulary, tokenizer_file
 from clickloom.operators.ranking import running_total
-from clickloom.session import materialize, materialize_alone, scratch_folder
+from clickloom.session import configured, materialize, materialize_alone, scratch_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 WINDOW, PACKED_END_ID, STORED_END_ID = 1024, 0, 2
@@ -45,7 +45,9 @@ def _keeping_only_the_report(query: Query) -> Query:
 
     @wraps(query)
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return materialize_alone(spark, partial(query, spark, data_dir))
+        # Digests in hexadecimal take half the room with Zstandard.
+        with configured(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+            return materialize_alone(spark, partial(query, spark, data_dir))
 
     return run
 
