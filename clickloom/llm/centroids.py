@@ -87,14 +87,15 @@ class Reached(NamedTuple):
     def take(self, pairs: np.ndarray) -> Self:
         return type(self)(*(column[pairs] for column in self))
 
-    def first_of_row(self, values: np.ndarray) -> np.ndarray:
+    def over_row(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each pair, the combined values of all pairs of its row."""
         firsts = np.flatnonzero(arrays.run_starts(self.rows))
-        return np.repeat(values[firsts], np.diff(firsts, append=len(values)))
+        return np.repeat(combine.reduceat(values, firsts), np.diff(firsts, append=len(values)))
 
     def count_before(self, counted: np.ndarray) -> np.ndarray:
         """For each pair, how many nearer ones of its row are `counted`."""
         before = np.cumsum(counted) - counted
-        return before - self.first_of_row(before)
+        return before - self.over_row(np.minimum, before)
 
 
 class CentroidGraph:
@@ -117,11 +118,13 @@ class CentroidGraph:
         self._targets = (edges % size).astype(np.int32)
         self._bounds = np.searchsorted(edges, np.arange(size + 1) * size)
 
-    def _within(self, reached: Reached, ratio: float, least: int) -> np.ndarray:
-        close = reached.distances <= ratio * reached.first_of_row(reached.distances)
-        return close | (reached.count_before(self.is_home[reached.nodes]) < least)
+    def _within(self, reached: Reached, ratio: float, least: int, beam: int = 0) -> np.ndarray:
+        """All within `ratio` times the distance of the `least` nearest homes, and the `beam`."""
+        place = reached.count_before(self.is_home[reached.nodes])
+        radius = reached.over_row(np.maximum, reached.distances * (place < least))
+        return (reached.distances <= ratio * radius) | (place < max(least, beam))
 
-    def _walk(self, vectors: np.ndarray, ratio: float, beam: int) -> Reached:
+    def _walk(self, vectors: np.ndarray, ratio: float, least: int) -> Reached:
         """Best-first search for all vectors in step. Each step follows twice as many centroids."""
         size = len(self.centroids)
         entries = np.arange(0, size, -(-size // _ENTRY_POINTS))
@@ -132,7 +135,7 @@ class CentroidGraph:
             distances = _distance(arrays.paired_products(vectors, self.centroids, rows, nodes))
             reached = Reached(*map(np.append, reached, (rows, nodes, distances)))
             order = np.argsort(reached.rows << 32 | reached.distances.view(np.int32))
-            order = order[self._within(reached.take(order), ratio, beam)]
+            order = order[self._within(reached.take(order), ratio, least, _BEAM)]
             reached, waiting = reached.take(order), np.append(waiting, rows >= 0)[order]
             if not waiting.any():
                 return reached
@@ -146,9 +149,9 @@ class CentroidGraph:
             seen = np.sort(np.append(seen, fresh))
 
     def probe(self, vectors: np.ndarray, ratio: float, least: int) -> Iterator[Reached]:
-        """The centroids within `ratio` of each vector's nearest, and at least `least` homes."""
+        """Each vector's `least` nearest homes, and the centroids at most `ratio` times as far."""
         for at in range(0, len(vectors), _VECTORS_AT_ONCE):
-            reached = self._walk(vectors[at : at + _VECTORS_AT_ONCE], ratio, max(least, _BEAM))
+            reached = self._walk(vectors[at : at + _VECTORS_AT_ONCE], ratio, least)
             reached = reached.take(self._within(reached, ratio, least))
             yield reached._replace(rows=at + reached.rows)
 
@@ -176,8 +179,7 @@ class CentroidGraph:
         firsts = np.flatnonzero(arrays.run_starts(always.rows))
         cosines = np.einsum("ijk,ik->ij", self.centroids[lists], queries)
         distances = _distance(np.where(lists < 0, -1, cosines).max(axis=1))
-        covered = distances <= np.maximum.reduceat(always.distances, firsts)
-        return np.where(covered, 1, distances / always.distances[firsts])
+        return distances / np.maximum.reduceat(always.distances, firsts)
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:

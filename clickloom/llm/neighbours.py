@@ -2,7 +2,8 @@
 
 After Chen and others, "SPANN", 2021. Only the centroids are held in memory, as a graph that every
 task gets. Each vector is stored in the list of its nearest centroid and, near a boundary, in a few
-more. A query probes the lists whose centroid is at most some ratio farther than the nearest one.
+more. A query probes the lists whose centroid is at most some ratio farther than its nearest few.
+The nearest alone would be a poor yardstick, since a vector pulls its own centroid towards itself.
 
 The first centroids come from a sample. Lists that turn out too full are then split on the
 executors, so their number follows the table and a query meets an ever smaller share of it.
