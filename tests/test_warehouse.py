@@ -23,9 +23,9 @@ SECOND = [
 
 def assert_compact_keys(facts) -> dict[str, set]:
     """Keys and texts match one to one, 0 is null, and there are no gaps. Gives the pairs."""
-    pairs, table = defaultdict(set), facts.toArrow()
+    pairs, columns = defaultdict(set), facts.toArrow().to_pydict()
     for field, name in warehouse.DIMENSION_OF.items():
-        pairs[name] |= {(0, None), *zip(table[f"{field}_key"].to_pylist(), table[field].to_pylist())}
+        pairs[name] |= {(0, None), *zip(columns[f"{field}_key"], columns[field])}
     for own in pairs.values():
         keys, values = zip(*own)
         assert sorted(keys) == list(range(len(set(values))))
