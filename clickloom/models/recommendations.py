@@ -11,7 +11,7 @@ from clickloom.functions.time import epoch_ms
 from clickloom.operators.ranking import numbered, top_per_group
 from clickloom.operators.skew import join_lookup
 from clickloom.operators.timelines import dated
-from clickloom.session import materialize
+from clickloom.session import materialize, materialize_measured, spread
 
 # A product's affinity with another is that one's share of the moves to and from it. The shares are
 # damped as if there had been a few more moves to nowhere, so that one stray click says little.
@@ -19,6 +19,8 @@ _DAMPING_MOVES = 10
 # How much plain popularity counts beside the visitor's own history.
 _POPULARITY_WEIGHT = 0.3
 _CHUNK = 10_000
+# The start of a list, up to this length, travels as one array instead of as a row per product.
+_HEAD = 64
 
 
 def _catalog(seen: DataFrame) -> DataFrame:
@@ -32,6 +34,10 @@ def _catalog(seen: DataFrame) -> DataFrame:
     )
 
 
+def _popular_score() -> Column:
+    return _POPULARITY_WEIGHT * F.col("popularity")
+
+
 def _as_item(rows: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
     """Replace the product in `column` by its number, which is far cheaper to shuffle."""
     numbers = catalog.select(F.col("product").alias(column), F.col("item").alias("_item"))
@@ -39,27 +45,24 @@ def _as_item(rows: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
 
 
 def _related_items(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(`item`, `related`, `affinity`), learned from moves within sessions in either direction.
-
-    `idx` numbers the rows by item, strongest link first.
-    """
+    """(`item`, `related`, `affinity`), learned from moves within sessions in either direction."""
     moves = materialize(product_moves(events))
+    for end in ("source", "target"):
+        moves = materialize(_as_item(moves, end, catalog))
     both_ways = F.array(
         F.struct(F.col("source").alias("item"), F.col("target").alias("related")),
         F.struct(F.col("target").alias("item"), F.col("source").alias("related")),
     )
     links = materialize(
-        _as_item(_as_item(moves, "source", catalog), "target", catalog)
-        .select(F.inline(both_ways), "weight")
+        moves.select(F.inline(both_ways), "weight")
         .groupBy("item", "related")
         .agg(F.sum("weight").alias("weight"))
     )
     totals = links.groupBy("item").agg(F.sum("weight").alias("total"))
     affinity = F.col("weight") / (F.col("total") + _DAMPING_MOVES)
-    shares = join_lookup(links, totals, ["item"]).select(
-        "item", "related", affinity.alias("affinity")
+    return materialize(
+        join_lookup(links, totals, ["item"]).select("item", "related", affinity.alias("affinity"))
     )
-    return numbered(shares, "item", F.desc("affinity"), "related")
 
 
 def _places(rows: DataFrame, first: Column, count: Column, name: str) -> DataFrame:
@@ -72,37 +75,67 @@ def _places(rows: DataFrame, first: Column, count: Column, name: str) -> DataFra
     )
 
 
-def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
-    """(`visitor`, `rank_no`, `product`): `size` products new to each visitor, best first.
+def _reason(score: Column, item: Column) -> Column:
+    """Sorts the best score first, and among equals the more popular item."""
+    return F.struct((-score).alias("order"), item.alias("item"))
 
-    A product's score is its best reason: its affinity with a product that the visitor looked at,
-    weighted by how often, or its popularity. Only events before `cutoff` are used, and every link
-    between products counts. Even so, a reason's list is read only as far as the visitor's own
-    products plus `size`, since nothing further down can be among the best `size` that are new.
+
+def _best_in_arrays(
+    history: DataFrame, count: int, links: DataFrame, catalog: DataFrame, size: int
+) -> DataFrame:
+    """(`visitor`, `rank_no`, `item`) for `count` rows of histories no deeper than `_HEAD`.
+
+    Each row takes the start of its product's list along to the visitor, so no candidate is
+    shuffled on its own, and a visitor has fewer than `_HEAD` squared of them.
     """
-    past = dated(events, "visitor", "product").where(F.col("ts_ms") < epoch_ms(cutoff))
-    seen = materialize(past.groupBy("visitor", "product").agg(F.count("*").alias("events")))
-    catalog = _catalog(seen)
-    visitors = materialize(
-        seen.groupBy("visitor").agg(
-            F.count("*").alias("products"), F.sum("events").alias("all_events")
-        )
+    heads = (
+        top_per_group(links, ["item"], [F.desc("affinity"), "related"], _HEAD)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "related", "affinity"))).alias("head"))
+        .select("item", "head.related", "head.affinity")
+    )
+    lists = catalog.select("product", "item").join(heads, "item", "left")
+    read = join_lookup(history, lists, ["product"]).select(
+        "visitor",
+        "item",
+        "depth",
+        "interest",
+        *(F.slice(name, 1, F.col("depth")).alias(name) for name in ("related", "affinity")),
+    )
+    similar = F.zip_with("affinity", "related", lambda a, to: _reason(a * F.col("interest"), to))
+    popular = overall(
+        catalog.where(F.col("item") < _HEAD),
+        F.sort_array(F.collect_list(_reason(_popular_score(), F.col("item")))),
     )
-    items = _as_item(seen, "product", catalog).withColumnRenamed("product", "item")
-    links, depth = _related_items(past, catalog), F.col("products") + size
+    reasons = F.concat(F.flatten("similar"), F.slice(popular, 1, F.col("depth")))
+    best = F.slice(F.array_except(F.sort_array(reasons)["item"], "seen"), 1, size)
+    return (
+        spread(read, count, "visitor")
+        .groupBy("visitor", "depth")
+        .agg(F.collect_list("item").alias("seen"), F.collect_list(similar).alias("similar"))
+        .select("visitor", best.alias("best"))
+        .select("visitor", F.posexplode("best").alias("place", "item"))
+        .select("visitor", (F.col("place") + 1).alias("rank_no"), "item")
+    )
+
+
+def _best_in_rows(history: DataFrame, links: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
+    """The same for histories of any depth, such as a crawler's, spread over all tasks."""
+    items = materialize(_as_item(history, "product", catalog).withColumnRenamed("product", "item"))
+    links, depth = numbered(links, "item", F.desc("affinity"), "related"), F.col("depth")
     lists = links.groupBy("item").agg(F.min("idx").alias("first"), F.count("*").alias("length"))
-    history = join_lookup(join_lookup(items, visitors, ["visitor"]), lists, ["item"]).drop("item")
-    read = materialize(_places(history, F.col("first"), F.least(depth, "length"), "idx").select(
-        "visitor", "idx", (F.col("events") / F.col("all_events")).alias("interest")
-    ))
+    starts = join_lookup(items, lists, ["item"]).drop("item")
+    read = _places(starts, F.col("first"), F.least(depth, "length"), "idx")
+    read = materialize(read.select("visitor", "idx", "interest"))
     similar = join_lookup(read, links.drop("item"), ["idx"]).select(
         "visitor",
         F.col("related").alias("item"),
         (F.col("affinity") * F.col("interest")).alias("score"),
     )
+    visitors = items.select("visitor", "depth").distinct()
     popular = join_lookup(
         _places(visitors, F.lit(0), depth, "item").select("visitor", "item"),
-        catalog.select("item", (_POPULARITY_WEIGHT * F.col("popularity")).alias("score")),
+        catalog.select("item", _popular_score().alias("score")),
         ["item"],
     )
     candidates = (
@@ -113,5 +146,35 @@ def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
         .where(~F.col("seen"))
     )
     ranked = top_per_group(candidates, ["visitor"], [F.desc("score"), "item"], size)
-    names = catalog.select("item", "product")
-    return join_lookup(ranked, names, ["item"]).select("visitor", "rank_no", "product")
+    return ranked.select("visitor", "rank_no", "item")
+
+
+def recommend(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
+    """(`visitor`, `rank_no`, `product`): `size` products new to each visitor, best first.
+
+    A product's score is its best reason: its affinity with a product that the visitor looked at,
+    weighted by how often, or its popularity. Only events before `cutoff` are used, and every link
+    between products counts. Even so, a reason's list is read only as far as the visitor's own
+    products plus `size`, since nothing further down can be among the best `size` that are new.
+    """
+    past = dated(events, "visitor", "product").where(F.col("ts_ms") < epoch_ms(cutoff))
+    seen = materialize(past.groupBy("visitor", "product").agg(F.count("*").alias("events")))
+    catalog = _catalog(seen)
+    visitors = seen.groupBy("visitor").agg(
+        (F.count("*") + size).alias("depth"), F.sum("events").alias("all_events")
+    )
+    interest, shallow = F.col("events") / F.col("all_events"), F.col("depth") <= _HEAD
+    history, rows = materialize_measured(
+        join_lookup(seen, visitors, ["visitor"]).select(
+            "visitor", "product", "depth", interest.alias("interest")
+        ),
+        shallow=F.count_if(shallow),
+        deep=F.count_if(~shallow),
+    )
+    links = _related_items(past, catalog)
+    ranked = _best_in_arrays(history.where(shallow), rows["shallow"], links, catalog, size)
+    if rows["deep"]:
+        ranked = ranked.unionByName(_best_in_rows(history.where(~shallow), links, catalog, size))
+    # A large catalog is joined after a look at the rows' keys, which must not rank them again.
+    named = join_lookup(materialize(ranked), catalog.select("item", "product"), ["item"])
+    return named.select("visitor", "rank_no", "product")

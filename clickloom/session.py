@@ -1,6 +1,7 @@
 """Session settings and the shared folder in which jobs keep intermediate tables."""
 
 import io
+import math
 import tempfile
 import uuid
 import zipfile
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from clickloom.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Session setting and default: about how many rows a task gets where it must hold them all.
+ROWS_PER_TASK = ("spark.clickloom.rowsPerTask", "250000")
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
@@ -50,6 +53,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_wave(spark: SparkSession) -> int:
+    """As many of the shuffle partitions as can run at the same time."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use the cores and to give none more than about `ROWS_PER_TASK` rows."""
+    return max(one_wave(spark), math.ceil(rows / int(spark.conf.get(*ROWS_PER_TASK))))
+
+
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition about `count` rows by `keys`, so that more rows make more tasks, not larger ones.
+
+    Spark never adds to the session's shuffle partitions, and merges them by their compressed size,
+    which is a small part of what the rows take in a hash table or a sort.
+    """
+    spark = rows.sparkSession
+    if count <= int(spark.conf.get(*ROWS_PER_TASK)):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks_for(spark, count), *keys)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Lists files with one task per core. By default Spark starts one for every path."""
     tasks = spark.sparkContext.defaultParallelism
