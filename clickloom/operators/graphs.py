@@ -2,22 +2,24 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import Lookup, find_hot_keys, join_lookup
+from clickloom.operators.skew import Lookup, find_hot_keys
 from clickloom.session import (
     Iteration,
     configured,
     materialize,
     materialize_measured,
+    one_wave,
     persisted,
-    shuffle_partitions,
 )
 
 _STEPS_PER_PASS = 8
 _RESCALED_PASSES = 4
-_LINKS_PER_TASK = 100_000
+# Each task of each step reports to the driver, so steps have few, large tasks. Links only stream
+# through them.
+_FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK = 100_000, 2_000_000
 
 # Links are cached already partitioned. Re-planning or broadcasting at each step would undo that.
 _FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -26,9 +28,11 @@ _FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJo
 def _numbered_moves(ids: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Each link's `chance` of being followed, with its ends as ids."""
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    sources = ids.toDF("source", "source_id").join(leaving, "source")
-    with_source = join_lookup(links, sources, ["source"])
-    followed = join_lookup(with_source, ids.toDF("target", "target_id"), ["target"]).select(
+    # Names are joined by shuffle: they compress so well that Spark would broadcast a long list.
+    sources = ids.toDF("source", "source_id").join(leaving.hint("merge"), "source").hint("merge")
+    targets = ids.toDF("target", "target_id").hint("merge")
+    with_source = find_hot_keys(links, "source").join(links, sources)
+    followed = find_hot_keys(links, "target").join(with_source, targets).select(
         F.col("source_id").alias("source"),
         F.col("target_id").alias("target"),
         (damping * F.col("weight") / F.col("leaving")).alias("chance"),
@@ -38,6 +42,11 @@ def _numbered_moves(ids: DataFrame, links: DataFrame, damping: float) -> DataFra
     return followed.unionByName(stays, allowMissingColumns=True)
 
 
+def _step_tasks(spark: SparkSession, links: int) -> int:
+    useful = min(one_wave(spark), links // _FEWEST_LINKS_PER_TASK + 1)
+    return max(useful, links // _MOST_LINKS_PER_TASK + 1)
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 4e-4
 ) -> DataFrame:
@@ -55,7 +64,7 @@ def page_rank(
         _numbered_moves(ids, materialize(links), damping), links=F.count("*")
     )
     hubs = find_hot_keys(moves, "source")
-    tasks = min(shuffle_partitions(spark), size["links"] // _LINKS_PER_TASK + 1)
+    tasks = _step_tasks(spark, size["links"])
 
     def step(moves: DataFrame, scores: DataFrame) -> DataFrame:
         current = hubs.replicate(scores.select("source", "score")).hint("shuffle_hash")
@@ -90,7 +99,7 @@ def page_rank(
                 # The slowest error to fade is in the total, and it can be removed in one go.
                 scale = last["nodes"] / (last["nodes"] - last["growth"])
                 scores = scores.withColumn("score", 1 + (score - 1) * scale)
-    named = scores.join(ids, source == F.col("id"))
+    named = scores.join(ids.hint("merge"), source == F.col("id"))
     return named.select("node", (score / F.lit(last["total"])).alias("score"))
 
 

@@ -96,3 +96,13 @@ def test_short_and_long_histories_get_their_best_reasons(events, as_if_large):
         best = sorted(score.keys() - own.keys(), key=lambda p: (-score[p], -audience[p], p))
         expected.update((visitor, at, product) for at, product in enumerate(best[:10], 1))
     assert bag(recommendations.recommend(events, date(2030, 1, 1))) == expected
+
+
+def test_page_rank_sends_no_names_through_the_driver(spark, written):
+    pairs = [("a", "b", 1), ("b", "a", 2)]
+    links = frame(spark, pairs, "source STRING, target STRING, weight LONG")
+    scores = graphs.page_rank(links.select(F.col("source").alias("node")), links)
+    assert not any("Broadcast" in plan for plan in [*written, _plan(scores)])
+    with configured(spark, {"spark.sql.shuffle.partitions": 2000}):
+        tasks = graphs._step_tasks(spark, 30_000_000)
+    assert tasks <= max(16, spark.sparkContext.defaultParallelism)
