@@ -28,11 +28,15 @@ _SALT = f"_salt_{uuid.uuid4().hex[:8]}"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `columns` that are too frequent for one task, known by their hashes."""
+    """The values of `columns` that are too frequent for one task, known by their hashes.
+
+    `rows` estimates how many rows they have together.
+    """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
     ways: int
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -68,13 +72,14 @@ class HotKeys:
         return self.scatter(rows).join(self.replicate(lookup), self.join_columns, how).drop(_SALT)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *columns: str, tasks: int = 0) -> HotKeys:
     """Keys with more than a quarter of a shuffle partition's fair share of the rows.
 
-    At most four keys per partition can be that frequent, which bounds what is collected.
+    At most four keys per partition can be that frequent, which bounds what is collected. A
+    shuffle into more `tasks` than the session's partitions has a smaller fair share.
     """
     spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = max(shuffle_partitions(spark), tasks)
     slots = 4 * partitions
     min_rows = int(spark.conf.get(*HOT_KEY_ROWS))
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
@@ -90,8 +95,9 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
         .collect()
     )
     total = largest[0].sampled if largest else 0
-    hashes = [row.key for row in largest if row.key is not None and row.sampled * slots > total]
-    return HotKeys(columns, tuple(hashes), partitions)
+    hot = [row for row in largest if row.key is not None and row.sampled * slots > total]
+    hot_rows = round(sum(row.sampled for row in hot) / rate)
+    return HotKeys(columns, tuple(row.key for row in hot), partitions, hot_rows)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -106,3 +106,7 @@ def test_page_rank_sends_no_names_through_the_driver(spark, written):
     with configured(spark, {"spark.sql.shuffle.partitions": 2000}):
         tasks = graphs._step_tasks(spark, 30_000_000)
     assert tasks <= max(16, spark.sparkContext.defaultParallelism)
+
+
+def test_more_events_make_more_tasks_for_dwell_times(spark, events):
+    _assert_tasks_follow_rows(spark, navigation.dwell_quantiles, events)
