@@ -58,20 +58,24 @@ def page_transitions(events: DataFrame) -> DataFrame:
 
 def top_paths(events: DataFrame, size: int = 100, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """The `size` most travelled sequences of three pages within a session."""
-    steps = per_visitor(
-        events.where(F.col("page").isNotNull()),
-        ["page"],
-        partial(with_previous, columns=["ts_ms", "page"], steps=2),
-    )
     first, second = F.col("previous_2"), F.col("previous_1")
     path = {"page_1": first["page"], "page_2": second["page"], "page_3": F.col("page")}
     order = [F.desc("occurrences"), *path]
+
+    def own_paths(rows: DataFrame, busy: bool) -> DataFrame:
+        return (
+            with_previous(rows, busy, ["ts_ms", "page"], steps=2)
+            .where(F.col("ts_ms") - second["ts_ms"] <= gap_ms)
+            .where(second["ts_ms"] - first["ts_ms"] <= gap_ms)
+            .withColumns(path)
+            .groupBy("visitor", *path)
+            .count()
+        )
+
     top = (
-        steps.where(F.col("ts_ms") - second["ts_ms"] <= gap_ms)
-        .where(second["ts_ms"] - first["ts_ms"] <= gap_ms)
-        .withColumns(path)
+        per_visitor(events.where(F.col("page").isNotNull()), ["page"], own_paths)
         .groupBy(*path)
-        .agg(F.count("*").alias("occurrences"), unique_visitors())
+        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("unique_visitors"))
         .orderBy(*order)
         .limit(size)
     )

@@ -110,3 +110,7 @@ def test_page_rank_sends_no_names_through_the_driver(spark, written):
 
 def test_more_events_make_more_tasks_for_dwell_times(spark, events):
     _assert_tasks_follow_rows(spark, navigation.dwell_quantiles, events)
+
+
+def test_a_paths_visitors_are_counted_without_another_shuffle_of_visitors(spark, events):
+    _assert_tasks_follow_rows(spark, navigation.top_paths, events)
