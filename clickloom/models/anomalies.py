@@ -1,6 +1,6 @@
 """Visitors who browse unlike the others, such as bots that stay under every rate limit."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import COUNTED_ACTIONS, INTERNAL
@@ -31,22 +31,25 @@ def _traits() -> dict[str, Column]:
 
 
 def _habits(rows: DataFrame, busy: bool) -> DataFrame:
-    """Per visitor, the `count` of their events in which a `trait` has a `value`."""
+    """Per visitor, the `count` of events in which a `trait` has a `value`, of `event_count`."""
     # As JSON, a missing value differs from every text and can be joined on.
     values = F.array(*(F.to_json(F.array(trait)) for trait in _traits().values()))
-    return (
+    counts = (
         with_previous(rows, busy, ["ts_ms", "product"])
         .select("visitor", F.posexplode(values).alias("trait", "value"))
         .groupBy("visitor", "trait", "value")
         .count()
     )
+    if busy:
+        totals = rows.groupBy("visitor").agg(F.count("*").alias("event_count"))
+        return counts.join(F.broadcast(totals), "visitor")
+    own_trait = Window.partitionBy("visitor", "trait")
+    return counts.withColumn("event_count", F.sum("count").over(own_trait))
 
 
 def _divergences(events: DataFrame) -> DataFrame:
     """Per visitor: `event_count`, the `divergence` of their habits in nats, and `main_reason`."""
     habits = materialize(per_visitor(events, ["referrer", "action", "page", "product"], _habits))
-    visitors = habits.where("trait = 0").groupBy("visitor").agg(F.sum("count").alias("event_count"))
-    habits = materialize(join_lookup(habits, visitors, ["visitor"]))
     count, total = F.col("count"), F.col("event_count")
     weight, normal = F.col("weight"), F.col("normal")
     weights = materialize(
@@ -60,17 +63,24 @@ def _divergences(events: DataFrame) -> DataFrame:
 
     own = (count + _PRIOR_EVENTS * normal) / (total + _PRIOR_EVENTS)
     prior_share = _PRIOR_EVENTS / (total + _PRIOR_EVENTS)
-    never_seen = (1 - F.sum(normal)) * prior_share * F.log(prior_share)
-    divergence = F.col("divergence")
-    main_trait = F.max(F.struct(divergence, "trait"))["trait"]
+
+    def divergence(trait: int) -> Column:
+        of_trait = F.col("trait") == trait
+        never_seen = (1 - F.sum(F.when(of_trait, normal))) * prior_share * F.log(prior_share)
+        return F.round(F.sum(F.when(of_trait, own * F.log(own / normal))) + never_seen, 12)
+
+    names = list(_traits())
+    parts = [F.col(name) for name in names]
+    ranked = (F.struct(p.alias("part"), F.lit(at).alias("trait")) for at, p in enumerate(parts))
     return (
         join_lookup(habits, model, ["trait", "value"])
-        .groupBy("visitor", "event_count", "trait")
-        .agg(F.round(F.sum(own * F.log(own / normal)) + never_seen, 12).alias("divergence"))
         .groupBy("visitor", "event_count")
-        .agg(
-            F.round(F.sum(divergence), 12).alias("divergence"),
-            F.get(F.lit(list(_traits())), main_trait).alias("main_reason"),
+        .agg(*(divergence(at).alias(name) for at, name in enumerate(names)))
+        .select(
+            "visitor",
+            "event_count",
+            F.round(sum(parts), 12).alias("divergence"),
+            F.get(F.lit(names), F.greatest(*ranked)["trait"]).alias("main_reason"),
         )
     )
 

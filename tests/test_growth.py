@@ -114,3 +114,9 @@ def test_more_events_make_more_tasks_for_dwell_times(spark, events):
 
 def test_a_paths_visitors_are_counted_without_another_shuffle_of_visitors(spark, events):
     _assert_tasks_follow_rows(spark, navigation.top_paths, events)
+
+
+def test_habits_are_not_joined_or_grouped_by_visitor_and_trait(events, small_tasks, written):
+    assert anomalies.unusual_visitor_scores(events).count() == 100
+    assert _visitor_tasks(written[0]) == {TASKS}
+    assert not any(re.search(r"Join \[visitor|partitioning\(visitor.*trait", p) for p in written)
