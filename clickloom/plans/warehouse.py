@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.time import folder_day
 from clickloom.operators.ranking import numbered
-from clickloom.operators.skew import Lookup
+from clickloom.operators.skew import Lookup, find_hot_keys
 from clickloom.schemas import EVENTS, LONG, TEXT, struct
-from clickloom.session import materialize, scratch_scope
+from clickloom.session import materialize, scratch_scope, spread, tasks_for
 from clickloom.sources.store import Store, Table
 
 # The dimension that each of an event's texts is kept in.
@@ -37,12 +37,32 @@ FACTS = Table(
 NULL_KEY = 0
 
 
-def _new_events(events: DataFrame, store: Store) -> DataFrame:
-    """Ids mostly rise from load to load, so their range lets Parquet skip nearly all old facts."""
+def _new_events(events: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """The rows whose ids are not stored yet, perhaps with exact copies, and how many ids they have.
+
+    Ids mostly rise from load to load, so their range lets Parquet skip nearly all old facts. Ids
+    and digests are compared first: texts are shuffled here only if some rows must go and others
+    stay, because a part of the delivery is stored already or rows with one id differ.
+    """
     lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
     in_range = F.col("event_id").between(lowest, highest)
-    once = events.select(*EVENTS.names).where(in_range).dropDuplicates(["event_id"])
-    return once.join(store.read(FACTS).where(in_range).select("event_id"), "event_id", "anti")
+    rows = events.select(*EVENTS.names).where(in_range)
+    stored = store.read(FACTS).where(in_range).select("event_id")
+    digest = F.xxhash64(*EVENTS.names, *(F.isnull(name) for name in EVENTS.names))
+    ids = rows.select("event_id", digest.alias("digest")).unionByName(
+        stored, allowMissingColumns=True
+    )
+    delivered, known = F.col("versions") > 0, F.col("known")
+    added, unwanted = (
+        spread(ids, ids.count(), "event_id")
+        .groupBy("event_id")
+        .agg(F.count_distinct("digest").alias("versions"), F.max(F.isnull("digest")).alias("known"))
+        .agg(F.count_if(~known), F.count_if(delivered & (known | (F.col("versions") > 1))))
+        .first()
+    )
+    if added and unwanted:
+        rows = materialize(rows.dropDuplicates(["event_id"]).join(stored, "event_id", "anti"))
+    return rows, added
 
 
 def _keyed_values(events: DataFrame, stored: DataFrame, last_keys: dict[str, int]) -> DataFrame:
@@ -71,8 +91,8 @@ def load_events(events: DataFrame, path: str) -> int:
     spark = events.sparkSession
     store = Store.open(spark, path)
     with scratch_scope(spark):
-        facts = materialize(_new_events(events, store))
-        if (added := facts.count()) == 0:
+        facts, added = _new_events(events, store)
+        if added == 0:
             return 0
         tables = (store.read(t).withColumn("dimension", F.lit(t.name)) for t in DIMENSIONS.values())
         stored = reduce(lambda some, more: some.union(more), tables)
@@ -86,15 +106,55 @@ def load_events(events: DataFrame, path: str) -> int:
                     rows = rows.union(spark.range(1).select(F.lit(NULL_KEY), F.lit(None)))
                 change.append(table, rows.hint("rebalance"))
                 lookups[name] = Lookup.of(own.select("key", "value"))
-            keyed = _join_dimensions(facts, lookups, by="{}").fillna(NULL_KEY, KEYS)
+            keyed = _with_keys(facts, added, lookups)
             change.append(FACTS, keyed.withColumn("day_ms", folder_day(F.col("ts_ms"))))
     return added
 
 
-def _join_dimensions(rows: DataFrame, lookups: dict[str, Lookup], by: str) -> DataFrame:
-    """Give each text its key, or each key its text. `by` makes a field's name the known column."""
-    for field, name in DIMENSION_OF.items():
-        rows = lookups[name].renamed(f"{field}_key", field).join(rows, [by.format(field)], "left")
+def _join_by_shuffle(
+    rows: DataFrame, source: DataFrame, count: int, dimension: Lookup, on: str, once: bool = False
+) -> DataFrame:
+    """Left-join `count` rows with a dimension of any size; `once` drops exact copies on the way.
+
+    The dimension's share of a task is hashed, so the rows are neither sorted nor spilled. Hot keys
+    are looked for in `source`, which has the same values `on` without the joins before this one.
+    """
+    count = max(count, dimension.rows)
+    hot = find_hot_keys(source, on, tasks=tasks_for(rows.sparkSession, count))
+    placed = spread(hot.scatter(rows, by=F.col("event_id")), count, *hot.join_columns)
+    share = spread(hot.replicate(dimension.table), count, *hot.join_columns).hint("shuffle_hash")
+    joined = (placed.distinct() if once else placed).join(share, hot.join_columns, "left")
+    return joined.drop(*hot.join_columns[1:])
+
+
+def _by_field(lookups: dict[str, Lookup]) -> dict[str, Lookup]:
+    return {f: lookups[name].renamed(f"{f}_key", f) for f, name in DIMENSION_OF.items()}
+
+
+def _with_keys(events: DataFrame, count: int, lookups: dict[str, Lookup]) -> DataFrame:
+    """One row per event, with keys in place of its texts. Each text goes as early as it can.
+
+    Copies of an event have the same visitor, so the shuffle for that key also removes them.
+    """
+    rows, dimensions = events, _by_field(lookups)
+    visitors = dimensions.pop("visitor")
+    for field, dimension in sorted(dimensions.items(), key=lambda item: not item[1].small):
+        if dimension.small:
+            rows = dimension.join(rows, [field], "left").drop(field)
+        else:
+            rows = _join_by_shuffle(rows, events, count, dimension, field).drop(field)
+    rows = _join_by_shuffle(rows, events, count, visitors, "visitor", once=True)
+    return rows.fillna(NULL_KEY, KEYS)
+
+
+def _with_texts(facts: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
+    """Large dimensions come first, so that no shuffle carries the texts of the small ones."""
+    rows, count = facts, facts.count()
+    for field, dimension in sorted(_by_field(lookups).items(), key=lambda item: item[1].small):
+        if dimension.small:
+            rows = dimension.join(rows, [f"{field}_key"], "left")
+        else:
+            rows = _join_by_shuffle(rows, facts, count, dimension, f"{field}_key")
     return rows
 
 
@@ -104,5 +164,4 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     # Dimensions only grow, so listing the facts first is safe while a load is being published.
     facts = store.read(FACTS)
     lookups = {name: Lookup.of(store.read(table)) for name, table in DIMENSIONS.items()}
-    joined = _join_dimensions(facts, lookups, by="{}_key")
-    return joined.select("event_id", "ts_ms", "action", *KEYS, *DIMENSION_OF)
+    return _with_texts(facts, lookups).select("event_id", "ts_ms", "action", *KEYS, *DIMENSION_OF)

@@ -120,3 +120,20 @@ def test_habits_are_not_joined_or_grouped_by_visitor_and_trait(events, small_tas
     assert anomalies.unusual_visitor_scores(events).count() == 100
     assert _visitor_tasks(written[0]) == {TASKS}
     assert not any(re.search(r"Join \[visitor|partitioning\(visitor.*trait", p) for p in written)
+
+
+def test_loads_shuffle_no_whole_events(spark, events, as_if_large, small_tasks, written, tmp_path):
+    resent = events.union(events.where("event_id < 50"))
+    assert [warehouse.load_events(resent, str(tmp_path)) for _ in range(2)] == [ROWS, 0]
+    assert not any("partitioning(event_id" in plan for plan in written)
+    facts = warehouse.read_events(spark, str(tmp_path))
+    assert "SortMergeJoin" not in _plan(facts)
+    assert bag(facts.select(schemas.EVENTS.names)) == bag(events)
+
+
+def test_rows_that_share_an_id_but_differ_give_one_fact(spark, tmp_path):
+    rows = [(1, START, "Mail", "purchase", " ", "Page-1", name, "p") for name in ("v", "w")]
+    assert warehouse.load_events(frame(spark, rows, schemas.EVENTS), str(tmp_path)) == 1
+    (fact,) = warehouse.read_events(spark, str(tmp_path)).collect()
+    stored = Store(spark, str(tmp_path)).read(warehouse.DIMENSIONS["visitor"])
+    assert bag(stored) == Counter([(0, None), (1, fact.visitor)])
