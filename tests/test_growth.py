@@ -137,3 +137,7 @@ def test_rows_that_share_an_id_but_differ_give_one_fact(spark, tmp_path):
     (fact,) = warehouse.read_events(spark, str(tmp_path)).collect()
     stored = Store(spark, str(tmp_path)).read(warehouse.DIMENSIONS["visitor"])
     assert bag(stored) == Counter([(0, None), (1, fact.visitor)])
+
+
+def test_more_events_make_more_tasks_for_sessions(spark, events):
+    _assert_tasks_follow_rows(spark, visitors.sessions, events)
