@@ -141,3 +141,7 @@ def test_rows_that_share_an_id_but_differ_give_one_fact(spark, tmp_path):
 
 def test_more_events_make_more_tasks_for_sessions(spark, events):
     _assert_tasks_follow_rows(spark, visitors.sessions, events)
+
+
+def test_more_events_make_more_tasks_for_landing_pages(spark, events):
+    _assert_tasks_follow_rows(spark, navigation.landing_pages, events)
