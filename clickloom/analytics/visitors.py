@@ -59,7 +59,7 @@ def profiles(events: DataFrame) -> DataFrame:
             *action_counts(),
             F.max(F.when(is_action(PURCHASE), ts_ms)).alias("last_purchase_ms"),
         )
-        return per_product.groupBy("visitor").agg(
+        summary = per_product.groupBy("visitor").agg(
             F.min("first_ms").alias("first_ms"),
             F.max("last_ms").alias("last_ms"),
             *sums(*COUNTS),
@@ -67,13 +67,13 @@ def profiles(events: DataFrame) -> DataFrame:
             F.count(product).alias("products"),
             F.min(favourite)["product"].alias("top_product"),
         )
+        days = with_day(rows).groupBy("visitor").agg(F.count_distinct("day").alias("active_days"))
+        # Both sides are partitioned alike already; a broadcast would pass one through the driver.
+        return summary.join(days.hint("merge"), "visitor").select(
+            "visitor", "first_ms", "last_ms", "active_days", *summary.columns[3:]
+        )
 
-    summary = per_visitor(events, ["action", "product"], summarize)
-    days = with_day(dated(events, "visitor")).groupBy("visitor")
-    days = days.agg(F.count_distinct("day").alias("active_days"))
-    return summary.join(days, "visitor").select(
-        "visitor", "first_ms", "last_ms", "active_days", *summary.columns[3:]
-    )
+    return per_visitor(events, ["action", "product"], summarize)
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
