@@ -26,7 +26,7 @@ from clickloom.functions.actions import (
 from clickloom.functions.time import DAY_MS
 from clickloom.operators.skew import join_lookup
 from clickloom.operators.timelines import SESSION_GAP_MS, per_visitor, with_previous
-from clickloom.session import materialize, materialize_measured
+from clickloom.session import materialize, materialize_measured, spread
 
 HIDDEN_PAGE = "Page-trap"
 THRESHOLD = 0.5
@@ -137,7 +137,8 @@ def bot_inflation(events: DataFrame, scores: DataFrame) -> DataFrame:
     `scores` is a result of `bot_scores`. Resent events count once, and events without a visitor
     count as people's.
     """
-    once = events.select("event_id", "visitor", "product", "action").distinct()
+    rows = events.select("event_id", "visitor", "product", "action")
+    once = spread(rows, rows.count(), "event_id", "visitor").distinct()
     bots = scores.where("is_bot").select("visitor", "is_bot")
     marked = join_lookup(once, bots, ["visitor"], "left")
     by_bots = [
