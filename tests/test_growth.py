@@ -154,3 +154,8 @@ def test_active_days_are_counted_in_the_visitors_own_tasks(spark, events):
 def test_more_events_make_more_tasks_for_dropping_resends(spark, events):
     scores = frame(spark, [("v1", True), ("v2", False)], "visitor STRING, is_bot BOOLEAN")
     _assert_tasks_follow_rows(spark, lambda rows: bots.bot_inflation(rows, scores), events)
+
+
+def test_more_events_make_more_tasks_for_bot_features(events, small_tasks, written):
+    assert bots.bot_scores(events).count() == 100
+    assert TASKS in _visitor_tasks(written[0])
