@@ -66,22 +66,27 @@ class _Target:
         return self.store.read_files(self.table, files).withColumn("unit", unit)
 
     def mentions(self, listed: Lookup) -> DataFrame:
-        """One row for each listed `name` in each stored row."""
+        """At least one row for each listed `name` in each stored row."""
         names = self.rows().select("unit", *self.key, F.explode(self.names).alias("name"))
         return listed.join(names, ["name"], "semi")
 
 
 def _fields_and_words(line: Column) -> Column:
-    return F.array_union(F.split(line, "\t"), F.split(line, "[\t ]"))
+    """A name may come twice. Splitting at one plain character needs no regular expression."""
+    words = F.split(F.replace(line, F.lit("\t"), F.lit(" ")), " ")
+    return F.concat(F.split(line, "\t"), words)
 
 
 def _keep_resume_offsets(change: Change, replaced: DataFrame) -> None:
     change.append(EXPIRED_OFFSETS, resume_offsets(replaced))
 
 
-def _rewrite(target: _Target, leaving: Lookup, files: list[str]) -> None:
+def _rewrite(target: _Target, leaving: Lookup, erased: DataFrame, files: list[str]) -> None:
     stored = target.rows(files)
-    expected = stored.count() - leaving.join(stored, target.key, "semi").count()
+    per_file = stored.groupBy("file").count()
+    going = erased.groupBy("file").agg(F.sum("erased_rows").alias("going"))
+    staying = F.col("count") - F.coalesce("going", F.lit(0))
+    (expected,) = per_file.join(going, "file", "left").agg(F.sum(staying)).first()
     with target.store.commit() as change:
         change.append(target.table, leaving.join(stored, target.key, "anti"))
         written = change.staged(target.table).count()
@@ -92,7 +97,7 @@ def _rewrite(target: _Target, leaving: Lookup, files: list[str]) -> None:
 
 
 def _erase(target: _Target, listed: Lookup, files_per_commit: int) -> DataFrame:
-    mentions = target.mentions(listed)
+    mentions = materialize(target.mentions(listed))
     leaving = Lookup.of(mentions.select(*target.key).distinct())
     visitors = materialize(
         mentions.groupBy("unit").agg(F.count_distinct("name").alias("erased_visitors"))
@@ -104,7 +109,7 @@ def _erase(target: _Target, listed: Lookup, files_per_commit: int) -> DataFrame:
     )
     affected = erased.select(F.array("file").alias("files")).distinct()
     for files in file_lots(affected, files_per_commit):
-        _rewrite(target, leaving, files)
+        _rewrite(target, leaving, erased, files)
     if not target.mentions(listed).isEmpty():
         raise RuntimeError(f"{target.store.root} still holds a listed visitor")
 

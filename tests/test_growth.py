@@ -159,3 +159,14 @@ def test_more_events_make_more_tasks_for_dropping_resends(spark, events):
 def test_more_events_make_more_tasks_for_bot_features(events, small_tasks, written):
     assert bots.bot_scores(events).count() == 100
     assert TASKS in _visitor_tasks(written[0])
+
+
+def test_an_erasure_splits_log_lines_once_to_find_what_goes(spark, written, tmp_path):
+    # The log lines are made up for this test.
+    lines = [("a", 0, "x\tGuest 7\ty"), ("a", 1, "x\tGuest 8"), ("a", 2, "x 7\t7")]
+    with Store.open(spark, f"{tmp_path}/logs").commit() as change:
+        change.append(erasure.RAW_LOGS, frame(spark, lines, schemas.LOG_LINES))
+    listed = frame(spark, [("7",)], "visitor STRING")
+    report = erasure.erase_visitors(listed, f"{tmp_path}/archive", f"{tmp_path}/logs").report
+    assert bag(report) == Counter([("logs", "a", 1, 2, 1)])
+    assert sum("split(" in plan for plan in written) == 1
