@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from clickloom.functions.time import MINUTE_MS, is_plausible, quotient, utc_date
 from clickloom.operators.ranking import top_per_group
 from clickloom.operators.skew import find_hot_keys
-from clickloom.session import configured, materialize, shuffle_partitions, spread, tasks_for
+from clickloom.session import (
+    configured,
+    materialize,
+    shuffle_partitions,
+    spread,
+    spread_settings,
+    tasks_for,
+)
 
 ORDER = ("ts_ms", "event_id")
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -41,8 +48,8 @@ def per_visitor(
 
     The rows are the dated events of known visitors, resent ones counted once, with `visitor`,
     `ts_ms`, `event_id` and `columns`. Ordinary rows come partitioned by visitor, so windows and
-    groups within a visitor need no further shuffle, and the number of tasks follows the number of
-    rows, so a task's memory does not. Pass `busy` on to the functions below.
+    groups within a visitor need no further shuffle. For both kinds the number of tasks follows the
+    number of rows, so a task's memory does not. Pass `busy` on to the functions below.
     """
     rows = dated(events, "visitor").select("visitor", *ORDER, *columns)
     spark, count = rows.sparkSession, rows.count()
@@ -50,9 +57,9 @@ def per_visitor(
     ordinary = work(spread(rows.where(~busy.matches), count, "visitor").distinct(), False)
     if not busy:
         return ordinary
-    # Slices are cut while `work` is called, and their number follows this setting.
-    with configured(spark, {"spark.sql.shuffle.partitions": tasks_for(spark, busy.rows)}):
-        return ordinary.unionByName(work(rows.where(busy.matches).distinct(), True))
+    # Stored here, since a plan that the caller runs later would get the session's partitions.
+    with configured(spark, spread_settings(spark, busy.rows, scanned=count)):
+        return ordinary.unionByName(materialize(work(rows.where(busy.matches).distinct(), True)))
 
 
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

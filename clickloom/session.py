@@ -75,6 +75,20 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(spark, count), *keys)
 
 
+def spread_settings(spark: SparkSession, count: int, scanned: int) -> dict[str, object]:
+    """`spread` for every step of a job that picks about `count` out of `scanned` rows.
+
+    Spark reads these settings when a plan runs, so the job must also run under them.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": tasks_for(spark, count),
+        "spark.sql.files.minPartitionNum": tasks_for(spark, scanned),
+    }
+    if count <= int(spark.conf.get(*ROWS_PER_TASK)):
+        return settings
+    return settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Lists files with one task per core. By default Spark starts one for every path."""
     tasks = spark.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.analytics import affinity, navigation, visitors
 from clickloom.models import anomalies, bots, recommendations
-from clickloom.operators import graphs
+from clickloom.operators import graphs, timelines
 from clickloom.plans import erasure, warehouse
 from clickloom.session import configured
 from clickloom.sources.store import Store
@@ -19,6 +19,10 @@ from tests.compare import bag, frame
 from tests.rough_tables import START
 
 ROWS, TASKS = 2400, 12
+BUSY_IN_SMALL_TASKS = {
+    "spark.clickloom.hotKeyRows": 100,
+    "spark.clickloom.rowsPerTask": ROWS // TASKS,
+}
 
 
 @pytest.fixture
@@ -39,6 +43,14 @@ def events(spark) -> DataFrame:
     )
 
 
+@pytest.fixture
+def crawled(events) -> DataFrame:
+    """The same events as one visitor's, in four sessions, with 50 of them sent again."""
+    pauses = F.floor(F.col("event_id") / 600) * 2 * timelines.SESSION_GAP_MS
+    rows = events.withColumns({"visitor": F.lit("crawler"), "ts_ms": F.col("ts_ms") + pauses})
+    return rows.union(rows.where("event_id < 50")).where("event_id < 2350")
+
+
 @pytest.fixture
 def small_tasks(spark):
     with configured(spark, {"spark.clickloom.rowsPerTask": ROWS // TASKS}):
@@ -72,6 +84,14 @@ def _assert_tasks_follow_rows(spark, query, events: DataFrame) -> None:
         assert bag(query(events)) == expected
 
 
+def _assert_busy_tasks_follow_rows(spark, query, crawled: DataFrame, written: list[str]) -> None:
+    expected = bag(query(crawled))
+    with configured(spark, BUSY_IN_SMALL_TASKS):
+        result = query(crawled)
+        assert _visitor_tasks("\n".join([*written, _plan(result)])) == {TASKS}
+        assert bag(result) == expected
+
+
 def test_short_histories_are_ranked_without_a_row_per_candidate(events, written):
     cutoff, short = date(2030, 1, 1), events.where("visitor NOT IN ('v0', 'v1', 'v2')")
     lists = recommendations.recommend(short, cutoff)
@@ -143,6 +163,22 @@ def test_more_events_make_more_tasks_for_sessions(spark, events):
     _assert_tasks_follow_rows(spark, visitors.sessions, events)
 
 
+def test_a_busier_visitor_makes_more_tasks_for_sessions(spark, crawled, written):
+    _assert_busy_tasks_follow_rows(spark, visitors.sessions, crawled, written)
+
+
+def test_a_busy_visitors_tasks_are_not_merged_again(spark, crawled):
+    def noted(rows: DataFrame, busy: bool) -> DataFrame:
+        return timelines.with_session(rows, busy).select(F.spark_partition_id().alias("task"))
+
+    with configured(spark, BUSY_IN_SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        before = spark.conf.getAll
+        sizes = bag(timelines.per_visitor(crawled, [], noted))
+        assert spark.conf.getAll == before
+    assert sizes.total() == 2350
+    assert max(sizes.values()) < 3 * ROWS // TASKS
+
+
 def test_more_events_make_more_tasks_for_landing_pages(spark, events):
     _assert_tasks_follow_rows(spark, navigation.landing_pages, events)
 
