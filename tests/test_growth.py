@@ -183,6 +183,10 @@ def test_more_events_make_more_tasks_for_landing_pages(spark, events):
     _assert_tasks_follow_rows(spark, navigation.landing_pages, events)
 
 
+def test_a_busier_visitor_makes_more_tasks_for_landing_pages(spark, crawled, written):
+    _assert_busy_tasks_follow_rows(spark, navigation.landing_pages, crawled, written)
+
+
 def test_active_days_are_counted_in_the_visitors_own_tasks(spark, events):
     _assert_tasks_follow_rows(spark, visitors.profiles, events)
 
