@@ -201,6 +201,15 @@ def test_more_events_make_more_tasks_for_bot_features(events, small_tasks, writt
     assert TASKS in _visitor_tasks(written[0])
 
 
+def test_a_busier_visitor_makes_more_tasks_for_bot_features(spark, crawled, written):
+    columns = ["referrer", "action", "page", "product"]
+    (expected,) = timelines.per_visitor(crawled, columns, bots._describe).collect()
+    with configured(spark, BUSY_IN_SMALL_TASKS):
+        described = timelines.per_visitor(crawled, columns, bots._describe)
+        assert _visitor_tasks("\n".join([*written, _plan(described)])) == {TASKS}
+        assert [row.features for row in described.collect()] == [pytest.approx(expected.features)]
+
+
 def test_an_erasure_splits_log_lines_once_to_find_what_goes(spark, written, tmp_path):
     # The log lines are made up for this test.
     lines = [("a", 0, "x\tGuest 7\ty"), ("a", 1, "x\tGuest 8"), ("a", 2, "x 7\t7")]
