@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.analytics.visitors import sessions
-from clickloom.functions.actions import NO_PAGE, PAGE_VIEW, unique_visitors
+from clickloom.functions.actions import NO_PAGE, PAGE_VIEW, sums, unique_visitors
 from clickloom.functions.numbers import ratio
 from clickloom.functions.time import utc_date
 from clickloom.operators.skew import join_lookup
@@ -20,15 +20,19 @@ _DWELL_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 def landing_pages(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per first page and first day of a session: bounce rate, purchase rate and mean length."""
     day = utc_date(F.col("start_ms")).alias("day")
-    return (
-        sessions(events, gap_ms)
-        .groupBy(F.col("entry_page").alias("landing_page"), day)
-        .agg(
+
+    def totals(found: DataFrame) -> DataFrame:
+        return found.groupBy(F.col("entry_page").alias("landing_page"), day).agg(
             F.count("*").alias("sessions"),
             F.count_if(F.col("event_count") == 1).alias("bounces"),
             F.count_if(F.col("purchase_count") > 0).alias("buying_sessions"),
-            F.avg(F.col("end_ms") - F.col("start_ms")).alias("mean_duration_ms"),
+            F.sum((F.col("end_ms") - F.col("start_ms")).cast("double")).alias("duration_ms"),
         )
+
+    return (
+        sessions(events, gap_ms, condense=totals)
+        .groupBy("landing_page", "day")
+        .agg(*sums("sessions", "bounces", "buying_sessions", "duration_ms"))
         .select(
             "landing_page",
             "day",
@@ -37,7 +41,7 @@ def landing_pages(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
             "buying_sessions",
             ratio("bounces", "sessions").alias("bounce_rate"),
             ratio("buying_sessions", "sessions").alias("purchase_rate"),
-            "mean_duration_ms",
+            ratio("duration_ms", "sessions").alias("mean_duration_ms"),
         )
     )
 

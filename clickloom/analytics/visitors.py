@@ -1,5 +1,7 @@
 """Who the visitors are: their sessions, their profiles, whether they return, and the crawlers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,16 @@ from clickloom.operators.timelines import (
 _SAMPLE_BUCKETS = 1 << 40
 
 
-def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row per session: its span, what was done in it, and where it began and ended."""
+def sessions(
+    events: DataFrame,
+    gap_ms: int = SESSION_GAP_MS,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row per session: its span, what was done in it, and where it began and ended.
+
+    With `condense`, the union of its results for the sessions of ordinary and of busy visitors.
+    A caller who only needs totals thus keeps the single sessions from being stored.
+    """
     position = F.struct(*ORDER)
     measures = [
         F.max("ts_ms").alias("end_ms"),
@@ -41,7 +51,8 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     def summarize(rows: DataFrame, busy: bool) -> DataFrame:
         start = F.col("session_start").alias("start_ms")
-        return with_session(rows, busy, gap_ms).groupBy("visitor", start).agg(*measures)
+        found = with_session(rows, busy, gap_ms).groupBy("visitor", start).agg(*measures)
+        return condense(found) if condense else found
 
     return per_visitor(events, ["action", "product", "referrer", "page"], summarize)
 

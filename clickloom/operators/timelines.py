@@ -15,6 +15,7 @@ from clickloom.operators.ranking import top_per_group
 from clickloom.operators.skew import find_hot_keys
 from clickloom.session import (
     configured,
+    in_small_scans,
     materialize,
     shuffle_partitions,
     spread,
@@ -49,12 +50,14 @@ def per_visitor(
     The rows are the dated events of known visitors, resent ones counted once, with `visitor`,
     `ts_ms`, `event_id` and `columns`. Ordinary rows come partitioned by visitor, so windows and
     groups within a visitor need no further shuffle. For both kinds the number of tasks follows the
-    number of rows, so a task's memory does not. Pass `busy` on to the functions below.
+    number of rows, so a task's memory does not. Pass `busy` on to the functions below. What `work`
+    returns may be stored, so it should hold no more than the caller needs.
     """
     rows = dated(events, "visitor").select("visitor", *ORDER, *columns)
     spark, count = rows.sparkSession, rows.count()
     busy = find_hot_keys(rows, "visitor", tasks=tasks_for(spark, count))
     ordinary = work(spread(rows.where(~busy.matches), count, "visitor").distinct(), False)
+    ordinary = in_small_scans(ordinary, count)
     if not busy:
         return ordinary
     # Stored here, since a plan that the caller runs later would get the session's partitions.

@@ -17,6 +17,8 @@ from clickloom.sources.filesystem import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Session setting and default: about how many rows a task gets where it must hold them all.
 ROWS_PER_TASK = ("spark.clickloom.rowsPerTask", "250000")
+# Spark's setting and default: up to how many partitions a shuffle's rows go straight to files.
+_UNBUFFERED_PARTITIONS = ("spark.shuffle.sort.bypassMergeThreshold", "200")
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
@@ -89,6 +91,20 @@ def spread_settings(spark: SparkSession, count: int, scanned: int) -> dict[str,
     return settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def in_small_scans(result: DataFrame, count: int) -> DataFrame:
+    """The `result` of work on `count` rows after `spread`, with the tasks that read them bounded.
+
+    A task that feeds very many partitions holds all it has read, and a split of compressed files
+    has millions of rows. Splits are sized when a plan runs, so such a plan is run and stored here.
+    """
+    spark = result.sparkSession
+    tasks, unbuffered = tasks_for(spark, count), int(spark.conf.get(*_UNBUFFERED_PARTITIONS))
+    if tasks <= max(unbuffered, spark.sparkContext.defaultParallelism):
+        return result
+    with configured(spark, {"spark.sql.files.minPartitionNum": tasks}):
+        return materialize(result)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Lists files with one task per core. By default Spark starts one for every path."""
     tasks = spark.sparkContext.defaultParallelism

@@ -23,6 +23,9 @@ BUSY_IN_SMALL_TASKS = {
     "spark.clickloom.hotKeyRows": 100,
     "spark.clickloom.rowsPerTask": ROWS // TASKS,
 }
+# More tasks than a shuffle can feed without holding its rows.
+VERY_MANY_TASKS = {"spark.clickloom.rowsPerTask": ROWS // 210}
+FILES = 60
 
 
 @pytest.fixture
@@ -51,6 +54,16 @@ def crawled(events) -> DataFrame:
     return rows.union(rows.where("event_id < 50")).where("event_id < 2350")
 
 
+@pytest.fixture
+def scanned(spark, events, tmp_path) -> DataFrame:
+    """The events read from files of equal size, each with the `task` that reads it."""
+    folder = str(tmp_path / "events")
+    events.withColumn("file", F.col("event_id") % FILES).coalesce(1).write.parquet(
+        folder, partitionBy="file"
+    )
+    return spark.read.parquet(folder).withColumn("task", F.spark_partition_id())
+
+
 @pytest.fixture
 def small_tasks(spark):
     with configured(spark, {"spark.clickloom.rowsPerTask": ROWS // TASKS}):
@@ -187,6 +200,25 @@ def test_a_busier_visitor_makes_more_tasks_for_landing_pages(spark, crawled, wri
     _assert_busy_tasks_follow_rows(spark, navigation.landing_pages, crawled, written)
 
 
+def test_very_many_tasks_are_fed_by_small_scans_for_landing_pages(spark, scanned):
+    lone = scanned.withColumns({"visitor": F.col("event_id"), "page": F.col("task")})
+    with configured(spark, VERY_MANY_TASKS):
+        before = spark.conf.getAll
+        landings = navigation.landing_pages(lone)
+        assert spark.conf.getAll == before
+    per_task = landings.groupBy("landing_page").agg(F.sum("sessions").alias("rows"))
+    assert bag(per_task.select("rows")) == {(ROWS // FILES,): FILES}
+
+
+def test_landing_pages_store_totals_and_no_sessions(spark, events, crawled, written):
+    rows = events.union(crawled.withColumn("event_id", F.col("event_id") + ROWS))
+    expected = bag(navigation.landing_pages(rows))
+    with configured(spark, {"spark.clickloom.hotKeyRows": 1000, "spark.clickloom.rowsPerTask": 23}):
+        assert bag(navigation.landing_pages(rows)) == expected
+    assert sum("duration_ms" in plan for plan in written) == 2
+    assert not any("count(distinct product" in plan for plan in written)
+
+
 def test_active_days_are_counted_in_the_visitors_own_tasks(spark, events):
     _assert_tasks_follow_rows(spark, visitors.profiles, events)
 
