@@ -242,6 +242,13 @@ def test_a_busier_visitor_makes_more_tasks_for_bot_features(spark, crawled, writ
         assert [row.features for row in described.collect()] == [pytest.approx(expected.features)]
 
 
+def test_very_many_tasks_are_fed_by_small_scans_for_bot_features(spark, scanned):
+    with configured(spark, VERY_MANY_TASKS):
+        per_task = scanned.withColumn("visitor", F.col("task").cast("string"))
+        examples = bots._examples(per_task, bots.HIDDEN_PAGE)
+    assert bag(examples.select("event_count")) == {(ROWS // FILES,): FILES}
+
+
 def test_an_erasure_splits_log_lines_once_to_find_what_goes(spark, written, tmp_path):
     # The log lines are made up for this test.
     lines = [("a", 0, "x\tGuest 7\ty"), ("a", 1, "x\tGuest 8"), ("a", 2, "x 7\t7")]
