@@ -6,6 +6,8 @@ needs to know about earlier ones is worked out on a few rows per slice and added
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +44,18 @@ def with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", utc_date(F.col("ts_ms")))
 
 
+def _once_in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each visitor's dated `rows` in time order, without the copies that resending made.
+
+    Copies lie side by side in that order, and later windows need no sort of their own. `distinct`
+    would hold all of a task's rows in two hash tables besides.
+    """
+    fields = [*ORDER, *columns]
+    in_order = Window.partitionBy("visitor").orderBy(*fields)
+    resent = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in fields))
+    return rows.withColumn("_resent", resent).where(~F.col("_resent")).drop("_resent")
+
+
 def per_visitor(
     events: DataFrame, columns: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
@@ -56,8 +70,8 @@ def per_visitor(
     rows = dated(events, "visitor").select("visitor", *ORDER, *columns)
     spark, count = rows.sparkSession, rows.count()
     busy = find_hot_keys(rows, "visitor", tasks=tasks_for(spark, count))
-    ordinary = work(spread(rows.where(~busy.matches), count, "visitor").distinct(), False)
-    ordinary = in_small_scans(ordinary, count)
+    ordinary = _once_in_order(spread(rows.where(~busy.matches), count, "visitor"), columns)
+    ordinary = in_small_scans(work(ordinary, False), count)
     if not busy:
         return ordinary
     # Stored here, since a plan that the caller runs later would get the session's partitions.
